@@ -1,0 +1,170 @@
+"""Tables that follow the raw feeds: latest quotes, moving statistics and stretches of uptime."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickloom.feeds import TRADES
+from tickloom.functions.clock import MINUTE, micros, micros_between, period_number, utc_date
+from tickloom.functions.text import to_number
+from tickloom.operators.bars import payload_ticks
+from tickloom.operators.dedupe import has_key
+from tickloom.operators.parsing import RESPONSE_ORDER, parse_quotes, parse_trades
+from tickloom.operators.sequences import with_run_start
+from tickloom.operators.star import ASSET_MINUTE
+from tickloom.sources.inputs import stream_as
+from tickloom.sources.table import ParquetTable
+from tickloom.streaming.runtime import CATCH_UP, Pace, duration, load_id, start
+
+# The longest pause that a listener makes before it reconnects.
+LONGEST_RECONNECT = MINUTE
+
+_QUOTE_SHARDS = 16
+_QUOTE_SCHEMA = (
+    "symbol string, response_id bigint, polled_at timestamp, price double, volume double, "
+    "latest_trading_day string, shard int"
+)
+_STATS_SCHEMA = (
+    "symbol string, window_start timestamp, window_end timestamp, tick_count bigint, "
+    "avg_price double, price_volatility double, start_date date"
+)
+_STRETCH_SCHEMA = (
+    "stream_name string, session_id bigint, first_at timestamp, last_at timestamp, "
+    "messages bigint, start_date date"
+)
+
+
+def read_latest_quotes(spark: SparkSession, location: str) -> DataFrame:
+    return _quotes_table(spark, location).read().drop("shard")
+
+
+def start_latest_quotes(
+    spark: SparkSession, responses_path: str, location: str, checkpoint: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep each symbol's latest priced quote in ``latest_quotes``, in whatever order they come."""
+    table = _quotes_table(spark, location)
+    quotes = parse_quotes(stream_as(spark, responses_path, "quote_responses", pace.max_batch_bytes))
+    quotes = quotes.withColumns({name: to_number(F.col(name)) for name in ("price", "volume")})
+    fields = [*RESPONSE_ORDER, "price", "volume", "latest_trading_day"]
+
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("symbol").agg(F.max(F.struct(*fields)).alias("quote"))
+        shard = F.pmod(F.hash("symbol"), F.lit(_QUOTE_SHARDS))
+        return newest.select("symbol", "quote.*", shard.alias("shard"))
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        table.merge(latest(batch), lambda stored, new: latest(stored.unionByName(new)))
+
+    writer = quotes.where(has_key(["symbol", "price"])).select("symbol", *fields).writeStream
+    return start(spark, writer.foreachBatch(upsert), checkpoint, pace)
+
+
+def read_moving_stats(spark: SparkSession, location: str) -> DataFrame:
+    return _stats_table(spark, location).read().drop("start_date")
+
+
+def start_moving_stats(
+    spark: SparkSession,
+    messages_path: str,
+    location: str,
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
+    length: timedelta = 5 * MINUTE,
+    max_delay: timedelta = 10 * MINUTE,
+) -> StreamingQuery:
+    """Keep the mean and volatility of windows that slide by the minute in ``moving_stats``.
+
+    A trade counts if its time is within ``max_delay`` of its arrival, either way. A trade that is
+    late can follow one that is early, so a window is forgotten after twice that delay.
+    """
+    table = _stats_table(spark, location)
+    messages = stream_as(spark, messages_path, "trade_messages", pace.max_batch_bytes)
+    timely = F.abs(micros_between("event_time", "received_at")) <= micros(max_delay)
+    windows = (
+        payload_ticks(parse_trades(messages), TRADES, "received_at")
+        .where(F.col("price").isNotNull() & timely)
+        .withWatermark("event_time", duration(2 * max_delay))
+        .groupBy("symbol", F.window("event_time", duration(length), duration(MINUTE)))
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.avg("price").alias("avg_price"),
+            F.stddev_samp("price").alias("price_volatility"),
+        )
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumn("start_date", utc_date("window_start"))
+        .drop("window")
+    )
+    writer = windows.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda changed, _: table.upsert(changed, ASSET_MINUTE))
+    return start(spark, writer, checkpoint, pace)
+
+
+def read_stretches(spark: SparkSession, location: str) -> DataFrame:
+    """One row per stretch of traffic, those that are still open included."""
+    return (
+        _stretches_table(spark, location)
+        .read()
+        .groupBy("stream_name", "first_at")
+        .agg(
+            F.max("last_at").alias("last_at"),
+            F.sum("messages").alias("messages"),
+            F.count("*").alias("sessions"),
+        )
+    )
+
+
+def start_feed_uptime(
+    spark: SparkSession,
+    messages_path: str,
+    location: str,
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
+    max_pause: timedelta = LONGEST_RECONNECT,
+) -> StreamingQuery:
+    """Keep each subscription's stretches of traffic without a pause above ``max_pause``.
+
+    The table ``stretches`` has a row per stretch and listener session. A batch is first reduced
+    to one span per slot of ``max_pause``, in which no pause can be too long, so a busy
+    subscription costs no more than a steady one.
+    """
+    table = _stretches_table(spark, location)
+    messages = stream_as(spark, messages_path, "trade_messages", pace.max_batch_bytes)
+    session = ["stream_name", "session_id"]
+
+    def reachable(stored: DataFrame, spans: DataFrame) -> DataFrame:
+        earliest = spans.select(F.min("first_at")).scalar()
+        return stored.where(micros_between("last_at", earliest) <= micros(max_pause)).unionByName(spans)
+
+    def joined(stored: DataFrame, spans: DataFrame) -> DataFrame:
+        both = stored.unionByName(spans).drop("start_date")
+        runs = with_run_start(both, ["stream_name"], "first_at", "last_at", max_pause)
+        stretches = runs.groupBy(*session, F.col("run_start").alias("first_at")).agg(
+            F.max("last_at").alias("last_at"), F.sum("messages").alias("messages")
+        )
+        return stretches.withColumn("start_date", utc_date("first_at"))
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        spans = batch.groupBy(*session, period_number("received_at", max_pause).alias("slot")).agg(
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+            F.count("*").alias("messages"),
+        )
+        spans = spans.drop("slot").withColumn("start_date", utc_date("first_at"))
+        table.merge(spans, joined, load_id(batch, batch_id), reachable)
+
+    traffic = messages.where(F.col("stream_name").isNotNull()).select(*session, "received_at")
+    return start(spark, traffic.writeStream.foreachBatch(extend), checkpoint, pace)
+
+
+def _quotes_table(spark: SparkSession, location: str) -> ParquetTable:
+    return ParquetTable(spark, location, "latest_quotes", _QUOTE_SCHEMA, ["shard"])
+
+
+def _stats_table(spark: SparkSession, location: str) -> ParquetTable:
+    return ParquetTable(spark, location, "moving_stats", _STATS_SCHEMA, ["start_date"])
+
+
+def _stretches_table(spark: SparkSession, location: str) -> ParquetTable:
+    return ParquetTable(spark, location, "stretches", _STRETCH_SCHEMA, ["start_date"])
