@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import FEEDS
+from tickloom.functions.json_text import with_extracted, with_json_object
 from tickloom.functions.text import is_blank
-from tickloom.operators.records import path_date, path_source, with_record
+from tickloom.operators.records import path_date, path_source
 
 QUARANTINED = ("broken", "misfiled", "no_symbol")
 STORED = "stored"
@@ -25,7 +26,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     another source than its folder), ``no_symbol`` and ``stored``.
     """
     distinct = lines.groupBy("file_path", "line").agg(F.count("*").alias("copies"))
-    parsed = with_record(_with_folder(distinct), "source string, payload struct<symbol string>")
+    fields = "source string, payload struct<symbol string>"
+    parsed = with_json_object(_with_folder(distinct), "record", F.col("line"), fields)
     outcome = (
         F.when(is_blank(F.col("line")), "blank")
         .when(F.col("record").isNull(), "broken")
@@ -33,7 +35,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("record.payload.symbol").isNull(), "no_symbol")
         .otherwise(STORED)
     )
-    return parsed.select("file_path", *FOLDER, "line", "copies", outcome.alias("outcome"))
+    return with_extracted(parsed, {"outcome": outcome}).drop("record")
 
 
 def line_ledger(classified: DataFrame) -> DataFrame:
@@ -54,12 +56,11 @@ def line_ledger(classified: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per source and date, how often each declared or found payload field is set, null or absent."""
     payload, name = F.col("record.payload"), F.col("field_name")
-    usable = with_record(lines, "payload map<string, string>").where(payload.isNotNull())
+    parsed = with_json_object(lines, "record", F.col("line"), "payload map<string, string>")
     filled = F.map_keys(F.map_filter(payload, lambda _, value: value.isNotNull()))
+    keyed = with_extracted(parsed, {"present": F.map_keys(payload), "filled": filled})
     # Nearly all lines share a few shapes, so they are counted by shape before fields are exploded.
-    shapes = usable.groupBy(
-        "file_path", F.map_keys(payload).alias("present"), filled.alias("filled")
-    ).count()
+    shapes = keyed.dropna(subset="present").groupBy("file_path", "present", "filled").count()
     declared = F.coalesce(
         *[F.when(F.col("source") == feed.source, F.lit(list(feed.payload))) for feed in FEEDS],
         F.array(),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import TRADES
-from tickloom.functions.text import is_json_string, with_json_object
+from tickloom.feeds import QUOTES, TRADES
+from tickloom.functions.json_text import is_json_string, object_pattern, value_pattern, with_extracted, with_json
 
 # The exchange's keys for the payload fields, and the event type of a trade.
 TRADE_KEYS = {
@@ -35,6 +35,18 @@ FIRST_HTTP_ERROR = 400
 MESSAGE_ORDER = ("received_at", "message_id")
 RESPONSE_ORDER = ("polled_at", "response_id")
 
+_USUAL_TRADE = {
+    "e": f'"{TRADE_EVENT}"',
+    "E": value_pattern("bigint", captured=False),
+    **{TRADE_KEYS[name]: value_pattern(sql_type) for name, sql_type in TRADES.payload.items()},
+    "M": value_pattern("boolean", captured=False),
+}
+_USUAL_FRAME = object_pattern(
+    {"stream": value_pattern("string", captured=False), "data": object_pattern(_USUAL_TRADE)}
+)
+_USUAL_QUOTE = {QUOTE_KEYS[name]: value_pattern("string") for name in QUOTES.payload}
+_USUAL_REPLY = object_pattern({QUOTE_OBJECT: object_pattern(_USUAL_QUOTE)})
+
 
 def classify_frames(messages: DataFrame) -> DataFrame:
     """Replace ``message`` by the trade payload and a ``status``.
@@ -47,24 +59,28 @@ def classify_frames(messages: DataFrame) -> DataFrame:
     types = {**TRADES.payload, **dict.fromkeys(texts, "variant")}
     on_the_wire = ", ".join(f"{key} {types[name]}" for name, key in TRADE_KEYS.items())
     renamed = ", ".join(f"{name} {types[name]}" for name in TRADE_KEYS)
-    frames = with_json_object(
-        messages, "frame", F.col("message"), f"data struct<e string, {on_the_wire}>"
-    )
+    fields = f"data struct<e string, {on_the_wire}>"
+    frames = with_json(messages, F.col("message"), fields, _USUAL_FRAME, TRADES.payload)
     # Spark cannot select between the fields t and T, but a cast renames them by position.
-    frames = frames.withColumn("data", F.col("frame.data").cast(f"struct<event string, {renamed}>"))
+    frames = frames.withColumn("data", F.col("parsed.data").cast(f"struct<e string, {renamed}>"))
 
-    data = F.col("data")
+    usual, data = F.col("usual"), F.col("data")
     complete = F.lit(True)
     for name in TRADES.payload:
         complete &= is_json_string(data[name]) if name in texts else data[name].isNotNull()
     status = (
-        F.when(F.col("frame").isNull(), "malformed")
-        .when(~data["event"].eqNullSafe(TRADE_EVENT), "ignored")
+        F.when(usual.isNotNull(), "trade")
+        .when(F.col("parsed").isNull(), "malformed")
+        .when(~data["e"].eqNullSafe(TRADE_EVENT), "ignored")
         .when(~complete, "incomplete")
         .otherwise("trade")
     )
-    payload = {name: data[name].cast(sql_type) for name, sql_type in TRADES.payload.items()}
-    return frames.withColumns({"status": status, **payload}).drop("message", "frame", "data")
+    payload = {
+        name: F.coalesce(usual[name], data[name].cast(sql_type))
+        for name, sql_type in TRADES.payload.items()
+    }
+    classified = with_extracted(frames, {"status": status, **payload})
+    return classified.drop("message", "usual", "parsed", "data")
 
 
 def parse_trades(messages: DataFrame) -> DataFrame:
@@ -80,19 +96,20 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     notices = ", ".join(f"{key} variant" for key in THROTTLE_KEYS)
     fields = f"`{QUOTE_OBJECT}` map<string, string>, {notices}"
-    parsed = with_json_object(responses, "reply", F.col("body"), fields)
+    replies = with_json(responses, F.col("body"), fields, _USUAL_REPLY, QUOTES.payload)
 
-    reply, http_status = F.col("reply"), F.col("http_status")
+    usual, reply, http_status = F.col("usual"), F.col("parsed"), F.col("http_status")
     quote = reply[QUOTE_OBJECT]
     status = (
         F.when(http_status.isNull() | (http_status >= FIRST_HTTP_ERROR), "failed")
+        .when(usual.isNotNull(), "ok")
         .when(reply.isNull(), "malformed")
         .when(F.coalesce(*[reply[key] for key in THROTTLE_KEYS]).isNotNull(), "throttled")
         .when(F.size(quote) > 0, "ok")
         .otherwise("missing")
     )
-    payload = {name: quote[key] for name, key in QUOTE_KEYS.items()}
-    return parsed.withColumns({"status": status, **payload}).drop("body", "reply")
+    payload = {name: F.coalesce(usual[name], quote[key]) for name, key in QUOTE_KEYS.items()}
+    return with_extracted(replies, {"status": status, **payload}).drop("body", "usual", "parsed")
 
 
 def parse_quotes(responses: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import Feed
 from tickloom.functions.clock import iso_text, parse_instant
-from tickloom.functions.text import is_blank, with_json_object
+from tickloom.functions.json_text import object_pattern, value_pattern, with_extracted, with_json
+from tickloom.functions.text import is_blank
 
 # The ingest date and hour in a path below the Bronze root, with or without partition names.
 _DATE_AND_HOUR = r"/(?:ingest_date=)?(\d{4}-\d\d-\d\d)/(?:ingest_hour=)?(\d\d?)"
@@ -27,19 +28,22 @@ def unwrap(records: DataFrame) -> DataFrame:
     return timed.select("*", "payload.*").drop("payload")
 
 
-def with_record(lines: DataFrame, fields: str) -> DataFrame:
-    """Add the struct ``record``, which is null where ``line`` is not one JSON object."""
-    return with_json_object(lines, "record", F.col("line"), fields)
-
-
 def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Replace ``line`` by the record's fields, read with the feed's declared schema.
 
     Blank lines give no row, broken lines give nulls, and unknown fields are ignored.
     """
-    parsed = with_record(lines.where(~is_blank(F.col("line"))), feed.record_schema)
-    fields = {name: F.col("record")[name] for name in ("ingested_at", "source", "payload")}
-    return parsed.withColumns(fields).drop("line", "record")
+    head = {"ingested_at": "string", "source": "string"}
+    payload = object_pattern({name: value_pattern(kind) for name, kind in feed.payload.items()})
+    pattern = object_pattern({**dict.fromkeys(head, value_pattern("string")), "payload": payload})
+    line, usual, parsed = F.col("line"), F.col("usual"), F.col("parsed")
+    filled = lines.where(~is_blank(line))
+    records = with_json(filled, line, feed.record_schema, pattern, {**head, **feed.payload})
+
+    fields = {name: F.coalesce(usual[name], parsed[name]) for name in head}
+    values = [F.coalesce(usual[name], parsed["payload"][name]).alias(name) for name in feed.payload]
+    fields["payload"] = F.when(usual.isNotNull() | parsed["payload"].isNotNull(), F.struct(*values))
+    return with_extracted(records, fields).drop("line", "usual", "parsed")
 
 
 def path_source(file_path: Column) -> Column:

@@ -11,12 +11,14 @@ from tickloom.session import default_settings
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# State lives in RocksDB, where it may outgrow the heap, and each batch saves only its changes.
+# State lives in RocksDB, where it may outgrow the heap. A batch saves only its changes, and spares
+# the read before each write that counting the keys would take.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
