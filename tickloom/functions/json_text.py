@@ -1,7 +1,7 @@
 """Strict JSON parsing, with a short cut for text that is laid out as usual.
 
-Nearly all of a feed's messages come from one serialiser, with the same keys in the same order. One
-regular expression reads those several times faster than a JSON parser, and it matches only text
+Nearly all of a feed's messages come from one serialiser, with the same keys in the same order. A
+regular expression reads those in about half the time of a strict parse, and it matches only text
 that the parser would read alike. The parser is left with the rest.
 """
 
@@ -39,17 +39,19 @@ def with_json(
     Text that matches ``usual_pattern`` gives ``usual``, with the names and types of ``captures``.
     Any other JSON object gives ``parsed``, as in :func:`with_json_object`.
     """
-    # No plain value holds a quote, so quotes can join the captures. Other text becomes empty ones.
+    # No plain value holds a quote, so quotes can join the captures. Other text gives empty ones.
     joined = '"'.join(f"${number}" for number in range(1, len(captures) + 1))
     values = F.regexp_replace(text, rf"(?s)\A(?:{usual_pattern}\z|.*)", joined)
-    matched = F.col("usual") != '"' * (len(captures) - 1)
-    rows = rows.withColumn("usual", values).withColumn("usual", F.when(matched, F.split("usual", '"')))
-    rows = with_json_object(rows, "parsed", F.when(F.col("usual").isNull(), text), fields)
+    usual = F.col("usual")
+    matched = usual != '"' * (len(captures) - 1)
+    rows = rows.withColumn("usual", values)
+    rows = rows.withColumn("usual", F.when(matched, F.split(usual, '"')))
+    rows = with_json_object(rows, "parsed", F.when(usual.isNull(), text), fields)
     typed = [
-        F.get("usual", index).cast(sql_type).alias(name)
+        F.get(usual, index).cast(sql_type).alias(name)
         for index, (name, sql_type) in enumerate(captures.items())
     ]
-    return rows.withColumn("usual", F.when(F.col("usual").isNotNull(), F.struct(*typed)))
+    return rows.withColumn("usual", F.when(usual.isNotNull(), F.struct(*typed)))
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
@@ -71,13 +73,3 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
 def is_json_string(value: Column) -> Column:
     """Whether a variant holds a JSON string, as opposed to another type or nothing."""
     return F.schema_of_variant(value).eqNullSafe("STRING")
-
-
-def with_extracted(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add the columns that a parse ends in, such that the parse runs once per row.
-
-    Spark would otherwise copy it into every later filter on them; it cannot across a generator.
-    """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))

@@ -1,6 +1,6 @@
 """What the forecasting models share: trailing features and the split into training and test."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, floor_time, shifted
@@ -16,8 +16,14 @@ TEST_DAYS = 2
 
 def trailing_means(value: Column) -> dict[str, Column]:
     """The ``FEATURES`` of ``value``, for rows that have margins of ``LOOKBACK_MINUTES``."""
-    frames = (minute_frame(1 - span, 0) for span in SPANS)
-    return {name: F.avg(value).over(frame) for name, frame in zip(FEATURES, frames)}
+
+    def trailing(total: Column, span: int) -> Column:
+        # Two running totals cost a step per row, where a sliding frame is added up afresh.
+        until = [total.over(minute_frame(Window.unboundedPreceding, end)) for end in (0, -span)]
+        return until[0] - F.coalesce(until[1], F.lit(0))
+
+    means = (trailing(F.sum(value), span) / trailing(F.count("*"), span) for span in SPANS)
+    return dict(zip(FEATURES, means))
 
 
 def start_of_test(minutes: DataFrame, test_days: int) -> Column:

@@ -5,8 +5,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import all_present
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, has_running_volume, range_pct
-from tickloom.operators.dedupe import has_key
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.star import ASSET_MINUTE
 from tickloom.session import checkpointed
@@ -33,7 +33,7 @@ def unusual_bars(
     ``missed_by_rule`` marks the ``unusual`` bars that are no price jump. A trait that a bar lacks
     counts as normal; so does the volume of quotes, which is a running total.
     """
-    traits = bars.where(has_key(ASSET_MINUTE)).select(
+    traits = bars.where(all_present(*ASSET_MINUTE)).select(
         "source",
         *ASSET_MINUTE,
         F.coalesce("source", F.lit("")).alias("feed"),
@@ -79,9 +79,10 @@ def _log_traits() -> list[Column]:
 def _profiles(traits: DataFrame) -> DataFrame:
     """Per feed and symbol, the traits' means, variances and their covariances' Cholesky factor."""
     zero = F.lit(0.0)
+    variances = {name: F.coalesce(F.var_pop(name), zero) + _VARIANCE_FLOOR for name in TRAITS}
     profiles = traits.groupBy("feed", "symbol").agg(
         *[F.avg(name).alias(f"mean_{name}") for name in TRAITS],
-        *[(F.coalesce(F.var_pop(name), zero) + _VARIANCE_FLOOR).alias(f"var_{name}") for name in TRAITS],
+        *[variance.alias(f"var_{name}") for name, variance in variances.items()],
         *[
             F.coalesce(F.covar_pop(first, second), zero).alias(f"cov_{first}_{second}")
             for first, second in combinations(TRAITS, 2)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import TRADES
 from tickloom.functions.clock import MINUTE, period_number
+from tickloom.functions.columns import all_present
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, asset_class, change_pct, range_pct
-from tickloom.operators.bars import to_ticks, with_window_start
-from tickloom.operators.dedupe import has_key
 from tickloom.operators.graph import connected_components
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.sequences import (
@@ -21,6 +20,7 @@ from tickloom.operators.sequences import (
     without_margins,
 )
 from tickloom.operators.star import ASSET_MINUTE
+from tickloom.operators.ticks import to_ticks, with_window_start
 from tickloom.session import checkpointed
 
 # Keeps a ratio that equals the spike factor, but for rounding, from counting as above it.
@@ -29,7 +29,7 @@ _RATIO_MARGIN = 1e-9
 
 def minute_ranges(bars: DataFrame) -> DataFrame:
     """One ``range_pct`` per symbol and minute: the greatest range of its bars."""
-    ranged = bars.where(has_key(ASSET_MINUTE) & range_pct().isNotNull())
+    ranged = bars.where(all_present(*ASSET_MINUTE) & range_pct().isNotNull())
     return ranged.groupBy(*ASSET_MINUTE).agg(F.max(range_pct()).alias("range_pct"))
 
 
@@ -110,7 +110,7 @@ def volatility_spikes(
 ) -> DataFrame:
     """Minutes whose volatility is above ``factor`` times the symbol's recent mean."""
     minutes = (
-        bars.where(has_key(ASSET_MINUTE))
+        bars.where(all_present(*ASSET_MINUTE))
         .groupBy(*ASSET_MINUTE)
         .agg(
             F.max("price_volatility").alias("volatility"),
@@ -119,8 +119,10 @@ def volatility_spikes(
         .where(F.col("volatility").isNotNull())
     )
     recent = minute_frame(-lookback_minutes, -1)
-    judged = with_margins(minutes, before=lookback_minutes).withColumns(
-        {"baseline": F.avg("volatility").over(recent), "baseline_minutes": F.count("*").over(recent)}
+    judged = (
+        with_margins(minutes, before=lookback_minutes)
+        .withColumn("baseline", F.avg("volatility").over(recent))
+        .withColumn("baseline_minutes", F.count("*").over(recent))
     )
     return (
         without_margins(judged)

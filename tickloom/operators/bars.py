@@ -1,4 +1,4 @@
-"""Ticks, and the bars and candles that are made of them."""
+"""Bars and candles: the ticks of a symbol summed up per period."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.feeds import QUOTES, TRADES, Feed
+from tickloom.feeds import QUOTES, TRADES
 from tickloom.functions.clock import (
     DAY,
     HOUR,
@@ -16,42 +16,20 @@ from tickloom.functions.clock import (
     period_number,
     shifted,
 )
+from tickloom.functions.columns import all_present
 from tickloom.functions.market import total_volume
 from tickloom.functions.moments import pooled_mean, pooled_stddev
 from tickloom.functions.text import to_number
-from tickloom.operators.dedupe import TRADE_PRECEDENCE, first_per_key, has_key, sort_key
+from tickloom.operators.dedupe import TRADE_PRECEDENCE, first_per_key, sort_key
 from tickloom.operators.records import unwrap
 from tickloom.operators.sequences import with_earlier
+from tickloom.operators.ticks import payload_ticks, to_ticks, with_window_start
 
 BAR_KEY = ("source", "symbol", "window_start")
 MEASURES = ("avg_price", "price_volatility", "min_price", "max_price", "total_volume", "tick_count")
 BAR_COLUMNS = ("window_start", "window_end", "symbol", *MEASURES, "source")
 
 
-def to_ticks(records: DataFrame, feed: Feed, *kept: str) -> DataFrame:
-    """A feed's records that have a symbol, as typed ticks with the ``kept`` payload fields."""
-    return payload_ticks(unwrap(records), feed, *kept)
-
-
-def payload_ticks(unwrapped: DataFrame, feed: Feed, *kept: str) -> DataFrame:
-    """The same for rows that hold the payload fields as columns."""
-    time = from_epoch_millis(F.col(feed.time_field)) if feed.time_field else F.col("ingested_at")
-    return unwrapped.where(F.col("symbol").isNotNull()).select(
-        F.lit(feed.source).alias("source"),
-        time.alias("event_time"),
-        "symbol",
-        to_number(F.col("price")).alias("price"),
-        to_number(F.col(feed.quantity_field)).alias("quantity"),
-        *kept,
-    )
-
-
-def with_window_start(ticks: DataFrame, length: timedelta = MINUTE) -> DataFrame:
-    """The ticks that have a time, each with the start of its bar."""
-    timed = ticks.where(F.col("event_time").isNotNull())
-    return timed.withColumn("window_start", floor_time("event_time", length))
-
-
 def make_bars(
     ticks: DataFrame, length: timedelta = MINUTE, by: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
@@ -127,7 +105,7 @@ def roll_up(bars: DataFrame, length: timedelta = HOUR) -> DataFrame:
 
     Identical bars count once, and bars without a price or ticks are left out.
     """
-    usable = bars.where(has_key(["symbol", "window_start", "avg_price"]) & (bars.tick_count > 0))
+    usable = bars.where(all_present("symbol", "window_start", "avg_price") & (bars.tick_count > 0))
     return (
         usable.distinct()
         .groupBy("source", "symbol", floor_time("window_start", length).alias("window_start"))
@@ -148,24 +126,25 @@ def bars_without_replays(records: DataFrame, length: timedelta = MINUTE) -> Data
 
     A replay is charged to the bar of its own trade time, which may differ from the original's.
     """
-    trades, keyed = unwrap(records), has_key(TRADES.key)
+    trades, keyed = unwrap(records), all_present(*TRADES.key)
     own_bar = floor_time(from_epoch_millis(F.col("trade_time_ms")), length)
     # One row per trade and bar, however many copies the trade has.
     cells = (
         trades.where(keyed)
-        .groupBy(*TRADES.key, own_bar)
+        .groupBy("trade_id", "symbol", own_bar)
         .agg(
             F.min(sort_key(TRADE_PRECEDENCE)).alias("first"),
             F.count("*").alias("copies"),
             F.sum(to_number(F.col("quantity"))).alias("copied_volume"),
         )
     )
-    original = F.col("first") == F.min("first").over(Window.partitionBy(*TRADES.key))
+    original = F.col("first") == F.min("first").over(Window.partitionBy("trade_id", "symbol"))
     cells = cells.select(*TRADES.key, "first.*", "copies", "copied_volume", original.alias("kept"))
     keyless = trades.where(~keyed).withColumns({"copies": F.lit(1), "kept": F.lit(True)})
-    ticks = payload_ticks(
-        cells.unionByName(keyless, allowMissingColumns=True), TRADES, "copies", "copied_volume", "kept"
-    ).withColumns({name: F.when(F.col("kept"), F.col(name)) for name in ("price", "quantity")})
+    both = cells.unionByName(keyless, allowMissingColumns=True)
+    ticks = payload_ticks(both, TRADES, "copies", "copied_volume", "kept").withColumns(
+        {name: F.when(F.col("kept"), F.col(name)) for name in ("price", "quantity")}
+    )
 
     replayed_volume = F.col("copied_volume") - F.coalesce("quantity", F.lit(0.0))
     bars = make_bars(
@@ -181,7 +160,8 @@ def bars_without_replays(records: DataFrame, length: timedelta = MINUTE) -> Data
 
 def trade_candles(records: DataFrame, length: timedelta = 5 * MINUTE) -> DataFrame:
     """Open, high, low, close, weighted price and volume by side, of deduplicated trades."""
-    trades = first_per_key(unwrap(records).where(has_key(TRADES.key)), TRADES.key, TRADE_PRECEDENCE)
+    keyed = unwrap(records).drop("source").where(all_present(*TRADES.key))
+    trades = first_per_key(keyed, TRADES.key, TRADE_PRECEDENCE)
     ticks = with_window_start(payload_ticks(trades, TRADES, "trade_id", "is_buyer_maker"), length)
     price, quantity, sold = F.col("price"), F.col("quantity"), F.col("is_buyer_maker")
     sequence = F.struct("event_time", "trade_id")
@@ -210,7 +190,7 @@ def quote_volume_increments(records: DataFrame) -> DataFrame:
     series = ["symbol", "latest_trading_day"]
     ticks = with_window_start(to_ticks(records, QUOTES, "latest_trading_day"))
     minutes = (
-        ticks.where(has_key(series) & (F.col("quantity") >= 0))
+        ticks.where(all_present(*series) & (F.col("quantity") >= 0))
         .groupBy(*series, "window_start")
         .agg(F.max("quantity").alias("volume"))
     )

@@ -1,12 +1,15 @@
 """What the Bronze files really hold: which lines are sound and which fields they carry."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import FEEDS
-from tickloom.functions.json_text import with_extracted, with_json_object
+from tickloom.feeds import FEEDS, Feed
+from tickloom.functions.columns import computed_once
+from tickloom.functions.json_text import with_json_object
 from tickloom.functions.text import is_blank
-from tickloom.operators.records import path_date, path_source
+from tickloom.operators.records import usual_record_pattern, with_path_hour, with_record
 
 QUARANTINED = ("broken", "misfiled", "no_symbol")
 STORED = "stored"
@@ -14,28 +17,32 @@ STORED = "stored"
 FOLDER = ("source", "ingest_date")
 
 
-def _with_folder(rows: DataFrame) -> DataFrame:
-    path = F.col("file_path")
-    return rows.withColumns({"source": path_source(path), "ingest_date": path_date(path)})
+def with_folder(rows: DataFrame) -> DataFrame:
+    """Set the ``FOLDER`` columns from ``file_path``."""
+    dated = with_path_hour(rows).drop("ingest_hour")
+    return dated.withColumn("source", F.substring_index("file_path", "/", 1))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct ``line`` of each file, with its number of ``copies`` and its ``outcome``.
+def classify_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The distinct lines of each of a feed's files: their record, ``copies`` and ``outcome``.
 
     The outcome is the first that applies of ``blank``, ``broken``, ``misfiled`` (the record names
-    another source than its folder), ``no_symbol`` and ``stored``.
+    another source than its folder), ``no_symbol`` and ``stored``. Only lines that are not stored
+    keep their text in ``line``.
     """
-    distinct = lines.groupBy("file_path", "line").agg(F.count("*").alias("copies"))
-    fields = "source string, payload struct<symbol string>"
-    parsed = with_json_object(_with_folder(distinct), "record", F.col("line"), fields)
+    distinct = lines.where(_is_filed_under(feed)).groupBy("file_path", "line").count()
     outcome = (
-        F.when(is_blank(F.col("line")), "blank")
-        .when(F.col("record").isNull(), "broken")
-        .when(F.col("record.source") != F.col("source"), "misfiled")
-        .when(F.col("record.payload.symbol").isNull(), "no_symbol")
+        F.when(~F.col("intact"), F.when(is_blank(F.col("line")), "blank").otherwise("broken"))
+        .when(F.col("source") != feed.source, "misfiled")
+        .when(F.col("payload.symbol").isNull(), "no_symbol")
         .otherwise(STORED)
     )
-    return with_extracted(parsed, {"outcome": outcome}).drop("record")
+    return (
+        with_record(distinct.withColumnRenamed("count", "copies"), feed)
+        .withColumn("outcome", outcome)
+        .withColumn("line", F.when(F.col("outcome") != STORED, F.col("line")))
+        .drop("intact")
+    )
 
 
 def line_ledger(classified: DataFrame) -> DataFrame:
@@ -45,42 +52,66 @@ def line_ledger(classified: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("outcome") == outcome, F.col("copies")).otherwise(0))
 
     stored = F.count_if(F.col("outcome") == STORED)
-    return classified.groupBy("file_path", *FOLDER).agg(
+    ledger = classified.groupBy("file_path").agg(
         F.sum("copies").alias("total_lines"),
         *[lines_with(outcome).alias(f"{outcome}_lines") for outcome in ("blank", *QUARANTINED)],
         (lines_with(STORED) - stored).alias("repeated_lines"),
         stored.alias("stored_lines"),
     )
+    return with_folder(ledger)
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """Per source and date, how often each declared or found payload field is set, null or absent."""
-    payload, name = F.col("record.payload"), F.col("field_name")
-    parsed = with_json_object(lines, "record", F.col("line"), "payload map<string, string>")
-    filled = F.map_keys(F.map_filter(payload, lambda _, value: value.isNotNull()))
-    keyed = with_extracted(parsed, {"present": F.map_keys(payload), "filled": filled})
-    # Nearly all lines share a few shapes, so they are counted by shape before fields are exploded.
-    shapes = keyed.dropna(subset="present").groupBy("file_path", "present", "filled").count()
-    declared = F.coalesce(
-        *[F.when(F.col("source") == feed.source, F.lit(list(feed.payload))) for feed in FEEDS],
-        F.array(),
-    )
+    """Per source and date, how often each declared or found field is set, null or absent."""
+    name, declared = F.col("field_name"), _declared_fields()
 
     def lines_naming(names: str) -> Column:
         return F.sum(F.when(F.array_contains(names, name), F.col("count")).otherwise(0))
 
-    shapes = _with_folder(shapes)
+    shapes = with_folder(_payload_shapes(lines)).withColumn("declared", declared)
     fields = (
-        shapes.withColumn("field_name", F.explode(F.array_union("present", declared)))
-        .groupBy(*FOLDER, name)
+        shapes.withColumn("field_name", F.explode(F.array_union("present", "declared")))
+        .groupBy(*FOLDER, name, F.array_contains("declared", name).alias("declared"))
         .agg(lines_naming("present").alias("present"), lines_naming("filled").alias("filled"))
     )
     totals = shapes.groupBy(*FOLDER).agg(F.sum("count").alias("total"))
     return fields.join(totals, list(FOLDER)).select(
         *FOLDER,
         name,
-        F.array_contains(declared, name).alias("declared"),
+        "declared",
         F.col("filled").alias("filled_lines"),
         (F.col("present") - F.col("filled")).alias("null_lines"),
         (F.col("total") - F.col("present")).alias("absent_lines"),
     )
+
+
+def _payload_shapes(lines: DataFrame) -> DataFrame:
+    """The ``count`` of a file's lines whose payloads have the same keys ``present`` and ``filled``.
+
+    Nearly all lines share a few shapes, so little is left to explode into fields afterwards.
+    """
+    line, usual, payload = F.col("line"), F.col("usual"), F.col("record.payload")
+    is_usual = _by_feed(lambda feed: line.rlike(rf"\A{usual_record_pattern(feed)}\z"))
+    marked = lines.withColumn("usual", is_usual)
+    parsed = with_json_object(marked, "record", F.when(~usual, line), "payload map<string, string>")
+    found = {
+        "present": F.map_keys(payload),
+        "filled": F.map_keys(F.map_filter(payload, lambda _, value: value.isNotNull())),
+    }
+    keyed = parsed.withColumns(
+        {name: F.when(usual, _declared_fields()).otherwise(keys) for name, keys in found.items()}
+    )
+    usable = computed_once(keyed, *found).where(F.col("present").isNotNull())
+    return usable.groupBy("file_path", *found).count()
+
+
+def _declared_fields() -> Column:
+    return _by_feed(lambda feed: F.lit(list(feed.payload)))
+
+
+def _by_feed(value: Callable[[Feed], Column]) -> Column:
+    return F.coalesce(*[F.when(_is_filed_under(feed), value(feed)) for feed in FEEDS])
+
+
+def _is_filed_under(feed: Feed) -> Column:
+    return F.col("file_path").startswith(f"{feed.source}/")

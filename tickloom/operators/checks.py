@@ -8,8 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import all_present
 from tickloom.functions.market import JUMP_THRESHOLD_PCT
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.star import ASSETS, FACT, FACT_KEYS, MINUTES, STAGING
+from tickloom.session import checkpointed
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -17,7 +20,12 @@ RELATIONSHIPS = "relationships"
 PRICE_JUMP = "price_jump"
 
 CHECK_KEY = ("check_name", "table_name", "column_name")
-ROW_KEYS = {STAGING: "price_tick_id", ASSETS: "ativo_id", MINUTES: "tempo_id", FACT: "price_tick_id"}
+ROW_KEYS = {
+    STAGING: "price_tick_id",
+    ASSETS: "ativo_id",
+    MINUTES: "tempo_id",
+    FACT: "price_tick_id",
+}
 
 Tables = Mapping[str, DataFrame]
 
@@ -34,6 +42,8 @@ class Check:
     def __post_init__(self):
         if self.name not in (UNIQUE, NOT_NULL, RELATIONSHIPS, PRICE_JUMP):
             raise ValueError(f"unknown check {self.name!r}")
+        if (self.name == RELATIONSHIPS) != (self.parent is not None):
+            raise ValueError(f"{RELATIONSHIPS} checks, and no others, name a parent table")
 
     @property
     def severity(self) -> str:
@@ -66,12 +76,14 @@ SUITE = (
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of ``column`` that occur more than once, with their ``occurrences``."""
-    return _occurrences(rows, column).where(F.col("occurrences") > 1)
+    values = rows.where(F.col(column).isNotNull()).groupBy(column)
+    return values.agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
 
 
 def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """The rows whose non-null ``column`` does not occur in that column of ``parent``."""
-    return rows.where(F.col(column).isNotNull()).join(parent.select(column), column, "left_anti")
+    known = broadcast_if_small(checkpointed(parent.select(column)))
+    return rows.where(F.col(column).isNotNull()).join(known, column, "left_anti")
 
 
 def price_jumps(fact: DataFrame, threshold_pct: float = JUMP_THRESHOLD_PCT) -> DataFrame:
@@ -96,18 +108,24 @@ def unique_violations(tables: Tables, checks: Sequence[Check] = SUITE) -> DataFr
 
 def null_violations(tables: Tables, checks: Sequence[Check] = SUITE) -> DataFrame:
     """One row per table row and required column that is null in it; one pass per table."""
-
-    def violations(table: str, required: list[Check]) -> DataFrame:
-        nulls = {check.column: F.col(check.column).isNull() for check in required}
-        names = F.array_compact(F.array(*[F.when(null, name) for name, null in nulls.items()]))
-        incomplete = tables[table].where(reduce(lambda left, right: left | right, nulls.values()))
-        return incomplete.select(
-            F.lit(table).alias("table_name"),
-            F.explode(names).alias("column_name"),
-            F.col(ROW_KEYS[table]).alias("row_key"),
+    required = defaultdict(list)
+    for check in checks:
+        if check.name == NOT_NULL:
+            required[check.table].append(check.column)
+
+    def violations(table: str, columns: list[str]) -> DataFrame:
+        names = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in columns]))
+        return (
+            tables[table]
+            .where(~all_present(*columns))
+            .select(
+                F.lit(table).alias("table_name"),
+                F.explode(names).alias("column_name"),
+                F.col(ROW_KEYS[table]).alias("row_key"),
+            )
         )
 
-    return _union(violations(*group) for group in _by_table(checks, NOT_NULL).items())
+    return _union(violations(table, columns) for table, columns in required.items())
 
 
 def relationship_violations(tables: Tables, checks: Sequence[Check] = SUITE) -> DataFrame:
@@ -126,54 +144,51 @@ def relationship_violations(tables: Tables, checks: Sequence[Check] = SUITE) ->
 def count_failures(
     tables: Tables, checks: Sequence[Check] = SUITE, threshold_pct: float = JUMP_THRESHOLD_PCT
 ) -> DataFrame:
-    """The number of ``failures`` of every check, passing ones included, as one plan.
+    """The number of ``failures`` of every check, passing ones included.
 
-    The checks that judge a row on its own share one pass over their table.
+    The whole suite takes one pass over each table and one shuffle: every row hands each check the
+    value that it has to judge, and the values are counted per check.
     """
-
-    def fails(check: Check) -> Column:
-        value = F.col(check.column)
-        return value.isNull() if check.name == NOT_NULL else value > threshold_pct
-
-    outcomes = [
-        _outcomes(tables[table], {check: F.count_if(fails(check)) for check in group})
-        for table, group in _by_table(checks, NOT_NULL, PRICE_JUMP).items()
-    ]
-    for check in checks:
-        rows = tables[check.table]
-        if check.name == UNIQUE:
-            outcomes.append(_outcomes(repeated_values(rows, check.column), {check: F.count("*")}))
-        elif check.name == RELATIONSHIPS:
-            missing = orphans(_occurrences(rows, check.column), check.column, tables[check.parent])
-            outcomes.append(_outcomes(missing, {check: F.coalesce(F.sum("occurrences"), F.lit(0))}))
-    return _union(outcomes)
-
-
-def _occurrences(rows: DataFrame, column: str) -> DataFrame:
-    filled = rows.where(F.col(column).isNotNull())
-    return filled.groupBy(column).agg(F.count("*").alias("occurrences"))
-
-
-def _outcomes(rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
+    handed_in = defaultdict(list)
+    for number, check in enumerate(checks):
+        value = _judged_value(check, threshold_pct).alias("value")
+        for table, is_parent in ((check.table, False), (check.parent, True)):
+            if table is not None:
+                labels = F.lit(number).alias("check"), F.lit(is_parent).alias("is_parent")
+                handed_in[table].append(F.struct(*labels, value))
+    values = (
+        _union(tables[table].select(F.inline(F.array(*own))) for table, own in handed_in.items())
+        .where(F.col("value").isNotNull())
+        .groupBy("check", "value")
+        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("has_parent"))
+    )
     outcomes = [
         F.struct(
             F.lit(check.table).alias("table_name"),
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
             F.lit(check.severity).alias("severity"),
-            count.alias("failures"),
+            _failures(check, F.col("check") == number).alias("failures"),
         )
-        for check, count in failures.items()
+        for number, check in enumerate(checks)
     ]
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return values.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def _by_table(checks: Sequence[Check], *names: str) -> dict[str, list[Check]]:
-    groups = defaultdict(list)
-    for check in checks:
-        if check.name in names:
-            groups[check.table].append(check)
-    return groups
+def _judged_value(check: Check, threshold_pct: float) -> Column:
+    """A key as text. Checks that judge a row on its own get a mark from each row that fails."""
+    value = F.col(check.column)
+    if check.name == NOT_NULL:
+        return F.when(value.isNull(), "fails")
+    if check.name == PRICE_JUMP:
+        return F.when(value > threshold_pct, "fails")
+    return value.cast("string")
+
+
+def _failures(check: Check, is_own: Column) -> Column:
+    if check.name == UNIQUE:
+        return F.count_if(is_own & (F.col("rows") > 1))
+    return F.coalesce(F.sum(F.when(is_own & ~F.col("has_parent"), F.col("rows"))), F.lit(0))
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

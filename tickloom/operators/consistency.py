@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import QUOTES, TRADES
 from tickloom.functions.clock import (
-    DAY,
     MILLISECOND,
     MINUTE,
     floor_time,
@@ -16,13 +15,14 @@ from tickloom.functions.clock import (
     period_number,
     utc_date,
 )
+from tickloom.functions.columns import all_present
 from tickloom.functions.market import change_pct
 from tickloom.functions.text import to_number
-from tickloom.operators.bars import BAR_COLUMNS, BAR_KEY, to_ticks, with_window_start
-from tickloom.operators.dedupe import has_key
+from tickloom.operators.bars import BAR_KEY
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.records import unwrap
 from tickloom.operators.sequences import with_earlier
+from tickloom.operators.ticks import timed, to_ticks, with_window_start
 from tickloom.session import checkpointed
 
 
@@ -34,7 +34,7 @@ def quote_consistency(records: DataFrame, tolerance_pct: float = 0.01) -> DataFr
     wrong = F.abs(stated - change_pct(close, to_number(F.col("price")))) > tolerance_pct
     quotes = (
         unwrap(records)
-        .where(has_key(series))
+        .where(all_present(*series))
         .groupBy(
             *series,
             "ingested_at",
@@ -75,46 +75,52 @@ def cross_feed_divergence(
     This as-of join pairs nothing up. Trades and quotes are put on one timeline per symbol, with at
     most one entry per millisecond, and the latest trade is carried along it.
     """
-    usable = F.col("event_time").isNotNull() & (F.col("price") > 0)
-    trades = to_ticks(trade_records, TRADES, "trade_id").where(usable)
-    quotes = to_ticks(quote_records, QUOTES).where(usable)
+    priced = F.col("price") > 0
+    trades = timed(to_ticks(trade_records, TRADES, "trade_id")).where(priced)
+    quotes = to_ticks(quote_records, QUOTES)
     shared = trades.select("symbol").distinct().join(quotes.select("symbol").distinct(), "symbol")
     shared = broadcast_if_small(checkpointed(shared))
 
-    trades = trades.join(shared, "symbol", "semi").select(
+    quotes = timed(quotes.join(shared, "symbol", "semi")).where(priced)
+    quotes = quotes.select("symbol", "event_time", "price").distinct()
+    quotes = checkpointed(quotes.toDF("symbol", "quoted_at", "quote_price"))
+    quotes = quotes.withColumn("moment", floor_time("quoted_at", MILLISECOND))
+    latest = _latest_trades(trades.join(shared, "symbol", "semi"), quotes)
+
+    is_recent = micros_between("trade.event_time", "quoted_at") <= micros(max_age)
+    match = F.when(is_recent, F.col("trade"))
+    return quotes.join(latest, ["moment", "symbol"]).select(
+        "symbol",
+        "quoted_at",
+        "quote_price",
+        match["event_time"].alias("traded_at"),
+        match["price"].alias("trade_price"),
+        (F.col("quote_price") / match["price"]).alias("ratio"),
+    )
+
+
+def _latest_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each symbol and ``moment`` of the quotes, the latest ``trade`` up to that moment."""
+    entries = trades.select(
         "symbol",
         F.col("event_time").alias("moment"),
         F.struct("event_time", "trade_id", "price").alias("trade"),
     )
-    quotes = quotes.join(shared, "symbol", "semi").select(
-        "symbol", F.col("event_time").alias("quoted_at"), F.col("price").alias("quote_price")
-    )
-    quotes = quotes.distinct().withColumn("moment", floor_time("quoted_at", MILLISECOND))
     timeline = (
-        trades.unionByName(quotes, allowMissingColumns=True)
+        entries.unionByName(quotes, allowMissingColumns=True)
         .groupBy("moment", "symbol")
         .agg(F.max("trade").alias("trade"), F.count("quoted_at").alias("quotes"))
     )
-    blocks = [period_number("moment", 10 * MINUTE), period_number("moment", 30 * DAY)]
+    blocks = [period_number("moment", 10 * MINUTE)]
     timeline = with_earlier(timeline, ["symbol"], ["moment"], blocks, past=(F.max, F.col("trade")))
-    latest = timeline.where(F.col("quotes") > 0).select(
-        "symbol", "moment", F.coalesce("trade", "past").alias("trade")
-    )
-    match = F.when(micros_between("trade.event_time", "quoted_at") <= micros(max_age), F.col("trade"))
-    return quotes.join(latest, ["symbol", "moment"]).select(
-        "symbol",
-        "quoted_at",
-        "quote_price",
-        match["event_time"].alias("traded_at"),
-        match["price"].alias("trade_price"),
-        (F.col("quote_price") / match["price"]).alias("ratio"),
-    )
+    quoted = timeline.where(F.col("quotes") > 0)
+    return quoted.select("symbol", "moment", F.coalesce("trade", "past").alias("trade"))
 
 
 def reconcile_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     """Stored bars against the ticks behind them, on the dates for which a source has both."""
     from_ticks = with_window_start(ticks).select(*BAR_KEY, F.lit(True).alias("is_tick"))
-    from_bars = bars.where(has_key(BAR_KEY)).select(*BAR_KEY, "tick_count")
+    from_bars = bars.where(all_present(*BAR_KEY)).select(*BAR_KEY, "tick_count")
     minutes = (
         from_ticks.unionByName(from_bars, allowMissingColumns=True)
         .groupBy(*BAR_KEY)
@@ -140,23 +146,4 @@ def reconcile_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     )
     # Only the feeds have ticks, so there is at most one row per feed and calendar date to send.
     compared = minutes.join(F.broadcast(dates), ["source", "date"], "semi")
-    return compared.select(*BAR_KEY, bronze_ticks, silver_rows, "silver_ticks", status.alias("status"))
-
-
-def bar_changes(wanted: DataFrame, held: DataFrame) -> DataFrame:
-    """Per bar key, the ``action`` that turns the ``held`` bars into the ``wanted`` ones.
-
-    ``bar`` is the wanted row, ``rows_before`` counts the held ones, and ``differs`` is false where
-    an update would change nothing. Null is a key value, and ``wanted`` has one row per key.
-    """
-    values = F.struct(*[name for name in BAR_COLUMNS if name not in BAR_KEY])
-    both = wanted.select(*BAR_KEY, values.alias("bar")).unionByName(
-        held.select(*BAR_KEY, values.alias("old")), allowMissingColumns=True
-    )
-    keys = both.groupBy(*reversed(BAR_KEY)).agg(
-        F.max("bar").alias("bar"), F.max("old").alias("old"), F.count("old").alias("rows_before")
-    )
-    bar, before = F.col("bar"), F.col("rows_before")
-    action = F.when(before == 0, "insert").when(bar.isNull(), "delete").otherwise("update")
-    differs = (before != 1) | ~bar.eqNullSafe(F.col("old"))
-    return keys.select(*BAR_KEY, action.alias("action"), before, differs.alias("differs"), bar)
+    return compared.drop("date").withColumn("status", status)

@@ -51,7 +51,8 @@ def correlated_groups(
     """Each priced symbol's group: all that chains of strong correlations join it to."""
     returns = _daily_returns(bars)
     links = _tiles(returns, block_symbols).applyInPandas(
-        lambda tile: spanning_links(tile, min_periods, min_correlation), "symbol string, peer string"
+        lambda tile: spanning_links(tile, min_periods, min_correlation),
+        "symbol string, peer string",
     )
     linked = connected_components(links, "symbol", "peer").toDF("symbol", "group_symbol")
     sizes = linked.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
@@ -77,14 +78,10 @@ def _daily_returns(bars: DataFrame) -> DataFrame:
         "log_return", F.log(F.col("close") / previous)
     )
     entry = F.when(F.col("log_return").isNotNull(), F.struct("minute", "log_return"))
-    days = returns.where(in_own_day()).groupBy("symbol", "day").agg(F.collect_list(entry).alias("all"))
+    entries = F.collect_list(entry)
+    days = returns.where(in_own_day()).groupBy("symbol", "day")
     return checkpointed(
-        days.select(
-            "symbol",
-            "day",
-            F.col("all.minute").alias("periods"),
-            F.col("all.log_return").alias("returns"),
-        )
+        days.agg(entries["minute"].alias("periods"), entries["log_return"].alias("returns"))
     )
 
 
@@ -104,5 +101,6 @@ def _tiles(returns: DataFrame, block_symbols: int) -> GroupedData:
         .drop("day", "partner")
     )
     # Tiles are heavy for their size in bytes, so keep adaptive execution from merging their tasks.
-    tasks = min(blocks * (blocks + 1) // 2, 8 * returns.sparkSession.sparkContext.defaultParallelism)
+    tiles = blocks * (blocks + 1) // 2
+    tasks = min(tiles, 8 * returns.sparkSession.sparkContext.defaultParallelism)
     return placed.repartition(tasks, "low_block", "high_block").groupBy("low_block", "high_block")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import QUOTES, TRADES
+from tickloom.functions.columns import all_present
 from tickloom.operators.records import unwrap
 
 # Which copy of a record counts as the first: the earliest arrival, then the least values.
@@ -13,18 +14,10 @@ TRADE_PRECEDENCE = ("ingested_at", "trade_time_ms", "price", "quantity", "is_buy
 QUOTE_PRECEDENCE = ("ingested_at", "volume", "previous_close", "change_percent")
 
 
-def sort_key(columns: Sequence[str]) -> Column:
-    """A struct of ``columns`` that sorts by them in turn, ascending and with nulls last."""
-    pairs = [(F.col(name).isNull().alias(f"no_{name}"), F.col(name)) for name in columns]
-    return F.struct(*[field for pair in pairs for field in pair])
-
-
-def has_key(keys: Sequence[str]) -> Column:
-    """Whether no part of the key is null."""
-    complete = F.lit(True)
-    for key in keys:
-        complete &= F.col(key).isNotNull()
-    return complete
+def sort_key(order: Sequence[str], carried: Sequence[str] = ()) -> Column:
+    """A struct that sorts by ``order``, ascending with nulls last, and holds ``carried`` too."""
+    pairs = [(F.col(name).isNull().alias(f"no_{name}"), F.col(name)) for name in order]
+    return F.struct(*[field for pair in pairs for field in pair], *carried)
 
 
 def first_per_key(
@@ -35,9 +28,11 @@ def first_per_key(
     Null is a key value like any other. Being an aggregation, this cuts the copies of a hot key
     down to one per task before the shuffle, and it works on streams too.
     """
-    ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    firsts = rows.groupBy(*keys).agg(
-        F.min(sort_key(ranked)).alias("_first"),
+    carried = [name for name in rows.columns if name not in (*keys, *order)]
+    # The aggregation sorts by key, which is far faster with an id in front than with a symbol.
+    numbers_first = sorted(keys, key=lambda key: dict(rows.dtypes)[key] == "string")
+    firsts = rows.groupBy(*numbers_first).agg(
+        F.min(sort_key(order, carried)).alias("_first"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
     columns = [name if name in keys else F.col("_first")[name].alias(name) for name in rows.columns]
@@ -46,7 +41,7 @@ def first_per_key(
 
 def dedupe_trades(records: DataFrame) -> DataFrame:
     """The first-seen record of each trade, unwrapped. Records without a key all stay."""
-    trades, keyed = unwrap(records).drop("source"), has_key(TRADES.key)
+    trades, keyed = unwrap(records).drop("source"), all_present(*TRADES.key)
     firsts = first_per_key(trades.where(keyed), TRADES.key, TRADE_PRECEDENCE)
     return firsts.unionByName(trades.where(~keyed))
 

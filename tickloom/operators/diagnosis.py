@@ -1,22 +1,16 @@
-"""From failed checks to findings, and from findings to explanations in plain language."""
+"""Findings: each price anomaly beside its asset's surrounding prices and volatility."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import (
-    MINUTE,
-    micros,
-    micros_between,
-    period_number,
-    shifted,
-    utc_wall_clock,
-)
+from tickloom.functions.clock import MINUTE, micros, micros_between, period_number, shifted
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, change_pct
-from tickloom.operators.audit import track_records
-from tickloom.operators.checks import CHECK_KEY, NOT_NULL, PRICE_JUMP, UNIQUE, price_jumps
-from tickloom.operators.star import ASSET_MINUTE, FACT, Star
+from tickloom.operators.checks import price_jumps
+from tickloom.operators.joins import fits_broadcast
+from tickloom.operators.star import ASSET_MINUTE, Star
+from tickloom.session import checkpointed
 
 FINDING_COLUMNS = (
     *ASSET_MINUTE,
@@ -29,23 +23,17 @@ FINDING_COLUMNS = (
     "volatility_ratio",
 )
 
-MARKET_EVENT = "market_event"
-DATA_FAULT = "data_fault"
+_ASSET_BLOCK = ["block", "ativo_id"]
+
 
-# A high above three times the low within one minute points to a misplaced decimal point.
-_MISPRINT_RANGE_PCT = 200.0
-# This many assets jumping in one minute are no coincidence of single faults.
-_MARKET_WIDE_ASSETS = 3
-# The mean prices before and after a real move differ by at least this much.
-_LASTING_SHIFT_PCT = 2.0
-# A neighbouring bar with this range shows that the asset was unsettled anyway.
-_UNSETTLED_RANGE_PCT = 3.0
+def failed_minutes(star: Star, threshold_pct: float = JUMP_THRESHOLD_PCT) -> DataFrame:
+    """Each asset and minute that fails the price-jump check, once."""
+    keys = price_jumps(star.fact, threshold_pct).select("ativo_id", "tempo_id").distinct()
+    return star.with_dimensions(keys).select("ativo_id", *ASSET_MINUTE)
 
 
-def anomaly_context(
-    star: Star, reach: timedelta = 30 * MINUTE, threshold_pct: float = JUMP_THRESHOLD_PCT
-) -> DataFrame:
-    """One finding per asset and minute that fails the price-jump check.
+def anomaly_context(star: Star, anomalies: DataFrame, reach: timedelta = 30 * MINUTE) -> DataFrame:
+    """One finding for each of the ``anomalies``, which are rows of :func:`failed_minutes`.
 
     The context is the asset's other bars within ``reach``. Besides ``FINDING_COLUMNS`` there is
     ``price_shift_pct``, the move from the mean price before the anomaly to that after it.
@@ -53,44 +41,32 @@ def anomaly_context(
     Bars are summed up per minute and joined by blocks of time, so that an anomaly meets a bounded
     number of rows however long or repetitive its asset's history is.
     """
-    block = max(reach, MINUTE)
-    jumps = star.with_dimensions(price_jumps(star.fact, threshold_pct))
-    anomalies = jumps.select("symbol", F.col("window_start").alias("anomaly")).distinct()
-    first, last = (period_number(shifted("anomaly", span), block) for span in (-reach, reach))
-    anomalies = anomalies.withColumn("block", F.explode(F.sequence(first, last)))
-    minutes = (
-        star.with_dimensions()
-        .groupBy(*ASSET_MINUTE)
-        .agg(
-            F.count("*").alias("bars"),
-            F.sum("avg_price").alias("price_sum"),
-            F.count("avg_price").alias("price_count"),
-            F.sum("price_volatility").alias("volatility_sum"),
-            F.count("price_volatility").alias("volatility_count"),
-            F.max("price_volatility").alias("max_volatility"),
-            F.max("price_range_pct").alias("max_range"),
-        )
-        .withColumn("block", period_number("window_start", block))
-    )
+    length = max(reach, MINUTE)
+    first, last = (period_number(shifted("anomaly", span), length) for span in (-reach, reach))
+    anomalies = anomalies.withColumnRenamed("window_start", "anomaly")
+    blocks = checkpointed(anomalies.withColumn("block", F.explode(F.sequence(first, last))))
+    bars = star.timed_facts().withColumn("block", period_number("window_start", length))
+    if fits_broadcast(blocks):
+        # Anomalies are usually rare, and then most bars need not be shuffled at all.
+        blocks = F.broadcast(blocks)
+        bars = bars.join(blocks, _ASSET_BLOCK, "semi")
+
     offset = micros_between("anomaly", "window_start")
     own, around = offset == 0, offset != 0
-
-    def mean(measure: str, among: Column) -> Column:
-        total, count = (F.sum(F.when(among, F.col(f"{measure}_{part}"))) for part in ("sum", "count"))
-        return F.try_divide(total, count)
-
+    shift = change_pct(_mean("price", offset < 0), _mean("price", offset > 0))
     findings = (
-        minutes.join(anomalies, ["symbol", "block"])
+        _minute_totals(bars)
+        .join(blocks, _ASSET_BLOCK)
         .where(F.abs(offset) <= micros(reach))
-        .groupBy("symbol", "anomaly")
+        .groupBy("anomaly", "symbol")
         .agg(
             F.max(F.when(own, F.col("max_range"))).alias("price_range_pct"),
             F.max(F.when(own, F.col("max_volatility"))).alias("price_volatility"),
             F.sum(F.when(around, F.col("bars")).otherwise(0)).alias("context_bars"),
-            mean("price", around).alias("context_avg_price"),
-            mean("volatility", around).alias("context_volatility"),
+            _mean("price", around).alias("context_avg_price"),
+            _mean("volatility", around).alias("context_volatility"),
             F.max(F.when(around, F.col("max_range"))).alias("context_max_range_pct"),
-            change_pct(mean("price", offset < 0), mean("price", offset > 0)).alias("price_shift_pct"),
+            shift.alias("price_shift_pct"),
         )
         .withColumnRenamed("anomaly", "window_start")
         .withColumn("volatility_ratio", F.try_divide("price_volatility", "context_volatility"))
@@ -98,118 +74,18 @@ def anomaly_context(
     return findings.select(*FINDING_COLUMNS, "price_shift_pct")
 
 
-def anomaly_headline() -> Column:
-    """One sentence on a finding."""
-    return F.format_string(
-        "%s moved %.1f%% within the minute of %s UTC.",
-        "symbol",
-        "price_range_pct",
-        utc_wall_clock("window_start"),
-    )
-
-
-def webhook_body(summary: Column) -> Column:
-    """The JSON that a chat webhook takes for a message."""
-    return F.to_json(F.struct(summary.alias("text")))
-
-
-def explain_anomalies(findings: DataFrame) -> DataFrame:
-    """A ``verdict``, a ``summary`` and a ``report`` for each finding of :func:`anomaly_context`.
-
-    The first rule that fits decides, and the report quotes its evidence.
-    """
-    together = findings.groupBy("window_start").agg(F.count("*").alias("assets"))
-    rules = [
-        (
-            F.col("price_range_pct") > _MISPRINT_RANGE_PCT,
-            DATA_FAULT,
-            "The high is %.1f times the low, which suggests a misprinted price.",
-            F.col("price_range_pct") / 100 + 1,
-        ),
-        (
-            F.col("assets") >= _MARKET_WIDE_ASSETS,
-            MARKET_EVENT,
-            "%d assets jumped in the same minute.",
-            F.col("assets"),
-        ),
-        (
-            F.abs("price_shift_pct") >= _LASTING_SHIFT_PCT,
-            MARKET_EVENT,
-            "The move lasted: the mean price afterwards differs by %+.1f%% from before.",
-            F.col("price_shift_pct"),
-        ),
-        (
-            F.col("context_max_range_pct") >= _UNSETTLED_RANGE_PCT,
-            MARKET_EVENT,
-            "The asset was unsettled: a nearby bar has a range of %.1f%%.",
-            F.col("context_max_range_pct"),
-        ),
-        (
-            F.lit(True),
-            DATA_FAULT,
-            "None of the %d nearby bars confirms the move, which suggests a stray print.",
-            F.col("context_bars"),
-        ),
-    ]
-    ruling = F.coalesce(
-        *[
-            F.when(fits, F.struct(F.lit(verdict).alias("verdict"), F.format_string(text, value).alias("why")))
-            for fits, verdict, text, value in rules
-        ]
-    )
-    ratio = F.col("volatility_ratio")
-    volatility = F.format_string("Volatility was %.1f times that of the nearby bars.", ratio)
-    return (
-        findings.join(together, "window_start")
-        .withColumn("ruling", ruling)
-        .select(
-            F.lit(PRICE_JUMP).alias("check_name"),
-            F.lit(FACT).alias("table_name"),
-            F.lit("price_range_pct").alias("column_name"),
-            *ASSET_MINUTE,
-            *_explanation(
-                F.col("ruling.verdict"),
-                anomaly_headline(),
-                F.col("ruling.why"),
-                F.when(ratio.isNotNull(), volatility),
-            ),
-        )
-    )
-
-
-def explain_errors(outcomes: DataFrame, audit: DataFrame) -> DataFrame:
-    """The same for each failed check of keys and values, with its record in the ``audit``."""
-    name = F.col("check_name")
-    problem = (
-        F.when(name == UNIQUE, "repeated values")
-        .when(name == NOT_NULL, "rows without a value")
-        .otherwise("rows that point to no dimension row")
-    )
-    advice = (
-        F.when(name == UNIQUE, "Look for bars that were synced twice or symbols in both feeds.")
-        .when(name == NOT_NULL, "Look for incomplete bars in Silver and unreadable Bronze fields.")
-        .otherwise("The dimensions are older than the fact; rebuild the star.")
-    )
-    record = F.when(
-        F.col("past_failures") > 0,
-        F.format_string(
-            "The check failed in %d of %d recorded runs, last at %s UTC.",
-            "past_failures",
-            "past_runs",
-            utc_wall_clock("last_failed_at"),
-        ),
-    ).otherwise("No earlier failure of the check is recorded.")
-    headline = F.format_string("%s.%s has %s: %d.", "table_name", "column_name", problem, "failures")
-    errors = outcomes.where((F.col("failures") > 0) & (name != PRICE_JUMP))
-    return errors.join(track_records(audit), list(CHECK_KEY), "left").select(
-        *CHECK_KEY, *_explanation(F.lit(DATA_FAULT), headline, advice, record)
+def _minute_totals(bars: DataFrame) -> DataFrame:
+    return bars.groupBy(*_ASSET_BLOCK, "window_start").agg(
+        F.count("*").alias("bars"),
+        F.sum("avg_price").alias("price_sum"),
+        F.count("avg_price").alias("price_count"),
+        F.sum("price_volatility").alias("volatility_sum"),
+        F.count("price_volatility").alias("volatility_count"),
+        F.max("price_volatility").alias("max_volatility"),
+        F.max("price_range_pct").alias("max_range"),
     )
 
 
-def _explanation(verdict: Column, headline: Column, *details: Column) -> list[Column]:
-    label = F.when(verdict == MARKET_EVENT, "Likely market event:").otherwise("Likely data fault:")
-    return [
-        verdict.alias("verdict"),
-        F.concat_ws(" ", label, headline).alias("summary"),
-        F.concat_ws(" ", label, headline, *details).alias("report"),
-    ]
+def _mean(measure: str, among: Column) -> Column:
+    total, count = (F.sum(F.when(among, F.col(f"{measure}_{part}"))) for part in ("sum", "count"))
+    return F.try_divide(total, count)

@@ -1,6 +1,7 @@
 """How well the feeds deliver: what is dropped, lost, silent, stale or requested too often."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from tickloom.functions.clock import (
     shifted,
     utc_date,
 )
+from tickloom.functions.columns import all_present
 from tickloom.operators.bars import BAR_KEY
-from tickloom.operators.dedupe import has_key
-from tickloom.operators.parsing import MESSAGE_ORDER, classify_frames, classify_responses
+from tickloom.operators.parsing import MESSAGE_ORDER, classify_frames, throttled_responses
 from tickloom.operators.records import unwrap
 from tickloom.operators.sequences import with_earlier, with_previous
 from tickloom.operators.watchlists import with_watched
@@ -44,10 +45,11 @@ def ingest_funnel(messages: DataFrame, watchlists: DataFrame) -> DataFrame:
         "refusal", F.when(status != "trade", status).when(~F.col("watched"), "unwatched")
     )
     refusal, first = F.col("refusal"), F.col("first")
+    accepted = refusal.isNull()
     # One row per trade, session and hour. Refused frames are counted under their session instead.
     cells = frames.groupBy(
-        F.when(refusal.isNull(), F.col("trade_id")).otherwise(F.col("session_id")).alias("trade_id"),
-        F.when(refusal.isNull(), F.col("symbol")).alias("symbol"),
+        F.when(accepted, F.col("trade_id")).otherwise(F.col("session_id")).alias("trade_id"),
+        F.when(accepted, F.col("symbol")).alias("symbol"),
         "session_id",
         floor_time("received_at", HOUR).alias("hour_start"),
         refusal,
@@ -77,7 +79,7 @@ def trade_id_gaps(records: DataFrame) -> DataFrame:
     """The holes in each symbol's sequence of trade ids, with the times on either side."""
     trades = (
         unwrap(records)
-        .where(has_key(TRADES.key))
+        .where(all_present(*TRADES.key))
         .groupBy(*TRADES.key)
         .agg(F.min("trade_time_ms").alias("time_ms"))
     )
@@ -99,10 +101,10 @@ def trade_id_gaps(records: DataFrame) -> DataFrame:
 
 def feed_outages(bars: DataFrame, min_minutes: int = 5) -> DataFrame:
     """Gaps between a symbol's bars, and for how much of each its whole source was silent."""
-    days = [period_number("window_start", DAY)]
-    present = bars.where(has_key(BAR_KEY)).select(*BAR_KEY)
+    series, days = ["source", "symbol"], [period_number("window_start", DAY)]
+    present = bars.where(all_present(*BAR_KEY)).select(*BAR_KEY)
     gaps = (
-        with_previous(present.distinct(), BAR_KEY[:2], "window_start", days, previous="window_start")
+        with_previous(present.distinct(), series, "window_start", days, previous="window_start")
         .withColumn("missing_minutes", periods_between("previous", "window_start", MINUTE) - 1)
         .where(F.col("missing_minutes") >= min_minutes)
     )
@@ -135,48 +137,45 @@ def symbol_freshness(ticks: DataFrame, max_age: timedelta = REFRESH_INTERVAL) ->
     )
     symbols = checkpointed(symbols)
     newest = symbols.select(F.max("last_ingested_at")).scalar()
-    behind = symbols.withColumn("seconds_behind", periods_between("last_ingested_at", newest, SECOND))
+    behind = periods_between("last_ingested_at", newest, SECOND)
     stale = F.coalesce(F.col("seconds_behind") > max_age // SECOND, F.lit(True))
-    return behind.withColumn("stale", stale)
+    return symbols.withColumn("seconds_behind", behind).withColumn("stale", stale)
 
 
 def poll_rate_audit(responses: DataFrame) -> DataFrame:
     """Per poller and UTC date, the requests that broke each of the provider's limits."""
-    day = ["poller_id", "poll_date"]
-    requests = F.col("requests")
-    totals = (
-        classify_responses(responses)
-        .groupBy("poller_id", utc_date("polled_at").alias("poll_date"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("status") == "throttled").alias("throttled"),
-        )
-    )
-    paced = _within_limit(responses, 1, REQUEST_PAUSE).withColumnRenamed("count", "paced")
-    allowed = _within_limit(responses, REQUESTS_PER_MINUTE, MINUTE).withColumnRenamed("count", "allowed")
+    kinds = {
+        "any": responses,
+        "paced": _within_limit(responses, 1, REQUEST_PAUSE),
+        "allowed": _within_limit(responses, REQUESTS_PER_MINUTE, MINUTE),
+        "throttled": throttled_responses(responses),
+    }
+    day = ["poller_id", utc_date("polled_at").alias("poll_date")]
+    tagged = [rows.select(*day, F.lit(kind).alias("kind")) for kind, rows in kinds.items()]
+    count = {kind: F.count_if(F.col("kind") == kind) for kind in kinds}
     return (
-        totals.join(paced, day, "left")
-        .join(allowed, day, "left")
-        .select(
-            *day,
-            requests,
-            (requests - F.coalesce("paced", F.lit(0))).alias("too_soon"),
-            (requests - F.coalesce("allowed", F.lit(0))).alias("over_minute_limit"),
-            F.greatest(requests - REQUESTS_PER_DAY, F.lit(0)).alias("over_daily_limit"),
-            "throttled",
+        reduce(DataFrame.union, tagged)
+        .groupBy("poller_id", "poll_date")
+        .agg(
+            count["any"].alias("requests"),
+            (count["any"] - count["paced"]).alias("too_soon"),
+            (count["any"] - count["allowed"]).alias("over_minute_limit"),
+            F.greatest(count["any"] - REQUESTS_PER_DAY, F.lit(0)).alias("over_daily_limit"),
+            count["throttled"].alias("throttled"),
         )
     )
 
 
 def _within_limit(responses: DataFrame, limit: int, period: timedelta) -> DataFrame:
-    """Per poller and date, the ``count`` of requests with under ``limit`` in the period before.
+    """The requests whose poller made fewer than ``limit`` others in the ``period`` before.
 
     In a fixed slot as long as the period, only the first ``limit`` requests can qualify, and only
     the last ``limit`` of the slot before can stop them. Each task picks those before the shuffle,
     so a burst of any size stays spread out.
     """
-    times = responses.select("poller_id", period_number("polled_at", period).alias("slot"), "polled_at")
-    slot = Window.partitionBy("poller_id", "slot")
+    own_slot = period_number("polled_at", period)
+    times = responses.select("poller_id", own_slot.alias("slot"), "polled_at")
+    slot = Window.partitionBy("slot", "poller_id")
 
     def outermost(order: Column) -> DataFrame:
         ranked = times.withColumn("place", F.row_number().over(slot.orderBy(order)))
@@ -189,5 +188,4 @@ def _within_limit(responses: DataFrame, limit: int, period: timedelta) -> DataFr
         .withColumn("earlier", F.lag("polled_at", limit).over(slot.orderBy("polled_at")))
     )
     waited = F.col("earlier").isNull() | (micros_between("earlier", "polled_at") >= micros(period))
-    own = compared.where((F.col("slot") == period_number("polled_at", period)) & waited)
-    return own.groupBy("poller_id", utc_date("polled_at").alias("poll_date")).count()
+    return compared.where((F.col("slot") == own_slot) & waited)

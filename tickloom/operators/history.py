@@ -2,18 +2,17 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MINUTE, floor_time, period_number, utc_date
+from tickloom.functions.clock import MINUTE, floor_time, period_number, utc_date
 from tickloom.functions.keys import asset_key
-from tickloom.operators.sequences import with_earlier
 from tickloom.operators.star import Star
+from tickloom.session import checkpointed
 
 HISTORY_COLUMNS = ("window_start", "avg_price", "price_volatility", "price_range_pct")
 
-# Lookups meet bars in pages of this many of a symbol's minutes.
-_PAGE_MINUTES = 32
+_ASSET_HOUR = ["hour", "ativo_id"]
 
 
 def price_history(star: Star, symbol: str, start: datetime, end: datetime) -> DataFrame:
@@ -22,11 +21,11 @@ def price_history(star: Star, symbol: str, start: datetime, end: datetime) -> Da
     Bounds without a time zone are UTC. Only the fact partitions of their dates are read.
     """
     first, last = (F.lit(at if at.tzinfo else at.replace(tzinfo=UTC)) for at in (start, end))
-    facts = star.fact.where(
+    bars = star.timed_facts().where(
         (F.col("ativo_id") == asset_key(F.lit(symbol)))
         & F.col("bar_date").between(utc_date(first), utc_date(last))
+        & F.col("window_start").between(first, last)
     )
-    bars = star.with_dimensions(facts).where(F.col("window_start").between(first, last))
     return bars.select(*HISTORY_COLUMNS).orderBy("window_start")
 
 
@@ -35,48 +34,76 @@ def answer_lookups(star: Star, lookups: DataFrame) -> DataFrame:
 
     ``minute_no`` numbers a lookup's distinct minutes from 1.
 
-    Each symbol's minutes are numbered once, and a lookup's bounds are translated into those
-    positions. The range join then becomes an equi-join on pages of positions: a span of years
-    costs no more than the bars in it, and a popular symbol is spread over its pages.
+    The lookups are first resolved against an index of the hours in which each asset has bars. The
+    range join then becomes an equi-join on those hours: a span of years costs no more than the
+    bars in it, a popular symbol is spread over its hours, and the answers need no sorting.
     """
     start, end = F.col("start_at"), F.col("end_at")
-    first = period_number(start, MINUTE) + (floor_time(start, MINUTE) < start).cast("int")
-    bounds = lookups.where(F.col("symbol").isNotNull() & (start <= end)).select(
-        "lookup_id",
-        "symbol",
-        F.explode(F.array(first, period_number(end, MINUTE) + 1)).alias("minute"),
+    is_mid_minute = floor_time(start, MINUTE) < start
+    spans = (
+        lookups.where(start <= end)
+        .join(star.assets, "symbol")
+        .select(
+            "lookup_id",
+            "ativo_id",
+            (period_number(start, MINUTE) + is_mid_minute.cast("int")).alias("first_minute"),
+            period_number(end, MINUTE).alias("last_minute"),
+        )
     )
-    bars = star.with_dimensions().select(
-        "symbol", period_number("window_start", MINUTE).alias("minute"), *HISTORY_COLUMNS
+    bars = _with_hour(star.timed_facts(), period_number("window_start", MINUTE))
+    matches = bars.join(_hours_within(spans, bars), _ASSET_HOUR)
+    minute_no = (_position() - F.col("first_position") + 1).cast("int").alias("minute_no")
+    return matches.where("minute BETWEEN first_minute AND last_minute").select(
+        "lookup_id", minute_no, *HISTORY_COLUMNS
     )
-    positions = _positions(bars, bounds)
-
-    low, high, position = F.col("low"), F.col("high"), F.col("position")
-    pages = (
-        bounds.join(positions, ["symbol", "minute"])
-        .groupBy("lookup_id", "symbol")
-        .agg(F.min(position).alias("low"), (F.max(position) - 1).alias("high"))
-        .where(low <= high)
-        .withColumn("page", F.explode(F.sequence(_page(low), _page(high))))
+
+
+def _hours_within(spans: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each span with the index entry of every hour with bars in it, and its ``first_position``."""
+    bounds = _with_hour(spans, F.explode(F.array("first_minute", "last_minute")))
+    index = _hour_index(bars, bounds)
+    has_bars = F.col("minute_bits") != 0
+    reaches = (
+        bounds.join(index, _ASSET_HOUR)
+        .groupBy(*spans.columns)
+        .agg(
+            F.min(_position()).alias("first_position"),
+            F.min("earlier_hours").alias("low"),
+            F.max(F.col("earlier_hours") - (~has_bars).cast("int")).alias("high"),
+        )
     )
-    paged_bars = bars.join(positions, ["symbol", "minute"]).withColumn("page", _page(position))
-    matches = paged_bars.join(pages, ["symbol", "page"]).where(position.between(low, high))
-    minute_no = (position - low + 1).cast("int").alias("minute_no")
-    return matches.select("lookup_id", minute_no, *HISTORY_COLUMNS)
-
-
-def _positions(bars: DataFrame, bounds: DataFrame) -> DataFrame:
-    """For each minute of a bar or a bound, the number of the symbol's earlier minutes with bars."""
-    points = (
-        bars.select("symbol", "minute", F.lit(1).alias("observed"))
-        .unionByName(bounds.select("symbol", "minute", F.lit(0).alias("observed")))
-        .groupBy("symbol", "minute")
-        .agg(F.max("observed").alias("observed"))
+    numbers = F.explode(F.sequence("low", "high"))
+    hours = reaches.where("low <= high").withColumn("earlier_hours", numbers)
+    return hours.join(index.where(has_bars), ["earlier_hours", "ativo_id"])
+
+
+def _hour_index(bars: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per asset and hour of a bar or a bound: a bit per minute with bars, and what came earlier."""
+    hours = (
+        bars.select(*_ASSET_HOUR, _minute_bit().alias("bit"))
+        .unionByName(bounds.select(*_ASSET_HOUR, F.lit(0).alias("bit")))
+        .groupBy(*_ASSET_HOUR)
+        .agg(F.bit_or("bit").alias("minute_bits"))
     )
-    days = [F.floor(F.col("minute") / (DAY // MINUTE))]
-    counted = with_earlier(points, ["symbol"], ["minute"], days, earlier=(F.sum, F.col("observed")))
-    return counted.select("symbol", "minute", F.coalesce("earlier", F.lit(0)).alias("position"))
+    # However busy an asset is, its window holds only one row per hour of the calendar.
+    so_far = Window.partitionBy("ativo_id").orderBy("hour")
+    counts = {
+        "earlier_minutes": F.bit_count("minute_bits"),
+        "earlier_hours": (F.col("minute_bits") != 0).cast("int"),
+    }
+    earlier = {name: F.sum(own).over(so_far) - own for name, own in counts.items()}
+    return checkpointed(hours.withColumns(earlier))
+
+
+def _with_hour(rows: DataFrame, minute: Column) -> DataFrame:
+    return rows.withColumn("minute", minute).withColumn("hour", F.floor(F.col("minute") / 60))
+
+
+def _minute_bit() -> Column:
+    return F.expr("shiftleft(1L, int(pmod(minute, 60)))")
 
 
-def _page(position: Column) -> Column:
-    return F.floor(position / _PAGE_MINUTES)
+def _position() -> Column:
+    """The number of the asset's minutes with bars before ``minute``, from its hour's entry."""
+    before = F.col("minute_bits").bitwiseAND(_minute_bit() - 1)
+    return F.col("earlier_minutes") + F.bit_count(before)

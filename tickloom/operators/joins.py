@@ -1,16 +1,31 @@
-"""Broadcasting behind a check of the size."""
+"""Join helpers: broadcasting behind a check of the size, and keys in which null is a value."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if they measure at most ``max_bytes`` as JSON.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` measure at most ``MAX_BROADCAST_BYTES`` as JSON.
 
-    Larger rows are left to a shuffle join, whose hot keys adaptive execution splits. Measuring
-    runs a job, so pass rows that are stored or checkpointed.
+    Measuring runs a job, so pass rows that are stored, cached or checkpointed.
     """
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if they fit.
+
+    Larger rows are left to a shuffle join, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key, in which null is a value, does not occur in ``others``."""
+    same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
+    return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")

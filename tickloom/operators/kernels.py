@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -14,6 +15,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CONSTANT_SHARE = 1e-13
 
 
+def first_copies(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Cut each batch down to the first of its rows per key."""
+    for batch in batches:
+        numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].to_numpy())
+
+
 def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``nodes`` - 1, the least node that the edges connect each to."""
     roots = np.arange(nodes)

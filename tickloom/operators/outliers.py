@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR
 from tickloom.functions.moments import pooled_mean, pooled_stddev
-from tickloom.operators.bars import with_window_start
 from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.ticks import with_window_start
 from tickloom.session import checkpointed
 
 # A group with more distinct prices than this is never gathered in one task.
@@ -50,14 +50,17 @@ def _clip_within_tasks(levels: DataFrame, deviations: float, max_rounds: int) ->
         def add(sums: Column, level: Column) -> Column:
             ticks, offset = sums["ticks"] + level["ticks"], level["price"] - sums["mean"]
             step = offset * (level["ticks"] / ticks)
-            return _sums(ticks, sums["mean"] + step, sums["squares"] + sums["ticks"] * offset * step)
+            squares = sums["squares"] + sums["ticks"] * offset * step
+            return _sums(ticks, sums["mean"] + step, squares)
 
-        return F.aggregate(kept, _sums(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0)), add, finish)
+        nothing = _sums(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0))
+        return F.aggregate(kept, nothing, add, finish)
 
     def clip(state: Column, attempt: Column) -> Column:
         def survivors(sums: Column) -> Column:
             reach = deviations * F.sqrt(sums["squares"] / F.greatest(sums["ticks"] - 1, F.lit(1)))
-            return F.filter(state["kept"], lambda level: F.abs(level["price"] - sums["mean"]) <= reach)
+            mean = sums["mean"]
+            return F.filter(state["kept"], lambda level: F.abs(level["price"] - mean) <= reach)
 
         clipped = _state(moments(state["kept"], survivors), F.size(state["kept"]), attempt)
         return F.when(_shrank(state), clipped).otherwise(state)
@@ -86,7 +89,9 @@ def _sums(ticks: Column, mean: Column, squares: Column) -> Column:
 
 
 def _state(kept: Column, size_before: Column, attempts: Column) -> Column:
-    return F.struct(kept.alias("kept"), size_before.alias("size_before"), attempts.alias("attempts"))
+    return F.struct(
+        kept.alias("kept"), size_before.alias("size_before"), attempts.alias("attempts")
+    )
 
 
 def _shrank(state: Column) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import QUOTES, TRADES
-from tickloom.functions.json_text import is_json_string, object_pattern, value_pattern, with_extracted, with_json
+from tickloom.functions.columns import all_of, any_of, computed_once
+from tickloom.functions.json_text import is_json_string, object_pattern, value_pattern, with_json
 
 # The exchange's keys for the payload fields, and the event type of a trade.
 TRADE_KEYS = {
@@ -65,9 +66,10 @@ def classify_frames(messages: DataFrame) -> DataFrame:
     frames = frames.withColumn("data", F.col("parsed.data").cast(f"struct<e string, {renamed}>"))
 
     usual, data = F.col("usual"), F.col("data")
-    complete = F.lit(True)
-    for name in TRADES.payload:
-        complete &= is_json_string(data[name]) if name in texts else data[name].isNotNull()
+    complete = all_of(
+        is_json_string(data[name]) if name in texts else data[name].isNotNull()
+        for name in TRADES.payload
+    )
     status = (
         F.when(usual.isNotNull(), "trade")
         .when(F.col("parsed").isNull(), "malformed")
@@ -79,8 +81,8 @@ def classify_frames(messages: DataFrame) -> DataFrame:
         name: F.coalesce(usual[name], data[name].cast(sql_type))
         for name, sql_type in TRADES.payload.items()
     }
-    classified = with_extracted(frames, {"status": status, **payload})
-    return classified.drop("message", "usual", "parsed", "data")
+    classified = frames.withColumns({"status": status, **payload})
+    return computed_once(classified.drop("message", "usual", "parsed", "data"), "status", *payload)
 
 
 def parse_trades(messages: DataFrame) -> DataFrame:
@@ -109,7 +111,14 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .otherwise("missing")
     )
     payload = {name: F.coalesce(usual[name], quote[key]) for name, key in QUOTE_KEYS.items()}
-    return with_extracted(replies, {"status": status, **payload}).drop("body", "usual", "parsed")
+    classified = replies.withColumns({"status": status, **payload})
+    return computed_once(classified.drop("body", "usual", "parsed"), "status", *payload)
+
+
+def throttled_responses(responses: DataFrame) -> DataFrame:
+    """The throttled responses. Only bodies with a notice's name, or an escape, are parsed."""
+    suspect = any_of(F.col("body").contains(text) for text in (*THROTTLE_KEYS, "\\u"))
+    return classify_responses(responses.where(suspect)).where(F.col("status") == "throttled")
 
 
 def parse_quotes(responses: DataFrame) -> DataFrame:

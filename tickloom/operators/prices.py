@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, period_number, periods_between, shifted, utc_date
+from tickloom.functions.columns import all_present
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, asset_class, change_pct
-from tickloom.operators.dedupe import has_key
 from tickloom.operators.sequences import (
     in_own_day,
     minute_frame,
@@ -22,7 +22,7 @@ _NEGLIGIBLE_RETURN = 1e-12
 
 def minute_prices(bars: DataFrame) -> DataFrame:
     """One ``price`` per symbol and minute: the mean of its bars' positive mean prices."""
-    priced = bars.where(has_key(ASSET_MINUTE) & (F.col("avg_price") > 0))
+    priced = bars.where(all_present(*ASSET_MINUTE) & (F.col("avg_price") > 0))
     return priced.groupBy(*ASSET_MINUTE).agg(F.avg("avg_price").alias("price"))
 
 
@@ -129,9 +129,8 @@ def ewma_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     """Exponentially weighted volatility, and each return as a multiple of the one before it."""
     returns = _with_previous_price(minute_prices(bars)).where(F.col("previous_price").isNotNull())
     raw = F.log(F.col("price") / F.col("previous_price"))
-    returns = returns.select(
-        *ASSET_MINUTE, F.when(F.abs(raw) > _NEGLIGIBLE_RETURN, raw).otherwise(0.0).alias("log_return")
-    )
+    log_return = F.when(F.abs(raw) > _NEGLIGIBLE_RETURN, raw).otherwise(0.0)
+    returns = returns.select(*ASSET_MINUTE, log_return.alias("log_return"))
     weighted = with_exponential_average(returns, F.pow("log_return", 2), decay)
     return weighted.select(
         *ASSET_MINUTE,

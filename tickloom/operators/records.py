@@ -4,21 +4,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import Feed
-from tickloom.functions.clock import iso_text, parse_instant
-from tickloom.functions.json_text import object_pattern, value_pattern, with_extracted, with_json
+from tickloom.functions.clock import iso_text, parse_instant, utc_date, utc_hour
+from tickloom.functions.columns import computed_once
+from tickloom.functions.json_text import object_pattern, value_pattern, with_json
 from tickloom.functions.text import is_blank
 
+RECORD_FIELDS = ("ingested_at", "source", "payload")
+
+# The UTC date and hour of a record's arrival, under which it is filed.
+INGEST_HOUR = ("ingest_date", "ingest_hour")
+
+_ENVELOPE = {"ingested_at": "string", "source": "string"}
+
 # The ingest date and hour in a path below the Bronze root, with or without partition names.
 _DATE_AND_HOUR = r"/(?:ingest_date=)?(\d{4}-\d\d-\d\d)/(?:ingest_hour=)?(\d\d?)"
 
 
 def envelope(payloads: DataFrame, feed: Feed, arrived_at: Column | str | None = None) -> DataFrame:
-    """Wrap a feed's payload columns as records that arrived at ``arrived_at``, by default now."""
+    """Wrap a feed's payload columns as records that arrived at ``arrived_at``, by default now.
+
+    The ``INGEST_HOUR`` columns come with them.
+    """
     arrived_at = F.current_timestamp() if arrived_at is None else arrived_at
-    return payloads.select(
+    return payloads.withColumns(ingest_hour(arrived_at)).select(
         iso_text(arrived_at).alias("ingested_at"),
         F.lit(feed.source).alias("source"),
         F.struct(*feed.payload).alias("payload"),
+        *INGEST_HOUR,
     )
 
 
@@ -28,31 +40,53 @@ def unwrap(records: DataFrame) -> DataFrame:
     return timed.select("*", "payload.*").drop("payload")
 
 
+def usual_record_pattern(feed: Feed) -> str:
+    """The pattern of a line that has just the declared fields, all set and in their order."""
+    head = {name: value_pattern(sql_type) for name, sql_type in _ENVELOPE.items()}
+    payload = {name: value_pattern(sql_type) for name, sql_type in feed.payload.items()}
+    return object_pattern({**head, "payload": object_pattern(payload)})
+
+
 def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Replace ``line`` by the record's fields, read with the feed's declared schema.
+    """The records of the lines that are not blank; see :func:`with_record`."""
+    return with_record(lines.where(~is_blank(F.col("line"))), feed)
+
 
-    Blank lines give no row, broken lines give nulls, and unknown fields are ignored.
+def with_record(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the ``RECORD_FIELDS`` of each ``line``, read with the feed's declared schema.
+
+    Unknown fields are ignored. ``intact`` tells whether the line is one complete JSON object; any
+    other line gives nulls.
     """
-    head = {"ingested_at": "string", "source": "string"}
-    payload = object_pattern({name: value_pattern(kind) for name, kind in feed.payload.items()})
-    pattern = object_pattern({**dict.fromkeys(head, value_pattern("string")), "payload": payload})
-    line, usual, parsed = F.col("line"), F.col("usual"), F.col("parsed")
-    filled = lines.where(~is_blank(line))
-    records = with_json(filled, line, feed.record_schema, pattern, {**head, **feed.payload})
+    captures = {**_ENVELOPE, **feed.payload}
+    pattern = usual_record_pattern(feed)
+    records = with_json(lines, F.col("line"), feed.record_schema, pattern, captures)
 
-    fields = {name: F.coalesce(usual[name], parsed[name]) for name in head}
-    values = [F.coalesce(usual[name], parsed["payload"][name]).alias(name) for name in feed.payload]
-    fields["payload"] = F.when(usual.isNotNull() | parsed["payload"].isNotNull(), F.struct(*values))
-    return with_extracted(records, fields).drop("line", "usual", "parsed")
+    usual, parsed = F.col("usual"), F.col("parsed")
+    payload = parsed["payload"]
+    values = [F.coalesce(usual[name], payload[name]).alias(name) for name in feed.payload]
+    fields = {
+        **{name: F.coalesce(usual[name], parsed[name]) for name in _ENVELOPE},
+        "payload": F.when(usual.isNotNull() | payload.isNotNull(), F.struct(*values)),
+        "intact": usual.isNotNull() | parsed.isNotNull(),
+    }
+    return computed_once(records.withColumns(fields).drop("usual", "parsed"), *fields)
 
 
-def path_source(file_path: Column) -> Column:
-    return F.substring_index(file_path, "/", 1)
+def ingest_hour(arrived_at: Column | str) -> dict[str, Column]:
+    """The ``INGEST_HOUR`` columns of an instant of arrival."""
+    return {"ingest_date": utc_date(arrived_at), "ingest_hour": utc_hour(arrived_at).cast("int")}
 
 
-def path_date(file_path: Column) -> Column:
-    return F.regexp_extract(file_path, _DATE_AND_HOUR, 1).try_cast("date")
+def with_ingest_hour(records: DataFrame) -> DataFrame:
+    """Add the ``INGEST_HOUR`` columns from ``ingested_at``; they are null if it is unreadable."""
+    timed = records.withColumn("arrived_at", parse_instant(F.col("ingested_at")))
+    return timed.withColumns(ingest_hour("arrived_at")).drop("arrived_at")
 
 
-def path_hour(file_path: Column) -> Column:
-    return F.regexp_extract(file_path, _DATE_AND_HOUR, 2).try_cast("int")
+def with_path_hour(lines: DataFrame) -> DataFrame:
+    """Add the ``INGEST_HOUR`` columns from ``file_path``."""
+    date, hour = (F.regexp_extract("file_path", _DATE_AND_HOUR, group) for group in (1, 2))
+    return lines.withColumns(
+        {"ingest_date": date.try_cast("date"), "ingest_hour": hour.try_cast("int")}
+    )

@@ -64,8 +64,9 @@ def _scan(
         return scanned(rows, Window.partitionBy(*keys).orderBy(*order))
     blocked = rows.withColumn("_block", blocks[0])
     # The sums keep every column, so both branches need the same input and share its shuffle.
+    others = [name for name in rows.columns if name not in keys]
     sums = blocked.groupBy(*keys, "_block").agg(
-        *[per_block.get(name, F.first(name)).alias(name) for name in rows.columns if name not in keys]
+        *[per_block.get(name, F.first(name)).alias(name) for name in others]
     )
     carried = _scan(sums.drop("_block"), keys, order, blocks[1:], per_block, over_earlier)
     both = rows.withColumn("_real", F.lit(True)).unionByName(

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import TRADES
-from tickloom.functions.clock import utc_date, utc_hour
+from tickloom.functions.clock import utc_date
+from tickloom.functions.columns import all_present, computed_once
 from tickloom.functions.market import JUMP_THRESHOLD_PCT
 from tickloom.operators.anomalies import minute_ranges
-from tickloom.operators.dedupe import has_key
-from tickloom.operators.records import unwrap
+from tickloom.operators.records import INGEST_HOUR, ingest_hour, unwrap
 
 PERCENTILES = (50, 95, 99)
 HOURLY_SKETCH_SCHEMA = "ingest_date date, ingest_hour int, records bigint, sketch binary"
@@ -24,9 +24,13 @@ def _percentiles(column: str, suffix: str) -> list[Column]:
     return [values[index].alias(f"p{share}_{suffix}") for index, share in enumerate(PERCENTILES)]
 
 
+def _with_known_arrival(records: DataFrame) -> DataFrame:
+    return computed_once(unwrap(records), "ingested_at").where(all_present("ingested_at"))
+
+
 def ingest_lag(records: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
     """Per symbol and ingest date, how long trades took to reach Bronze."""
-    trades = unwrap(records).where(has_key(["symbol", "trade_time_ms", "ingested_at"]))
+    trades = _with_known_arrival(records).where(all_present("symbol", "trade_time_ms"))
     lag = F.try_subtract(F.unix_millis("ingested_at"), F.col("trade_time_ms"))
     return (
         trades.withColumn("lag", lag)
@@ -55,11 +59,9 @@ def range_thresholds(bars: DataFrame, threshold_pct: float = JUMP_THRESHOLD_PCT)
 
 def hourly_trade_sketches(records: DataFrame) -> DataFrame:
     """Per ingest hour, the number of keyed trade records and a mergeable sketch of their keys."""
-    trades = unwrap(records).where(has_key([*TRADES.key, "ingested_at"]))
-    return trades.groupBy(
-        utc_date("ingested_at").alias("ingest_date"),
-        utc_hour("ingested_at").cast("int").alias("ingest_hour"),
-    ).agg(
+    trades = _with_known_arrival(records).where(all_present(*TRADES.key))
+    hours = trades.withColumns(ingest_hour("ingested_at")).groupBy(*INGEST_HOUR)
+    return hours.agg(
         F.count("*").alias("records"),
         F.hll_sketch_agg(F.xxhash64(*TRADES.key), _LOG_REGISTERS).alias("sketch"),
     )
@@ -71,6 +73,5 @@ def distinct_trades(sketches: DataFrame) -> DataFrame:
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_trades"),
     ]
-    levels = ["ingest_date", "ingest_hour"]
-    subtotals = sketches.groupingSets([levels, levels[:1]], *levels).agg(*totals)
+    subtotals = sketches.groupingSets([INGEST_HOUR, INGEST_HOUR[:1]], *INGEST_HOUR).agg(*totals)
     return subtotals.unionByName(sketches.agg(*totals), allowMissingColumns=True)

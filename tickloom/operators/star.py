@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date, utc_hour, utc_minute, utc_weekday
+from tickloom.functions.columns import all_present
 from tickloom.functions.keys import asset_key, bar_key, minute_key
 from tickloom.functions.market import CRYPTO_SUFFIX, JUMP_THRESHOLD_PCT, asset_class, range_pct
 from tickloom.operators.bars import MEASURES
-from tickloom.operators.dedupe import first_per_key, has_key
+from tickloom.operators.dedupe import first_per_key
+from tickloom.operators.joins import broadcast_if_small
+from tickloom.session import checkpointed
 
 STAGING = "stg_price_ticks"
 ASSETS = "dim_ativo"
@@ -57,7 +60,7 @@ def time_dimension(bars: DataFrame) -> DataFrame:
 
 
 def price_fact(bars: DataFrame) -> DataFrame:
-    """One fact row per bar: ``FACT_COLUMNS``, and the ``source`` and ``bar_date`` that it is kept by.
+    """One fact row per bar: the ``FACT_COLUMNS``, its ``source`` and its ``bar_date``.
 
     The dimensions' keys are hashes of values that the bar holds itself, so they are computed in
     place rather than joined in, and the fact needs no shuffle.
@@ -74,10 +77,10 @@ def price_fact(bars: DataFrame) -> DataFrame:
     )
 
 
-def fullest_facts(facts: DataFrame) -> DataFrame:
+def fullest_facts(stored: DataFrame, new: DataFrame) -> DataFrame:
     """One fact row per asset and minute: the one with the most ticks, then the least values."""
     # The complement reverses the order of integers without ever overflowing.
-    ranked = facts.withColumn("shortfall", F.bitwise_not("tick_count"))
+    ranked = stored.unionByName(new).withColumn("shortfall", F.bitwise_not("tick_count"))
     order = ["shortfall", "source", *MEASURES]
     return first_per_key(ranked, ["price_tick_id"], order).drop("shortfall")
 
@@ -94,6 +97,18 @@ class Star:
     def of(cls, bars: DataFrame) -> "Star":
         return cls(price_fact(bars), asset_dimension(bars), time_dimension(bars))
 
+    def for_joins(self) -> "Star":
+        """A derived star with its dimensions computed, and the minutes broadcast if they are few.
+
+        Spark cannot know the size of a derived dimension and would shuffle the fact to meet it.
+        """
+        minutes = broadcast_if_small(checkpointed(self.minutes))
+        return Star(self.fact, checkpointed(self.assets), minutes)
+
+    def timed_facts(self) -> DataFrame:
+        """The fact rows that have a minute, with its ``window_start``."""
+        return self.fact.join(self.minutes.select("tempo_id", "window_start"), "tempo_id")
+
     def with_dimensions(self, facts: DataFrame | None = None) -> DataFrame:
         """Fact rows, by default all, that have an asset and a minute, with the values of both."""
         facts = self.fact if facts is None else facts
@@ -108,7 +123,7 @@ class Star:
 def calendar_activity(bars: DataFrame, threshold_pct: float = JUMP_THRESHOLD_PCT) -> DataFrame:
     """Activity per asset class, weekday and hour, with subtotals and a grand total."""
     cells = (
-        bars.where(has_key(ASSET_MINUTE))
+        bars.where(all_present(*ASSET_MINUTE))
         .groupBy(
             "symbol",
             utc_weekday("window_start").alias("dia_semana"),

@@ -1,111 +1,47 @@
-"""Batch jobs on Bronze: backfill, catching up after a restart, sketches and compaction."""
+"""Batch jobs on Bronze: backfill, catching up after a restart, and hourly sketches."""
 
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import FEEDS, TRADES
-from tickloom.operators.bronze_audit import FOLDER, QUARANTINED, STORED, classify_lines, line_ledger
-from tickloom.operators.dedupe import first_per_key, has_key
+from tickloom.feeds import TRADES
+from tickloom.functions.columns import all_present
+from tickloom.operators.dedupe import first_per_key
 from tickloom.operators.parsing import MESSAGE_ORDER, parse_trades
-from tickloom.operators.records import envelope, parse_records
+from tickloom.operators.records import envelope
 from tickloom.operators.sketches import HOURLY_SKETCH_SCHEMA, hourly_trade_sketches
-from tickloom.session import cached, run_together
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.table import ParquetTable
 
-_QUARANTINE_SCHEMA = (
-    "file_path string, line string, reason string, copies bigint, source string, ingest_date date"
-)
-_LEDGER_SCHEMA = (
-    "file_path string, source string, ingest_date date, total_lines bigint, blank_lines bigint, "
-    "broken_lines bigint, misfiled_lines bigint, no_symbol_lines bigint, repeated_lines bigint, "
-    "stored_lines bigint"
-)
-
 
 def backfill_trades(messages: DataFrame, bronze_root: str) -> str:
     """Append captured frames to Bronze as their listeners would have, and return the load id.
 
     A listener forgets its keys when it restarts, so repeats are dropped within a session only.
     """
-    firsts = _first_trades(messages, "session_id")
+    trades = parse_trades(messages).select("session_id", *MESSAGE_ORDER, *TRADES.payload)
+    firsts = first_per_key(trades, [*TRADES.key, "session_id"], MESSAGE_ORDER)
     bronze = Bronze(messages.sparkSession, bronze_root)
     return bronze.append(TRADES, envelope(firsts, TRADES, "received_at"))
 
 
 def append_missing_trades(messages: DataFrame, bronze_root: str) -> str:
-    """Append the first arrival of each trade that Bronze lacks, and return the load id."""
-    bronze = Bronze(messages.sparkSession, bronze_root)
-    held = bronze.read(TRADES).select([f"payload.{name}" for name in TRADES.key])
-    held = held.where(has_key(TRADES.key)).distinct()
-    missing = _first_trades(messages).join(held, list(TRADES.key), "anti")
-    return bronze.append(TRADES, envelope(missing, TRADES, "received_at"))
+    """Append the first arrival of each trade that Bronze lacks, and return the load id.
 
-
-def _first_trades(messages: DataFrame, *scope: str) -> DataFrame:
-    trades = parse_trades(messages).select(*scope, *MESSAGE_ORDER, *TRADES.payload)
-    return first_per_key(trades, [*TRADES.key, *scope], MESSAGE_ORDER)
+    The stored keys and the incoming trades meet in one aggregation, so copies on either side are
+    thinned out before its only shuffle.
+    """
+    bronze = Bronze(messages.sparkSession, bronze_root)
+    keys = bronze.read(TRADES).select([f"payload.{name}" for name in TRADES.key])
+    incoming = parse_trades(messages).select(*MESSAGE_ORDER, *TRADES.payload)
+    both = incoming.unionByName(keys.where(all_present(*TRADES.key)), allowMissingColumns=True)
+    only_incoming = F.every(F.col("message_id").isNotNull())
+    firsts = first_per_key(both, TRADES.key, MESSAGE_ORDER, is_missing=only_incoming)
+    return bronze.append(TRADES, envelope(firsts.where("is_missing"), TRADES, "received_at"))
 
 
 def summarise_trades(records: DataFrame, location: str) -> DataFrame:
     """Store hourly sketches of whole days of trade ``records``, and return all stored sketches."""
     spark = records.sparkSession
     table = ParquetTable(spark, location, "trade_sketches", HOURLY_SKETCH_SCHEMA, ["ingest_date"])
-    table.replace_touched_partitions(hourly_trade_sketches(records))
+    table.replace_partitions(hourly_trade_sketches(records))
     return table.read()
-
-
-class CompactedBronze:
-    """The output of compaction: a typed table per source, the quarantine and the ledger."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        table = partial(ParquetTable, spark, location)
-        self.records = {
-            feed.source: table(
-                f"records/{feed.source}", f"{feed.record_schema}, ingest_date date", ["ingest_date"]
-            )
-            for feed in FEEDS
-        }
-        self.quarantine = table("quarantine", _QUARANTINE_SCHEMA, FOLDER)
-        self.ledger = table("ledger", _LEDGER_SCHEMA, FOLDER)
-
-    def verify(self) -> None:
-        """Raise unless every source and date holds as many lines as the ledger says."""
-        set_aside = sum(F.col(f"{outcome}_lines") for outcome in QUARANTINED)
-        entries = [
-            self.ledger.read().select(*FOLDER, -F.col("stored_lines"), -set_aside),
-            self.quarantine.read().select(*FOLDER, F.lit(0), "copies"),
-            *[
-                table.read().select(F.lit(source), "ingest_date", F.lit(1), F.lit(0))
-                for source, table in self.records.items()
-            ],
-        ]
-        balances = (
-            reduce(DataFrame.union, entries)
-            .toDF(*FOLDER, "stored", "quarantined")
-            .groupBy(*FOLDER)
-            .agg(F.sum("stored").alias("stored"), F.sum("quarantined").alias("quarantined"))
-        )
-        surplus = balances.where("stored != 0 OR quarantined != 0").first()
-        if surplus:
-            raise RuntimeError(f"compacted Bronze differs from its ledger by {surplus.asDict()}")
-
-
-def compact_bronze(lines: DataFrame, location: str) -> CompactedBronze:
-    """Compact whole days of Bronze ``lines``; compacting a day again replaces it."""
-    spark = lines.sparkSession
-    compacted = CompactedBronze(spark, location)
-    outcome = F.col("outcome")
-    with cached(classify_lines(lines)) as classified:
-        compacted.ledger.replace_touched_partitions(line_ledger(classified))
-        bad = classified.where(outcome.isin(*QUARANTINED)).withColumnRenamed("outcome", "reason")
-        writes = [partial(compacted.quarantine.replace_touched_partitions, bad)]
-        for feed in FEEDS:
-            sound = classified.where((outcome == STORED) & (F.col("source") == feed.source))
-            records = parse_records(sound.select("line", "ingest_date"), feed)
-            writes.append(partial(compacted.records[feed.source].replace_touched_partitions, records))
-        run_together(spark, writes)
-    compacted.verify()
-    return compacted

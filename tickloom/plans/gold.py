@@ -7,21 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import all_present
 from tickloom.operators.bars import BAR_COLUMNS
 from tickloom.operators.checks import count_failures
-from tickloom.operators.dedupe import has_key
-from tickloom.operators.diagnosis import (
-    FINDING_COLUMNS,
-    anomaly_context,
+from tickloom.operators.diagnosis import FINDING_COLUMNS, anomaly_context, failed_minutes
+from tickloom.operators.explanations import (
     anomaly_headline,
     explain_anomalies,
     explain_errors,
     webhook_body,
 )
+from tickloom.operators.joins import without_keys_of
 from tickloom.operators.star import ASSET_MINUTE, STAGING, Star, fullest_facts, staged_ticks
-from tickloom.session import cached, run_together
+from tickloom.session import checkpointed, run_together
 from tickloom.sources.gold import Gold
 from tickloom.sources.inputs import read_as, table_path
+from tickloom.sources.merge import merge
 from tickloom.sources.silver import Silver
 
 SILVER_TABLE = "silver_price_aggregates"
@@ -36,7 +37,7 @@ def register_silver(spark: SparkSession, location: str, name: str = SILVER_TABLE
 
 
 def build_star(silver_table: str, gold: Gold) -> None:
-    """Publish the staging view of a named Silver table, and replace the three tables of the star."""
+    """Publish the staging view of a named Silver table, and replace the star's three tables."""
     bars = gold.spark.table(silver_table)
     staged_ticks(bars).createOrReplaceTempView(STAGING)
     gold.replace_star(Star.of(bars))
@@ -55,18 +56,18 @@ def merge_into_star(bars: DataFrame, gold: Gold, load_id: str) -> None:
     Loads may come in any order and more than once. Bars without a symbol or minute go to
     ``rejected_bars``. The dimensions are written first, so the fact never points to nothing.
     """
-    keyed = has_key(ASSET_MINUTE)
+    keyed = all_present(*ASSET_MINUTE)
     star = Star.of(bars.where(keyed))
     rejected = bars.where(~keyed).select(*BAR_COLUMNS, F.lit(load_id).alias("load_id"))
     run_together(
         gold.spark,
         [
-            partial(gold.rejected.replace_touched_partitions, rejected),
+            partial(gold.rejected.replace_partitions, rejected),
             partial(gold.assets.append_missing, star.assets, ["ativo_id"]),
             partial(gold.minutes.append_missing, star.minutes, ["tempo_id"]),
         ],
     )
-    gold.fact.merge(star.fact, lambda stored, new: fullest_facts(stored.unionByName(new)))
+    merge(gold.fact, star.fact, fullest_facts, partitions=gold.fact.partitions_of(star.fact))
 
 
 def check_star(silver_table: str, gold: Gold, run_id: str | None = None) -> str:
@@ -77,16 +78,16 @@ def check_star(silver_table: str, gold: Gold, run_id: str | None = None) -> str:
     run_id = run_id or uuid.uuid4().hex
     tables = gold.star().tables(staged_ticks(gold.spark.table(silver_table)))
     run = {"run_id": run_id, "run_at": datetime.now(UTC), "dataset": gold.dataset}
-    outcomes = count_failures(tables).withColumns({name: F.lit(value) for name, value in run.items()})
-    gold.audit.replace_touched_partitions(outcomes)
+    labels = {name: F.lit(value) for name, value in run.items()}
+    gold.audit.replace_partitions(count_failures(tables).withColumns(labels), clustered=True)
     return run_id
 
 
 def report_anomalies(gold: Gold, run_id: str | None = None) -> None:
     """Append a finding to ``reports`` for each price anomaly that has none yet."""
-    run = F.lit(run_id).cast("string").alias("run_id")
-    findings = anomaly_context(gold.star()).select(*FINDING_COLUMNS, run)
-    gold.reports.append_missing(findings, ASSET_MINUTE)
+    star, run = gold.star(), F.lit(run_id).cast("string").alias("run_id")
+    unreported = without_keys_of(failed_minutes(star), gold.reports.read(), ASSET_MINUTE)
+    gold.reports.append(anomaly_context(star, unreported).select(*FINDING_COLUMNS, run))
 
 
 def queue_notifications(gold: Gold) -> None:
@@ -100,14 +101,16 @@ def queue_notifications(gold: Gold) -> None:
     gold.notifications.append_missing(messages, ASSET_MINUTE)
 
 
-def explain_run(gold: Gold, run_id: str, history: DataFrame | None = None) -> None:
-    """Write a plain-language report and a chat message for each failure of a check run.
+def explain_run(gold: Gold, run_id: str, history: DataFrame | None = None) -> DataFrame:
+    """Store and return a plain-language report and a chat message per failure of a check run.
 
     ``history`` is the audit trail that the reports quote, by default the deployment's own.
     """
     history = (gold.audit.read() if history is None else history).where(F.col("run_id") != run_id)
     errors = explain_errors(gold.check_results(run_id), history)
-    with cached(anomaly_context(gold.star())) as findings:
-        explanations = explain_anomalies(findings).unionByName(errors, allowMissingColumns=True)
-        labels = {"notification": webhook_body(F.col("summary")), "run_id": F.lit(run_id)}
-        gold.explanations.replace_touched_partitions(explanations.withColumns(labels))
+    star = gold.star()
+    findings = checkpointed(anomaly_context(star, failed_minutes(star)))
+    explanations = explain_anomalies(findings).unionByName(errors, allowMissingColumns=True)
+    labels = {"notification": webhook_body(F.col("summary")), "run_id": F.lit(run_id)}
+    gold.explanations.replace_partitions(explanations.withColumns(labels), clustered=True)
+    return gold.explanations.read().where(F.col("run_id") == run_id)

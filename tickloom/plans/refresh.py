@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.feeds import QUOTES, SOURCES, TRADES
+from tickloom.functions.columns import all_present
 from tickloom.operators.checks import price_jumps
-from tickloom.operators.dedupe import has_key
 from tickloom.plans.gold import (
     build_star,
     check_star,
@@ -47,7 +47,7 @@ def _record_run(gold: Gold, run_no: int, run_id: str) -> None:
         "assets": star.assets,
         "minutes": star.minutes,
         "failed_checks": gold.check_results(run_id).where(F.col("failures") > 0),
-        "anomalies": price_jumps(star.fact).where(has_key(keys)).select(keys).distinct(),
+        "anomalies": price_jumps(star.fact).where(all_present(*keys)).select(keys).distinct(),
         "new_reports": gold.reports.read().where(F.col("run_id") == run_id),
     }
     tagged = [rows.select(F.lit(name).alias("tag")) for name, rows in counted.items()]
@@ -55,7 +55,7 @@ def _record_run(gold: Gold, run_no: int, run_id: str) -> None:
         F.lit(run_no).alias("run_no"),
         *[F.count_if(F.col("tag") == name).alias(name) for name in counted],
     )
-    gold.ledger.replace_touched_partitions(entry)
+    gold.ledger.replace_partitions(entry, clustered=True)
 
 
 def feeds_to_gold(
@@ -73,7 +73,8 @@ def feeds_to_gold(
     layers that it finished.
     """
     run_id = run_id or uuid.uuid4().hex
-    bronze_root, silver_location, gold = f"{lake}/bronze", f"{lake}/silver", Gold(spark, f"{lake}/gold")
+    bronze_root, silver_location = f"{lake}/bronze", f"{lake}/silver"
+    gold = Gold(spark, f"{lake}/gold")
     steps = Steps(spark, f"{lake}/_steps/{run_id}", retries)
 
     def land(start_ingest, path: str, source: str) -> None:

@@ -1,4 +1,4 @@
-"""Batch jobs on Silver: full and incremental refresh, and the sync of its warehouse copy."""
+"""Batch jobs that fill Silver: a source's full rebuild, and day-by-day deliveries."""
 
 from datetime import timedelta
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import feed_named
 from tickloom.functions.clock import MINUTE
-from tickloom.operators.bars import BAR_COLUMNS, BAR_KEY, make_bars, mergeable_bars, to_ticks
-from tickloom.operators.consistency import bar_changes
-from tickloom.session import cached, checkpointed
+from tickloom.operators.bars import make_bars, mergeable_bars
+from tickloom.operators.ticks import to_ticks
+from tickloom.session import checkpointed
 from tickloom.sources.bronze import Bronze
+from tickloom.sources.merge import applied_loads
 from tickloom.sources.silver import Silver, with_partitions
 
 # The delivery of records without a readable arrival time; it sorts after every date.
@@ -31,50 +32,20 @@ def bronze_to_silver(
 def add_daily_deliveries(records: DataFrame, source: str, location: str) -> Silver:
     """Fold each ``ingest_date`` of ``records`` that is not applied yet into Silver, oldest first.
 
-    A late trade corrects the earlier bar that it belongs to. A date is applied only once, so
-    pass only dates that are complete.
+    A late trade corrects the earlier bar that it belongs to. A date is applied only once, so pass
+    only dates that are complete. The records are read once, however many dates they span.
     """
     feed, silver = feed_named(source), Silver(records.sparkSession, location)
     day = F.coalesce(F.col("ingest_date").cast("string"), F.lit(_UNDATED))
-    delivery = F.concat(F.lit(f"{source}-"), day)
-    waiting = records.where(~delivery.isin(silver.table.applied_loads()))
-    ticks = to_ticks(waiting.withColumn("delivery", delivery), feed, "delivery")
-    with cached(mergeable_bars(ticks, by=["delivery"])) as bars:
-        for name in sorted(row.delivery for row in bars.select("delivery").distinct().collect()):
-            silver.add_delivery(name, bars.where(F.col("delivery") == name).drop("delivery"))
+    named = records.withColumn("delivery", F.concat(F.lit(f"{source}-"), day))
+    waiting = named.where(~F.col("delivery").isin(applied_loads(silver.table)))
+    bars = checkpointed(mergeable_bars(to_ticks(waiting, feed, "delivery"), by=["delivery"]))
+    silver.table.add_columns(bars.drop("delivery"))
+
+    # One row per ingest date, naming the dates of the bars that it touches.
+    touched = F.collect_set(silver.table.partition_name())
+    deliveries = with_partitions(bars).groupBy("delivery").agg(touched).collect()
+    for name, partitions in sorted(deliveries):
+        delivered = bars.where(F.col("delivery") == name).drop("delivery")
+        silver.add_delivery(name, delivered, partitions)
     return silver
-
-
-def sync_warehouse(spark: SparkSession, silver_location: str, warehouse_location: str) -> DataFrame:
-    """Make the warehouse's copy equal to Silver, verify it, and report the action per bar.
-
-    Only partitions with a real difference are rewritten. A sync that was interrupted is finished
-    first.
-    """
-    silver, copy = Silver(spark, silver_location), Silver(spark, warehouse_location)
-    if not silver.table.exists():
-        raise FileNotFoundError(f"there is no Silver table at {silver.table.path}")
-    wanted, table = silver.read(), copy.table
-    table.finish_interrupted_merge()
-    changes = checkpointed(bar_changes(wanted, copy.read()))
-    partitions = table.partitions_of(with_partitions(changes.where("differs")))
-    if partitions:
-        kept = changes.where(F.col("action") != "delete").select(*BAR_KEY, "bar.*")
-        table.rewrite(partitions, table.within(with_partitions(kept.select(*BAR_COLUMNS)), partitions))
-
-    synced = copy.read()
-    if not bar_changes(wanted, synced).where("differs").isEmpty():
-        raise RuntimeError(f"{table.path} still differs from Silver after the sync")
-    after = synced.select(*BAR_KEY, "avg_price", "tick_count")
-    return (
-        changes.select(*BAR_KEY, "action", "rows_before")
-        .unionByName(after, allowMissingColumns=True)
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.max("action").alias("action"),
-            F.max("rows_before").alias("rows_before"),
-            F.count_if(F.col("action").isNull()).alias("rows_after"),
-            F.max("avg_price").alias("avg_price"),
-            F.max("tick_count").alias("tick_count"),
-        )
-    )

@@ -47,4 +47,4 @@ class Steps:
                     raise
                 logger.exception("step %s failed; trying again in %s", name, self.retries.delay)
                 time.sleep(self.retries.delay.total_seconds())
-        files.write_text(self.spark, marker)
+        files.touch(self.spark, marker)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.feeds import QUOTES, TRADES
+from tickloom.feeds import FEEDS, QUOTES, TRADES
 from tickloom.operators import bronze_audit, dedupe, parsing
-from tickloom.operators.records import envelope, unwrap
+from tickloom.operators.records import envelope, with_ingest_hour
 from tickloom.operators.watchlists import watchlist_coverage
-from tickloom.plans.bronze import append_missing_trades, backfill_trades, compact_bronze
+from tickloom.plans.bronze import append_missing_trades, backfill_trades
+from tickloom.plans.compaction import compact_bronze
 from tickloom.session import scratch_folder
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.inputs import read_table, read_ticks
@@ -40,7 +41,8 @@ def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's symbols as watched or not, with their records; silent symbols have none."""
-    return watchlist_coverage(read_table(spark, data_dir, "watchlists"), read_ticks(spark, data_dir))
+    watchlists = read_table(spark, data_dir, "watchlists")
+    return watchlist_coverage(watchlists, read_ticks(spark, data_dir))
 
 
 def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +66,21 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived Bronze files, and read each source's with its declared schema."""
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
     bronze.import_lines(read_table(spark, data_dir, "bronze_lines"))
-    leading = ["folder", "ingested_at", "source"]
-    trades, quotes = (bronze.read(feed).select(*leading, "payload.*") for feed in (TRADES, QUOTES))
+    trades, quotes = (
+        bronze.read(feed).select(
+            F.lit(feed.source).alias("folder"), "ingested_at", "source", "payload.*"
+        )
+        for feed in FEEDS
+    )
     records = trades.unionByName(quotes, allowMissingColumns=True)
-    return records.select(*dict.fromkeys([*leading, "symbol", "price", "quantity", *records.columns]))
+    leading = ["folder", "ingested_at", "source", "symbol", "price", "quantity"]
+    return records.select(*leading, *records.drop(*leading).columns)
 
 
 def bronze_resume_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Bronze trades, append the captured trades that they lack, and return those."""
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
-    bronze.append(TRADES, read_table(spark, data_dir, "bronze_trades"))
+    bronze.append(TRADES, with_ingest_hour(read_table(spark, data_dir, "bronze_trades")))
     load_id = append_missing_trades(read_table(spark, data_dir, "trade_messages"), bronze.root)
     return bronze.read_unwrapped(TRADES, load_id).drop("ingest_date", "ingest_hour")
 

@@ -43,7 +43,9 @@ DEDUPE_QUOTES = f"""
 SELECT ingested_at, {QUOTE_PAYLOAD}, count(*) OVER same_key AS copies
 FROM {QUOTE_RECORDS}
 WINDOW same_key AS (PARTITION BY symbol, latest_trading_day, price)
-QUALIFY row_number() OVER (same_key ORDER BY ingested_at, volume, previous_close, change_percent) = 1
+QUALIFY 1 = row_number() OVER (
+    same_key ORDER BY ingested_at, volume, previous_close, change_percent
+)
 """
 
 BRONZE_WRITE = f"""

@@ -48,7 +48,7 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the star, and list what was published, as a view or a table, with its rows."""
+    """Build and store the star, and list each published view and table with its row count."""
     tables = _built_gold(spark, data_dir).star().tables(spark.table(star.STAGING))
     sizes = [
         rows.select(
@@ -73,7 +73,7 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all price-history lookups, from the fact and its dimensions."""
     lookups = read_table(spark, data_dir, "price_lookups")
-    return answer_lookups(Star.of(read_bars(spark, data_dir)), lookups)
+    return answer_lookups(Star.of(read_bars(spark, data_dir)).for_joins(), lookups)
 
 
 def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +114,9 @@ def check_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each price anomaly with its surroundings and the shift in price across it; nothing is stored."""
-    return diagnosis.anomaly_context(Star.of(read_bars(spark, data_dir)))
+    """Each price anomaly with its surroundings and the shift in price across it, unstored."""
+    derived = Star.of(read_bars(spark, data_dir)).for_joins()
+    return diagnosis.anomaly_context(derived, diagnosis.failed_minutes(derived))
 
 
 def diagnose_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +128,8 @@ def diagnose_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnosis_prose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the star, and explain each failure as a market event or a data fault."""
-    gold = _built_gold(spark, data_dir)
-    explain_run(gold, check_star(SILVER_TABLE, gold), read_table(spark, data_dir, "check_results"))
-    return gold.explanations.read().drop("run_id")
+    gold, history = _built_gold(spark, data_dir), read_table(spark, data_dir, "check_results")
+    return explain_run(gold, check_star(SILVER_TABLE, gold), history).drop("run_id")
 
 
 def _built_gold(spark: SparkSession, data_dir: str) -> Gold:

@@ -33,6 +33,11 @@ FROM {BARS} LEFT JOIN ({DIM_ATIVO}) USING (symbol) LEFT JOIN ({DIM_TEMPO}) USING
 """
 GOLD_STAR_BUILD = FCT_PRICE_TICKS
 
+PRICE_JUMP_ANOMALIES = f"""
+SELECT price_tick_id, ativo_id, tempo_id, price_range_pct FROM ({FCT_PRICE_TICKS})
+WHERE price_range_pct > 10
+"""
+
 _STAR = f"""
     stg_price_ticks AS ({STG_PRICE_TICKS}), dim_ativo AS ({DIM_ATIVO}),
     dim_tempo AS ({DIM_TEMPO}), fct_price_ticks AS ({FCT_PRICE_TICKS})
@@ -55,7 +60,8 @@ QUALIFY 1 = row_number() OVER (
 """
 
 PRICE_WINDOW = f"""
-SELECT lookup_id, dense_rank() OVER (PARTITION BY lookup_id ORDER BY window_start)::INT AS minute_no,
+SELECT lookup_id,
+    dense_rank() OVER (PARTITION BY lookup_id ORDER BY window_start)::INT AS minute_no,
     window_start, avg_price, price_volatility, range_pct AS price_range_pct
 FROM price_lookups JOIN {KEYED_BARS} USING (symbol)
 WHERE window_start BETWEEN {utc("start_at")} AND {utc("end_at")}
@@ -112,7 +118,9 @@ _UNIQUE_FAILURES = """
     SELECT '{table}', '{column}', 'unique', 'error', count(*)
     FROM (SELECT 1 FROM {table} GROUP BY {column} HAVING count({column}) > 1)
 """
-_NULL_FAILURES = "SELECT '{table}', '{column}', 'not_null', 'error', count(*) - count({column}) FROM {table}"
+_NULL_FAILURES = """
+    SELECT '{table}', '{column}', 'not_null', 'error', count(*) - count({column}) FROM {table}
+"""
 _ORPHAN_FAILURES = """
     SELECT 'fct_price_ticks', '{column}', 'relationships', 'error', count({column})
     FROM fct_price_ticks ANTI JOIN {table} USING ({column})
@@ -120,8 +128,8 @@ _ORPHAN_FAILURES = """
 
 GOLD_CHECK_SUITE = f"""
 WITH {_STAR}
-SELECT 'fct_price_ticks' AS table_name, 'price_range_pct' AS column_name, 'price_jump' AS check_name,
-    'signal' AS severity, count(*) AS failures
+SELECT 'fct_price_ticks' AS table_name, 'price_range_pct' AS column_name,
+    'price_jump' AS check_name, 'signal' AS severity, count(*) AS failures
 FROM fct_price_ticks WHERE price_range_pct > 10
 UNION ALL {_for_each(_UNIQUE_COLUMNS, _UNIQUE_FAILURES)}
 UNION ALL {_for_each(_REQUIRED_COLUMNS, _NULL_FAILURES)}
@@ -163,7 +171,8 @@ WITH anomalies AS (
     FROM {KEYED_BARS} GROUP BY ALL HAVING max(range_pct) > 10
 ), contexts AS (
     SELECT own.*, count(near.symbol) AS context_bars, avg(near.avg_price) AS context_avg_price,
-        avg(near.price_volatility) AS context_volatility, max(near.range_pct) AS context_max_range_pct,
+        avg(near.price_volatility) AS context_volatility,
+        max(near.range_pct) AS context_max_range_pct,
         avg(near.avg_price) FILTER (near.window_start < own.window_start) AS price_before,
         avg(near.avg_price) FILTER (near.window_start > own.window_start) AS price_after
     FROM anomalies AS own

@@ -46,8 +46,9 @@ WITH days AS (
     FROM {MINUTE_PRICES} GROUP BY 1, 2, 3 HAVING count(*) >= 2
 )
 SELECT trade_date, classe_ativo,
-    row_number() OVER (PARTITION BY trade_date, classe_ativo ORDER BY abs(change_pct) DESC, symbol)::INT
-        AS place,
+    row_number() OVER (
+        PARTITION BY trade_date, classe_ativo ORDER BY abs(change_pct) DESC, symbol
+    )::INT AS place,
     symbol, first_price, last_price, change_pct
 FROM days QUALIFY place <= 5
 """
@@ -73,7 +74,8 @@ WITH moves AS (
 ), volatilities AS (
     SELECT symbol, window_start, CASE WHEN abs(move) > 1e-12 THEN move ELSE 0 END AS log_return,
         sqrt(list_reduce(
-            list(log_return ^ 2) OVER series, lambda variance, square: 0.94 * variance + 0.06 * square
+            list(log_return ^ 2) OVER series,
+            lambda variance, square: 0.94 * variance + 0.06 * square
         )) AS volatility
     FROM moves WINDOW {_SERIES}
 )
@@ -113,15 +115,18 @@ _CORRELATIONS = f"""
     ), pairs AS (
         SELECT own.symbol, other.symbol AS peer, corr(own.move, other.move) AS correlation,
             count(*) AS common_periods
-        FROM moves AS own JOIN moves AS other ON own.slot = other.slot AND own.symbol <> other.symbol
+        FROM moves AS own
+        JOIN moves AS other ON own.slot = other.slot AND own.symbol <> other.symbol
         GROUP BY ALL
-        HAVING count(*) >= 10 AND min(own.move) < max(own.move) AND min(other.move) < max(other.move)
+        HAVING count(*) >= 10
+            AND min(own.move) < max(own.move) AND min(other.move) < max(other.move)
     )
 """
 
 CORRELATED_PEERS = f"""
 WITH {_CORRELATIONS}
-SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer)::INT AS place,
+SELECT symbol,
+    row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer)::INT AS place,
     peer, correlation, common_periods
 FROM pairs QUALIFY place <= 3
 """
@@ -151,7 +156,8 @@ FROM numbered GROUP BY symbol, episode
 
 ANOMALY_BREADTH = f"""
 SELECT {ASSET_CLASS} AS classe_ativo, window_start, count(*) AS active_assets,
-    count(*) FILTER (range_pct > 10) AS anomalous_assets, anomalous_assets / active_assets AS breadth,
+    count(*) FILTER (range_pct > 10) AS anomalous_assets,
+    anomalous_assets / active_assets AS breadth,
     first(symbol ORDER BY range_pct DESC, symbol) AS worst_symbol, max(range_pct) AS worst_range_pct
 FROM {MINUTE_RANGES} GROUP BY 1, 2 HAVING anomalous_assets > 0
 """

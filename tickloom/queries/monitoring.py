@@ -58,5 +58,5 @@ def cross_feed_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synced bars against the ticks in Bronze: missing, extra, doubled, differing or matching."""
+    """The synced bars against Bronze's ticks: missing, extra, doubled, differing or matching."""
     return consistency.reconcile_bars(read_ticks(spark, data_dir), read_bars(spark, data_dir))

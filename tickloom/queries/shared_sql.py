@@ -8,7 +8,8 @@ def utc(column: str) -> str:
 def number(text: str) -> str:
     decimal = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({text}, '{decimal}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END"
 
 
 def instant(text: str) -> str:

@@ -1,12 +1,14 @@
 """Ticks, bars and the upkeep of the Silver table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.feeds import FEEDS, QUOTES, TRADES, Feed
-from tickloom.functions.clock import parse_instant, utc_date
 from tickloom.operators import bars
-from tickloom.plans.silver import add_daily_deliveries, bronze_to_silver, sync_warehouse
+from tickloom.operators.records import with_ingest_hour
+from tickloom.plans.silver import add_daily_deliveries, bronze_to_silver
+from tickloom.plans.warehouse import sync_warehouse
 from tickloom.session import run_together, scratch_folder
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.inputs import read_bars, read_table, read_ticks
@@ -78,21 +80,17 @@ def bronze_to_silver_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Silver that grew from the Bronze trades one ingest date at a time."""
-    arrival_date = utc_date(parse_instant(F.col("ingested_at")))
-    records = read_table(spark, data_dir, "bronze_trades").withColumn("ingest_date", arrival_date)
-    silver = add_daily_deliveries(records, TRADES.source, scratch_folder(spark, "silver")).read()
-    deliveries = F.col("deliveries") if "deliveries" in silver.columns else F.lit(0).cast("bigint")
-    return silver.select(*bars.BAR_COLUMNS, deliveries.alias("deliveries"))
+    records = with_ingest_hour(read_table(spark, data_dir, "bronze_trades"))
+    silver = add_daily_deliveries(records, TRADES.source, scratch_folder(spark, "silver"))
+    return silver.read().select(*bars.BAR_COLUMNS, "deliveries")
 
 
 def silver_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the warehouse's copy with the bars of both feeds, and return what happened to each."""
     silver = Silver(spark, scratch_folder(spark, "silver"))
-    copy, _ = run_together(
-        spark,
-        [lambda: _restored_silver(spark, data_dir), lambda: silver.load(silver_bars(spark, data_dir))],
-    )
-    return sync_warehouse(spark, silver.table.location, copy.table.location)
+    fill_silver = partial(silver.load, silver_bars(spark, data_dir))
+    copy, _ = run_together(spark, [partial(_restored_silver, spark, data_dir), fill_silver])
+    return sync_warehouse(spark, silver.location, copy.location)
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +127,6 @@ def _restored_silver(spark: SparkSession, data_dir: str) -> Silver:
 
 def _rebuilt_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
-    lines = read_table(spark, data_dir, "bronze_lines")
-    silver, _ = run_together(
-        spark, [lambda: _restored_silver(spark, data_dir), lambda: bronze.import_lines(lines, [feed])]
-    )
-    return bronze_to_silver(spark, feed.source, bronze.root, silver.table.location).read()
+    fill_bronze = partial(bronze.import_lines, read_table(spark, data_dir, "bronze_lines"), [feed])
+    silver, _ = run_together(spark, [partial(_restored_silver, spark, data_dir), fill_bronze])
+    return bronze_to_silver(spark, feed.source, bronze.root, silver.location).read()

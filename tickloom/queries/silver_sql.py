@@ -66,7 +66,8 @@ WITH usable AS (
 )
 SELECT source, symbol, hour_start, count(*) AS bars, any_value(mean) AS avg_price,
     sqrt(
-        sum((tick_count - 1) * coalesce(price_volatility, 0) ^ 2 + tick_count * (avg_price - mean) ^ 2)
+        sum((tick_count - 1) * coalesce(price_volatility, 0) ^ 2
+            + tick_count * (avg_price - mean) ^ 2)
         / nullif(sum(tick_count) - 1, 0)
     ) AS price_volatility,
     min(min_price) AS min_price, max(max_price) AS max_price,

@@ -15,7 +15,7 @@ from tickloom.session import scratch_folder
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.inputs import read_table, table_path
 from tickloom.sources.silver import Silver
-from tickloom.streaming import alerts, dedupe, ingest, live_tables
+from tickloom.streaming import alerts, dedupe, ingest, latest_quotes, moving_stats, uptime
 from tickloom.streaming.silver import start_silver_updates
 
 
@@ -32,8 +32,9 @@ def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feeds_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the chain from both raw feeds to Gold, and return the fact with its dimensions' values."""
-    paths = [table_path(data_dir, name) for name in ("trade_messages", "quote_responses", "watchlists")]
+    """Run the chain from both raw feeds to Gold, and return the fact with its dimensions."""
+    tables = ("trade_messages", "quote_responses", "watchlists")
+    paths = [table_path(data_dir, table) for table in tables]
     gold = refresh.feeds_to_gold(spark, *paths, scratch_folder(spark, "lake"), retries=IMMEDIATE)
     columns = ["price_tick_id", "symbol", "classe_ativo", "window_start", *MEASURES]
     return gold.star().with_dimensions().select(*columns, "price_range_pct")
@@ -71,20 +72,20 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest quote."""
-    location = _catch_up(spark, live_tables.start_latest_quotes, data_dir, "quote_responses")
-    return live_tables.read_latest_quotes(spark, location)
+    location = _catch_up(spark, latest_quotes.start_latest_quotes, data_dir, "quote_responses")
+    return latest_quotes.read_latest_quotes(spark, location)
 
 
 def stream_moving_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and volatility of trade prices in five-minute windows that slide by the minute."""
-    location = _catch_up(spark, live_tables.start_moving_stats, data_dir, "trade_messages")
-    return live_tables.read_moving_stats(spark, location)
+    location = _catch_up(spark, moving_stats.start_moving_stats, data_dir, "trade_messages")
+    return moving_stats.read_moving_stats(spark, location)
 
 
 def stream_feed_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscription's unbroken stretches of traffic."""
-    location = _catch_up(spark, live_tables.start_feed_uptime, data_dir, "trade_messages")
-    return live_tables.read_stretches(spark, location)
+    location = _catch_up(spark, uptime.start_feed_uptime, data_dir, "trade_messages")
+    return uptime.read_stretches(spark, location)
 
 
 def _catch_up(

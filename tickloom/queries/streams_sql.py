@@ -28,8 +28,8 @@ QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY received_at, m
 """
 
 STREAM_INGEST_QUOTES = f"""
-SELECT 'alphavantage' AS source, polled_at::DATE AS ingest_date, hour(polled_at)::INT AS ingest_hour,
-    polled_at AS ingested_at, {QUOTE_PAYLOAD}
+SELECT 'alphavantage' AS source, polled_at::DATE AS ingest_date,
+    hour(polled_at)::INT AS ingest_hour, polled_at AS ingested_at, {QUOTE_PAYLOAD}
 FROM {PARSED_QUOTES}
 WHERE lower(trim(requested_symbol, ' ')) IN (
     SELECT symbol FROM {WATCHED} WHERE source = 'alphavantage'
@@ -90,7 +90,8 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY polled_at DESC, response
 
 STREAM_MOVING_STATS = f"""
 WITH placed AS (
-    SELECT symbol, price, date_trunc('minute', traded_at) - to_minutes(unnest(range(5))) AS window_start
+    SELECT symbol, price,
+        date_trunc('minute', traded_at) - to_minutes(unnest(range(5))) AS window_start
     FROM {_LIVE_TRADES}
     WHERE price IS NOT NULL
         AND traded_at BETWEEN received_at - INTERVAL 10 MINUTE AND received_at + INTERVAL 10 MINUTE

@@ -1,26 +1,35 @@
 """Bronze: the append-only JSON Lines log of both feeds.
 
 Records are written to ``<root>/<source>/ingest_date=<date>/ingest_hour=<hour>/load_id=<id>/``.
-Hourly files of the form ``<root>/<source>/<date>/<hour>.jsonl`` are read as well, also side by
-side with that layout.
+Hourly files of the form ``<root>/<source>/<date>/<hour>.jsonl``, as a plain listener process
+writes them, are read as well, also side by side with that layout.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.feeds import FEEDS, Feed
-from tickloom.functions.clock import parse_instant, utc_date, utc_hour
-from tickloom.operators.records import parse_records, path_date, path_hour, path_source, unwrap
+from tickloom.operators.records import (
+    INGEST_HOUR,
+    RECORD_FIELDS,
+    parse_records,
+    unwrap,
+    with_path_hour,
+)
 from tickloom.session import run_together
 from tickloom.sources import files
+from tickloom.sources.table import no_rows
 
 _LOAD_ID = r"[A-Za-z0-9_.-]+"
+_TEXT_SCHEMA = "value string, ingest_date date, ingest_hour int, load_id string"
+_DATE_PREFIX = "ingest_date="
 
 
 @dataclass(frozen=True)
@@ -32,50 +41,58 @@ class Bronze:
 
     def append(self, feed: Feed, records: DataFrame) -> str:
         """Add ``records`` as a new load and return its id. No existing file is touched."""
-        return self._append_lines(feed, _record_lines(records))
+        load_id = uuid.uuid4().hex
+        _record_writer(records, load_id).mode("append").save(self._folder(feed))
+        return load_id
 
     def write_load(self, feed: Feed, records: DataFrame, load_id: str) -> None:
         """Write ``records`` as the load ``load_id``; a retry takes the place of the first try."""
-        writer = _load_writer(_record_lines(records), load_id).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").text(self._folder(feed))
+        writer = _record_writer(records, load_id).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self._folder(feed))
 
     def import_lines(self, lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
         """Restore archived ``file_path`` and ``line`` rows as files, broken lines included."""
-        path = F.col("file_path")
-        placed = lines.withColumns({"ingest_date": path_date(path), "ingest_hour": path_hour(path)})
-        run_together(
-            self.spark,
-            [
-                partial(self._append_lines, feed, placed.where(path.startswith(f"{feed.source}/")))
-                for feed in feeds
-            ],
-        )
-
-    def lines(self, feed: Feed, load_id: str | None = None) -> DataFrame:
-        """Each ``line`` of a feed, or of one of its loads, with its ``file_path`` in the log."""
-        if not files.exists(self.spark, self._folder(feed)):
-            return self.spark.sql("SELECT '' AS file_path, '' AS line LIMIT 0")
-        text = self.spark.read.option("recursiveFileLookup", True).text(self._folder(feed))
-        if load_id is not None:
-            text = text.where(F.col("_metadata.file_path").contains(f"/load_id={load_id}/"))
-        return text.select(_relative_path(feed).alias("file_path"), F.col("value").alias("line"))
-
-    def read(self, feed: Feed, load_id: str | None = None) -> DataFrame:
-        """A feed's records, with the ``ingest_date`` and ``ingest_hour`` of their folders."""
-        path = F.col("file_path")
-        return parse_records(self.lines(feed, load_id), feed).select(
-            path_source(path).alias("folder"),
-            path_date(path).alias("ingest_date"),
-            path_hour(path).alias("ingest_hour"),
-            "ingested_at",
-            "source",
-            "payload",
-        )
+
+        def restore(feed: Feed) -> None:
+            own = with_path_hour(lines.where(F.col("file_path").startswith(f"{feed.source}/")))
+            writer = _load_writer(own.select(*INGEST_HOUR, "line"), uuid.uuid4().hex)
+            writer.mode("append").text(self._folder(feed))
+
+        run_together(self.spark, [partial(restore, feed) for feed in feeds])
+
+    def lines(self, feed: Feed, dates: Collection[date] | None = None) -> DataFrame:
+        """Each ``line`` of a feed with its ``file_path``, ingest date and hour, and ``load_id``.
+
+        With ``dates``, the folders of other ingest dates are not even listed.
+        """
+        folder = self._folder(feed)
+        names = [name for name in files.names_in(self.spark, folder) if not name.startswith("_")]
+        if dates is not None:
+            wanted = {day.isoformat() for day in dates}
+            names = [name for name in names if name.removeprefix(_DATE_PREFIX) in wanted]
+        loads = [f"{folder}/{name}" for name in names if name.startswith(_DATE_PREFIX)]
+        hourly = [f"{folder}/{name}" for name in names if not name.startswith(_DATE_PREFIX)]
+
+        lines = no_rows(self.spark, f"{_TEXT_SCHEMA}, file_path string")
+        if loads:
+            text = self.spark.read.schema(_TEXT_SCHEMA).option("basePath", folder).text(loads)
+            lines = lines.unionByName(_with_file_path(text, feed))
+        if hourly:
+            text = with_path_hour(_with_file_path(self.spark.read.text(hourly), feed))
+            lines = lines.unionByName(text, allowMissingColumns=True)
+        return lines.withColumnRenamed("value", "line")
+
+    def read(self, feed: Feed, dates: Collection[date] | None = None) -> DataFrame:
+        """A feed's records, with the ingest date and hour and the ``load_id`` of their folders."""
+        records = parse_records(self.lines(feed, dates), feed)
+        return records.select(*RECORD_FIELDS, *INGEST_HOUR, "load_id")
 
     def read_unwrapped(self, feed: Feed, load_id: str | None = None) -> DataFrame:
-        """The same, with ``ingested_at`` as an instant and the payload as columns."""
-        columns = ["source", "ingest_date", "ingest_hour", "ingested_at", *feed.payload]
-        return unwrap(self.read(feed, load_id)).select(columns)
+        """A feed's records, or one load's, with an instant of arrival and the payload's columns."""
+        records = self.read(feed)
+        if load_id is not None:
+            records = records.where(F.col("load_id") == load_id)
+        return unwrap(records).select("source", *INGEST_HOUR, "ingested_at", *feed.payload)
 
     def stream(self, feed: Feed, max_batch_bytes: int | None = None) -> DataFrame:
         """A feed's records as a stream of new files, which must not change once they appear."""
@@ -85,36 +102,25 @@ class Bronze:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # Restored files keep their old modification times and would otherwise be passed over.
         text = reader.option("maxFileAge", "36500d").text(self._folder(feed))
-        return parse_records(text.withColumnRenamed("value", "line"), feed)
+        return parse_records(text.withColumnRenamed("value", "line"), feed).select(*RECORD_FIELDS)
 
     def _folder(self, feed: Feed) -> str:
         return f"{self.root}/{feed.source}"
 
-    def _append_lines(self, feed: Feed, lines: DataFrame) -> str:
-        load_id = uuid.uuid4().hex
-        _load_writer(lines, load_id).mode("append").text(self._folder(feed))
-        return load_id
-
 
-def _relative_path(feed: Feed) -> Column:
+def _with_file_path(text: DataFrame, feed: Feed) -> DataFrame:
     below = F.substring_index("_metadata.file_path", f"/{feed.source}/", -1)
-    return F.concat(F.lit(f"{feed.source}/"), below)
+    return text.withColumn("file_path", F.concat(F.lit(f"{feed.source}/"), below))
 
 
-def _record_lines(records: DataFrame) -> DataFrame:
-    record = F.struct("ingested_at", "source", "payload")
-    timed = records.withColumn("arrival", parse_instant(F.col("ingested_at")))
-    return timed.select(
-        utc_date("arrival").alias("ingest_date"),
-        utc_hour("arrival").alias("ingest_hour"),
-        F.to_json(record, {"ignoreNullFields": "false"}).alias("line"),
-    )
+def _record_writer(records: DataFrame, load_id: str) -> DataFrameWriter:
+    writer = _load_writer(records.select(*INGEST_HOUR, *RECORD_FIELDS), load_id)
+    return writer.format("json").option("ignoreNullFields", False)
 
 
-def _load_writer(lines: DataFrame, load_id: str) -> DataFrameWriter:
+def _load_writer(rows: DataFrame, load_id: str) -> DataFrameWriter:
     if not re.fullmatch(_LOAD_ID, load_id):
         raise ValueError(f"load id {load_id!r} does not match {_LOAD_ID}")
-    hour = ("ingest_date", "ingest_hour")
     # Rebalancing gives each hour few files, yet splits a busy hour over many tasks.
-    balanced = lines.select(*hour, "line").hint("rebalance", *hour)
-    return balanced.withColumn("load_id", F.lit(load_id)).write.partitionBy(*hour, "load_id")
+    balanced = rows.hint("rebalance", *INGEST_HOUR).withColumn("load_id", F.lit(load_id))
+    return balanced.write.partitionBy(*INGEST_HOUR, "load_id")

@@ -1,11 +1,8 @@
-"""Small marker files, through Hadoop so that any file system Spark can read will do."""
-
-from pyspark.sql import SparkSession
+"""Folder listings and small marker files, on any file system that Spark can read."""
 
+import uuid
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -14,20 +11,36 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's direct entries; none if the folder is absent."""
+    """The sorted names of a folder's visible entries; none if the folder is absent."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose presence is the whole message."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location)
+    file_system.createNewFile(location)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see either whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
     try:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -39,6 +52,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -57,11 +57,14 @@ class Gold:
         self.ledger = table("runs", LEDGER_SCHEMA, ["run_no"])
 
     def replace_star(self, star: Star) -> None:
-        """Replace the fact and both dimensions in full."""
+        """Replace the fact and both dimensions in full.
+
+        The fact is partitioned by date, as Silver is, so it is written without a shuffle.
+        """
         run_together(
             self.spark,
             [
-                partial(self.fact.replace, star.fact),
+                partial(self.fact.replace, star.fact, clustered=True),
                 partial(self.assets.replace, star.assets),
                 partial(self.minutes.replace, star.minutes),
             ],

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import FEEDS, QUOTES, TRADES, Feed
-from tickloom.operators.bars import to_ticks
+from tickloom.operators.ticks import to_ticks
 
 BAR_SCHEMA = (
     "window_start timestamp, window_end timestamp, symbol string, avg_price double, "
@@ -54,12 +54,16 @@ def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_aggregates")
 
 
+def read_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's Bronze table. The table tells the feed, whatever its ``source`` column says."""
+    return read_table(spark, data_dir, "bronze_trades" if feed is TRADES else "bronze_quotes")
+
+
 def read_ticks(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS, *kept: str
 ) -> DataFrame:
-    """The ticks of the feeds' Bronze tables. The table tells the feed, not its ``source`` column."""
-    tables = {TRADES.source: "bronze_trades", QUOTES.source: "bronze_quotes"}
-    ticks = [to_ticks(read_table(spark, data_dir, tables[feed.source]), feed, *kept) for feed in feeds]
+    """The ticks of the feeds' Bronze tables, with the ``kept`` payload fields."""
+    ticks = [to_ticks(read_records(spark, data_dir, feed), feed, *kept) for feed in feeds]
     return reduce(DataFrame.unionByName, ticks)
 
 

@@ -1,5 +1,7 @@
 """Silver: the bars of every source in one Parquet table, partitioned by feed and UTC date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tickloom.feeds import SOURCES, Feed
 from tickloom.functions.clock import utc_date
 from tickloom.operators.bars import combine_bars
 from tickloom.sources.inputs import BAR_SCHEMA
+from tickloom.sources.merge import finish_interrupted_merge, merge
 from tickloom.sources.table import ParquetTable
 
 PARTITION_COLUMNS = ("feed", "bar_date")
@@ -17,41 +20,53 @@ class Silver:
 
     def __init__(self, spark: SparkSession, location: str):
         schema = f"{BAR_SCHEMA}, feed string, bar_date date"
-        self.table = ParquetTable(
-            spark, location, "price_aggregates", schema, PARTITION_COLUMNS, evolves=True
-        )
+        self.location = location
+        self.table = ParquetTable(spark, location, "price_aggregates", schema, PARTITION_COLUMNS)
 
     def read(self) -> DataFrame:
         """The bars of all sources; rows older than a column read null in it."""
         return self.table.read().drop(*PARTITION_COLUMNS)
 
     def load(self, bars: DataFrame) -> None:
-        """Make ``bars`` the whole content of the table."""
+        """Make ``bars`` the whole content of the table, as when restoring an export."""
         self.table.replace(with_partitions(bars))
+        self.table.add_columns(bars)
 
     def replace_source(self, feed: Feed, bars: DataFrame) -> None:
         """Put ``bars`` in place of all rows of one source, and keep the rows of the others.
 
-        The table gains the columns that only the bars have, and the bars get nulls in those that
+        The table gains the columns that only the bars have, and the bars read null in those that
         only the table has. A table without rows is created anew, so that a schema left over from
-        earlier days cannot block the write.
+        earlier days cannot block the write. A bar of another source fails the job.
         """
-        bars = with_partitions(_only_from(feed, bars))
+        bars = _only_from(feed, bars)
+        finish_interrupted_merge(self.table)
         if not self.table.holds_rows():
-            self.table.replace(bars)
+            self.load(bars)
             return
-        stored = self.table.read()
-        _refuse_changed_types(stored, bars)
-        widened = stored.limit(0).unionByName(bars, allowMissingColumns=True)
-        self.table.replace_partition(widened, feed.source)
+        self._refuse_other_layouts()
+        self.table.add_columns(bars)
+        self.table.replace_where(feed.source, with_partitions(bars))
+
+    def add_delivery(
+        self, delivery_id: str, bars: DataFrame, partitions: Sequence[str] | None = None
+    ) -> None:
+        """Fold the ``mergeable_bars`` of new ticks into the stored bars, once per delivery.
 
-    def add_delivery(self, delivery_id: str, bars: DataFrame) -> None:
-        """Fold the ``mergeable_bars`` of new ticks into the stored bars, once per delivery."""
+        Naming the ``partitions`` that the bars fall into spares a pass over them.
+        """
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return with_partitions(combine_bars(stored, new))
+            both = (rows.drop(*PARTITION_COLUMNS) for rows in (stored, new))
+            return with_partitions(combine_bars(*both))
 
-        self.table.merge(with_partitions(bars), combine, delivery_id)
+        self.table.add_columns(bars)
+        merge(self.table, with_partitions(bars), combine, delivery_id, partitions)
+
+    def _refuse_other_layouts(self) -> None:
+        for name in self.table.entries():
+            if not name.startswith("feed="):
+                raise ValueError(f"{self.table.path} holds {name}, so it is not a Silver table")
 
 
 def with_partitions(bars: DataFrame) -> DataFrame:
@@ -64,10 +79,3 @@ def _only_from(feed: Feed, bars: DataFrame) -> DataFrame:
     refusal = F.raise_error(f"only bars of source {feed.source} can replace that source")
     own = F.when(F.col("source") == feed.source, F.col("source")).otherwise(refusal)
     return bars.withColumn("source", own)
-
-
-def _refuse_changed_types(stored: DataFrame, bars: DataFrame) -> None:
-    stored_types = dict(stored.dtypes)
-    for name, sql_type in bars.dtypes:
-        if stored_types.get(name, sql_type) != sql_type:
-            raise ValueError(f"column {name} is {stored_types[name]} in Silver, not {sql_type}")

@@ -1,32 +1,38 @@
-"""A partitioned Parquet table, with the upsert that plain Parquet lacks."""
+"""A Parquet table: a folder, a declared schema, and Spark's ways of writing to it."""
 
-import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote, unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.session import cached, run_together
+from tickloom.operators.joins import without_keys_of
+from tickloom.session import run_together
 from tickloom.sources import files
 
 # The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty relation that the optimizer knows to be empty."""
+    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(1).limit(0).select(row).select("row.*")
 
 
 @dataclass(frozen=True)
 class ParquetTable:
     """The table in the folder ``location/name``. It allows one writer at a time.
 
+    Nothing else in ``location`` is ever written to. Partitioned rows are shuffled into well-sized
+    files; pass ``clustered=True`` for rows of which each task holds few partitions already.
+
     Attributes:
         schema: The declared columns in DDL, partition columns included.
-        partition_by: The partition columns. A merge rewrites only the partitions it touches.
-        evolves: Whether columns that were written beyond the declared ones are read too.
+        partition_by: The partition columns. A partition is named by its folder below the table,
+            such as ``feed=binance/bar_date=2026-02-12``.
     """
 
     spark: SparkSession
@@ -34,175 +40,108 @@ class ParquetTable:
     name: str
     schema: str
     partition_by: Sequence[str] = ()
-    evolves: bool = False
 
     @property
     def path(self) -> str:
         return f"{self.location}/{self.name}"
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        """The current rows; a table that was never written is empty."""
-        declared = self._no_rows()
-        if not self.exists():
-            return declared
-        if not self.evolves:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(declared.columns)
-        try:
-            stored = self.spark.read.option("mergeSchema", True).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return declared
-        return declared.unionByName(stored, allowMissingColumns=True)
+    def exists(self, partition: str = "") -> bool:
+        """Whether the table, or one of its partitions, has been written."""
+        return files.exists(self.spark, f"{self.path}/{partition}")
+
+    def entries(self) -> list[str]:
+        """The names of the data files and outermost partitions in the table's folder."""
+        return [name for name in files.names_in(self.spark, self.path) if not name.startswith("_")]
 
     def holds_rows(self) -> bool:
         """Whether any file has a row, whatever the schema and layout of the files."""
         reader = self.spark.read.option("recursiveFileLookup", True).schema("_any_row int")
-        return self.exists() and not reader.parquet(self.path).isEmpty()
+        return bool(self.entries()) and not reader.parquet(self.path).isEmpty()
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some ``partitions`` without even listing the others.
+
+        What was never written is empty, and rows older than a column read null in it.
+        """
+        schema = self.current_schema()
+        empty = no_rows(self.spark, schema)
+        folders = [""] if partitions is None else partitions
+        paths = [f"{self.path}/{folder}" for folder in folders if self.exists(folder)]
+        if not paths:
+            return empty
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(empty.columns)
+
+    def partition_name(self) -> Column:
+        """The partition of each row, for partition values that need no escaping in a path."""
+        if not self.partition_by:
+            raise ValueError(f"table {self.name} has no partitions")
+        parts = [
+            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+            for name in self.partition_by
+        ]
+        return F.concat_ws("/", *parts)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into: one short name per folder."""
+        return sorted(row[0] for row in rows.select(self.partition_name()).distinct().collect())
+
+    def current_schema(self) -> str:
+        """The declared columns and those added since, known without opening any data file."""
+        additions = files.names_in(self.spark, self._additions)
+        added = [files.read_text(self.spark, f"{self._additions}/{name}") for name in additions]
+        return ", ".join([self.schema, *added])
+
+    def add_columns(self, rows: DataFrame) -> None:
+        """Add the columns that only ``rows`` have. A known column must keep its type."""
+        known = dict(no_rows(self.spark, self.current_schema()).dtypes)
+        for name, sql_type in rows.dtypes:
+            if known.get(name, sql_type) != sql_type:
+                raise ValueError(f"{self.name}.{name} has type {known[name]}, not {sql_type}")
+        added = StructType([field for field in rows.schema if field.name not in known])
+        if added.fields:
+            number = len(files.names_in(self.spark, self._additions))
+            path = f"{self._additions}/{number:06d}"
+            files.publish_text(self.spark, path, added.toNullable().toDDL())
 
     def append(self, rows: DataFrame) -> None:
-        self.finish_interrupted_merge()
         _writer(rows, self.partition_by).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key the table lacks, so that a rerun adds nothing."""
-        self.append(_without_keys_of(rows, self.read(), keys))
+        self.append(without_keys_of(rows, self.read(), keys))
 
-    def replace(self, rows: DataFrame) -> None:
-        _overwrite(rows, self.path, self.partition_by, "static")
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Make ``rows`` the whole table, which starts again from its declared columns."""
+        _overwrite(_writer(rows, self.partition_by, clustered), self.path, "static")
 
-    def replace_partition(self, rows: DataFrame, value: str) -> None:
+    def replace_where(self, value: str, rows: DataFrame) -> None:
         """Replace the rows whose first partition column is ``value``, even by no rows."""
-        self.finish_interrupted_merge()
         column, *inner = self.partition_by
-        _overwrite(rows.drop(column), f"{self.path}/{column}={value}", inner, "static")
-
-    def replace_touched_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and keep the others."""
-        self.finish_interrupted_merge()
-        _overwrite(rows, self.path, self.partition_by, "dynamic")
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, each in place of the stored rows with its key."""
-        self.merge(rows, lambda stored, new: _without_keys_of(stored, new, keys).unionByName(new))
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        load_id: str | None = None,
-        touched: Callable[[DataFrame, DataFrame], DataFrame] = lambda _, changes: changes,
-    ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(stored rows, changes)``.
+        _overwrite(_writer(rows.drop(column), inner), f"{self.path}/{column}={value}", "static")
 
-        Name a ``load_id`` unless ``combine`` is idempotent: a load is applied exactly once.
-        Where changes reach beyond their own partitions, ``touched(all rows, changes)`` must give
-        a row in every partition concerned.
-        """
-        self.finish_interrupted_merge()
-        if load_id is not None and self.has_applied(load_id):
-            return
-        if self.exists():
-            with cached(changes):
-                stored = self.read()
-                partitions = self.partitions_of(touched(stored, changes))
-                self.rewrite(partitions, combine(self.within(stored, partitions), changes), load_id)
-        elif load_id is None:
-            self.append(combine(self._no_rows(), changes))
-        else:
-            self.rewrite([], combine(self._no_rows(), changes), load_id)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partition folders that ``rows`` fall into: one short name per folder."""
-        return [row[0] for row in rows.select(self._folder()).distinct().collect()]
-
-    def within(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
-        """The rows of the given partitions; a scan of the table skips the other folders."""
-        return rows.where(self._folder().isin(partitions))
-
-    def rewrite(
-        self, partitions: Sequence[str], rows: DataFrame, load_id: str | None = None
+    def replace_partitions(
+        self, rows: DataFrame, emptied: Sequence[str] = (), clustered: bool = False
     ) -> None:
-        """Make ``rows``, which may derive from the table itself, the content of ``partitions``.
-
-        The rows are staged in full before the table is touched. A run that stops while they are
-        copied in loses nothing, because the next write finishes the copy first.
-        """
-        _overwrite(rows, self._staged, self.partition_by, "static")
-        load = {
-            "id": uuid.uuid4().hex if load_id is None else load_id,
-            "partitions": list(partitions),
-            "schema": rows.schema.jsonValue(),
-        }
-        files.write_text(self.spark, f"{self._staged}/_load.json", json.dumps(load))
-        files.write_text(self.spark, f"{self._staged}/_READY")
-        self.finish_interrupted_merge()
-
-    def finish_interrupted_merge(self) -> None:
-        """Copy completely staged rows into the table, unless that has been done."""
-        if not files.exists(self.spark, f"{self._staged}/_READY"):
-            return
-        load = json.loads(files.read_text(self.spark, f"{self._staged}/_load.json"))
-        if not self.has_applied(load["id"]):
-            self._copy_staged(StructType.fromJson(load["schema"]), load["partitions"])
-            files.write_text(self.spark, self._load_marker(load["id"]))
-
-    def has_applied(self, load_id: str) -> bool:
-        return files.exists(self.spark, self._load_marker(load_id))
-
-    def applied_loads(self) -> list[str]:
-        return [unquote(name) for name in files.names_in(self.spark, f"{self.path}/_applied")]
+        """Replace the partitions that ``rows`` fall into, and the ``emptied`` ones by no rows."""
+        _overwrite(_writer(rows, self.partition_by, clustered), self.path, "dynamic")
+        nothing = rows.drop(*self.partition_by).limit(0)
+        paths = [f"{self.path}/{partition}" for partition in emptied]
+        run_together(self.spark, [partial(_overwrite, nothing.write, at, "static") for at in paths])
 
     @property
-    def _staged(self) -> str:
-        return f"{self.path}/_staged/rows"
-
-    def _load_marker(self, load_id: str) -> str:
-        return f"{self.path}/_applied/{quote(load_id, safe='')}"
-
-    def _copy_staged(self, schema: StructType, partitions: Sequence[str]) -> None:
-        staged = self.spark.read.schema(schema).parquet(self._staged)
-        writer = staged.write.partitionBy(*self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite passes over partitions that are left without rows.
-        nothing = staged.drop(*self.partition_by).limit(0)
-        run_together(
-            self.spark,
-            [
-                partial(_overwrite, nothing, f"{self.path}/{folder}", (), "static")
-                for folder in partitions
-                if not files.exists(self.spark, f"{self._staged}/{folder}")
-            ],
-        )
-
-    def _folder(self) -> Column:
-        if not self.partition_by:
-            raise ValueError(f"table {self.name} needs a partition column to be merged into")
-        parts = [
-            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.partition_by
-        ]
-        return F.concat_ws("/", *parts)
-
-    def _no_rows(self) -> DataFrame:
-        row = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
-        return self.spark.range(1).limit(0).select(row).select("row.*")
-
-
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer of well-sized files: small partitions share a task and large ones are split."""
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    def _additions(self) -> str:
+        return f"{self.path}/_columns"
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    writer = _writer(rows, partition_by).mode("overwrite")
-    writer.option("partitionOverwriteMode", mode).parquet(path)
+def _writer(
+    rows: DataFrame, partition_by: Sequence[str], clustered: bool = False
+) -> DataFrameWriter:
+    if partition_by and not clustered:
+        # Small partitions come to share a task, and large ones are split over many.
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.write.partitionBy(*partition_by)
 
 
-def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key, in which null is a value, does not occur in ``others``."""
-    same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
-    return rows.alias("kept").join(others.alias("other"), same_key, "left_anti")
+def _overwrite(writer: DataFrameWriter, path: str, mode: str) -> None:
+    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)

@@ -7,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.feeds import TRADES
 from tickloom.functions.clock import SECOND, period_number, utc_date
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, change_pct, range_pct
-from tickloom.operators.bars import payload_ticks, with_window_start
 from tickloom.operators.dedupe import first_per_key
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.parsing import MESSAGE_ORDER, parse_trades
 from tickloom.operators.sequences import with_earlier
 from tickloom.operators.star import ASSET_MINUTE
+from tickloom.operators.ticks import payload_ticks, with_window_start
 from tickloom.session import cached
 from tickloom.sources.inputs import stream_as
+from tickloom.sources.merge import finish_interrupted_merge, merge
 from tickloom.sources.table import ParquetTable
-from tickloom.streaming.runtime import CATCH_UP, Pace, start
+from tickloom.streaming.runtime import CATCH_UP, Pace, start_loads
 
 _ALERT_SCHEMA = (
     "symbol string, window_start timestamp, message_id bigint, alerted_at timestamp, "
@@ -49,15 +50,20 @@ def start_price_jump_alerts(
     ticks = with_window_start(payload_ticks(parse_trades(messages), TRADES, *MESSAGE_ORDER))
     priced = ticks.where(F.col("price") > 0).select(*ASSET_MINUTE, *MESSAGE_ORDER, "price")
 
-    def raise_alerts(batch: DataFrame, _: int) -> None:
-        extremes.finish_interrupted_merge()
+    def raise_alerts(batch: DataFrame, _: str) -> None:
+        finish_interrupted_merge(extremes)
         with cached(batch) as trades, cached(_extremes(trades, "price", "price")) as new:
-            known = extremes.within(extremes.read(), extremes.partitions_of(new))
-            with cached(_crossing_minutes(known, new, threshold_pct)) as minutes:
-                alerts.append_missing(_first_crossings(trades, minutes, threshold_pct), ASSET_MINUTE)
-            extremes.merge(new, lambda old, added: _extremes(old.unionByName(added), "low", "high"))
+            dates = extremes.partitions_of(new)
+            with cached(_crossing_minutes(extremes.read(dates), new, threshold_pct)) as minutes:
+                crossings = _first_crossings(trades, minutes, threshold_pct)
+                alerts.append_missing(crossings, ASSET_MINUTE)
+            merge(extremes, new, _widened, partitions=dates)
 
-    return start(spark, priced.writeStream.foreachBatch(raise_alerts), checkpoint, pace)
+    return start_loads(priced, raise_alerts, checkpoint, pace)
+
+
+def _widened(known: DataFrame, new: DataFrame) -> DataFrame:
+    return _extremes(known.unionByName(new), "low", "high")
 
 
 def _extremes(rows: DataFrame, low: str, high: str) -> DataFrame:

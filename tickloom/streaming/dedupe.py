@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feeds import TRADES
 from tickloom.functions.clock import MINUTE
-from tickloom.operators.dedupe import first_per_key, has_key
+from tickloom.functions.columns import all_present
+from tickloom.operators.dedupe import first_per_key
+from tickloom.operators.kernels import first_copies
 from tickloom.operators.parsing import parse_trades
 from tickloom.sources.inputs import stream_as
 from tickloom.sources.table import ParquetTable
-from tickloom.streaming.runtime import CATCH_UP, Pace, duration, load_id, start
+from tickloom.streaming.runtime import CATCH_UP, Pace, duration, start, start_loads
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,15 +42,14 @@ def start_record_dedupe(
     """Pass one Bronze record per trade, and all without a key, into ``unique_records``."""
     table = unique_records_table(spark, location)
     records = stream_as(spark, records_path, "bronze_trades", pace.max_batch_bytes)
-    keyed = has_key([f"payload.{name}" for name in TRADES.key])
+    keyed = all_present(*[f"payload.{name}" for name in TRADES.key])
     trades = records.where(keyed).withColumns({key: F.col("payload")[key] for key in TRADES.key})
     passed = first_arrivals(trades, TRADES.key, ["ingested_at"]).drop(*TRADES.key)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.replace_touched_partitions(batch.withColumn("load_id", F.lit(load_id(batch, batch_id))))
+    def append(batch: DataFrame, load_id: str) -> None:
+        table.replace_partitions(batch.withColumn("load_id", F.lit(load_id)), clustered=True)
 
-    writer = passed.unionByName(records.where(~keyed)).writeStream.outputMode("update")
-    return start(spark, writer.foreachBatch(append), checkpoint, pace)
+    return start_loads(passed.unionByName(records.where(~keyed)), append, checkpoint, pace)
 
 
 def recent_trades_table(spark: SparkSession, location: str) -> ParquetTable:
@@ -66,10 +68,12 @@ def start_bounded_dedupe(
     """Pass trades into ``deduplicated_trades``, dropping those resent within ``memory``.
 
     Keys expire by arrival time, so the state stays bounded and a trade's own age never drops it.
+    Each task thins out its copies first, so that a flood of one trade cannot swamp its partition.
     """
     trades = parse_trades(stream_as(spark, messages_path, "trade_messages", pace.max_batch_bytes))
+    trades = trades.select("message_id", "received_at", *TRADES.payload)
     passed = (
-        trades.select("message_id", "received_at", *TRADES.payload)
+        trades.mapInArrow(partial(first_copies, keys=list(TRADES.key)), trades.schema)
         .withWatermark("received_at", duration(memory))
         .dropDuplicatesWithinWatermark(list(TRADES.key))
     )

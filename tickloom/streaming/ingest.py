@@ -1,6 +1,7 @@
 """Continuous ingestion of both raw feeds into Bronze."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tickloom.operators.watchlists import configured_watchlists, only_watched
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.inputs import read_as, stream_as
 from tickloom.streaming.dedupe import first_arrivals
-from tickloom.streaming.runtime import CATCH_UP, Pace, load_id, start
+from tickloom.streaming.runtime import CATCH_UP, Pace, start_loads
 
 
 def start_trade_ingest(
@@ -50,12 +51,8 @@ def _watchlists(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def _land(
-    bronze: Bronze, feed: Feed, payloads: DataFrame, order: Sequence[str], checkpoint: str, pace: Pace
+    bronze: Bronze, feed: Feed, rows: DataFrame, order: Sequence[str], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    firsts = first_arrivals(payloads.select(*order, *feed.payload), feed.key, order)
-
-    def append(records: DataFrame, batch_id: int) -> None:
-        bronze.write_load(feed, records, load_id(records, batch_id))
-
-    writer = envelope(firsts, feed, order[0]).writeStream.outputMode("update")
-    return start(bronze.spark, writer.foreachBatch(append), checkpoint, pace)
+    firsts = first_arrivals(rows.select(*order, *feed.payload), feed.key, order)
+    records = envelope(firsts, feed, arrived_at=order[0])
+    return start_loads(records, partial(bronze.write_load, feed), checkpoint, pace)

@@ -1,5 +1,6 @@
 """How the streaming jobs are paced, sized and started."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,16 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.functions.clock import MILLISECOND
 from tickloom.session import default_settings
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State lives in RocksDB, where it may outgrow the heap. A batch saves only its changes, and spares
-# the read before each write that counting the keys would take.
+# the read before each write that counting the keys would take. No output here waits for a
+# watermark, so expired state can just as well be dropped by the next batch that has data.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -61,9 +65,26 @@ def start(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def load_id(batch: DataFrame, batch_id: int) -> str:
-    """A name for a micro-batch that is the same in a retry and differs between checkpoints."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    if query_id is None:
-        raise RuntimeError("a load id can only be made inside foreachBatch")
-    return f"{query_id}-{batch_id}"
+def start_loads(
+    stream: DataFrame, write: Callable[[DataFrame, str], object], checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Start a query that calls ``write(rows, load_id)`` with each batch of new or changed rows.
+
+    The load id is the same when a batch is retried, and differs between checkpoints.
+    """
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+    def write_load(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stateful stream runs without adaptive execution. Its batch is planned by now, though,
+        # and the write needs adaptive execution to size its files and to split hot keys.
+        while_streaming = session.conf.get(_ADAPTIVE)
+        session.conf.set(_ADAPTIVE, adaptive)
+        try:
+            write(batch, f"{query_id}-{batch_id}")
+        finally:
+            session.conf.set(_ADAPTIVE, while_streaming)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_load)
+    return start(stream.sparkSession, writer, checkpoint, pace)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feeds import FEEDS
-from tickloom.operators.bars import mergeable_bars, to_ticks
+from tickloom.operators.bars import mergeable_bars
+from tickloom.operators.ticks import to_ticks
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.silver import Silver
-from tickloom.streaming.runtime import CATCH_UP, Pace, load_id, start
+from tickloom.streaming.runtime import CATCH_UP, Pace, start_loads
 
 
 def start_silver_updates(
@@ -23,8 +24,7 @@ def start_silver_updates(
     bronze, silver = Bronze(spark, bronze_root), Silver(spark, location)
     streams = [to_ticks(bronze.stream(feed, pace.max_batch_bytes), feed) for feed in FEEDS]
 
-    def upsert(ticks: DataFrame, batch_id: int) -> None:
-        silver.add_delivery(load_id(ticks, batch_id), mergeable_bars(ticks))
+    def upsert(ticks: DataFrame, load_id: str) -> None:
+        silver.add_delivery(load_id, mergeable_bars(ticks))
 
-    writer = reduce(DataFrame.unionByName, streams).writeStream.foreachBatch(upsert)
-    return start(spark, writer, checkpoint, pace)
+    return start_loads(reduce(DataFrame.unionByName, streams), upsert, checkpoint, pace)
