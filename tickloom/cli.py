@@ -19,7 +19,7 @@ from tickloom.plans.gold import build_gold, check_star, explain_run, register_si
 from tickloom.plans.refresh import feeds_to_gold, refresh_gold
 from tickloom.plans.silver import add_daily_deliveries, bronze_to_silver
 from tickloom.plans.warehouse import sync_warehouse
-from tickloom.queries import bronze, gold, market, monitoring, silver, streams
+from tickloom.queries.catalog import QUERIES
 from tickloom.session import build_session
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.gold import Gold
@@ -43,12 +43,6 @@ _STREAMS = {
     "moving-stats": start_moving_stats,
     "uptime": start_feed_uptime,
 }
-_REPORTS = {
-    name: function
-    for module in (bronze, silver, gold, monitoring, market, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -106,8 +100,8 @@ def _gold(spark: SparkSession, given: Namespace) -> None:
 
 def _check(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run the data checks into the audit table, and list their outcomes."""
-    tables = Gold(spark, given.gold)
-    return tables.check_results(check_star(register_silver(spark, given.silver), tables))
+    gold = Gold(spark, given.gold)
+    return gold.check_results(check_star(register_silver(spark, given.silver), gold))
 
 
 def _failures(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -127,9 +121,9 @@ def _history(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
     """Rebuild and check Gold, and report new anomalies; meant to run every 15 minutes."""
-    tables = Gold(spark, given.gold)
-    run_no = refresh_gold(register_silver(spark, given.silver), tables)
-    return tables.ledger.read([f"run_no={run_no}"])
+    gold = Gold(spark, given.gold)
+    run_no = refresh_gold(register_silver(spark, given.silver), gold)
+    return gold.ledger.read([f"run_no={run_no}"])
 
 
 def _chain(spark: SparkSession, given: Namespace) -> None:
@@ -146,7 +140,7 @@ def _follow(spark: SparkSession, given: Namespace) -> None:
 
 def _report(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
-    return _REPORTS[given.name](spark, given.data)
+    return QUERIES[given.name](spark, given.data)
 
 
 def _pace(given: Namespace) -> Pace:
@@ -205,5 +199,5 @@ def _parser() -> ArgumentParser:
     for bound in ("start", "end"):
         history.add_argument(bound, type=datetime.fromisoformat, help="UTC without an offset")
     follow.add_argument("stream", choices=_STREAMS)
-    report.add_argument("name", choices=_REPORTS, metavar="NAME", help="one of %(choices)s")
+    report.add_argument("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
     return parser

@@ -1,5 +1,6 @@
 """How the streaming jobs are paced, sized and started."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -25,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# PySpark sets up its calls back into Python on first use, and two threads must not race to it.
+_CALLBACK_SETUP = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -86,5 +90,6 @@ def start_loads(
         finally:
             session.conf.set(_ADAPTIVE, while_streaming)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_load)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.outputMode("update").foreachBatch(write_load)
     return start(stream.sparkSession, writer, checkpoint, pace)
