@@ -1,3 +1,5 @@
+import shlex
+
 import pytest
 
 from tests.compare import tuples
@@ -19,7 +21,8 @@ def run(spark, tmp_path, lake, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
     def run(line: str) -> str:
-        cli.main([word.replace("DATA", data_dir).replace("LAKE", lake) for word in line.split()])
+        words = shlex.split(line)
+        cli.main([word.replace("DATA", data_dir).replace("LAKE", lake) for word in words])
         return capsys.readouterr().out
 
     return run
@@ -37,6 +40,8 @@ def test_the_layers_can_be_built_and_questioned_one_command_at_a_time(spark, lak
     run(f"gold {silver} {gold}")
     assert run(f"check {silver} {gold}").count("not_null") == 11
     assert "112.5" in run(f"history BTCUSDT 2026-03-02T23:00 2026-03-02T23:00 {gold}")
+    by_class = "SELECT classe_ativo, avg_price FROM fct_price_ticks JOIN dim_ativo USING (ativo_id)"
+    assert "|cripto      |112.5" in run(f"sql '{by_class}' {silver} {gold}")
     run(f"refresh {silver} {gold}")
     assert tuples(Gold(spark, f"{lake}/gold").ledger.read()) == [(1, 2, 2, 1, 1, 1, 1)]
     assert "refresh-00000001" in run(f"failures {gold}")

@@ -90,9 +90,9 @@ def test_a_stopped_refresh_resumes_without_repeating_anything(spark, lake):
     assert tuples(gold.ledger.read()) == [(1, 2, 1, 1, 3, 1, 1), (2, 3, 2, 2, 3, 2, 1)]
     assert (gold.audit.read().count(), gold.reports.read().count()) == (38, 2)
     pending = tuples(gold.notifications.read().where("status = 'pending'"), "body")
-    assert [json.loads(body) for (body,) in pending] == [
-        {"text": "A moved 25.0% within the minute of 2026-03-02 23:00:00 UTC."},
-        {"text": "B moved 50.0% within the minute of 2026-03-02 23:01:00 UTC."},
+    assert [json.loads(body)["text"].partition(" UTC.")[0] for (body,) in pending] == [
+        "Likely data fault: A moved 25.0% within the minute of 2026-03-02 23:00:00",
+        "Likely data fault: B moved 50.0% within the minute of 2026-03-02 23:01:00",
     ]
 
 

@@ -15,8 +15,9 @@ STATEMENTS = {
     for name, query in QUERIES.items()
 }
 
-# These estimate, learn or write prose. Other test modules hold them to their error bounds.
+# These estimate, learn or write prose. Other test modules check what they promise.
 WITHOUT_SQL = {
+    "anomaly_notifications",
     "anomaly_risk_model",
     "approx_distinct_trades",
     "approx_ingest_lag",

@@ -1,13 +1,13 @@
 """Streams must give the same tables whatever their batches, stops and replays."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.odd_market import odd_market
@@ -18,35 +18,36 @@ from tickloom.operators.bars import BAR_COLUMNS
 from tickloom.operators.parsing import MESSAGE_ORDER, RESPONSE_ORDER
 from tickloom.queries import streams_sql
 from tickloom.sources.bronze import Bronze
-from tickloom.sources.inputs import table_path
+from tickloom.sources.inputs import read_table, stream_as
 from tickloom.sources.silver import Silver
 from tickloom.streaming import alerts, dedupe, ingest, latest_quotes, moving_stats, uptime
-from tickloom.streaming.runtime import Pace
+from tickloom.streaming.runtime import StreamRun
 from tickloom.streaming.silver import start_silver_updates
 
-FILE_BY_FILE = Pace(max_batch_bytes=1)
 MARKET = odd_market(3)
 
 
 @dataclass
-class Run:
+class Job:
     """A stream over the table ``source`` that is stopped and started again within ``folder``."""
 
     spark: SparkSession
     folder: Path
     start: Callable
     source: str
+    other_inputs: Sequence[DataFrame] = ()
 
     @property
     def output(self) -> str:
         return str(self.folder / "output")
 
-    def take(self, *deliveries: list[dict], extra_paths=()):
+    def take(self, *deliveries: list[dict]):
         """Start the stream, let it work off one batch per delivery, and return the ended query."""
         for rows in deliveries:
-            deliver(self.folder, self.source, rows)
-        paths = table_path(str(self.folder), self.source), *extra_paths, self.output
-        query = self.start(self.spark, *paths, str(self.folder / "checkpoint"), FILE_BY_FILE)
+            path = deliver(self.folder, self.source, rows)
+        file_by_file = stream_as(self.spark, path, self.source, max_batch_bytes=1)
+        run = StreamRun(str(self.folder / "checkpoint"))
+        query = self.start(file_by_file, *self.other_inputs, self.output, run)
         query.awaitTermination()
         return query
 
@@ -89,14 +90,14 @@ def test_batches_restarts_and_a_replay_change_nothing(spark, tmp_path, name):
     source = "quote_responses" if "QUOTES" in name else "trade_messages"
     rows = MARKET[source] if name in ANY_ORDER else in_arrival_order(source)
     first, second, third = batched(rows, len(rows) // 3)
-    watchlists = [table_path(data_dir, "watchlists")] if "INGEST" in name else []
+    watchlists = [read_table(spark, data_dir, "watchlists")] if "INGEST" in name else []
 
-    run = Run(spark, tmp_path / "run", start, source)
-    run.take(first, second, extra_paths=watchlists)
-    forget_last_commit(run.folder)
-    resumed = run.take(third, extra_paths=watchlists)
+    job = Job(spark, tmp_path / "run", start, source, watchlists)
+    job.take(first, second)
+    forget_last_commit(job.folder)
+    resumed = job.take(third)
     assert [progress.batchId for progress in resumed.recentProgress] == [1, 2]
-    assert_same_rows(read(spark, run.output), run_sql(getattr(streams_sql, name), data_dir))
+    assert_same_rows(read(spark, job.output), run_sql(getattr(streams_sql, name), data_dir))
 
 
 def test_silver_follows_hourly_files_in_any_order_and_counts_none_twice(spark, tmp_path, lake):
@@ -107,8 +108,8 @@ def test_silver_follows_hourly_files_in_any_order_and_counts_none_twice(spark, t
                 path.parent.mkdir(parents=True, exist_ok=True)
                 with path.open("a", encoding="utf-8") as file:
                     print(row["line"], file=file)
-        paths = f"{lake}/bronze", f"{lake}/silver", f"{lake}/checkpoint"
-        start_silver_updates(spark, *paths).awaitTermination()
+        run = StreamRun(f"{lake}/checkpoint")
+        start_silver_updates(spark, f"{lake}/bronze", f"{lake}/silver", run).awaitTermination()
 
     land_and_follow("09")
     land_and_follow("23")
@@ -121,12 +122,12 @@ def test_silver_follows_hourly_files_in_any_order_and_counts_none_twice(spark, t
 def test_a_record_passes_once_and_unchanged_but_those_without_a_key_always_pass(spark, tmp_path):
     original, other = trade_record("A", 1, arrival="unreadable"), trade_record("a", 1)
     keyless = [trade_record("A", None), {}]
-    run = Run(spark, tmp_path, dedupe.start_record_dedupe, "bronze_trades")
-    run.take([original, original, *keyless])
+    job = Job(spark, tmp_path, dedupe.start_record_dedupe, "bronze_trades")
+    job.take([original, original, *keyless])
     forget_last_commit(tmp_path)
-    run.take([trade_record("A", 1, "5"), other, *keyless])
+    job.take([trade_record("A", 1, "5"), other, *keyless])
 
-    passed = dedupe.unique_records_table(spark, run.output).read().drop("load_id")
+    passed = dedupe.unique_records_table(spark, job.output).read().drop("load_id")
     expected = frame(spark, "bronze_trades", [original, other, *keyless, *keyless])
     assert sorted(passed.toJSON().collect()) == sorted(expected.toJSON().collect())
 
@@ -135,18 +136,18 @@ def test_keys_are_remembered_for_ten_minutes_across_a_restart_and_then_forgotten
     def arrival(trade_id: int, second: float) -> dict:
         return message(int(second), second, trade_frame("A", trade_id, second=-200_000))
 
-    run = Run(spark, tmp_path, dedupe.start_bounded_dedupe, "trade_messages")
-    run.take([arrival(1, 0), arrival(1, 1)])
-    run.take([arrival(1, 599.999), arrival(2, 3000)], [arrival(3, 3001)], [arrival(1, 3002)])
-    passed = dedupe.recent_trades_table(spark, run.output).read()
+    job = Job(spark, tmp_path, dedupe.start_bounded_dedupe, "trade_messages")
+    job.take([arrival(1, 0), arrival(1, 1)])
+    job.take([arrival(1, 599.999), arrival(2, 3000)], [arrival(3, 3001)], [arrival(1, 3002)])
+    passed = dedupe.recent_trades_table(spark, job.output).read()
     assert tuples(passed, "message_id", "trade_id") == [(0, 1), (3000, 2), (3001, 3), (3002, 1)]
 
 
 def test_windows_that_can_no_longer_change_leave_the_state_but_not_the_table(spark, tmp_path):
-    run = Run(spark, tmp_path, moving_stats.start_moving_stats, "trade_messages")
-    query = run.take(*[[message(n, n, trade_frame("A", n, second=n))] for n in (0, 3000, 3001)])
+    job = Job(spark, tmp_path, moving_stats.start_moving_stats, "trade_messages")
+    query = job.take(*[[message(n, n, trade_frame("A", n, second=n))] for n in (0, 3000, 3001)])
     assert query.lastProgress.stateOperators[0].numRowsRemoved == 5
-    assert moving_stats.read_moving_stats(spark, run.output).count() == 10
+    assert moving_stats.read_moving_stats(spark, job.output).count() == 10
 
 
 def test_a_running_stream_alerts_at_once_and_only_once(spark, tmp_path, lake):
@@ -154,8 +155,8 @@ def test_a_running_stream_alerts_at_once_and_only_once(spark, tmp_path, lake):
         rows = [message(number, number, trade_frame("A", number, price))]
         return deliver(tmp_path, "trade_messages", rows)
 
-    paths = trade(1, "100"), lake, f"{lake}/checkpoint"
-    query = alerts.start_price_jump_alerts(spark, *paths, Pace(interval=SECOND))
+    messages = stream_as(spark, trade(1, "100"), "trade_messages")
+    query = alerts.start_price_jump_alerts(messages, lake, StreamRun(f"{lake}/checkpoint", SECOND))
     try:
         for number, price in ((2, "125"), (3, "50")):
             trade(number, price)
@@ -168,5 +169,5 @@ def test_a_running_stream_alerts_at_once_and_only_once(spark, tmp_path, lake):
 
 def test_starting_a_stream_leaves_the_settings_of_the_session_as_they_were(spark, tmp_path):
     before = dict(spark.conf.getAll)
-    Run(spark, tmp_path, dedupe.start_record_dedupe, "bronze_trades").take([])
+    Job(spark, tmp_path, dedupe.start_record_dedupe, "bronze_trades").take([])
     assert dict(spark.conf.getAll) == before

@@ -9,13 +9,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feeds import FEEDS, QUOTES, SOURCES, TRADES, feed_named
+from tickloom.feeds import FEEDS, SOURCES, feed_named
 from tickloom.functions.clock import MINUTE
 from tickloom.operators.audit import failed_checks
 from tickloom.operators.history import price_history
 from tickloom.plans.bronze import append_missing_trades, backfill_trades
 from tickloom.plans.compaction import compact_bronze
-from tickloom.plans.gold import build_gold, check_star, explain_run, register_silver
+from tickloom.plans.gold import build_gold, check_star, explain_run, register_gold, register_silver
 from tickloom.plans.refresh import feeds_to_gold, refresh_gold
 from tickloom.plans.silver import add_daily_deliveries, bronze_to_silver
 from tickloom.plans.warehouse import sync_warehouse
@@ -23,25 +23,24 @@ from tickloom.queries.catalog import QUERIES
 from tickloom.session import build_session
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.gold import Gold
-from tickloom.sources.inputs import read_as
+from tickloom.sources.inputs import read_as, stream_as
 from tickloom.streaming.alerts import start_price_jump_alerts
 from tickloom.streaming.dedupe import start_bounded_dedupe, start_record_dedupe
-from tickloom.streaming.ingest import start_quote_ingest, start_trade_ingest
+from tickloom.streaming.ingest import start_ingest
 from tickloom.streaming.latest_quotes import start_latest_quotes
 from tickloom.streaming.moving_stats import start_moving_stats
-from tickloom.streaming.runtime import Pace
+from tickloom.streaming.runtime import StreamRun
 from tickloom.streaming.silver import start_silver_updates
 from tickloom.streaming.uptime import start_feed_uptime
 
-_INGESTS = {TRADES.source: start_trade_ingest, QUOTES.source: start_quote_ingest}
+# The streams that keep a table current, each with the input table that it follows.
 _STREAMS = {
-    "silver": start_silver_updates,
-    "dedupe": start_record_dedupe,
-    "bounded-dedupe": start_bounded_dedupe,
-    "alerts": start_price_jump_alerts,
-    "latest-quotes": start_latest_quotes,
-    "moving-stats": start_moving_stats,
-    "uptime": start_feed_uptime,
+    "dedupe": (start_record_dedupe, "bronze_trades"),
+    "bounded-dedupe": (start_bounded_dedupe, "trade_messages"),
+    "alerts": (start_price_jump_alerts, "trade_messages"),
+    "latest-quotes": (start_latest_quotes, "quote_responses"),
+    "moving-stats": (start_moving_stats, "trade_messages"),
+    "uptime": (start_feed_uptime, "trade_messages"),
 }
 
 
@@ -60,8 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, given: Namespace) -> None:
     """Land one raw feed in Bronze."""
-    paths = given.input, given.watchlists, given.bronze, given.checkpoint
-    _INGESTS[given.source](spark, *paths, _pace(given)).awaitTermination()
+    paths = given.input, given.watchlists, given.bronze
+    start_ingest(spark, given.source, *paths, _stream_run(given)).awaitTermination()
 
 
 def _backfill(spark: SparkSession, given: Namespace) -> None:
@@ -134,8 +133,20 @@ def _chain(spark: SparkSession, given: Namespace) -> None:
 
 def _follow(spark: SparkSession, given: Namespace) -> None:
     """Run one of the streams that keep a table current."""
-    paths = given.input, given.output, given.checkpoint
-    _STREAMS[given.stream](spark, *paths, _pace(given)).awaitTermination()
+    start, table = _STREAMS[given.stream]
+    rows = stream_as(spark, given.input, table, given.max_batch_bytes)
+    start(rows, given.output, _stream_run(given)).awaitTermination()
+
+
+def _follow_bronze(spark: SparkSession, given: Namespace) -> None:
+    """Fold each new Bronze file of either source into Silver."""
+    start_silver_updates(spark, given.bronze, given.silver, _stream_run(given)).awaitTermination()
+
+
+def _sql(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Run Spark SQL over Silver, staging and the star, under their published names."""
+    register_gold(register_silver(spark, given.silver), Gold(spark, given.gold))
+    return spark.sql(given.statement)
 
 
 def _report(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -143,8 +154,8 @@ def _report(spark: SparkSession, given: Namespace) -> DataFrame:
     return QUERIES[given.name](spark, given.data)
 
 
-def _pace(given: Namespace) -> Pace:
-    return Pace(given.every, given.max_batch_bytes)
+def _stream_run(given: Namespace) -> StreamRun:
+    return StreamRun(given.checkpoint, given.every, given.max_batch_bytes)
 
 
 def _seconds(text: str) -> timedelta:
@@ -179,13 +190,15 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, "silver", "gold")
     chain = command("chain", _chain, "messages", "responses", "lake")
     follow = command("follow", _follow, "input", "output", "checkpoint")
+    follow_bronze = command("follow-bronze", _follow_bronze, "bronze", "silver", "checkpoint")
+    sql = command("sql", _sql, "silver", "gold")
     report = command("report", _report, "data")
 
     for options in (ingest, rebuild, deliver):
         options.add_argument("source", choices=SOURCES)
     for options in (ingest, chain):
         options.add_argument("--watchlists", metavar="PATH", help="by default the built-in lists")
-    for options in (ingest, follow):
+    for options in (ingest, follow, follow_bronze):
         options.add_argument("--every", type=_seconds, metavar="SECONDS", help="never stop")
         options.add_argument("--max-batch-bytes", type=int)
     for options in (failures, explain, chain):
@@ -199,5 +212,6 @@ def _parser() -> ArgumentParser:
     for bound in ("start", "end"):
         history.add_argument(bound, type=datetime.fromisoformat, help="UTC without an offset")
     follow.add_argument("stream", choices=_STREAMS)
+    sql.add_argument("statement")
     report.add_argument("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
     return parser

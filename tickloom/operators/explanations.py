@@ -21,16 +21,6 @@ _LASTING_SHIFT_PCT = 2.0
 _UNSETTLED_RANGE_PCT = 3.0
 
 
-def anomaly_headline() -> Column:
-    """One sentence on a finding."""
-    return F.format_string(
-        "%s moved %.1f%% within the minute of %s UTC.",
-        "symbol",
-        "price_range_pct",
-        utc_wall_clock("window_start"),
-    )
-
-
 def webhook_body(summary: Column) -> Column:
     """The JSON that a chat webhook takes for a message."""
     return F.to_json(F.struct(summary.alias("text")))
@@ -40,6 +30,12 @@ def explain_anomalies(findings: DataFrame) -> DataFrame:
     """A ``verdict``, a ``summary`` and a ``report`` for each finding of ``anomaly_context``."""
     together = findings.groupBy("window_start").agg(F.count("*").alias("assets"))
     ratio, ruling = F.col("volatility_ratio"), F.col("ruling")
+    headline = F.format_string(
+        "%s moved %.1f%% within the minute of %s UTC.",
+        "symbol",
+        "price_range_pct",
+        utc_wall_clock("window_start"),
+    )
     volatility = F.format_string("Volatility was %.1f times that of the nearby bars.", ratio)
     details = [ruling["evidence"], F.when(ratio.isNotNull(), volatility)]
     return (
@@ -50,7 +46,7 @@ def explain_anomalies(findings: DataFrame) -> DataFrame:
             F.lit(FACT).alias("table_name"),
             F.lit("price_range_pct").alias("column_name"),
             *ASSET_MINUTE,
-            *_explanation(ruling["verdict"], anomaly_headline(), *details),
+            *_explanation(ruling["verdict"], headline, *details),
         )
     )
 

@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import all_present
 from tickloom.operators.bars import BAR_COLUMNS
 from tickloom.operators.checks import count_failures
-from tickloom.operators.diagnosis import FINDING_COLUMNS, anomaly_context, failed_minutes
-from tickloom.operators.explanations import (
-    anomaly_headline,
-    explain_anomalies,
-    explain_errors,
-    webhook_body,
-)
+from tickloom.operators.diagnosis import anomaly_context, failed_minutes
+from tickloom.operators.explanations import explain_anomalies, explain_errors, webhook_body
 from tickloom.operators.joins import without_keys_of
 from tickloom.operators.star import ASSET_MINUTE, STAGING, Star, fullest_facts, staged_ticks
 from tickloom.session import checkpointed, run_together
@@ -36,6 +31,16 @@ def register_silver(spark: SparkSession, location: str, name: str = SILVER_TABLE
     return name
 
 
+def register_gold(silver_table: str, gold: Gold) -> None:
+    """Name the staging view and the star's three tables, as they are now, for use in SQL."""
+    for name, rows in _published_tables(silver_table, gold).items():
+        rows.createOrReplaceTempView(name)
+
+
+def _published_tables(silver_table: str, gold: Gold) -> dict[str, DataFrame]:
+    return gold.star().tables(staged_ticks(gold.spark.table(silver_table)))
+
+
 def build_star(silver_table: str, gold: Gold) -> None:
     """Publish the staging view of a named Silver table, and replace the star's three tables."""
     bars = gold.spark.table(silver_table)
@@ -76,7 +81,7 @@ def check_star(silver_table: str, gold: Gold, run_id: str | None = None) -> str:
     Earlier runs stay. Repeating a ``run_id`` replaces that run rather than doubling it.
     """
     run_id = run_id or uuid.uuid4().hex
-    tables = gold.star().tables(staged_ticks(gold.spark.table(silver_table)))
+    tables = _published_tables(silver_table, gold)
     run = {"run_id": run_id, "run_at": datetime.now(UTC), "dataset": gold.dataset}
     labels = {name: F.lit(value) for name, value in run.items()}
     gold.audit.replace_partitions(count_failures(tables).withColumns(labels), clustered=True)
@@ -85,18 +90,19 @@ def check_star(silver_table: str, gold: Gold, run_id: str | None = None) -> str:
 
 def report_anomalies(gold: Gold, run_id: str | None = None) -> None:
     """Append a finding to ``reports`` for each price anomaly that has none yet."""
-    star, run = gold.star(), F.lit(run_id).cast("string").alias("run_id")
+    star = gold.star()
     unreported = without_keys_of(failed_minutes(star), gold.reports.read(), ASSET_MINUTE)
-    gold.reports.append(anomaly_context(star, unreported).select(*FINDING_COLUMNS, run))
+    findings = anomaly_context(star, unreported)
+    gold.reports.append(findings.withColumn("run_id", F.lit(run_id).cast("string")))
 
 
 def queue_notifications(gold: Gold) -> None:
     """Append a pending message to ``notifications`` for each finding that has none yet."""
-    messages = gold.reports.read().select(
+    messages = explain_anomalies(gold.reports.read()).select(
         *ASSET_MINUTE,
         F.lit("pending").alias("status"),
-        webhook_body(anomaly_headline()).alias("body"),
-        "run_id",
+        "verdict",
+        webhook_body(F.col("report")).alias("body"),
     )
     gold.notifications.append_missing(messages, ASSET_MINUTE)
 

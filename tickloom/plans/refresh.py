@@ -20,7 +20,8 @@ from tickloom.plans.silver import bronze_to_silver
 from tickloom.plans.steps import PATIENT, Retries, Steps
 from tickloom.session import run_together
 from tickloom.sources.gold import Gold
-from tickloom.streaming.ingest import start_quote_ingest, start_trade_ingest
+from tickloom.streaming.ingest import start_ingest
+from tickloom.streaming.runtime import StreamRun
 
 
 def refresh_gold(silver_table: str, gold: Gold, retries: Retries = PATIENT) -> int:
@@ -77,18 +78,13 @@ def feeds_to_gold(
     gold = Gold(spark, f"{lake}/gold")
     steps = Steps(spark, f"{lake}/_steps/{run_id}", retries)
 
-    def land(start_ingest, path: str, source: str) -> None:
-        checkpoint = f"{lake}/checkpoints/{source}"
-        start = partial(start_ingest, spark, path, watchlists_path, bronze_root, checkpoint)
+    def land(source: str, path: str) -> None:
+        run = StreamRun(f"{lake}/checkpoints/{source}")
+        start = partial(start_ingest, spark, source, path, watchlists_path, bronze_root, run)
         steps.run(f"bronze-{source}", lambda: start().awaitTermination())
 
-    run_together(
-        spark,
-        [
-            partial(land, start_trade_ingest, messages_path, TRADES.source),
-            partial(land, start_quote_ingest, responses_path, QUOTES.source),
-        ],
-    )
+    inputs = {TRADES.source: messages_path, QUOTES.source: responses_path}
+    run_together(spark, [partial(land, source, path) for source, path in inputs.items()])
     for source in SOURCES:
         rebuild = partial(bronze_to_silver, spark, source, bronze_root, silver_location)
         steps.run(f"silver-{source}", rebuild)

@@ -15,6 +15,7 @@ from tickloom.plans.gold import (
     check_star,
     explain_run,
     merge_into_star,
+    queue_notifications,
     report_anomalies,
 )
 from tickloom.session import scratch_folder
@@ -126,6 +127,14 @@ def diagnose_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.reports.read().select(*diagnosis.FINDING_COLUMNS)
 
 
+def anomaly_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, diagnose its anomalies, and return the chat messages that await sending."""
+    gold = _built_gold(spark, data_dir)
+    report_anomalies(gold)
+    queue_notifications(gold)
+    return gold.notifications.read()
+
+
 def diagnosis_prose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the star, and explain each failure as a market event or a data fault."""
     gold, history = _built_gold(spark, data_dir), read_table(spark, data_dir, "check_results")

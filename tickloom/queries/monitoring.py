@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import FEEDS
-from tickloom.operators import consistency, feed_health, sketches
+from tickloom.operators import blind_spots, consistency, feed_health, sketches
 from tickloom.plans.bronze import summarise_trades
 from tickloom.session import scratch_folder
 from tickloom.sources.inputs import read_bars, read_table, read_ticks
@@ -60,3 +60,18 @@ def cross_feed_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synced bars against Bronze's ticks: missing, extra, doubled, differing or matching."""
     return consistency.reconcile_bars(read_ticks(spark, data_dir), read_bars(spark, data_dir))
+
+
+def late_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade bars that late trades changed after a refresh had published them."""
+    return blind_spots.late_corrections(read_table(spark, data_dir, "bronze_trades"))
+
+
+def quote_dedupe_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's true last price and volume of a day, beside those that deduplication keeps."""
+    return blind_spots.quote_dedupe_loss(read_table(spark, data_dir, "bronze_quotes"))
+
+
+def symbol_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that are in both feeds, in the wrong asset class, or respellings of others."""
+    return blind_spots.symbol_conflicts(read_bars(spark, data_dir))

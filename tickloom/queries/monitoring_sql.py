@@ -1,6 +1,7 @@
 """The exact results of :mod:`tickloom.queries.monitoring` in plain DuckDB SQL."""
 
 from tickloom.queries.shared_sql import (
+    ASSET_CLASS,
     COMPLETE_TRADE,
     FRAMES,
     KEYED_BARS,
@@ -159,3 +160,52 @@ FROM (SELECT * FROM bronze FULL JOIN silver USING (source, symbol, window_start,
 JOIN (SELECT source, bar_date FROM bronze INTERSECT SELECT source, bar_date FROM silver)
     USING (source, bar_date)
 """
+
+LATE_TRADE_CORRECTIONS = f"""
+WITH ticks AS (
+    SELECT symbol, date_trunc('minute', epoch_ms(trade_time_ms)) AS window_start, ingested_at,
+        time_bucket(INTERVAL 15 MINUTE, window_start) + INTERVAL 15 MINUTE AS refreshed_at,
+        coalesce(ingested_at > refreshed_at, false) AS is_late, {number("price")} AS final,
+        CASE WHEN NOT is_late THEN final END AS published
+    FROM {TRADE_RECORDS} WHERE symbol IS NOT NULL AND trade_time_ms IS NOT NULL
+)
+SELECT symbol, window_start, count(*) FILTER (NOT is_late) AS published_ticks,
+    count(*) FILTER (is_late) AS late_ticks, avg(published) AS published_price,
+    avg(final) AS avg_price, max(ingested_at) AS settled_at,
+    ((max(final) - min(final)) / nullif(min(final), 0) * 100 > 10) IS TRUE
+        AND ((max(published) - min(published)) / nullif(min(published), 0) * 100 > 10) IS NOT TRUE
+        AS hid_jump
+FROM ticks GROUP BY symbol, window_start HAVING late_ticks > 0
+"""
+
+QUOTE_DEDUPE_LOSS = f"""
+WITH marked AS (
+    SELECT *, {number("volume")} AS total, 1 = row_number() OVER (
+        PARTITION BY symbol, latest_trading_day, price ORDER BY ingested_at, volume
+    ) AS kept
+    FROM {QUOTE_RECORDS}
+    WHERE symbol IS NOT NULL AND latest_trading_day IS NOT NULL AND ingested_at IS NOT NULL
+)
+SELECT symbol, latest_trading_day, count(*) AS quotes, count(*) FILTER (kept) AS kept_quotes,
+    first(price ORDER BY ingested_at DESC, price DESC) AS last_price,
+    first(price ORDER BY ingested_at DESC, price DESC) FILTER (kept) AS kept_last_price,
+    max(total) AS volume, max(total) FILTER (kept) AS kept_volume
+FROM marked GROUP BY symbol, latest_trading_day
+"""
+
+SYMBOL_CONFLICTS = f"""
+WITH symbols AS (
+    SELECT symbol, count(*) AS bars, {ASSET_CLASS} AS class,
+        count(*) FILTER (source = 'binance') > 0 AS traded,
+        count(*) FILTER (source = 'alphavantage') > 0 AS quoted,
+        first(symbol) OVER (PARTITION BY lower(trim(symbol, ' ')) ORDER BY count(*) DESC, symbol)
+            AS usual_symbol
+    FROM price_aggregates WHERE symbol IS NOT NULL GROUP BY symbol
+)
+SELECT symbol, 'in_both_feeds' AS conflict, usual_symbol, bars FROM symbols WHERE traded AND quoted
+UNION ALL
+SELECT symbol, 'misclassified', usual_symbol, bars FROM symbols
+WHERE (traded AND NOT quoted AND class = 'acao') OR (quoted AND NOT traded AND class = 'cripto')
+UNION ALL
+SELECT symbol, 'respelled', usual_symbol, bars FROM symbols WHERE symbol <> usual_symbol
+"""

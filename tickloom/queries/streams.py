@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.feeds import QUOTES, TRADES
+from tickloom.feeds import QUOTES, TRADES, Feed
 from tickloom.operators.bars import BAR_COLUMNS, MEASURES
 from tickloom.operators.parsing import parse_trades
 from tickloom.plans import refresh
 from tickloom.plans.steps import IMMEDIATE
 from tickloom.session import scratch_folder
 from tickloom.sources.bronze import Bronze
-from tickloom.sources.inputs import read_table, table_path
+from tickloom.sources.inputs import read_table, stream_as, table_path
 from tickloom.sources.silver import Silver
 from tickloom.streaming import alerts, dedupe, ingest, latest_quotes, moving_stats, uptime
+from tickloom.streaming.runtime import StreamRun
 from tickloom.streaming.silver import start_silver_updates
 
 
 def stream_ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze records that the stream of raw trade frames lands."""
-    root = _catch_up(spark, ingest.start_trade_ingest, data_dir, "trade_messages", "watchlists")
-    return Bronze(spark, root).read_unwrapped(TRADES)
+    return _ingested(spark, data_dir, TRADES, "trade_messages")
 
 
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze records that the stream of poll responses lands."""
-    root = _catch_up(spark, ingest.start_quote_ingest, data_dir, "quote_responses", "watchlists")
-    return Bronze(spark, root).read_unwrapped(QUOTES)
+    return _ingested(spark, data_dir, QUOTES, "quote_responses")
 
 
 def feeds_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,8 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_folder(spark, "lake")
     bronze_root, location = f"{lake}/bronze", f"{lake}/silver"
     Bronze(spark, bronze_root).import_lines(read_table(spark, data_dir, "bronze_lines"))
-    start_silver_updates(spark, bronze_root, location, f"{lake}/checkpoint").awaitTermination()
+    run = StreamRun(f"{lake}/checkpoint")
+    start_silver_updates(spark, bronze_root, location, run).awaitTermination()
     return Silver(spark, location).read().select(*BAR_COLUMNS)
 
 
@@ -88,13 +88,21 @@ def stream_feed_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     return uptime.read_stretches(spark, location)
 
 
+def _ingested(spark: SparkSession, data_dir: str, feed: Feed, table: str) -> DataFrame:
+    lake = scratch_folder(spark, "lake")
+    bronze, run = Bronze(spark, f"{lake}/bronze"), StreamRun(f"{lake}/checkpoint")
+    inputs = table_path(data_dir, table), table_path(data_dir, "watchlists")
+    ingest.start_ingest(spark, feed.source, *inputs, bronze.root, run).awaitTermination()
+    return bronze.read_unwrapped(feed)
+
+
 def _catch_up(
-    spark: SparkSession, start: Callable[..., StreamingQuery], data_dir: str, *tables: str
+    spark: SparkSession, start: Callable[..., StreamingQuery], data_dir: str, table: str
 ) -> str:
-    """Run a stream over ``tables`` into a fresh location, and return that location."""
+    """Run a stream over ``table`` into a fresh location, and return that location."""
     folder = scratch_folder(spark, "stream")
-    paths = [table_path(data_dir, table) for table in tables]
-    start(spark, *paths, f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
+    rows = stream_as(spark, table_path(data_dir, table), table)
+    start(rows, f"{folder}/output", StreamRun(f"{folder}/checkpoint")).awaitTermination()
     return f"{folder}/output"
 
 

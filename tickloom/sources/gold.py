@@ -22,10 +22,10 @@ FACT_SCHEMA = (
 FINDING_SCHEMA = (
     "symbol string, window_start timestamp, price_range_pct double, price_volatility double, "
     "context_bars bigint, context_avg_price double, context_volatility double, "
-    "context_max_range_pct double, volatility_ratio double, run_id string"
+    "context_max_range_pct double, volatility_ratio double, price_shift_pct double, run_id string"
 )
 NOTIFICATION_SCHEMA = (
-    "symbol string, window_start timestamp, status string, body string, run_id string"
+    "symbol string, window_start timestamp, status string, verdict string, body string"
 )
 EXPLANATION_SCHEMA = (
     "check_name string, table_name string, column_name string, symbol string, "

@@ -14,10 +14,9 @@ from tickloom.operators.sequences import with_earlier
 from tickloom.operators.star import ASSET_MINUTE
 from tickloom.operators.ticks import payload_ticks, with_window_start
 from tickloom.session import cached
-from tickloom.sources.inputs import stream_as
 from tickloom.sources.merge import finish_interrupted_merge, merge
 from tickloom.sources.table import ParquetTable
-from tickloom.streaming.runtime import CATCH_UP, Pace, start_loads
+from tickloom.streaming.runtime import StreamRun
 
 _ALERT_SCHEMA = (
     "symbol string, window_start timestamp, message_id bigint, alerted_at timestamp, "
@@ -31,12 +30,7 @@ def alerts_table(spark: SparkSession, location: str) -> ParquetTable:
 
 
 def start_price_jump_alerts(
-    spark: SparkSession,
-    messages_path: str,
-    location: str,
-    checkpoint: str,
-    pace: Pace = CATCH_UP,
-    threshold_pct: float = JUMP_THRESHOLD_PCT,
+    messages: DataFrame, location: str, run: StreamRun, threshold_pct: float = JUMP_THRESHOLD_PCT
 ) -> StreamingQuery:
     """Append one row to ``price_jump_alerts`` per symbol and minute, without awaiting its end.
 
@@ -44,9 +38,9 @@ def start_price_jump_alerts(
     ``minute_extremes`` rather than in state that could never expire. Alerts are written before the
     extremes, and both writes can be repeated, so a stop between them loses and doubles nothing.
     """
+    spark = messages.sparkSession
     alerts = alerts_table(spark, location)
     extremes = ParquetTable(spark, location, "minute_extremes", _RANGE_SCHEMA, ["bar_date"])
-    messages = stream_as(spark, messages_path, "trade_messages", pace.max_batch_bytes)
     ticks = with_window_start(payload_ticks(parse_trades(messages), TRADES, *MESSAGE_ORDER))
     priced = ticks.where(F.col("price") > 0).select(*ASSET_MINUTE, *MESSAGE_ORDER, "price")
 
@@ -59,7 +53,7 @@ def start_price_jump_alerts(
                 alerts.append_missing(crossings, ASSET_MINUTE)
             merge(extremes, new, _widened, partitions=dates)
 
-    return start_loads(priced, raise_alerts, checkpoint, pace)
+    return run.start_loads(priced, raise_alerts)
 
 
 def _widened(known: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ from tickloom.functions.columns import all_present
 from tickloom.operators.dedupe import first_per_key
 from tickloom.operators.kernels import first_copies
 from tickloom.operators.parsing import parse_trades
-from tickloom.sources.inputs import stream_as
 from tickloom.sources.table import ParquetTable
-from tickloom.streaming.runtime import CATCH_UP, Pace, duration, start, start_loads
+from tickloom.streaming.runtime import StreamRun, duration
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,12 +35,9 @@ def unique_records_table(spark: SparkSession, location: str) -> ParquetTable:
     return ParquetTable(spark, location, "unique_records", schema, ["load_id"])
 
 
-def start_record_dedupe(
-    spark: SparkSession, records_path: str, location: str, checkpoint: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
+def start_record_dedupe(records: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
     """Pass one Bronze record per trade, and all without a key, into ``unique_records``."""
-    table = unique_records_table(spark, location)
-    records = stream_as(spark, records_path, "bronze_trades", pace.max_batch_bytes)
+    table = unique_records_table(records.sparkSession, location)
     keyed = all_present(*[f"payload.{name}" for name in TRADES.key])
     trades = records.where(keyed).withColumns({key: F.col("payload")[key] for key in TRADES.key})
     passed = first_arrivals(trades, TRADES.key, ["ingested_at"]).drop(*TRADES.key)
@@ -49,7 +45,7 @@ def start_record_dedupe(
     def append(batch: DataFrame, load_id: str) -> None:
         table.replace_partitions(batch.withColumn("load_id", F.lit(load_id)), clustered=True)
 
-    return start_loads(passed.unionByName(records.where(~keyed)), append, checkpoint, pace)
+    return run.start_loads(passed.unionByName(records.where(~keyed)), append)
 
 
 def recent_trades_table(spark: SparkSession, location: str) -> ParquetTable:
@@ -58,24 +54,19 @@ def recent_trades_table(spark: SparkSession, location: str) -> ParquetTable:
 
 
 def start_bounded_dedupe(
-    spark: SparkSession,
-    messages_path: str,
-    location: str,
-    checkpoint: str,
-    pace: Pace = CATCH_UP,
-    memory: timedelta = 10 * MINUTE,
+    messages: DataFrame, location: str, run: StreamRun, memory: timedelta = 10 * MINUTE
 ) -> StreamingQuery:
     """Pass trades into ``deduplicated_trades``, dropping those resent within ``memory``.
 
     Keys expire by arrival time, so the state stays bounded and a trade's own age never drops it.
     Each task thins out its copies first, so that a flood of one trade cannot swamp its partition.
     """
-    trades = parse_trades(stream_as(spark, messages_path, "trade_messages", pace.max_batch_bytes))
-    trades = trades.select("message_id", "received_at", *TRADES.payload)
+    trades = parse_trades(messages).select("message_id", "received_at", *TRADES.payload)
     passed = (
         trades.mapInArrow(partial(first_copies, keys=list(TRADES.key)), trades.schema)
         .withWatermark("received_at", duration(memory))
         .dropDuplicatesWithinWatermark(list(TRADES.key))
     )
+    spark = messages.sparkSession
     path = recent_trades_table(spark, location).path
-    return start(spark, passed.writeStream.format("parquet").option("path", path), checkpoint, pace)
+    return run.start(spark, passed.writeStream.format("parquet").option("path", path))

@@ -7,52 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.feeds import QUOTES, TRADES, Feed
+from tickloom.feeds import QUOTES, TRADES, Feed, feed_named
 from tickloom.operators.parsing import MESSAGE_ORDER, RESPONSE_ORDER, parse_quotes, parse_trades
 from tickloom.operators.records import envelope
 from tickloom.operators.watchlists import configured_watchlists, only_watched
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.inputs import read_as, stream_as
 from tickloom.streaming.dedupe import first_arrivals
-from tickloom.streaming.runtime import CATCH_UP, Pace, start_loads
+from tickloom.streaming.runtime import StreamRun
 
 
-def start_trade_ingest(
+def start_ingest(
     spark: SparkSession,
-    messages_path: str,
+    source: str,
+    input_path: str,
     watchlists_path: str | None,
     bronze_root: str,
-    checkpoint: str,
-    pace: Pace = CATCH_UP,
+    run: StreamRun,
 ) -> StreamingQuery:
-    """Land the first arrival of every watched trade. Without watchlists the defaults apply."""
-    trades = parse_trades(stream_as(spark, messages_path, "trade_messages", pace.max_batch_bytes))
-    watched = only_watched(trades, F.col("symbol"), _watchlists(spark, watchlists_path), TRADES)
-    return _land(Bronze(spark, bronze_root), TRADES, watched, MESSAGE_ORDER, checkpoint, pace)
+    """Land the raw files of one source in Bronze. Without watchlists the default symbols apply."""
+    if watchlists_path is None:
+        watchlists = configured_watchlists(spark)
+    else:
+        watchlists = read_as(spark, watchlists_path, "watchlists")
+    if feed_named(source) is TRADES:
+        start, table = start_trade_ingest, "trade_messages"
+    else:
+        start, table = start_quote_ingest, "quote_responses"
+    raw = stream_as(spark, input_path, table, run.max_batch_bytes)
+    return start(raw, watchlists, bronze_root, run)
 
 
-def start_quote_ingest(
-    spark: SparkSession,
-    responses_path: str,
-    watchlists_path: str | None,
-    bronze_root: str,
-    checkpoint: str,
-    pace: Pace = CATCH_UP,
+def start_trade_ingest(
+    messages: DataFrame, watchlists: DataFrame, bronze_root: str, run: StreamRun
 ) -> StreamingQuery:
-    """Land the first quote per symbol, trading day and price that a watched request brought."""
-    quotes = parse_quotes(stream_as(spark, responses_path, "quote_responses", pace.max_batch_bytes))
-    watchlists = _watchlists(spark, watchlists_path)
-    watched = only_watched(quotes, F.trim("requested_symbol"), watchlists, QUOTES)
-    return _land(Bronze(spark, bronze_root), QUOTES, watched, RESPONSE_ORDER, checkpoint, pace)
+    """Land the first arrival of every watched trade in a stream of raw frames."""
+    watched = only_watched(parse_trades(messages), F.col("symbol"), watchlists, TRADES)
+    return _land(watched, TRADES, MESSAGE_ORDER, bronze_root, run)
 
 
-def _watchlists(spark: SparkSession, path: str | None) -> DataFrame:
-    return configured_watchlists(spark) if path is None else read_as(spark, path, "watchlists")
+def start_quote_ingest(
+    responses: DataFrame, watchlists: DataFrame, bronze_root: str, run: StreamRun
+) -> StreamingQuery:
+    """Land the first quote per symbol, trading day and price that a watched request brought."""
+    watched = only_watched(parse_quotes(responses), F.trim("requested_symbol"), watchlists, QUOTES)
+    return _land(watched, QUOTES, RESPONSE_ORDER, bronze_root, run)
 
 
 def _land(
-    bronze: Bronze, feed: Feed, rows: DataFrame, order: Sequence[str], checkpoint: str, pace: Pace
+    payloads: DataFrame, feed: Feed, order: Sequence[str], bronze_root: str, run: StreamRun
 ) -> StreamingQuery:
-    firsts = first_arrivals(rows.select(*order, *feed.payload), feed.key, order)
-    records = envelope(firsts, feed, arrived_at=order[0])
-    return start_loads(records, partial(bronze.write_load, feed), checkpoint, pace)
+    firsts = first_arrivals(payloads.select(*order, *feed.payload), feed.key, order)
+    write = partial(Bronze(payloads.sparkSession, bronze_root).write_load, feed)
+    return run.start_loads(envelope(firsts, feed, arrived_at=order[0]), write)

@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.columns import all_present
 from tickloom.functions.text import to_number
 from tickloom.operators.parsing import RESPONSE_ORDER, parse_quotes
-from tickloom.sources.inputs import stream_as
 from tickloom.sources.merge import merge
 from tickloom.sources.table import ParquetTable
-from tickloom.streaming.runtime import CATCH_UP, Pace, start_loads
+from tickloom.streaming.runtime import StreamRun
 
 _SHARDS = 16
 _FIELDS = (*RESPONSE_ORDER, "price", "volume", "latest_trading_day")
@@ -24,19 +23,17 @@ def read_latest_quotes(spark: SparkSession, location: str) -> DataFrame:
     return _table(spark, location).read().drop("shard")
 
 
-def start_latest_quotes(
-    spark: SparkSession, responses_path: str, location: str, checkpoint: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
+def start_latest_quotes(responses: DataFrame, location: str, run: StreamRun) -> StreamingQuery:
     """Keep each symbol's latest priced quote in ``latest_quotes``, in whatever order they come."""
-    table = _table(spark, location)
+    table = _table(responses.sparkSession, location)
 
     def upsert(batch: DataFrame, _: str) -> None:
         merge(table, _latest(batch), lambda stored, new: _latest(stored.unionByName(new)))
 
-    quotes = parse_quotes(stream_as(spark, responses_path, "quote_responses", pace.max_batch_bytes))
-    quotes = quotes.withColumns({name: to_number(F.col(name)) for name in ("price", "volume")})
+    numbers = {name: to_number(F.col(name)) for name in ("price", "volume")}
+    quotes = parse_quotes(responses).withColumns(numbers)
     priced = quotes.where(all_present("symbol", "price")).select("symbol", *_FIELDS)
-    return start_loads(priced, upsert, checkpoint, pace)
+    return run.start_loads(priced, upsert)
 
 
 def _latest(quotes: DataFrame) -> DataFrame:

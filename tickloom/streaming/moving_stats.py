@@ -11,10 +11,9 @@ from tickloom.functions.clock import MINUTE, micros, micros_between, utc_date
 from tickloom.operators.parsing import parse_trades
 from tickloom.operators.star import ASSET_MINUTE
 from tickloom.operators.ticks import payload_ticks
-from tickloom.sources.inputs import stream_as
 from tickloom.sources.merge import upsert
 from tickloom.sources.table import ParquetTable
-from tickloom.streaming.runtime import CATCH_UP, Pace, duration, start_loads
+from tickloom.streaming.runtime import StreamRun, duration
 
 _SCHEMA = (
     "symbol string, window_start timestamp, window_end timestamp, tick_count bigint, "
@@ -27,11 +26,9 @@ def read_moving_stats(spark: SparkSession, location: str) -> DataFrame:
 
 
 def start_moving_stats(
-    spark: SparkSession,
-    messages_path: str,
+    messages: DataFrame,
     location: str,
-    checkpoint: str,
-    pace: Pace = CATCH_UP,
+    run: StreamRun,
     length: timedelta = 5 * MINUTE,
     max_delay: timedelta = 10 * MINUTE,
 ) -> StreamingQuery:
@@ -40,8 +37,7 @@ def start_moving_stats(
     A trade counts if its time is within ``max_delay`` of its arrival, either way. A trade that is
     late can follow one that is early, so a window is forgotten after twice that delay.
     """
-    table = _table(spark, location)
-    messages = stream_as(spark, messages_path, "trade_messages", pace.max_batch_bytes)
+    table = _table(messages.sparkSession, location)
     timely = F.abs(micros_between("event_time", "received_at")) <= micros(max_delay)
     windows = (
         payload_ticks(parse_trades(messages), TRADES, "received_at")
@@ -57,7 +53,7 @@ def start_moving_stats(
         .withColumn("start_date", utc_date("window_start"))
         .drop("window")
     )
-    return start_loads(windows, lambda rows, _: upsert(table, rows, ASSET_MINUTE), checkpoint, pace)
+    return run.start_loads(windows, lambda rows, _: upsert(table, rows, ASSET_MINUTE))
 
 
 def _table(spark: SparkSession, location: str) -> ParquetTable:

@@ -30,66 +30,61 @@ _STATE_SETTINGS = {
 _CALLBACK_SETUP = threading.Lock()
 
 
+def duration(span: timedelta) -> str:
+    """``span`` as the text that triggers, windows and watermarks take."""
+    return f"{span // MILLISECOND} milliseconds"
+
+
 @dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input.
+class StreamRun:
+    """Where a stream keeps its progress, and how it takes its input.
 
     Attributes:
+        checkpoint: A shared folder of this stream alone, from which it resumes after a stop.
         interval: The time between micro-batches of a stream that runs for ever. Without one, the
             stream works off what is waiting and stops.
-        max_batch_bytes: The input size of a micro-batch. Jobs that depend on the order of arrival
-            may only limit it if their input files were written in that order.
+        max_batch_bytes: The size of a micro-batch, for jobs that open their input files
+            themselves. Where the order of arrival matters, the files must be in that order.
     """
 
+    checkpoint: str
     interval: timedelta | None = None
     max_batch_bytes: int | None = None
 
-
-CATCH_UP = Pace()
-
-
-def duration(span: timedelta) -> str:
-    """``span`` as the text that triggers, windows and watermarks take."""
-    return f"{span // MILLISECOND} milliseconds"
-
-
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace
-) -> StreamingQuery:
-    """Start a query. Settings of the session take precedence over the defaults chosen here."""
-    if pace.interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=duration(pace.interval))
-    defaults = dict(_STATE_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and Spark's 200 would swamp one machine.
-        defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, defaults):
-        return writer.option("checkpointLocation", checkpoint).start()
-
-
-def start_loads(
-    stream: DataFrame, write: Callable[[DataFrame, str], object], checkpoint: str, pace: Pace
-) -> StreamingQuery:
-    """Start a query that calls ``write(rows, load_id)`` with each batch of new or changed rows.
-
-    The load id is the same when a batch is retried, and differs between checkpoints.
-    """
-    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
-
-    def write_load(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # A stateful stream runs without adaptive execution. Its batch is planned by now, though,
-        # and the write needs adaptive execution to size its files and to split hot keys.
-        while_streaming = session.conf.get(_ADAPTIVE)
-        session.conf.set(_ADAPTIVE, adaptive)
-        try:
-            write(batch, f"{query_id}-{batch_id}")
-        finally:
-            session.conf.set(_ADAPTIVE, while_streaming)
-
-    with _CALLBACK_SETUP:
-        writer = stream.writeStream.outputMode("update").foreachBatch(write_load)
-    return start(stream.sparkSession, writer, checkpoint, pace)
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query. Settings of the session take precedence over the defaults chosen here."""
+        if self.interval is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=duration(self.interval))
+        defaults = dict(_STATE_SETTINGS)
+        if spark.sparkContext.master.startswith("local"):
+            # State partitions are never coalesced, and Spark's 200 would swamp one machine.
+            defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, defaults):
+            return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def start_loads(
+        self, stream: DataFrame, write: Callable[[DataFrame, str], object]
+    ) -> StreamingQuery:
+        """Start a query that calls ``write(rows, load_id)`` with each batch of new or changed rows.
+
+        The load id is the same when a batch is retried, and differs between checkpoints.
+        """
+        adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+        def write_load(batch: DataFrame, batch_id: int) -> None:
+            session = batch.sparkSession
+            query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # A stateful stream runs without adaptive execution. Its batch is planned by now,
+            # though, and the write needs it to size its files and to split hot keys.
+            while_streaming = session.conf.get(_ADAPTIVE)
+            session.conf.set(_ADAPTIVE, adaptive)
+            try:
+                write(batch, f"{query_id}-{batch_id}")
+            finally:
+                session.conf.set(_ADAPTIVE, while_streaming)
+
+        with _CALLBACK_SETUP:
+            writer = stream.writeStream.outputMode("update").foreachBatch(write_load)
+        return self.start(stream.sparkSession, writer)

@@ -10,11 +10,11 @@ from tickloom.operators.bars import mergeable_bars
 from tickloom.operators.ticks import to_ticks
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.silver import Silver
-from tickloom.streaming.runtime import CATCH_UP, Pace, start_loads
+from tickloom.streaming.runtime import StreamRun
 
 
 def start_silver_updates(
-    spark: SparkSession, bronze_root: str, location: str, checkpoint: str, pace: Pace = CATCH_UP
+    spark: SparkSession, bronze_root: str, location: str, run: StreamRun
 ) -> StreamingQuery:
     """Fold the ticks of each new Bronze file, of either source, into the Silver at ``location``.
 
@@ -22,9 +22,9 @@ def start_silver_updates(
     yet nothing piles up in a state store.
     """
     bronze, silver = Bronze(spark, bronze_root), Silver(spark, location)
-    streams = [to_ticks(bronze.stream(feed, pace.max_batch_bytes), feed) for feed in FEEDS]
+    streams = [to_ticks(bronze.stream(feed, run.max_batch_bytes), feed) for feed in FEEDS]
 
     def upsert(ticks: DataFrame, load_id: str) -> None:
         silver.add_delivery(load_id, mergeable_bars(ticks))
 
-    return start_loads(reduce(DataFrame.unionByName, streams), upsert, checkpoint, pace)
+    return run.start_loads(reduce(DataFrame.unionByName, streams), upsert)

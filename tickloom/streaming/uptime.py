@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import MINUTE, period_number, shifted, utc_date
 from tickloom.operators.sequences import with_run_start
-from tickloom.sources.inputs import stream_as
 from tickloom.sources.merge import finish_interrupted_merge, merge
 from tickloom.sources.table import ParquetTable
-from tickloom.streaming.runtime import CATCH_UP, Pace, start_loads
+from tickloom.streaming.runtime import StreamRun
 
 # The longest pause that a listener makes before it reconnects.
 LONGEST_RECONNECT = MINUTE
@@ -34,19 +33,14 @@ def read_stretches(spark: SparkSession, location: str) -> DataFrame:
 
 
 def start_feed_uptime(
-    spark: SparkSession,
-    messages_path: str,
-    location: str,
-    checkpoint: str,
-    pace: Pace = CATCH_UP,
-    max_pause: timedelta = LONGEST_RECONNECT,
+    messages: DataFrame, location: str, run: StreamRun, max_pause: timedelta = LONGEST_RECONNECT
 ) -> StreamingQuery:
     """Keep each subscription's stretches of traffic without a pause above ``max_pause``.
 
     The table ``stretches`` has a row per stretch and listener session. It is partitioned by the
     date on which a stretch ends, so a batch reads only stretches that it can still extend.
     """
-    table = _table(spark, location)
+    table = _table(messages.sparkSession, location)
 
     def extended(stored: DataFrame, spans: DataFrame) -> DataFrame:
         return _stretches(stored.drop("end_date").unionByName(spans), max_pause)
@@ -58,9 +52,8 @@ def start_feed_uptime(
             recent = [name for name in table.entries() if name >= f"end_date={reach}"]
             merge(table, _spans(batch, max_pause), extended, load_id, recent)
 
-    messages = stream_as(spark, messages_path, "trade_messages", pace.max_batch_bytes)
     traffic = messages.where(F.col("stream_name").isNotNull()).select(*_SESSION, "received_at")
-    return start_loads(traffic, extend, checkpoint, pace)
+    return run.start_loads(traffic, extend)
 
 
 def _spans(traffic: DataFrame, max_pause: timedelta) -> DataFrame:
