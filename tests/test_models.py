@@ -119,3 +119,11 @@ def test_an_odd_mix_is_unusual_even_if_each_trait_alone_is_common(spark):
         (at(500), True),
         (at(501), False),
     ]
+
+
+def test_few_bars_are_unusual_but_most_jumps_are_among_the_highest_scores(supplied):
+    scores = table(unusual_bars(supplied))
+    jumps = scores[scores.price_range_pct > 10]
+    assert scores.missed_by_rule.any()
+    assert scores.unusual.mean() < 0.02
+    assert (jumps.score > scores.score.quantile(0.95)).mean() > 0.8

@@ -66,7 +66,7 @@ def test_the_exponential_average_follows_its_recurrence_through_full_days(spark,
     minutes = sorted({*MINUTES, *range(2 * DAY_MINUTES)})
     values = [Random(minute).random() for minute in minutes]
     series = bars_frame(spark, *[bar("A", minute, value) for minute, value in zip(minutes, values)])
-    rows = sequences.with_exponential_average(series, F.col("avg_price"), decay)
+    rows = sequences.with_exponential_average(sequences.with_day(series), F.col("avg_price"), decay)
     averages = list(accumulate(values, lambda old, new: decay * old + (1 - decay) * new))
     assert column_of_a(rows, "average") == pytest.approx(averages, rel=1e-11)
     first, *later = column_of_a(rows, "previous_average")

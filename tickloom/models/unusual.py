@@ -1,4 +1,4 @@
-"""How far each bar lies from its asset's normal mix of range, volatility, volume and ticks."""
+"""How far each bar lies from its asset's normal mix of ticks, volume, range and volatility."""
 
 from itertools import combinations
 
@@ -11,9 +11,10 @@ from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.star import ASSET_MINUTE
 from tickloom.session import checkpointed
 
-TRAITS = ("range", "volatility", "volume", "ticks")
+# Each trait is judged given those before it, so the traits that bars lack most often come last.
+TRAITS = ("ticks", "volume", "range", "volatility")
 
-# Four normal traits exceed this distance in about one bar of 20,000.
+# Four normally distributed traits exceed this distance in about one bar of 20,000.
 UNUSUAL_DISTANCE = 5.0
 
 # Added to a percentage before its logarithm is taken, as calm bars have zeros.
@@ -21,17 +22,21 @@ _FLOOR_PCT = 0.05
 # Added to each variance, so that a constant or redundant trait cannot blow up the distance.
 _VARIANCE_FLOOR = 0.01
 
+_PROFILE_KEY = ["feed", "symbol"]
+
 
 def unusual_bars(
     bars: DataFrame, distance: float = UNUSUAL_DISTANCE, threshold_pct: float = JUMP_THRESHOLD_PCT
 ) -> DataFrame:
     """Score every bar that has a symbol and a minute against its source and symbol's profile.
 
-    The profile is the mean and covariance of the log traits, and ``score`` is the Mahalanobis
-    distance from it. An odd mix therefore stands out even if each trait alone is common, such as
-    a wide range on few ticks. ``main_trait`` is the trait that deviates most, and
-    ``missed_by_rule`` marks the ``unusual`` bars that are no price jump. A trait that a bar lacks
-    counts as normal; so does the volume of quotes, which is a running total.
+    The profile is the mean and covariance of the log traits of the bars that are no price jump,
+    and ``score`` is the Mahalanobis distance from it. An odd mix therefore stands out even if each
+    trait alone is common, such as a large volume on few ticks. ``main_trait`` adds most to the
+    score, and ``missed_by_rule`` marks the ``unusual`` bars that are no price jump.
+
+    A trait that a bar lacks adds nothing. A single tick has no range, and the volume of quotes is
+    a running total that says nothing about their minute.
     """
     traits = bars.where(all_present(*ASSET_MINUTE)).select(
         "source",
@@ -40,64 +45,77 @@ def unusual_bars(
         range_pct().alias("price_range_pct"),
         *[value.alias(name) for name, value in zip(TRAITS, _log_traits())],
     )
-    profiles = broadcast_if_small(checkpointed(_profiles(traits)))
-    scored = traits.join(profiles, ["feed", "symbol"]).withColumns(
-        {name: F.coalesce(F.col(name) - F.col(f"mean_{name}"), F.lit(0.0)) for name in TRAITS}
-    )
-    # Forward substitution through the Cholesky factor turns the offsets into independent ones.
-    for row, name in enumerate(TRAITS):
-        explained = sum(_factor(row, column) * F.col(f"white_{column}") for column in range(row))
-        scored = scored.withColumn(f"white_{row}", (F.col(name) - explained) / _factor(row, row))
-
-    score = F.sqrt(sum(F.pow(f"white_{row}", 2) for row in range(len(TRAITS))))
-    deviations = [
-        F.struct((F.pow(name, 2) / F.col(f"var_{name}")).alias("size"), F.lit(name).alias("trait"))
-        for name in TRAITS
-    ]
-    jump = F.coalesce(F.col("price_range_pct") > threshold_pct, F.lit(False))
-    return scored.select(
+    is_jump = (F.col("price_range_pct") > threshold_pct).eqNullSafe(True)
+    profiles = broadcast_if_small(checkpointed(_with_cholesky(_moments(traits.where(~is_jump)))))
+    scored = _with_surprises(traits.join(profiles, _PROFILE_KEY, "left"))
+
+    squares = [F.pow(_surprise(row), 2) for row in range(len(TRAITS))]
+    greatest = F.array_position(F.array(*squares), F.greatest(*squares)).cast("int")
+    score = F.col("score")
+    return scored.withColumn("score", F.sqrt(sum(squares))).select(
         "source",
         *ASSET_MINUTE,
         "price_range_pct",
-        score.alias("score"),
-        F.greatest(*deviations)["trait"].alias("main_trait"),
+        score,
+        F.when(score > 0, F.element_at(F.lit(list(TRAITS)), greatest)).alias("main_trait"),
         (score > distance).alias("unusual"),
-        ((score > distance) & ~jump).alias("missed_by_rule"),
+        ((score > distance) & ~is_jump).alias("missed_by_rule"),
     )
 
 
 def _log_traits() -> list[Column]:
     volatility_pct = F.try_divide("price_volatility", "avg_price") * 100
     return [
-        F.log(range_pct() + _FLOOR_PCT),
-        F.log(volatility_pct + _FLOOR_PCT),
-        F.when(~has_running_volume(), F.log("total_volume")),
         F.log("tick_count"),
+        F.when(~has_running_volume(), F.log("total_volume")),
+        F.when(~F.col("tick_count").eqNullSafe(1), F.log(range_pct() + _FLOOR_PCT)),
+        F.log(volatility_pct + _FLOOR_PCT),
     ]
 
 
-def _profiles(traits: DataFrame) -> DataFrame:
-    """Per feed and symbol, the traits' means, variances and their covariances' Cholesky factor."""
-    zero = F.lit(0.0)
-    variances = {name: F.coalesce(F.var_pop(name), zero) + _VARIANCE_FLOOR for name in TRAITS}
-    profiles = traits.groupBy("feed", "symbol").agg(
+def _moments(traits: DataFrame) -> DataFrame:
+    """Per feed and symbol, the traits' means, variances and covariances."""
+
+    def covariance(first: str, second: str) -> Column:
+        # Bars with both traits give the correlation, and all bars with a trait give its scale.
+        both = all_present(first, second)
+        shared = F.var_pop(F.when(both, F.col(first))) * F.var_pop(F.when(both, F.col(second)))
+        scale = F.sqrt(F.try_divide(F.var_pop(first) * F.var_pop(second), shared))
+        return F.zeroifnull(F.covar_pop(first, second) * scale)
+
+    return traits.groupBy(*_PROFILE_KEY).agg(
         *[F.avg(name).alias(f"mean_{name}") for name in TRAITS],
-        *[variance.alias(f"var_{name}") for name, variance in variances.items()],
-        *[
-            F.coalesce(F.covar_pop(first, second), zero).alias(f"cov_{first}_{second}")
-            for first, second in combinations(TRAITS, 2)
-        ],
+        *[F.zeroifnull(F.var_pop(name)).alias(f"var_{name}") for name in TRAITS],
+        *[covariance(*pair).alias("cov_" + "_".join(pair)) for pair in combinations(TRAITS, 2)],
     )
+
+
+def _with_cholesky(profiles: DataFrame) -> DataFrame:
+    """Add the entries of the lower Cholesky factor of each profile's covariances."""
     for row, name in enumerate(TRAITS):
         for column, other in enumerate(TRAITS[: row + 1]):
             explained = sum(_factor(row, inner) * _factor(column, inner) for inner in range(column))
             if column == row:
-                entry = F.sqrt(F.greatest(F.col(f"var_{name}") - explained, F.lit(_VARIANCE_FLOOR)))
+                left_over = F.greatest(F.col(f"var_{name}") - explained, F.lit(0.0))
+                entry = F.sqrt(left_over + _VARIANCE_FLOOR)
             else:
                 entry = (F.col(f"cov_{other}_{name}") - explained) / _factor(column, column)
             profiles = profiles.withColumn(f"factor_{row}_{column}", entry)
     return profiles
 
 
+def _with_surprises(profiled: DataFrame) -> DataFrame:
+    """Add how many deviations each trait lies from what the traits before it suggest."""
+    for row, name in enumerate(TRAITS):
+        shift = sum(_factor(row, column) * _surprise(column) for column in range(row))
+        surprise = (F.col(name) - F.col(f"mean_{name}") - shift) / _factor(row, row)
+        profiled = profiled.withColumn(f"surprise_{row}", F.zeroifnull(surprise))
+    return profiled
+
+
 def _factor(row: int, column: int) -> Column:
     return F.col(f"factor_{row}_{column}")
+
+
+def _surprise(row: int) -> Column:
+    return F.col(f"surprise_{row}")

@@ -98,7 +98,7 @@ def anomaly_incidents(
         F.count("*").alias("incident_anomalies"),
         F.count_distinct("symbol").alias("incident_assets"),
     )
-    return members.join(incidents, "incident").drop("incident")
+    return members.join(broadcast_if_small(checkpointed(incidents)), "incident").drop("incident")
 
 
 def volatility_spikes(
@@ -151,7 +151,7 @@ def tick_evidence(records: DataFrame, threshold_pct: float = JUMP_THRESHOLD_PCT)
         .groupBy(*bars.columns, price)
         .agg(F.count("*").alias("ticks"), F.min("trade_id").alias("trade_id"))
     )
-    bands = [F.signum(price) * F.floor((F.log(F.abs(price)) + 1000) * 10_000)]
+    bands = [_price_band(price)]
     levels = with_earlier(levels, ASSET_MINUTE, ["price"], bands, cheaper=(F.sum, F.col("ticks")))
 
     def at_rank(rank: Column, column: str = "price") -> Column:
@@ -166,3 +166,9 @@ def tick_evidence(records: DataFrame, threshold_pct: float = JUMP_THRESHOLD_PCT)
         at_rank(total, "trade_id").alias("high_trade_id"),
         F.when(total >= 4, trimmed).alias("trimmed_range_pct"),
     )
+
+
+def _price_band(price: Column) -> Column:
+    """A number that prices of one sign share if they lie within about 0.01% of each other."""
+    # The logarithm of a double is never below -745, so the shift keeps the two signs apart.
+    return F.signum(price) * F.floor((F.log(F.abs(price)) + 1000) / 0.0001)

@@ -1,11 +1,12 @@
 """Data checks of the Gold star. A check returns what violates it and never raises."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import all_present
@@ -149,30 +150,37 @@ def count_failures(
     The whole suite takes one pass over each table and one shuffle: every row hands each check the
     value that it has to judge, and the values are counted per check.
     """
-    handed_in = defaultdict(list)
-    for number, check in enumerate(checks):
-        value = _judged_value(check, threshold_pct).alias("value")
-        for table, is_parent in ((check.table, False), (check.parent, True)):
-            if table is not None:
-                labels = F.lit(number).alias("check"), F.lit(is_parent).alias("is_parent")
-                handed_in[table].append(F.struct(*labels, value))
     values = (
-        _union(tables[table].select(F.inline(F.array(*own))) for table, own in handed_in.items())
+        _union(_handed_in(tables, checks, threshold_pct))
         .where(F.col("value").isNotNull())
         .groupBy("check", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("has_parent"))
     )
-    outcomes = [
-        F.struct(
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.severity).alias("severity"),
-            _failures(check, F.col("check") == number).alias("failures"),
-        )
-        for number, check in enumerate(checks)
-    ]
-    return values.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    counts = values.groupBy("check").agg(
+        F.count_if(F.col("rows") > 1).alias("repeated_values"),
+        F.sum(F.when(~F.col("has_parent"), F.col("rows"))).alias("failing_rows"),
+    )
+    is_unique = F.col("check_name") == UNIQUE
+    failures = F.when(is_unique, F.col("repeated_values")).otherwise(F.col("failing_rows"))
+    suite = _described(counts.sparkSession, checks)
+    return suite.join(counts, "check", "left").select(
+        *suite.drop("check").columns, F.coalesce(failures, F.lit(0)).alias("failures")
+    )
+
+
+def _handed_in(
+    tables: Tables, checks: Sequence[Check], threshold_pct: float
+) -> Iterator[DataFrame]:
+    """Rows of a ``check``'s number and a ``value``; ``is_parent`` marks those of parent tables."""
+    judged = defaultdict(list)
+    for number, check in enumerate(checks):
+        value = _judged_value(check, threshold_pct).alias(str(number))
+        judged[check.table, False].append(value)
+        if check.parent is not None:
+            judged[check.parent, True].append(value)
+    for (table, is_parent), values in judged.items():
+        rows = tables[table].select(values).unpivot([], None, "check", "value")
+        yield rows.select(F.col("check").cast("int"), "value", F.lit(is_parent).alias("is_parent"))
 
 
 def _judged_value(check: Check, threshold_pct: float) -> Column:
@@ -185,10 +193,18 @@ def _judged_value(check: Check, threshold_pct: float) -> Column:
     return value.cast("string")
 
 
-def _failures(check: Check, is_own: Column) -> Column:
-    if check.name == UNIQUE:
-        return F.count_if(is_own & (F.col("rows") > 1))
-    return F.coalesce(F.sum(F.when(is_own & ~F.col("has_parent"), F.col("rows"))), F.lit(0))
+def _described(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    rows = [
+        {
+            "check": number,
+            "table_name": check.table,
+            "column_name": check.column,
+            "check_name": check.name,
+            "severity": check.severity,
+        }
+        for number, check in enumerate(checks)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, MINUTE, period_number, periods_between, shifted, utc_date
+from tickloom.functions.clock import MINUTE, periods_between, shifted, utc_date
 from tickloom.functions.columns import all_present
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, asset_class, change_pct
 from tickloom.operators.sequences import (
     in_own_day,
     minute_frame,
+    with_day,
     with_exponential_average,
     with_margins,
     with_previous,
@@ -28,10 +29,10 @@ def minute_prices(bars: DataFrame) -> DataFrame:
 
 def _with_previous_price(prices: DataFrame) -> DataFrame:
     return with_previous(
-        prices,
+        with_day(prices),
         ["symbol"],
         "window_start",
-        [period_number("window_start", DAY)],
+        [F.col("day")],
         previous_start="window_start",
         previous_price="price",
     )
@@ -130,7 +131,7 @@ def ewma_volatility(bars: DataFrame, decay: float = 0.94) -> DataFrame:
     returns = _with_previous_price(minute_prices(bars)).where(F.col("previous_price").isNotNull())
     raw = F.log(F.col("price") / F.col("previous_price"))
     log_return = F.when(F.abs(raw) > _NEGLIGIBLE_RETURN, raw).otherwise(0.0)
-    returns = returns.select(*ASSET_MINUTE, log_return.alias("log_return"))
+    returns = returns.select(*ASSET_MINUTE, "day", log_return.alias("log_return"))
     weighted = with_exponential_average(returns, F.pow("log_return", 2), decay)
     return weighted.select(
         *ASSET_MINUTE,

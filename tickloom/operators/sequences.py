@@ -62,18 +62,17 @@ def _scan(
 
     if not blocks:
         return scanned(rows, Window.partitionBy(*keys).orderBy(*order))
-    blocked = rows.withColumn("_block", blocks[0])
     # The sums keep every column, so both branches need the same input and share its shuffle.
     others = [name for name in rows.columns if name not in keys]
-    sums = blocked.groupBy(*keys, "_block").agg(
+    sums = rows.groupBy(*keys, blocks[0].alias("_block")).agg(
         *[per_block.get(name, F.first(name)).alias(name) for name in others]
     )
     carried = _scan(sums.drop("_block"), keys, order, blocks[1:], per_block, over_earlier)
     both = rows.withColumn("_real", F.lit(True)).unionByName(
         carried.withColumn("_real", F.lit(False))
     )
-    window = Window.partitionBy(*keys, "_block").orderBy("_real", *order)
-    return scanned(both.withColumn("_block", blocks[0]), window).where("_real").select(rows.columns)
+    window = Window.partitionBy(*keys, blocks[0]).orderBy("_real", *order)
+    return scanned(both, window).where("_real").select(rows.columns)
 
 
 def with_run_start(
@@ -89,22 +88,26 @@ def with_run_start(
     return runs.select(*spans.columns, F.coalesce(opening, "run_start").alias("run_start"))
 
 
+def with_day(minutes: DataFrame) -> DataFrame:
+    """Add the number of the UTC ``day``. Steps that work by this one column share their shuffle."""
+    return minutes.withColumn("day", period_number("window_start", DAY))
+
+
 def with_exponential_average(minutes: DataFrame, value: Column, decay: float) -> DataFrame:
     """Add a symbol's exponential ``average`` of ``value``, and its ``previous_average``.
 
     The average starts as the first value and then keeps ``decay`` of itself in each row. Within a
     day that recurrence is a running sum of scaled values; folding one summary per day gives the
-    average that each day starts from.
+    average that each day starts from. The rows need the ``day`` that :func:`with_day` adds.
     """
     # A day's last value is scaled by decay ** -1440, which has to fit into a double.
     if not 0.65 <= decay < 1:
         raise ValueError(f"decay must lie from 0.65 to below 1, not {decay}")
     kept = F.pow(F.lit(decay), "_step")
-    in_day = Window.partitionBy("symbol", "_day").orderBy("window_start")
+    in_day = Window.partitionBy("symbol", "day").orderBy("window_start")
     earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
     local = (
-        minutes.withColumn("_day", period_number("window_start", DAY))
-        .withColumn("_step", F.row_number().over(in_day))
+        minutes.withColumn("_step", F.row_number().over(in_day))
         .withColumn("_scaled", (1 - decay) * value / kept)
         .withColumn("_earlier", F.coalesce(F.sum("_scaled").over(earlier), F.lit(0.0)))
     )
@@ -115,19 +118,20 @@ def with_exponential_average(minutes: DataFrame, value: Column, decay: float) ->
     )
     # After this many steps, and so days, a weight is exactly zero in double precision.
     memory = math.ceil(math.log(math.ulp(0.0)) / math.log(decay))
-    before = Window.partitionBy("symbol").orderBy("_day").rowsBetween(-memory, -1)
-    days = local.groupBy("symbol", "_day").agg(summary.alias("today"))
+    before = Window.partitionBy("symbol").orderBy("day").rowsBetween(-memory, -1)
+    days = local.groupBy("symbol", "day").agg(summary.alias("today"))
     days = days.withColumn("past", F.collect_list("today").over(before))
     start = F.aggregate(
         "past",
         F.coalesce(F.get("past", 0), "today")["first"],
         lambda average, day: (average + day["scaled"]) * day["kept"],
     )
-    starts = days.select("symbol", "_day", start.alias("_start"), F.size("past").alias("_past"))
+    starts = days.select("symbol", "day", start.alias("_start"), F.size("past").alias("_past"))
 
     inherited = F.col("_start") + F.col("_earlier")
     has_previous = (F.col("_step") > 1) | (F.col("_past") > 0)
-    return local.join(starts, ["symbol", "_day"]).select(
+    # An inner join would add a null filter to one branch only, and the two would be scanned apart.
+    return local.join(starts, ["symbol", "day"], "left").select(
         *minutes.columns,
         ((inherited + F.col("_scaled")) * kept).alias("average"),
         F.when(has_previous, inherited * kept / decay).alias("previous_average"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,36 +12,40 @@ from tickloom.operators.joins import broadcast_if_small
 
 def configured_watchlists(spark: SparkSession, lists: Mapping[str, str] | None = None) -> DataFrame:
     """Watchlists from comma-separated text per source; other sources keep their defaults."""
-    defaults = {feed.source: feed.default_symbols for feed in FEEDS}
-    rows = list({**defaults, **(lists or {})}.items())
-    return spark.createDataFrame(rows, "source string, symbols string")
+    lists = {feed.source: feed.default_symbols for feed in FEEDS} | dict(lists or {})
+    return spark.createDataFrame(pa.table({"source": list(lists), "symbols": list(lists.values())}))
 
 
-def watched_symbols(watchlists: DataFrame) -> DataFrame:
-    """Each ``source`` with its distinct symbols: trimmed, in lower case and without blanks."""
+def watchlist_entries(watchlists: DataFrame) -> DataFrame:
+    """Each ``source`` with every ``symbol`` on its lists: trimmed, in lower case and not blank."""
     entries = watchlists.select("source", F.explode(F.split("symbols", ",")).alias("symbol"))
-    cleaned = entries.withColumn("symbol", F.lower(F.trim("symbol")))
-    return cleaned.where(F.col("symbol") != "").distinct()
+    return entries.withColumn("symbol", F.lower(F.trim("symbol"))).where(F.col("symbol") != "")
+
+
+def only_watched(rows: DataFrame, symbol: Column, watchlists: DataFrame, feed: Feed) -> DataFrame:
+    """The rows, of a table or a stream, whose ``symbol`` is on one of the feed's lists."""
+    entries = broadcast_if_small(_entries_of(feed, watchlists))
+    return rows.join(entries, F.lower(symbol) == F.col("entry"), "semi")
 
 
 def with_watched(rows: DataFrame, symbol: Column, watchlists: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``watched``: whether ``symbol`` is on one of the feed's lists, in any case."""
-    own = watched_symbols(watchlists.where(F.col("source") == feed.source))
-    entries = broadcast_if_small(own.select(F.col("symbol").alias("entry")))
+    """All rows, with ``watched`` telling which of them :func:`only_watched` would keep."""
+    entries = broadcast_if_small(_entries_of(feed, watchlists).distinct())
     matched = rows.join(entries, F.lower(symbol) == F.col("entry"), "left")
     return matched.withColumn("watched", F.col("entry").isNotNull()).drop("entry")
 
 
-def only_watched(rows: DataFrame, symbol: Column, watchlists: DataFrame, feed: Feed) -> DataFrame:
-    """The rows, of a table or a stream, whose ``symbol`` is on one of the feed's lists."""
-    return with_watched(rows, symbol, watchlists, feed).where("watched").drop("watched")
+def _entries_of(feed: Feed, watchlists: DataFrame) -> DataFrame:
+    own = watchlist_entries(watchlists).where(F.col("source") == feed.source)
+    return own.select(F.col("symbol").alias("entry"))
 
 
 def watchlist_coverage(watchlists: DataFrame, ticks: DataFrame) -> DataFrame:
     """Every lower-cased symbol that is watched or has records, per source."""
     seen = ticks.groupBy("source", "symbol").agg(F.count("*").alias("records"))
     seen = seen.withColumns({"symbol": F.lower("symbol"), "watched": F.lit(False)})
-    listed = watched_symbols(watchlists).withColumns({"records": F.lit(0), "watched": F.lit(True)})
+    listed = watchlist_entries(watchlists)
+    listed = listed.withColumns({"records": F.lit(0), "watched": F.lit(True)})
     return (
         seen.unionByName(listed)
         .groupBy("source", "symbol")

@@ -68,8 +68,8 @@ def merge_into_star(bars: DataFrame, gold: Gold, load_id: str) -> None:
         gold.spark,
         [
             partial(gold.rejected.replace_partitions, rejected),
-            partial(gold.assets.append_missing, star.assets, ["ativo_id"]),
-            partial(gold.minutes.append_missing, star.minutes, ["tempo_id"]),
+            partial(gold.assets.append_missing, star.assets, ["symbol"]),
+            partial(gold.minutes.append_missing, star.minutes, ["window_start"]),
         ],
     )
     merge(gold.fact, star.fact, fullest_facts, partitions=gold.fact.partitions_of(star.fact))
