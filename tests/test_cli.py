@@ -46,6 +46,8 @@ def test_the_layers_can_be_built_and_questioned_one_command_at_a_time(spark, lak
     assert tuples(Gold(spark, f"{lake}/gold").ledger.read()) == [(1, 2, 2, 1, 1, 1, 1)]
     assert "refresh-00000001" in run(f"failures {gold}")
     assert "BTCUSDT moved 25.0%" in run(f"explain {gold} --run-id refresh-00000001")
+    run(f"check {silver} {gold} --threshold-pct 30")
+    assert "price_jump" not in run(f"failures {gold}")
 
 
 def test_a_stream_and_a_report_leave_their_tables(spark, lake, run):

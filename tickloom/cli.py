@@ -11,18 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import FEEDS, SOURCES, feed_named
 from tickloom.functions.clock import MINUTE
+from tickloom.functions.market import JUMP_THRESHOLD_PCT
 from tickloom.operators.audit import failed_checks
 from tickloom.operators.history import price_history
 from tickloom.plans.bronze import append_missing_trades, backfill_trades
 from tickloom.plans.compaction import compact_bronze
-from tickloom.plans.gold import build_gold, check_star, explain_run, register_gold, register_silver
+from tickloom.plans.gold import (
+    build_gold,
+    check_star,
+    explain_run,
+    merge_into_star,
+    register_gold,
+    register_silver,
+)
 from tickloom.plans.refresh import feeds_to_gold, refresh_gold
 from tickloom.plans.silver import add_daily_deliveries, bronze_to_silver
 from tickloom.plans.warehouse import sync_warehouse
 from tickloom.queries.catalog import QUERIES
 from tickloom.session import build_session
 from tickloom.sources.bronze import Bronze
-from tickloom.sources.gold import Gold
+from tickloom.sources.gold import DEFAULT_DATASET, Gold
 from tickloom.sources.inputs import read_as, stream_as
 from tickloom.streaming.alerts import start_price_jump_alerts
 from tickloom.streaming.dedupe import start_bounded_dedupe, start_record_dedupe
@@ -97,9 +105,15 @@ def _gold(spark: SparkSession, given: Namespace) -> None:
     build_gold(spark, given.silver, given.gold)
 
 
+def _merge_gold(spark: SparkSession, given: Namespace) -> None:
+    """Upsert a load of bars into the Gold star, instead of rebuilding it."""
+    bars = read_as(spark, given.bars, "price_aggregates")
+    merge_into_star(bars, Gold(spark, given.gold), given.load_id)
+
+
 def _check(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run the data checks into the audit table, and list their outcomes."""
-    gold = Gold(spark, given.gold)
+    gold = _checked_gold(spark, given)
     return gold.check_results(check_star(register_silver(spark, given.silver), gold))
 
 
@@ -110,7 +124,7 @@ def _failures(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _explain(spark: SparkSession, given: Namespace) -> DataFrame:
     """Write and list a plain-language report on each failure of a check run."""
-    return explain_run(Gold(spark, given.gold), given.run_id)
+    return explain_run(_checked_gold(spark, given), given.run_id)
 
 
 def _history(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -120,7 +134,7 @@ def _history(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
     """Rebuild and check Gold, and report new anomalies; meant to run every 15 minutes."""
-    gold = Gold(spark, given.gold)
+    gold = _checked_gold(spark, given)
     run_no = refresh_gold(register_silver(spark, given.silver), gold)
     return gold.ledger.read([f"run_no={run_no}"])
 
@@ -154,6 +168,10 @@ def _report(spark: SparkSession, given: Namespace) -> DataFrame:
     return QUERIES[given.name](spark, given.data)
 
 
+def _checked_gold(spark: SparkSession, given: Namespace) -> Gold:
+    return Gold(spark, given.gold, given.dataset, given.threshold_pct)
+
+
 def _stream_run(given: Namespace) -> StreamRun:
     return StreamRun(given.checkpoint, given.every, given.max_batch_bytes)
 
@@ -183,11 +201,12 @@ def _parser() -> ArgumentParser:
     deliver = command("deliver", _deliver, "bronze", "silver")
     command("sync", _sync, "silver", "warehouse")
     command("gold", _gold, "silver", "gold")
-    command("check", _check, "silver", "gold")
+    merge = command("merge-gold", _merge_gold, "bars", "gold")
+    check = command("check", _check, "silver", "gold")
     failures = command("failures", _failures, "gold")
     explain = command("explain", _explain, "gold")
     history = command("history", _history, "gold")
-    command("refresh", _refresh, "silver", "gold")
+    refresh = command("refresh", _refresh, "silver", "gold")
     chain = command("chain", _chain, "messages", "responses", "lake")
     follow = command("follow", _follow, "input", "output", "checkpoint")
     follow_bronze = command("follow-bronze", _follow_bronze, "bronze", "silver", "checkpoint")
@@ -203,11 +222,15 @@ def _parser() -> ArgumentParser:
         options.add_argument("--max-batch-bytes", type=int)
     for options in (failures, explain, chain):
         options.add_argument("--run-id", required=options is explain)
+    for options in (check, explain, refresh):
+        options.add_argument("--dataset", default=DEFAULT_DATASET, help="its name in the audit")
+        options.add_argument("--threshold-pct", type=float, default=JUMP_THRESHOLD_PCT)
     for options in (compact, deliver):
         required = options is deliver
         options.add_argument("--dates", type=date.fromisoformat, nargs="+", required=required)
     backfill.add_argument("--missing-only", action="store_true", help="skip trades that it holds")
     rebuild.add_argument("--bar-seconds", type=_seconds, default=MINUTE)
+    merge.add_argument("--load-id", required=True, help="the name under which rejects are kept")
     history.add_argument("symbol")
     for bound in ("start", "end"):
         history.add_argument(bound, type=datetime.fromisoformat, help="UTC without an offset")

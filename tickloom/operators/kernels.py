@@ -23,6 +23,36 @@ def first_copies(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield batch.take(firsts["row_min"].to_numpy())
 
 
+def clip_groups(
+    batches: Iterator[pa.RecordBatch], deviations: float, max_rounds: int
+) -> Iterator[pa.RecordBatch]:
+    """Replace each group's sorted ``levels`` of price and ticks by their clipped statistics."""
+    for batch in batches:
+        group = np.repeat(np.arange(len(batch)), batch["levels"].value_lengths())
+        price, ticks = (field.to_numpy() for field in batch["levels"].flatten().flatten())
+        rounds = np.zeros(len(batch), np.int32)
+        for attempt in range(max_rounds + 1):
+            count = np.bincount(group, ticks)
+            mean = np.bincount(group, ticks * price) / count
+            offset = price - mean[group]
+            spread = np.sqrt(np.bincount(group, ticks * offset**2) / np.maximum(count - 1, 1))
+            outlying = (np.abs(offset) > deviations * spread[group]) & (spread[group] > 0)
+            if attempt == max_rounds or not outlying.any():
+                break
+            rounds[np.unique(group[outlying])] += 1
+            group, price, ticks = group[~outlying], price[~outlying], ticks[~outlying]
+        sizes = np.bincount(group)
+        statistics = {
+            "kept_ticks": count.astype(np.int64),
+            "rounds": rounds,
+            "avg_price": mean,
+            "min_price": price[sizes.cumsum() - sizes],
+            "max_price": price[sizes.cumsum() - 1],
+        }
+        others = {name: batch[name] for name in batch.column_names if name != "levels"}
+        yield pa.record_batch(others | statistics)
+
+
 def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``nodes`` - 1, the least node that the edges connect each to."""
     roots = np.arange(nodes)

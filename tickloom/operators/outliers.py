@@ -1,13 +1,15 @@
 """Price statistics that misprints cannot distort, by iterated sigma clipping."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR
 from tickloom.functions.moments import pooled_mean, pooled_stddev
 from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.kernels import clip_groups
 from tickloom.operators.ticks import with_window_start
 from tickloom.session import checkpointed
 
@@ -15,6 +17,10 @@ from tickloom.session import checkpointed
 LEVELS_PER_TASK = 100_000
 
 _GROUP = ["symbol", "window_start"]
+_RESULT_SCHEMA = (
+    "symbol string, window_start timestamp, ticks bigint, kept_ticks bigint, rounds int, "
+    "avg_price double, min_price double, max_price double"
+)
 
 
 def clipped_prices(
@@ -30,6 +36,8 @@ def clipped_prices(
     until none is or ``max_rounds`` is reached. Ticks are first counted per distinct price. A group
     with few prices then runs to the end in one task, and the others are clipped across tasks.
     """
+    if deviations < 1:
+        raise ValueError(f"clipping at {deviations} deviations could remove every price")
     priced = with_window_start(ticks, length).where(F.col("price").isNotNull())
     levels = checkpointed(priced.groupBy(*_GROUP, "price").agg(F.count("*").alias("ticks")))
     sizes = levels.groupBy(*_GROUP).count()
@@ -44,58 +52,10 @@ def clipped_prices(
 
 
 def _clip_within_tasks(levels: DataFrame, deviations: float, max_rounds: int) -> DataFrame:
-    def moments(kept: Column, finish=None) -> Column:
-        """Count, mean and squared deviations of an array of levels, by Welford's update."""
-
-        def add(sums: Column, level: Column) -> Column:
-            ticks, offset = sums["ticks"] + level["ticks"], level["price"] - sums["mean"]
-            step = offset * (level["ticks"] / ticks)
-            squares = sums["squares"] + sums["ticks"] * offset * step
-            return _sums(ticks, sums["mean"] + step, squares)
-
-        nothing = _sums(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0))
-        return F.aggregate(kept, nothing, add, finish)
-
-    def clip(state: Column, attempt: Column) -> Column:
-        def survivors(sums: Column) -> Column:
-            reach = deviations * F.sqrt(sums["squares"] / F.greatest(sums["ticks"] - 1, F.lit(1)))
-            mean = sums["mean"]
-            return F.filter(state["kept"], lambda level: F.abs(level["price"] - mean) <= reach)
-
-        clipped = _state(moments(state["kept"], survivors), F.size(state["kept"]), attempt)
-        return F.when(_shrank(state), clipped).otherwise(state)
-
-    groups = levels.groupBy(*_GROUP).agg(
-        F.sum("ticks").alias("ticks"),
-        F.sort_array(F.collect_list(F.struct("price", "ticks"))).alias("levels"),
-    )
-    start = _state(F.col("levels"), F.size("levels") + 1, F.lit(0))
-    final = F.aggregate(F.sequence(F.lit(1), F.lit(max_rounds)), start, clip)
-    state, sums = F.col("state"), F.col("sums")
-    clipped = groups.withColumn("state", final).withColumn("sums", moments(state["kept"]))
-    return clipped.select(
-        *_GROUP,
-        "ticks",
-        sums["ticks"].alias("kept_ticks"),
-        (state["attempts"] - (~_shrank(state)).cast("int")).alias("rounds"),
-        sums["mean"].alias("avg_price"),
-        F.array_min(state["kept"]["price"]).alias("min_price"),
-        F.array_max(state["kept"]["price"]).alias("max_price"),
-    )
-
-
-def _sums(ticks: Column, mean: Column, squares: Column) -> Column:
-    return F.struct(ticks.alias("ticks"), mean.alias("mean"), squares.alias("squares"))
-
-
-def _state(kept: Column, size_before: Column, attempts: Column) -> Column:
-    return F.struct(
-        kept.alias("kept"), size_before.alias("size_before"), attempts.alias("attempts")
-    )
-
-
-def _shrank(state: Column) -> Column:
-    return F.size(state["kept"]) < state["size_before"]
+    in_order = F.sort_array(F.collect_list(F.struct("price", "ticks")))
+    groups = levels.groupBy(*_GROUP).agg(F.sum("ticks").alias("ticks"), in_order.alias("levels"))
+    clip = partial(clip_groups, deviations=deviations, max_rounds=max_rounds)
+    return groups.mapInArrow(clip, _RESULT_SCHEMA)
 
 
 def _clip_across_tasks(levels: DataFrame, deviations: float, max_rounds: int) -> DataFrame:

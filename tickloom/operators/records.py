@@ -49,7 +49,7 @@ def usual_record_pattern(feed: Feed) -> str:
 
 def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """The records of the lines that are not blank; see :func:`with_record`."""
-    return with_record(lines.where(~is_blank(F.col("line"))), feed)
+    return with_record(lines, feed).where(F.col("intact") | ~is_blank(F.col("line")))
 
 
 def with_record(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -82,17 +82,18 @@ def check_star(silver_table: str, gold: Gold, run_id: str | None = None) -> str:
     """
     run_id = run_id or uuid.uuid4().hex
     tables = _published_tables(silver_table, gold)
+    outcomes = count_failures(tables, threshold_pct=gold.threshold_pct)
     run = {"run_id": run_id, "run_at": datetime.now(UTC), "dataset": gold.dataset}
     labels = {name: F.lit(value) for name, value in run.items()}
-    gold.audit.replace_partitions(count_failures(tables).withColumns(labels), clustered=True)
+    gold.audit.replace_partitions(outcomes.withColumns(labels), clustered=True)
     return run_id
 
 
 def report_anomalies(gold: Gold, run_id: str | None = None) -> None:
     """Append a finding to ``reports`` for each price anomaly that has none yet."""
     star = gold.star()
-    unreported = without_keys_of(failed_minutes(star), gold.reports.read(), ASSET_MINUTE)
-    findings = anomaly_context(star, unreported)
+    anomalies = failed_minutes(star, gold.threshold_pct)
+    findings = anomaly_context(star, without_keys_of(anomalies, gold.reports.read(), ASSET_MINUTE))
     gold.reports.append(findings.withColumn("run_id", F.lit(run_id).cast("string")))
 
 
@@ -115,7 +116,7 @@ def explain_run(gold: Gold, run_id: str, history: DataFrame | None = None) -> Da
     history = (gold.audit.read() if history is None else history).where(F.col("run_id") != run_id)
     errors = explain_errors(gold.check_results(run_id), history)
     star = gold.star()
-    findings = checkpointed(anomaly_context(star, failed_minutes(star)))
+    findings = checkpointed(anomaly_context(star, failed_minutes(star, gold.threshold_pct)))
     explanations = explain_anomalies(findings).unionByName(errors, allowMissingColumns=True)
     labels = {"notification": webhook_body(F.col("summary")), "run_id": F.lit(run_id)}
     gold.explanations.replace_partitions(explanations.withColumns(labels), clustered=True)

@@ -43,12 +43,13 @@ def refresh_gold(silver_table: str, gold: Gold, retries: Retries = PATIENT) -> i
 
 def _record_run(gold: Gold, run_no: int, run_id: str) -> None:
     star, keys = gold.star(), ["ativo_id", "tempo_id"]
+    jumps = price_jumps(star.fact, gold.threshold_pct)
     counted = {
         "fact_rows": star.fact,
         "assets": star.assets,
         "minutes": star.minutes,
         "failed_checks": gold.check_results(run_id).where(F.col("failures") > 0),
-        "anomalies": price_jumps(star.fact).where(all_present(*keys)).select(keys).distinct(),
+        "anomalies": jumps.where(all_present(*keys)).select(keys).distinct(),
         "new_reports": gold.reports.read().where(F.col("run_id") == run_id),
     }
     tagged = [rows.select(F.lit(name).alias("tag")) for name, rows in counted.items()]

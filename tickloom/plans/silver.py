@@ -9,10 +9,11 @@ from tickloom.feeds import feed_named
 from tickloom.functions.clock import MINUTE
 from tickloom.operators.bars import make_bars, mergeable_bars
 from tickloom.operators.ticks import to_ticks
-from tickloom.session import checkpointed
+from tickloom.session import scratch_folder
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.merge import applied_loads
 from tickloom.sources.silver import Silver, with_partitions
+from tickloom.sources.table import ParquetTable
 
 # The delivery of records without a readable arrival time; it sorts after every date.
 _UNDATED = "undated"
@@ -35,17 +36,21 @@ def add_daily_deliveries(records: DataFrame, source: str, location: str) -> Silv
     A late trade corrects the earlier bar that it belongs to. A date is applied only once, so pass
     only dates that are complete. The records are read once, however many dates they span.
     """
-    feed, silver = feed_named(source), Silver(records.sparkSession, location)
+    spark, feed = records.sparkSession, feed_named(source)
+    silver = Silver(spark, location)
     day = F.coalesce(F.col("ingest_date").cast("string"), F.lit(_UNDATED))
     named = records.withColumn("delivery", F.concat(F.lit(f"{source}-"), day))
     waiting = named.where(~F.col("delivery").isin(applied_loads(silver.table)))
-    bars = checkpointed(mergeable_bars(to_ticks(waiting, feed, "delivery"), by=["delivery"]))
+    bars = mergeable_bars(to_ticks(waiting, feed, "delivery"), by=["delivery"])
     silver.table.add_columns(bars.drop("delivery"))
 
-    # One row per ingest date, naming the dates of the bars that it touches.
+    scratch, schema = scratch_folder(spark, "deliveries"), bars.schema.toNullable().toDDL()
+    deliveries = ParquetTable(spark, scratch, "bars", schema, ["delivery"])
+    deliveries.append(bars)
+    # One row per ingest date, naming the Silver partitions that its bars fall into.
     touched = F.collect_set(silver.table.partition_name())
-    deliveries = with_partitions(bars).groupBy("delivery").agg(touched).collect()
-    for name, partitions in sorted(deliveries):
-        delivered = bars.where(F.col("delivery") == name).drop("delivery")
+    reaches = with_partitions(deliveries.read()).groupBy("delivery").agg(touched)
+    for name, partitions in sorted(reaches.collect()):
+        delivered = deliveries.read([f"delivery={name}"]).drop("delivery")
         silver.add_delivery(name, delivered, partitions)
     return silver

@@ -37,6 +37,7 @@ class Steps:
         """Run ``action``, which must be safe to repeat, unless this run has finished it before."""
         marker = f"{self.folder}/{name}"
         if files.exists(self.spark, marker):
+            logger.info("step %s was finished before", name)
             return
         for retries_left in reversed(range(self.retries.count + 1)):
             try:
@@ -48,3 +49,4 @@ class Steps:
                 logger.exception("step %s failed; trying again in %s", name, self.retries.delay)
                 time.sleep(self.retries.delay.total_seconds())
         files.touch(self.spark, marker)
+        logger.info("step %s is finished", name)

@@ -4,11 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.market import JUMP_THRESHOLD_PCT
 from tickloom.operators.star import Star
 from tickloom.session import run_together
 from tickloom.sources.inputs import AUDIT_SCHEMA, BAR_SCHEMA
 from tickloom.sources.table import ParquetTable
 
+DEFAULT_DATASET = "gold"
+
 ASSET_SCHEMA = "ativo_id string, symbol string, classe_ativo string"
 MINUTE_SCHEMA = (
     "tempo_id string, window_start timestamp, data date, hora bigint, minuto bigint, "
@@ -39,12 +42,22 @@ LEDGER_SCHEMA = (
 
 
 class Gold:
-    """The tables of one Gold deployment under ``location``, called ``dataset`` in the audit."""
+    """The tables of one Gold deployment under ``location``.
+
+    The audit calls it ``dataset``, and its bars count as price jumps above ``threshold_pct``.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, dataset: str = "gold"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        dataset: str = DEFAULT_DATASET,
+        threshold_pct: float = JUMP_THRESHOLD_PCT,
+    ):
         self.spark = spark
         self.location = location
         self.dataset = dataset
+        self.threshold_pct = threshold_pct
         table = partial(ParquetTable, spark, location)
         self.assets = table("dim_ativo", ASSET_SCHEMA)
         self.minutes = table("dim_tempo", MINUTE_SCHEMA)

@@ -94,11 +94,11 @@ class ParquetTable:
 
     def add_columns(self, rows: DataFrame) -> None:
         """Add the columns that only ``rows`` have. A known column must keep its type."""
-        known = dict(no_rows(self.spark, self.current_schema()).dtypes)
+        known = {name.lower(): sql_type for name, sql_type in self.read([]).dtypes}
         for name, sql_type in rows.dtypes:
-            if known.get(name, sql_type) != sql_type:
-                raise ValueError(f"{self.name}.{name} has type {known[name]}, not {sql_type}")
-        added = StructType([field for field in rows.schema if field.name not in known])
+            if (stored_type := known.get(name.lower(), sql_type)) != sql_type:
+                raise ValueError(f"{self.name}.{name} has type {stored_type}, not {sql_type}")
+        added = StructType([field for field in rows.schema if field.name.lower() not in known])
         if added.fields:
             number = len(files.names_in(self.spark, self._additions))
             path = f"{self._additions}/{number:06d}"
