@@ -42,8 +42,11 @@ UNDER_A_HOT_KEY = [
     silver.silver_bars,
     gold.anomaly_context,
     gold.check_failure_streaks,
+    gold.failed_checks,
     gold.gold_check_suite,
+    gold.price_window,
     market.anomaly_incidents,
+    market.anomaly_tick_evidence,
     market.correlated_peers,
     market.ewma_volatility,
     market.outlier_clipped_prices,
@@ -114,6 +117,7 @@ def test_no_task_is_sent_the_copies_of_a_hot_key(spark, event_log_dir, flooded_d
 )
 def test_joins_work_when_nothing_fits_a_broadcast(spark, tmp_path, monkeypatch, query, statement):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
     session, data_dir = spark.newSession(), rows.write_tables(tmp_path, **odd_market(4))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     result = query(session, data_dir)

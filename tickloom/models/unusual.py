@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import all_present
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, has_running_volume, range_pct
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.star import ASSET_MINUTE
 from tickloom.session import checkpointed
 
@@ -46,8 +46,8 @@ def unusual_bars(
         *[value.alias(name) for name, value in zip(TRAITS, _log_traits())],
     )
     is_jump = (F.col("price_range_pct") > threshold_pct).eqNullSafe(True)
-    profiles = broadcast_if_small(checkpointed(_with_cholesky(_moments(traits.where(~is_jump)))))
-    scored = _with_surprises(traits.join(profiles, _PROFILE_KEY, "left"))
+    profiles = checkpointed(_with_cholesky(_moments(traits.where(~is_jump))))
+    scored = _with_surprises(lookup_join(traits, profiles, _PROFILE_KEY, "left"))
 
     squares = [F.pow(_surprise(row), 2) for row in range(len(TRAITS))]
     greatest = F.array_position(F.array(*squares), F.greatest(*squares)).cast("int")

@@ -10,7 +10,7 @@ from tickloom.functions.clock import MINUTE, period_number
 from tickloom.functions.columns import all_present
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, asset_class, change_pct, range_pct
 from tickloom.operators.graph import connected_components
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.sequences import (
     in_own_day,
     minute_frame,
@@ -87,10 +87,9 @@ def anomaly_incidents(
         "previous", F.max("minute").over(minute_frame(-reach_minutes, -1))
     )
     components = connected_components(links.where(in_own_day()), "previous", "minute")
-    members = (
-        anomalies.withColumn("node", period_number("window_start", MINUTE))
-        .join(components, "node", "left")
-        .select(*ASSET_MINUTE, F.coalesce("component", "node").alias("incident"))
+    nodes = anomalies.withColumn("node", period_number("window_start", MINUTE))
+    members = lookup_join(nodes, components, ["node"], "left").select(
+        *ASSET_MINUTE, F.coalesce("component", "node").alias("incident")
     )
     incidents = members.groupBy("incident").agg(
         F.min("window_start").alias("incident_start"),
@@ -98,7 +97,7 @@ def anomaly_incidents(
         F.count("*").alias("incident_anomalies"),
         F.count_distinct("symbol").alias("incident_assets"),
     )
-    return members.join(broadcast_if_small(checkpointed(incidents)), "incident").drop("incident")
+    return lookup_join(members, checkpointed(incidents), ["incident"]).drop("incident")
 
 
 def volatility_spikes(
@@ -145,9 +144,9 @@ def tick_evidence(records: DataFrame, threshold_pct: float = JUMP_THRESHOLD_PCT)
         change_pct(F.min(price), F.max(price)).alias("price_range_pct"),
         F.count("*").alias("priced_ticks"),
     )
-    anomalies = broadcast_if_small(checkpointed(bars.where(bars.price_range_pct > threshold_pct)))
+    anomalies = checkpointed(bars.where(F.col("price_range_pct") > threshold_pct))
     levels = (
-        ticks.join(anomalies, list(ASSET_MINUTE))
+        lookup_join(ticks, anomalies, ASSET_MINUTE)
         .groupBy(*bars.columns, price)
         .agg(F.count("*").alias("ticks"), F.min("trade_id").alias("trade_id"))
     )

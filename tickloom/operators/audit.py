@@ -15,14 +15,12 @@ def failed_checks(audit: DataFrame, run_id: str | None = None) -> DataFrame:
 
     The latest run counts even if it broke off early or passed everything.
     """
-    failed = audit.where(F.col("failures") > 0)
-    if run_id is None:
-        latest = F.max(F.struct(*RUN_ORDER))["run_id"].alias("run_id")
-        failed = failed.join(audit.groupBy("dataset").agg(latest), ["dataset", "run_id"], "semi")
-    else:
-        failed = failed.where(F.col("run_id") == run_id)
     columns = ["dataset", "run_id", "run_at", *CHECK_KEY, "severity", "failures"]
-    return failed.select(columns).distinct()
+    failed = audit.where(F.col("failures") > 0).select(columns).distinct()
+    if run_id is not None:
+        return failed.where(F.col("run_id") == run_id)
+    latest = audit.groupBy("dataset").agg(F.max(F.struct(*RUN_ORDER))["run_id"].alias("run_id"))
+    return failed.join(latest, ["dataset", "run_id"], "semi")
 
 
 def failure_streaks(audit: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import all_present
 from tickloom.functions.market import JUMP_THRESHOLD_PCT
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.star import ASSETS, FACT, FACT_KEYS, MINUTES, STAGING
 from tickloom.session import checkpointed
 
@@ -83,8 +83,8 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """The rows whose non-null ``column`` does not occur in that column of ``parent``."""
-    known = broadcast_if_small(checkpointed(parent.select(column)))
-    return rows.where(F.col(column).isNotNull()).join(known, column, "left_anti")
+    known = checkpointed(parent.select(column))
+    return lookup_join(rows.where(F.col(column).isNotNull()), known, [column], "anti")
 
 
 def price_jumps(fact: DataFrame, threshold_pct: float = JUMP_THRESHOLD_PCT) -> DataFrame:

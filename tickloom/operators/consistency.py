@@ -19,7 +19,7 @@ from tickloom.functions.columns import all_present
 from tickloom.functions.market import change_pct
 from tickloom.functions.text import to_number
 from tickloom.operators.bars import BAR_KEY
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.records import unwrap
 from tickloom.operators.sequences import with_earlier
 from tickloom.operators.ticks import timed, to_ticks, with_window_start
@@ -79,13 +79,13 @@ def cross_feed_divergence(
     trades = timed(to_ticks(trade_records, TRADES, "trade_id")).where(priced)
     quotes = to_ticks(quote_records, QUOTES)
     shared = trades.select("symbol").distinct().join(quotes.select("symbol").distinct(), "symbol")
-    shared = broadcast_if_small(checkpointed(shared))
+    shared = checkpointed(shared)
 
-    quotes = timed(quotes.join(shared, "symbol", "semi")).where(priced)
+    quotes = timed(lookup_join(quotes, shared, ["symbol"], "semi")).where(priced)
     quotes = quotes.select("symbol", "event_time", "price").distinct()
     quotes = checkpointed(quotes.toDF("symbol", "quoted_at", "quote_price"))
     quotes = quotes.withColumn("moment", floor_time("quoted_at", MILLISECOND))
-    latest = _latest_trades(trades.join(shared, "symbol", "semi"), quotes)
+    latest = _latest_trades(lookup_join(trades, shared, ["symbol"], "semi"), quotes)
 
     is_recent = micros_between("trade.event_time", "quoted_at") <= micros(max_age)
     match = F.when(is_recent, F.col("trade"))

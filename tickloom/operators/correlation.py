@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_time
 from tickloom.operators.graph import connected_components
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.kernels import best_peers, spanning_links
 from tickloom.operators.prices import minute_prices
 from tickloom.operators.sequences import in_own_day, minute_frame, with_margins
@@ -57,7 +57,7 @@ def correlated_groups(
     )
     linked = connected_components(links, "symbol", "peer").toDF("symbol", "group_symbol")
     sizes = linked.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    members = linked.join(broadcast_if_small(checkpointed(sizes)), "group_symbol")
+    members = lookup_join(linked, checkpointed(sizes), ["group_symbol"])
     symbols = returns.select("symbol").distinct()
     return symbols.join(members, "symbol", "left").select(
         "symbol",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_time, period_number, utc_date
 from tickloom.functions.keys import asset_key
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.star import Star
 from tickloom.session import checkpointed
 
@@ -51,7 +52,7 @@ def answer_lookups(star: Star, lookups: DataFrame) -> DataFrame:
         )
     )
     bars = _with_hour(star.timed_facts(), period_number("window_start", MINUTE))
-    matches = bars.join(_hours_within(spans, bars), _ASSET_HOUR)
+    matches = lookup_join(bars, checkpointed(_hours_within(spans, bars)), _ASSET_HOUR)
     minute_no = (_position() - F.col("first_position") + 1).cast("int").alias("minute_no")
     return matches.where("minute BETWEEN first_minute AND last_minute").select(
         "lookup_id", minute_no, *HISTORY_COLUMNS
@@ -74,7 +75,7 @@ def _hours_within(spans: DataFrame, bars: DataFrame) -> DataFrame:
     )
     numbers = F.explode(F.sequence("low", "high"))
     hours = reaches.where("low <= high").withColumn("earlier_hours", numbers)
-    return hours.join(index.where(has_bars), ["earlier_hours", "ativo_id"])
+    return hours.join(index.where(has_bars), ["earlier_hours", "ativo_id"]).drop("low", "high")
 
 
 def _hour_index(bars: DataFrame, bounds: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Join helpers: broadcasting behind a check of the size, and keys in which null is a value."""
+"""Joins that stay balanced at any size: measured broadcasts, and salted shuffles beyond them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.session import checkpointed
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# In a shuffle join, a key gets one task for each this many of its rows.
+ROWS_PER_TASK = 2_000_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` measure at most ``MAX_BROADCAST_BYTES`` as JSON.
@@ -18,11 +23,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if they fit.
+    """Mark ``rows`` for broadcast if they fit, and otherwise leave them to a shuffle join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
-    Larger rows are left to a shuffle join, whose hot keys adaptive execution splits.
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, of which one key may hold any share.
+
+    ``table`` is broadcast if it fits. Otherwise the hot keys of ``rows`` are salted, and their
+    rows of ``table`` are copied to each salt. Adaptive execution alone would not do, as it leaves
+    a skewed join whole when a later step could use its partitioning.
     """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    tasks = F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_salts")
+    hot = broadcast_if_small(checkpointed(rows.groupBy(keys).agg(tasks).where("_salts > 1")))
+    salts = F.coalesce("_salts", F.lit(1))
+    # Unlike a random salt, the number of a task is the same when a lost task is run again.
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = table.join(hot, keys, "left").withColumn("_salt", every_salt)
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR
 from tickloom.functions.moments import pooled_mean, pooled_stddev
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.kernels import clip_groups
 from tickloom.operators.ticks import with_window_start
 from tickloom.session import checkpointed
@@ -44,8 +44,7 @@ def clipped_prices(
     large = checkpointed(sizes.where(F.col("count") > levels_per_task).select(*_GROUP))
     if large.isEmpty():
         return _clip_within_tasks(levels, deviations, max_rounds)
-    large = broadcast_if_small(large)
-    few, many = levels.join(large, _GROUP, "anti"), levels.join(large, _GROUP, "semi")
+    few, many = (lookup_join(levels, large, _GROUP, how) for how in ("anti", "semi"))
     return _clip_within_tasks(few, deviations, max_rounds).unionByName(
         _clip_across_tasks(many, deviations, max_rounds)
     )
@@ -73,7 +72,7 @@ def _clip_across_tasks(levels: DataFrame, deviations: float, max_rounds: int) ->
         )
         outlying = F.abs(price - F.col("mean")) > F.col("reach")
         levels = checkpointed(
-            levels.join(broadcast_if_small(checkpointed(limits)), _GROUP, "left")
+            lookup_join(levels, checkpointed(limits), _GROUP, "left")
             .withColumn("removed_in", F.coalesce("removed_in", F.when(outlying, attempt)))
             .drop("mean", "reach")
         )

@@ -8,7 +8,7 @@ from tickloom.feeds import TRADES
 from tickloom.functions.clock import SECOND, period_number, utc_date
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, change_pct, range_pct
 from tickloom.operators.dedupe import first_per_key
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.parsing import MESSAGE_ORDER, parse_trades
 from tickloom.operators.sequences import with_earlier
 from tickloom.operators.star import ASSET_MINUTE
@@ -83,7 +83,7 @@ def _crossing_minutes(known: DataFrame, new: DataFrame, threshold_pct: float) ->
 
 def _first_crossings(trades: DataFrame, minutes: DataFrame, threshold_pct: float) -> DataFrame:
     """Replay the trades of crossing minutes; only the first at each price can move an extreme."""
-    suspects = trades.join(broadcast_if_small(minutes), list(ASSET_MINUTE))
+    suspects = lookup_join(trades, minutes, ASSET_MINUTE)
     arrivals = with_earlier(
         first_per_key(suspects, [*ASSET_MINUTE, "price"], MESSAGE_ORDER),
         ASSET_MINUTE,
