@@ -8,17 +8,12 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def event_log_dir(tmp_path_factory) -> Path:
-    return tmp_path_factory.mktemp("events")
-
-
-@pytest.fixture(scope="session")
-def spark(event_log_dir):
+def spark(tmp_path_factory):
     """A session whose time zone is 5:45 hours off UTC, so that any use of local time shows."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.eventLog.compress": "false",
-        "spark.eventLog.dir": str(event_log_dir),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.enabled": "true",
         "spark.eventLog.excludedPatterns": (
             "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart,"

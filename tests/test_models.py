@@ -127,3 +127,19 @@ def test_few_bars_are_unusual_but_most_jumps_are_among_the_highest_scores(suppli
     assert scores.missed_by_rule.any()
     assert scores.unusual.mean() < 0.02
     assert (jumps.score > scores.score.quantile(0.95)).mean() > 0.8
+
+
+def test_scores_are_mahalanobis_distances_over_the_traits_that_a_bar_has(spark):
+    random = np.random.default_rng(1)
+    ticks = random.integers(2, 400, 300)
+    volume, spread = ticks * random.lognormal(0, 1, 300), random.uniform(0, 9, 300)
+    rows = [
+        bar("A", minute, range_pct=pct, tick_count=int(count), total_volume=amount)
+        for minute, (count, amount, pct) in enumerate(zip(ticks, volume, spread))
+    ]
+    offsets = np.log([ticks, volume, spread + 0.05])
+    offsets -= offsets.mean(axis=1, keepdims=True)
+    covariance = np.cov(offsets, bias=True) + 0.01 * np.eye(3)
+    distances = np.sqrt((offsets * np.linalg.solve(covariance, offsets)).sum(axis=0))
+    scores = tuples(unusual_bars(bars_frame(spark, *rows, *ODD_BARS[:2])), "window_start", "score")
+    assert [score for _, score in scores] == pytest.approx(distances)

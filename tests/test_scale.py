@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -85,7 +86,7 @@ def flooded_dir(spark, data_root, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_no_task_is_sent_the_copies_of_a_hot_key(spark, event_log_dir, flooded_dir):
+def test_no_task_is_sent_the_copies_of_a_hot_key(spark, flooded_dir):
     def run(query) -> None:
         spark.sparkContext.setLocalProperty("query", query.__name__)
         query(spark.newSession(), flooded_dir).write.format("noop").mode("append").save()
@@ -95,7 +96,8 @@ def test_no_task_is_sent_the_copies_of_a_hot_key(spark, event_log_dir, flooded_d
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
 
     owners, largest = {}, Counter()
-    with next(event_log_dir.glob("local-*")).open() as log:
+    [log_file] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    with log_file.open() as log:
         for event in map(json.loads, log):
             if event["Event"] == "SparkListenerJobStart" and "query" in event["Properties"]:
                 owners |= dict.fromkeys(event["Stage IDs"], event["Properties"]["query"])

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
-from tests.rows import DAY_MINUTES, at, bar, bars_frame, frame, iso, trade_record
+from tests.rows import DAY_MINUTES, at, bar, bars_frame, frame, iso, millis, trade_record
 from tests.stops import stopped_at
 from tickloom.feeds import QUOTES, TRADES
 from tickloom.operators.records import with_ingest_hour
@@ -85,6 +85,19 @@ def test_late_deliveries_correct_earlier_bars_once_even_after_a_stop(spark, lake
         assert tuples(silver.read(), *columns) == [("A", 106, 6, 4, 3), ("B", 7, None, 1, 1)]
 
 
+def test_bars_of_absurd_times_are_stored_and_merged_like_any_other(spark, lake):
+    times = [-(10**14) // 60_000 * 60_000, 0, 1000 * millis(at())]
+    trades = [
+        trade_record("A", 1, arrival=iso(at(day * DAY_MINUTES)), trade_time_ms=time)
+        for time in times
+        for day in range(2)
+    ]
+    records = with_ingest_hour(frame(spark, "bronze_trades", trades))
+    bars = add_daily_deliveries(records, "binance", lake).read()
+    stored = tuples(bars.select(F.unix_millis("window_start"), "tick_count"))
+    assert stored == [(time, 2) for time in times]
+
+
 @pytest.fixture
 def layers(spark, lake) -> tuple[Silver, Silver]:
     """Silver and an outdated copy of it. Only their first day agrees."""

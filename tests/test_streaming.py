@@ -1,5 +1,6 @@
 """Streams must give the same tables whatever their batches, stops and replays."""
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -9,14 +10,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.odd_market import odd_market
 from tests.rows import at, deliver, frame, message, trade_frame, trade_record, write_tables
 from tickloom.feeds import QUOTES, TRADES
-from tickloom.functions.clock import SECOND
+from tickloom.functions.clock import MINUTE, SECOND
 from tickloom.operators.bars import BAR_COLUMNS
 from tickloom.operators.parsing import MESSAGE_ORDER, RESPONSE_ORDER
 from tickloom.queries import streams_sql
+from tickloom.queries.shared_sql import PARSED_TRADES
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.inputs import read_table, stream_as
 from tickloom.sources.silver import Silver
@@ -143,6 +145,19 @@ def test_keys_are_remembered_for_ten_minutes_across_a_restart_and_then_forgotten
     assert tuples(passed, "message_id", "trade_id") == [(0, 1), (3000, 2), (3001, 3), (3002, 1)]
 
 
+def test_only_repeats_beyond_the_memory_may_pass_again(spark, tmp_path):
+    job = Job(spark, tmp_path / "run", dedupe.start_bounded_dedupe, "trade_messages")
+    job.take(*batched(in_arrival_order("trade_messages"), 180))
+    passed = Counter(tuples(dedupe.recent_trades_table(spark, job.output).read(), *TRADES.key))
+
+    arrivals = defaultdict(list)
+    for trade in records(run_sql(PARSED_TRADES, write_tables(tmp_path, **MARKET))):
+        arrivals[trade["symbol"], trade["trade_id"]].append(trade["received_at"])
+    assert passed.keys() == arrivals.keys()
+    for key, times in arrivals.items():
+        assert passed[key] <= 1 + sum(time - min(times) >= 10 * MINUTE for time in times)
+
+
 def test_windows_that_can_no_longer_change_leave_the_state_but_not_the_table(spark, tmp_path):
     job = Job(spark, tmp_path, moving_stats.start_moving_stats, "trade_messages")
     query = job.take(*[[message(n, n, trade_frame("A", n, second=n))] for n in (0, 3000, 3001)])

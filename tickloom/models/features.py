@@ -14,6 +14,11 @@ LOOKBACK_MINUTES = max(SPANS) - 1
 TEST_DAYS = 2
 
 
+def clamped(column: str, ceiling: float) -> Column:
+    """``column`` held between 0 and ``ceiling``."""
+    return F.least(F.greatest(column, F.lit(0.0)), F.lit(ceiling))
+
+
 def trailing_means(value: Column) -> dict[str, Column]:
     """The ``FEATURES`` of ``value``, for rows that have margins of ``LOOKBACK_MINUTES``."""
 

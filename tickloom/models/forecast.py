@@ -10,6 +10,7 @@ from tickloom.models.features import (
     FEATURES,
     LOOKBACK_MINUTES,
     TEST_DAYS,
+    clamped,
     linear_score,
     start_of_test,
     trailing_means,
@@ -32,7 +33,7 @@ def forecast_ranges(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """
     minutes = with_margins(minute_ranges(bars), before=LOOKBACK_MINUTES, after=1).withColumns(
         {
-            **trailing_means(_clamped("range_pct")),
+            **trailing_means(clamped("range_pct", _RANGE_CEILING_PCT)),
             "next_range_pct": F.max("range_pct").over(minute_frame(1, 1)),
         }
     )
@@ -49,15 +50,11 @@ def forecast_ranges(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     )
 
 
-def _clamped(column: str) -> Column:
-    return F.least(F.greatest(column, F.lit(0.0)), F.lit(_RANGE_CEILING_PCT))
-
-
 def _fit_median(training: DataFrame) -> Column:
     """Least absolute deviations by reweighted least squares, starting from the features' mean."""
     forecast = linear_score(0.0, [1 / len(FEATURES)] * len(FEATURES))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
-    label = _clamped("next_range_pct").alias("label")
+    label = clamped("next_range_pct", _RANGE_CEILING_PCT).alias("label")
     with cached(vectors.select(*FEATURES, "features", label)) as examples:
         count, spread = examples.select(F.count("*"), F.max("label") - F.min("label")).first()
         if count <= len(FEATURES) or not spread:

@@ -11,6 +11,7 @@ from tickloom.models.features import (
     FEATURES,
     LOOKBACK_MINUTES,
     TEST_DAYS,
+    clamped,
     linear_score,
     start_of_test,
     trailing_means,
@@ -21,6 +22,8 @@ from tickloom.session import checkpointed
 
 # Added to a range before its logarithm is taken, as a bar of one tick has a range of zero.
 _RANGE_FLOOR_PCT = 0.05
+# A low next to zero can make a range infinite, which no model can learn from.
+_RANGE_CEILING_PCT = 1e6
 
 
 def jump_risks(
@@ -35,7 +38,7 @@ def jump_risks(
     a logistic regression on trailing means of the log range. Minutes whose horizon reaches into
     the test days are not trained on.
     """
-    log_range = F.log(F.greatest("range_pct", F.lit(0.0)) + _RANGE_FLOOR_PCT)
+    log_range = F.log(clamped("range_pct", _RANGE_CEILING_PCT) + _RANGE_FLOOR_PCT)
     jumps = F.count_if(F.col("range_pct") > threshold_pct).over(minute_frame(1, horizon_minutes))
     minutes = with_margins(minute_ranges(bars), before=LOOKBACK_MINUTES, after=horizon_minutes)
     minutes = minutes.withColumns({**trailing_means(log_range), "jump_ahead": jumps > 0})
