@@ -1,10 +1,12 @@
 import shlex
+from pathlib import Path
 
 import pytest
 
 from tests.compare import tuples
 from tests.rows import bar, message, quote_body, response, trade_frame, write_tables
 from tickloom import cli
+from tickloom.queries.catalog import QUERIES
 from tickloom.sources.gold import Gold
 
 
@@ -57,6 +59,20 @@ def test_a_stream_and_a_report_leave_their_tables(spark, lake, run):
     assert tuples(spark.read.parquet(f"{lake}/assets"), "symbol") == [("ETHUSDT",)]
 
 
+def test_the_incremental_commands_keep_silver_and_gold(spark, lake, run):
+    run("backfill --input DATA/trade_messages.parquet --bronze LAKE/bronze")
+    run("follow-bronze --bronze LAKE/bronze --silver LAKE/silver --checkpoint LAKE/c")
+    run("merge-gold --bars LAKE/silver/price_aggregates --gold LAKE/gold --load-id live")
+    run("merge-gold --bars DATA/price_aggregates.parquet --gold LAKE/gold --load-id export")
+    facts = Gold(spark, f"{lake}/gold").star().with_dimensions()
+    assert tuples(facts, "symbol", "avg_price") == [("BTCUSDT", 112.5), ("ETHUSDT", 100)]
+
+
 def test_an_unknown_source_is_refused(run):
     with pytest.raises(SystemExit):
         run("silver kraken --bronze LAKE/bronze --silver LAKE/silver")
+
+
+def test_the_readme_describes_every_report():
+    readme = Path(cli.__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"- `{name}`:" not in readme] == []

@@ -148,7 +148,7 @@ def count_failures(
     """The number of ``failures`` of every check, passing ones included.
 
     The whole suite takes one pass over each table and one shuffle: every row hands each check the
-    value that it has to judge, and the values are counted per check.
+    value that it has to test, and the values are counted per check.
     """
     values = (
         _union(_handed_in(tables, checks, threshold_pct))
@@ -172,19 +172,19 @@ def _handed_in(
     tables: Tables, checks: Sequence[Check], threshold_pct: float
 ) -> Iterator[DataFrame]:
     """Rows of a ``check``'s number and a ``value``; ``is_parent`` marks those of parent tables."""
-    judged = defaultdict(list)
+    tested = defaultdict(list)
     for number, check in enumerate(checks):
-        value = _judged_value(check, threshold_pct).alias(str(number))
-        judged[check.table, False].append(value)
+        value = _tested_value(check, threshold_pct).alias(str(number))
+        tested[check.table, False].append(value)
         if check.parent is not None:
-            judged[check.parent, True].append(value)
-    for (table, is_parent), values in judged.items():
+            tested[check.parent, True].append(value)
+    for (table, is_parent), values in tested.items():
         rows = tables[table].select(values).unpivot([], None, "check", "value")
         yield rows.select(F.col("check").cast("int"), "value", F.lit(is_parent).alias("is_parent"))
 
 
-def _judged_value(check: Check, threshold_pct: float) -> Column:
-    """A key as text. Checks that judge a row on its own get a mark from each row that fails."""
+def _tested_value(check: Check, threshold_pct: float) -> Column:
+    """A key as text. Checks that test a row on its own get a mark from each row that fails."""
     value = F.col(check.column)
     if check.name == NOT_NULL:
         return F.when(value.isNull(), "fails")

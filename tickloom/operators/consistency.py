@@ -144,6 +144,5 @@ def reconcile_bars(ticks: DataFrame, bars: DataFrame) -> DataFrame:
         .when(F.col("silver_ticks") == bronze_ticks, "match")
         .otherwise("differs")
     )
-    # Only the feeds have ticks, so there is at most one row per feed and calendar date to send.
-    compared = minutes.join(F.broadcast(dates), ["source", "date"], "semi")
+    compared = lookup_join(minutes, checkpointed(dates), ["source", "date"], "semi")
     return compared.drop("date").withColumn("status", status)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import TRADES
-from tickloom.functions.columns import all_present
 from tickloom.operators.dedupe import first_per_key
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.parsing import MESSAGE_ORDER, parse_trades
-from tickloom.operators.records import envelope
+from tickloom.operators.records import envelope, unwrap
 from tickloom.operators.sketches import HOURLY_SKETCH_SCHEMA, hourly_trade_sketches
+from tickloom.session import checkpointed
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.table import ParquetTable
 
@@ -18,8 +19,7 @@ def backfill_trades(messages: DataFrame, bronze_root: str) -> str:
 
     A listener forgets its keys when it restarts, so repeats are dropped within a session only.
     """
-    trades = parse_trades(messages).select("session_id", *MESSAGE_ORDER, *TRADES.payload)
-    firsts = first_per_key(trades, [*TRADES.key, "session_id"], MESSAGE_ORDER)
+    firsts = _first_trades(messages, "session_id")
     bronze = Bronze(messages.sparkSession, bronze_root)
     return bronze.append(TRADES, envelope(firsts, TRADES, "received_at"))
 
@@ -27,16 +27,23 @@ def backfill_trades(messages: DataFrame, bronze_root: str) -> str:
 def append_missing_trades(messages: DataFrame, bronze_root: str) -> str:
     """Append the first arrival of each trade that Bronze lacks, and return the load id.
 
-    The stored keys and the incoming trades meet in one aggregation, so copies on either side are
-    thinned out before its only shuffle.
+    Only stored ids within a symbol's incoming range can block anything. As ids count upwards, that
+    leaves a short overlap, and the long history is read but never shuffled.
     """
     bronze = Bronze(messages.sparkSession, bronze_root)
-    keys = bronze.read(TRADES).select([f"payload.{name}" for name in TRADES.key])
-    incoming = parse_trades(messages).select(*MESSAGE_ORDER, *TRADES.payload)
-    both = incoming.unionByName(keys.where(all_present(*TRADES.key)), allowMissingColumns=True)
-    only_incoming = F.every(F.col("message_id").isNotNull())
-    firsts = first_per_key(both, TRADES.key, MESSAGE_ORDER, is_missing=only_incoming)
-    return bronze.append(TRADES, envelope(firsts.where("is_missing"), TRADES, "received_at"))
+    incoming = checkpointed(_first_trades(messages))
+    ranges = incoming.groupBy("symbol").agg(
+        F.min("trade_id").alias("low"), F.max("trade_id").alias("high")
+    )
+    stored = lookup_join(unwrap(bronze.read(TRADES)), checkpointed(ranges), ["symbol"])
+    overlap = stored.where("trade_id BETWEEN low AND high").select(*TRADES.key).distinct()
+    missing = lookup_join(incoming, checkpointed(overlap), TRADES.key, "anti")
+    return bronze.append(TRADES, envelope(missing, TRADES, "received_at"))
+
+
+def _first_trades(messages: DataFrame, *scope: str) -> DataFrame:
+    trades = parse_trades(messages).select(*scope, *MESSAGE_ORDER, *TRADES.payload)
+    return first_per_key(trades, [*TRADES.key, *scope], MESSAGE_ORDER)
 
 
 def summarise_trades(records: DataFrame, location: str) -> DataFrame:

@@ -15,20 +15,29 @@ from tickloom.sources.inputs import read_table, read_ticks
 
 
 def parse_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload and deduplication key of every raw frame that is a complete trade."""
+    """The payload and deduplication key of every raw frame that is a complete trade.
+
+    Control frames, other events and damaged trades give no row; resent trades all stay.
+    """
     trades = parsing.parse_trades(read_table(spark, data_dir, "trade_messages"))
     key = F.concat_ws(":", *TRADES.key).alias("dedupe_key")
     return trades.select("message_id", *TRADES.payload, key)
 
 
 def quote_response_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every poll as failed, malformed, throttled, missing or ok."""
+    """Every poll as failed, malformed, throttled, missing or ok.
+
+    The provider reports throttling inside successful replies, so the HTTP status is not enough.
+    """
     responses = parsing.classify_responses(read_table(spark, data_dir, "quote_responses"))
     return responses.select("response_id", "requested_symbol", "status")
 
 
 def parse_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload of every poll that brought a quote."""
+    """The payload of every poll that brought a quote.
+
+    Values stay text, as in Bronze, and an absent field is null.
+    """
     quotes = parsing.parse_quotes(read_table(spark, data_dir, "quote_responses"))
     return quotes.select("response_id", *QUOTES.payload)
 
@@ -40,30 +49,45 @@ def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's symbols as watched or not, with their records; silent symbols have none."""
+    """Each feed's symbols as watched or not, with their records; silent symbols have none.
+
+    It shows mistyped list entries, and symbols that arrive although nobody asked for them.
+    """
     watchlists = read_table(spark, data_dir, "watchlists")
     return watchlist_coverage(watchlists, read_ticks(spark, data_dir))
 
 
 def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first-seen Bronze record of each trade, and all records without a key."""
+    """The first-seen Bronze record of each trade, and all records without a key.
+
+    Bronze is written at least once, so a restart leaves some trades in it twice.
+    """
     return dedupe.dedupe_trades(read_table(spark, data_dir, "bronze_trades"))
 
 
 def dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first-seen Bronze quote per symbol, trading day and price."""
+    """The first-seen Bronze quote per symbol, trading day and price.
+
+    A poller gets the same quote again and again while the market is closed.
+    """
     return dedupe.dedupe_quotes(read_table(spark, data_dir, "bronze_quotes"))
 
 
 def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill an empty Bronze from the captured frames, and return its records."""
+    """Backfill an empty Bronze from the captured frames, and return its records.
+
+    Repeats are dropped within a listener's session only, just as the listener would have.
+    """
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
     backfill_trades(read_table(spark, data_dir, "trade_messages"), bronze.root)
     return bronze.read_unwrapped(TRADES)
 
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived Bronze files, and read each source's with its declared schema."""
+    """Restore the archived Bronze files, and read each source's with its declared schema.
+
+    A broken line gives a row of nulls and unknown fields are ignored, so no file blocks a read.
+    """
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
     bronze.import_lines(read_table(spark, data_dir, "bronze_lines"))
     trades, quotes = (
@@ -78,7 +102,10 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_resume_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the Bronze trades, append the captured trades that they lack, and return those."""
+    """Store the Bronze trades, append the captured trades that they lack, and return those.
+
+    A restarted listener has forgotten its keys and would otherwise land resent trades again.
+    """
     bronze = Bronze(spark, scratch_folder(spark, "bronze"))
     bronze.append(TRADES, with_ingest_hour(read_table(spark, data_dir, "bronze_trades")))
     load_id = append_missing_trades(read_table(spark, data_dir, "trade_messages"), bronze.root)
@@ -86,11 +113,17 @@ def bronze_resume_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the Bronze files into daily typed tables, and return the ledger of their lines."""
+    """Compact the Bronze files into daily typed tables, and return the ledger of their lines.
+
+    Bad lines go to a quarantine, and the ledger proves that none went missing.
+    """
     lines = read_table(spark, data_dir, "bronze_lines")
     return compact_bronze(lines, scratch_folder(spark, "compacted")).ledger.read()
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload fields that Bronze holds each day, beside those that are declared."""
+    """The payload fields that Bronze holds each day, beside those that are declared.
+
+    Bronze takes any field but is read with a fixed schema, so a new one would go unnoticed.
+    """
     return bronze_audit.schema_drift(read_table(spark, data_dir, "bronze_lines"))

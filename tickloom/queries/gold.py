@@ -24,27 +24,39 @@ from tickloom.sources.inputs import read_bars, read_table
 
 
 def stg_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver one to one, with the key of symbol and minute."""
+    """Silver one to one, with the key of symbol and minute.
+
+    The key ignores the source, so bars that share a symbol and minute share it.
+    """
     return star.staged_ticks(read_bars(spark, data_dir))
 
 
 def dim_ativo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The asset dimension."""
+    """The asset dimension: every symbol with its key and asset class.
+
+    Pairs that end in ``USDT`` are crypto, and everything else counts as an equity.
+    """
     return star.asset_dimension(read_bars(spark, data_dir))
 
 
 def dim_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension."""
+    """The time dimension: every observed minute with its key and calendar fields.
+
+    Minutes without a bar are not filled in.
+    """
     return star.time_dimension(read_bars(spark, data_dir))
 
 
 def fct_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price fact, without storing it."""
+    """The price fact: one row per bar, with its dimensions' keys and its range in percent."""
     return star.price_fact(read_bars(spark, data_dir)).select(*FACT_COLUMNS)
 
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the star, and return its fact."""
+    """Build and store the star, and return its fact.
+
+    The three tables are replaced in full, so a rebuild gives the same rows.
+    """
     return _built_gold(spark, data_dir).fact.read().select(*FACT_COLUMNS)
 
 
@@ -63,7 +75,10 @@ def gold_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the quote bars and then all other bars into an empty star, and return its fact."""
+    """Upsert the quote bars and then all other bars into an empty star, and return its fact.
+
+    The bar with the most ticks wins each asset and minute, whatever the order of the loads.
+    """
     gold, bars = Gold(spark, scratch_folder(spark, "gold")), read_bars(spark, data_dir)
     is_quote = F.col("source").eqNullSafe(QUOTES.source)
     merge_into_star(bars.where(is_quote), gold, "quotes")
@@ -72,18 +87,27 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all price-history lookups, from the fact and its dimensions."""
+    """The answers to all price-history lookups, from the fact and its dimensions.
+
+    Each lookup asks for one symbol's bars between two inclusive bounds.
+    """
     lookups = read_table(spark, data_dir, "price_lookups")
     return answer_lookups(Star.of(read_bars(spark, data_dir)).for_joins(), lookups)
 
 
 def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity by asset class, weekday and hour, with subtotals."""
+    """Activity by asset class, weekday and hour, with subtotals.
+
+    It shows when each market is busy, and when its anomalies happen.
+    """
     return star.calendar_activity(read_bars(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that occur more than once in staging and the star."""
+    """The key values that occur more than once in staging and the star.
+
+    They come from bars that were copied twice, and from symbols that are in both feeds.
+    """
     return checks.unique_violations(_tables(spark, data_dir))
 
 
@@ -93,35 +117,50 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_jump_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows whose price moved more than 10% within the minute."""
+    """The fact rows whose price moved more than 10% within the minute.
+
+    A jump may be a real market event, so it is a signal to diagnose and fails no job.
+    """
     return checks.price_jumps(fct_price_ticks(spark, data_dir))
 
 
 def gold_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, run all checks into the audit table, and return this run's outcomes."""
+    """Build the star, run all checks into the audit table, and return this run's outcomes.
+
+    Passing checks are recorded too, so that the audit shows when a fault began and ended.
+    """
     gold = _built_gold(spark, data_dir)
     outcomes = gold.check_results(check_star(SILVER_TABLE, gold))
     return outcomes.select("table_name", "column_name", "check_name", "severity", "failures")
 
 
 def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks that failed in each dataset's latest run."""
+    """The checks that failed in each dataset's latest run.
+
+    They are where a diagnosis starts.
+    """
     return audit.failed_checks(read_table(spark, data_dir, "check_results"))
 
 
 def check_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each check kept failing, and when it recovered."""
+    """How long each check kept failing, and when it recovered.
+
+    A long streak is a lasting fault, and a short one a passing signal.
+    """
     return audit.failure_streaks(read_table(spark, data_dir, "check_results"))
 
 
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each price anomaly with its surroundings and the shift in price across it, unstored."""
+    """Each price anomaly with its surroundings and the shift in price across it."""
     derived = Star.of(read_bars(spark, data_dir)).for_joins()
     return diagnosis.anomaly_context(derived, diagnosis.failed_minutes(derived))
 
 
 def diagnose_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, store a finding for each price anomaly, and return the findings."""
+    """Build the star, store a finding for each price anomaly, and return the findings.
+
+    A finding sets the anomaly against its asset's prices and volatility within 30 minutes.
+    """
     gold = _built_gold(spark, data_dir)
     report_anomalies(gold)
     return gold.reports.read().select(*diagnosis.FINDING_COLUMNS)
@@ -136,7 +175,10 @@ def anomaly_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_prose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and check the star, and explain each failure as a market event or a data fault."""
+    """Build and check the star, and explain each failure as a market event or a data fault.
+
+    Fixed rules give the verdict, and each report quotes the evidence for it.
+    """
     gold, history = _built_gold(spark, data_dir), read_table(spark, data_dir, "check_results")
     return explain_run(gold, check_star(SILVER_TABLE, gold), history).drop("run_id")
 

@@ -12,17 +12,26 @@ from tickloom.sources.inputs import read_bars, read_table, read_ticks
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's 5, 15 and 60-minute moving average."""
+    """Each asset's 5, 15 and 60-minute moving average.
+
+    The spans are clock time, so a missing minute is skipped rather than made up for.
+    """
     return prices.moving_averages(read_bars(spark, data_dir))
 
 
 def gap_filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's price on a minute grid, carried over the first 15 minutes of a gap."""
+    """Each asset's price on a minute grid, carried over the first 15 minutes of a gap.
+
+    Assets can then be compared minute by minute, without a stale price posing as current.
+    """
     return prices.gap_filled_prices(read_bars(spark, data_dir))
 
 
 def between_bar_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves of more than 10% from one bar to the next."""
+    """Moves of more than 10% from one bar to the next.
+
+    The price-jump check looks within single bars and cannot see these.
+    """
     return prices.between_bar_jumps(read_bars(spark, data_dir))
 
 
@@ -32,43 +41,67 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's daily volatility of returns and its deepest fall."""
+    """Each asset's daily volatility of returns and its deepest fall.
+
+    A bar's own volatility is in units of its price; these figures compare across assets.
+    """
     return prices.daily_realized_volatility(read_bars(spark, data_dir))
 
 
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's exponentially weighted volatility, and how surprising each move was."""
+    """Each asset's exponentially weighted volatility, and how surprising each move was.
+
+    A move is judged against what was normal just before it, not against a fixed threshold.
+    """
     return prices.ewma_volatility(read_bars(spark, data_dir))
 
 
 def outlier_clipped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly statistics of the trade prices that remain after outliers are removed."""
+    """Hourly statistics of the trade prices that remain after outliers are removed.
+
+    One large misprint can mask a smaller one, so the removal is repeated.
+    """
     hours = outliers.clipped_prices(read_ticks(spark, data_dir, [TRADES]))
     return hours.withColumnRenamed("window_start", "hour_start")
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three assets that move most like each asset."""
+    """The three assets that move most like each asset.
+
+    If they stayed calm during one of its anomalies, the data is the likelier cause.
+    """
     return correlation.correlated_peers(read_bars(spark, data_dir))
 
 
 def correlated_asset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of assets that move together."""
+    """The groups of assets that move together.
+
+    They classify assets more finely than the suffix of a symbol can.
+    """
     return correlation.correlated_groups(read_bars(spark, data_dir))
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's nearby anomalies, merged into episodes."""
+    """Each asset's nearby anomalies, merged into episodes.
+
+    One event then raises one alert, however many minutes it lasts.
+    """
     return anomalies.anomaly_episodes(read_bars(spark, data_dir))
 
 
 def anomaly_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of an asset class jumped in the same minute."""
+    """How much of an asset class jumped in the same minute.
+
+    A broad jump is a market event, while a lone one may be a fault.
+    """
     return anomalies.anomaly_breadth(read_bars(spark, data_dir))
 
 
 def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each anomaly with the incident that links it to others across assets and time."""
+    """Each anomaly with the incident that links it to others across assets and time.
+
+    An incident needs to be diagnosed only once.
+    """
     return anomalies.anomaly_incidents(read_bars(spark, data_dir))
 
 
@@ -78,7 +111,10 @@ def anomaly_tick_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes with over three times the asset's recent volatility."""
+    """Minutes with over three times the asset's recent volatility.
+
+    Each says whether it coincides with a price jump.
+    """
     return anomalies.volatility_spikes(read_bars(spark, data_dir))
 
 
@@ -88,20 +124,32 @@ def approx_range_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast of the next minute's range over the last two days, beside the outcome."""
+    """The forecast of the next minute's range over the last two days, beside the outcome.
+
+    The model is trained on the earlier days, and is a baseline for judging anomalies.
+    """
     return forecast_ranges(read_bars(spark, data_dir))
 
 
 def anomaly_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a price jump within 15 minutes over the last two days, beside the outcome."""
+    """The chance of a price jump within 15 minutes over the last two days, beside the outcome.
+
+    The model is trained on the earlier days, and says what to watch until the next refresh.
+    """
     return jump_risks(read_bars(spark, data_dir))
 
 
 def market_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset-hour in one of four regimes, from calm to turbulent."""
+    """Each asset-hour in one of four regimes, from calm to turbulent.
+
+    An anomaly in a calm hour is more suspect than one in a turbulent hour.
+    """
     return market_regimes(read_bars(spark, data_dir))
 
 
 def unusual_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each bar is for its asset, and which the 10% rule misses."""
+    """How unusual each bar is for its asset, and which the 10% rule misses.
+
+    The score weighs ticks, volume, range and volatility together.
+    """
     return unusual_bars(read_bars(spark, data_dir))

@@ -10,60 +10,93 @@ from tickloom.sources.inputs import read_bars, read_table, read_ticks
 
 
 def trade_ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every frame, per listener session and hour."""
+    """What became of every frame, per listener session and hour.
+
+    The outcomes add up to all frames, so nothing is dropped unseen.
+    """
     messages = read_table(spark, data_dir, "trade_messages")
     return feed_health.ingest_funnel(messages, read_table(spark, data_dir, "watchlists"))
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades that were lost, as holes in each symbol's ids."""
+    """The trades that were lost, as holes in each symbol's ids.
+
+    The exchange numbers each symbol's trades in turn, so a disconnect leaves a hole.
+    """
     return feed_health.trade_id_gaps(read_table(spark, data_dir, "bronze_trades"))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps of five minutes or more, and how much of each was an outage of the whole feed."""
+    """Gaps of five minutes or more, and how much of each was an outage of the whole feed.
+
+    That tells a quiet symbol from a broken listener or poller.
+    """
     return feed_health.feed_outages(read_bars(spark, data_dir))
 
 
 def symbol_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each symbol last landed in Bronze, and whether it has gone stale."""
+    """When each symbol last landed in Bronze, and whether it has gone stale.
+
+    It is judged against the newest arrival, so the answer does not depend on the clock.
+    """
     return feed_health.symbol_freshness(read_ticks(spark, data_dir, FEEDS, "ingested_at"))
 
 
 def poll_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each poller's daily breaches of the provider's request limits."""
+    """Each poller's daily breaches of the provider's request limits.
+
+    They are 5 requests a minute and 25 a day; a pause of 12 seconds keeps within the first.
+    """
     return feed_health.poll_rate_audit(read_table(spark, data_dir, "quote_responses"))
 
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the time that trades take to reach Bronze."""
+    """Estimated percentiles of the time that trades take to reach Bronze.
+
+    They tell how long a bar can still change after its minute has ended.
+    """
     return sketches.ingest_lag(read_table(spark, data_dir, "bronze_trades"))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per ingest hour, and estimate distinct trades at each level from them."""
+    """Store a sketch per ingest hour, and estimate distinct trades at each level from them.
+
+    Counts of distinct values cannot be added up across hours, but sketches can be merged.
+    """
     records = read_table(spark, data_dir, "bronze_trades")
     return sketches.distinct_trades(summarise_trades(records, scratch_folder(spark, "sketches")))
 
 
 def quote_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol and trading day, the quotes that contradict themselves or earlier ones."""
+    """Per symbol and trading day, the quotes that contradict themselves or earlier ones.
+
+    The stated change must match the prices, and the running volume must never fall.
+    """
     return consistency.quote_consistency(read_table(spark, data_dir, "bronze_quotes"))
 
 
 def cross_feed_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For symbols in both feeds, each quote against the latest trade before it."""
+    """For symbols in both feeds, each quote against the latest trade before it.
+
+    A ratio far from 1 means that one feed is wrong, or that two assets share a name.
+    """
     trades = read_table(spark, data_dir, "bronze_trades")
     return consistency.cross_feed_divergence(trades, read_table(spark, data_dir, "bronze_quotes"))
 
 
 def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synced bars against Bronze's ticks: missing, extra, doubled, differing or matching."""
+    """The synced bars against Bronze's ticks: missing, extra, doubled, differing or matching.
+
+    Only dates on which a source has both are compared.
+    """
     return consistency.reconcile_bars(read_ticks(spark, data_dir), read_bars(spark, data_dir))
 
 
 def late_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade bars that late trades changed after a refresh had published them."""
+    """The trade bars that late trades changed after a refresh had published them.
+
+    They show what a refresh misses, price jumps included.
+    """
     return blind_spots.late_corrections(read_table(spark, data_dir, "bronze_trades"))
 
 
@@ -73,5 +106,8 @@ def quote_dedupe_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that are in both feeds, in the wrong asset class, or respellings of others."""
+    """The symbols that are in both feeds, in the wrong asset class, or respellings of others.
+
+    They explain failed uniqueness checks, and assets whose history is split in two.
+    """
     return blind_spots.symbol_conflicts(read_bars(spark, data_dir))

@@ -16,7 +16,10 @@ from tickloom.sources.silver import Silver
 
 
 def normalized_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades and quotes as one table of typed ticks."""
+    """Trades and quotes as one table of typed ticks.
+
+    A trade is timed by the exchange and a quote by its arrival. Unreadable values are null.
+    """
     return read_ticks(spark, data_dir)
 
 
@@ -31,7 +34,10 @@ def quote_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute bars of both feeds."""
+    """The one-minute bars of both feeds.
+
+    Repeated and late ticks all count, and a minute without ticks has no bar.
+    """
     return bars.make_bars(normalized_ticks(spark, data_dir))
 
 
@@ -61,7 +67,10 @@ def silver_replace_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after its trade bars were replaced by bars with the new column ``notional``."""
+    """Silver after its trade bars were replaced by bars with the new column ``notional``.
+
+    The table gains the column without a rewrite of the other rows, which read null in it.
+    """
     silver = _restored_silver(spark, data_dir)
     valued = bars.make_bars(trade_ticks(spark, data_dir), notional=bars.notional())
     silver.replace_source(TRADES, valued)
@@ -69,24 +78,36 @@ def silver_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_silver_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after its trade bars were rebuilt from the Bronze files."""
+    """Silver after its trade bars were rebuilt from the Bronze files.
+
+    Recomputing the whole source puts late trades in their bars and makes a rerun harmless.
+    """
     return _rebuilt_silver(spark, data_dir, TRADES)
 
 
 def bronze_to_silver_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after its quote bars were rebuilt from the Bronze files."""
+    """Silver after its quote bars were rebuilt from the Bronze files.
+
+    The bars of the other sources stay as they are.
+    """
     return _rebuilt_silver(spark, data_dir, QUOTES)
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A Silver that grew from the Bronze trades one ingest date at a time."""
+    """A Silver that grew from the Bronze trades one ingest date at a time.
+
+    Each day corrects the bars of its late trades, without a second read of the earlier days.
+    """
     records = with_ingest_hour(read_table(spark, data_dir, "bronze_trades"))
     silver = add_daily_deliveries(records, TRADES.source, scratch_folder(spark, "silver"))
     return silver.read().select(*bars.BAR_COLUMNS, "deliveries")
 
 
 def silver_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the warehouse's copy with the bars of both feeds, and return what happened to each."""
+    """Sync the warehouse's copy with the bars of both feeds, and return what happened to each.
+
+    A copy that was kept by hand gathers missing, doubled and outdated bars.
+    """
     silver = Silver(spark, scratch_folder(spark, "silver"))
     fill_silver = partial(silver.load, silver_bars(spark, data_dir))
     copy, _ = run_together(spark, [partial(_restored_silver, spark, data_dir), fill_silver])
@@ -94,28 +115,43 @@ def silver_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most recent bars."""
+    """The 20 most recent bars.
+
+    A glance at them tells whether the last load arrived.
+    """
     return bars.latest_bars(read_bars(spark, data_dir))
 
 
 def hourly_bar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly bars with the statistics that the underlying ticks would give."""
+    """Hourly bars with the statistics that the underlying ticks would give.
+
+    Averaging the minutes' own means and deviations would overweight the quiet ones.
+    """
     hours = bars.roll_up(read_bars(spark, data_dir))
     return hours.withColumnRenamed("window_start", "hour_start")
 
 
 def deduped_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade bars that count each trade once, and what replays would have added."""
+    """Trade bars that count each trade once, and what replays would have added.
+
+    The ordinary bars count every Bronze record, so this measures how inflated they are.
+    """
     return bars.bars_without_replays(read_table(spark, data_dir, "bronze_trades"))
 
 
 def trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute candles of the deduplicated trades."""
+    """Five-minute candles of the deduplicated trades.
+
+    They add what bars lack: open, close, the weighted price, and volume by side.
+    """
     return bars.trade_candles(read_table(spark, data_dir, "bronze_trades"))
 
 
 def quote_volume_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes' running daily volume as volume per minute."""
+    """The quotes' running daily volume as volume per minute.
+
+    Unlike the running total, these amounts can be summed like the volume of trades.
+    """
     return bars.quote_volume_increments(read_table(spark, data_dir, "bronze_quotes"))
 
 

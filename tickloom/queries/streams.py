@@ -21,12 +21,18 @@ from tickloom.streaming.silver import start_silver_updates
 
 
 def stream_ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze records that the stream of raw trade frames lands."""
+    """The Bronze records that the stream of raw trade frames lands.
+
+    Other frames, unwatched symbols and resent trades are dropped on the way.
+    """
     return _ingested(spark, data_dir, TRADES, "trade_messages")
 
 
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze records that the stream of poll responses lands."""
+    """The Bronze records that the stream of poll responses lands.
+
+    Failed, throttled, empty, unwatched and repeated responses are dropped on the way.
+    """
     return _ingested(spark, data_dir, QUOTES, "quote_responses")
 
 
@@ -40,7 +46,10 @@ def feeds_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trade, how many Bronze records arrived and how many the stream passed on."""
+    """Per trade, how many Bronze records arrived and how many the stream passed on.
+
+    Each trade passes exactly once, and a record without a key always does.
+    """
     location = _catch_up(spark, dedupe.start_record_dedupe, data_dir, "bronze_trades")
     arrived = read_table(spark, data_dir, "bronze_trades")
     passed = dedupe.unique_records_table(spark, location).read()
@@ -48,14 +57,20 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trade, how many frames arrived and how many a stream with ten minutes' memory passed."""
+    """Per trade, how many frames arrived and how many a stream with ten minutes' memory passed.
+
+    Forgetting old keys keeps the state of an endless stream from growing.
+    """
     location = _catch_up(spark, dedupe.start_bounded_dedupe, data_dir, "trade_messages")
     arrived = parse_trades(read_table(spark, data_dir, "trade_messages"))
     return _pass_counts(arrived, dedupe.recent_trades_table(spark, location).read())
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived Bronze files, and return the Silver that a stream makes of them."""
+    """Restore the archived Bronze files, and return the Silver that a stream makes of them.
+
+    Each new file is folded into the stored bars, however late its ticks are.
+    """
     lake = scratch_folder(spark, "lake")
     bronze_root, location = f"{lake}/bronze", f"{lake}/silver"
     Bronze(spark, bronze_root).import_lines(read_table(spark, data_dir, "bronze_lines"))
@@ -65,13 +80,19 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the trade stream raises when a minute's range passes 10%."""
+    """The alerts that the trade stream raises when a minute's range passes 10%.
+
+    An alert comes with the very trade that causes it, long before the next refresh.
+    """
     location = _catch_up(spark, alerts.start_price_jump_alerts, data_dir, "trade_messages")
     return alerts.alerts_table(spark, location).read()
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's latest quote."""
+    """Each symbol's latest quote.
+
+    An older quote that arrives later never overwrites a newer one.
+    """
     location = _catch_up(spark, latest_quotes.start_latest_quotes, data_dir, "quote_responses")
     return latest_quotes.read_latest_quotes(spark, location)
 
@@ -83,7 +104,10 @@ def stream_moving_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subscription's unbroken stretches of traffic."""
+    """Each subscription's unbroken stretches of traffic.
+
+    The pauses between them are the silences and reconnects.
+    """
     location = _catch_up(spark, uptime.start_feed_uptime, data_dir, "trade_messages")
     return uptime.read_stretches(spark, location)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feeds import TRADES
-from tickloom.functions.clock import SECOND, period_number, utc_date
+from tickloom.functions.clock import HOUR, SECOND, period_number
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, change_pct, range_pct
 from tickloom.operators.dedupe import first_per_key
 from tickloom.operators.joins import lookup_join
@@ -22,7 +22,7 @@ _ALERT_SCHEMA = (
     "symbol string, window_start timestamp, message_id bigint, alerted_at timestamp, "
     "min_price double, max_price double, price_range_pct double"
 )
-_RANGE_SCHEMA = "symbol string, window_start timestamp, low double, high double, bar_date date"
+_RANGE_SCHEMA = "symbol string, window_start timestamp, low double, high double, epoch_hour bigint"
 
 
 def alerts_table(spark: SparkSession, location: str) -> ParquetTable:
@@ -40,18 +40,18 @@ def start_price_jump_alerts(
     """
     spark = messages.sparkSession
     alerts = alerts_table(spark, location)
-    extremes = ParquetTable(spark, location, "minute_extremes", _RANGE_SCHEMA, ["bar_date"])
+    extremes = ParquetTable(spark, location, "minute_extremes", _RANGE_SCHEMA, ["epoch_hour"])
     ticks = with_window_start(payload_ticks(parse_trades(messages), TRADES, *MESSAGE_ORDER))
     priced = ticks.where(F.col("price") > 0).select(*ASSET_MINUTE, *MESSAGE_ORDER, "price")
 
     def raise_alerts(batch: DataFrame, _: str) -> None:
         finish_interrupted_merge(extremes)
         with cached(batch) as trades, cached(_extremes(trades, "price", "price")) as new:
-            dates = extremes.partitions_of(new)
-            with cached(_crossing_minutes(extremes.read(dates), new, threshold_pct)) as minutes:
+            hours = extremes.partitions_of(new)
+            with cached(_crossing_minutes(extremes.read(hours), new, threshold_pct)) as minutes:
                 crossings = _first_crossings(trades, minutes, threshold_pct)
                 alerts.append_missing(crossings, ASSET_MINUTE)
-            merge(extremes, new, _widened, partitions=dates)
+            merge(extremes, new, _widened, partitions=hours)
 
     return run.start_loads(priced, raise_alerts)
 
@@ -62,7 +62,7 @@ def _widened(known: DataFrame, new: DataFrame) -> DataFrame:
 
 def _extremes(rows: DataFrame, low: str, high: str) -> DataFrame:
     minutes = rows.groupBy(*ASSET_MINUTE).agg(F.min(low).alias("low"), F.max(high).alias("high"))
-    return minutes.withColumn("bar_date", utc_date("window_start"))
+    return minutes.withColumn("epoch_hour", period_number("window_start", HOUR))
 
 
 def _crosses(low: Column, high: Column, threshold_pct: float) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feeds import TRADES
-from tickloom.functions.clock import MINUTE, micros, micros_between, utc_date
+from tickloom.functions.clock import HOUR, MINUTE, micros, micros_between, period_number
 from tickloom.operators.parsing import parse_trades
 from tickloom.operators.star import ASSET_MINUTE
 from tickloom.operators.ticks import payload_ticks
@@ -17,12 +17,12 @@ from tickloom.streaming.runtime import StreamRun, duration
 
 _SCHEMA = (
     "symbol string, window_start timestamp, window_end timestamp, tick_count bigint, "
-    "avg_price double, price_volatility double, start_date date"
+    "avg_price double, price_volatility double, epoch_hour bigint"
 )
 
 
 def read_moving_stats(spark: SparkSession, location: str) -> DataFrame:
-    return _table(spark, location).read().drop("start_date")
+    return _table(spark, location).read().drop("epoch_hour")
 
 
 def start_moving_stats(
@@ -35,7 +35,8 @@ def start_moving_stats(
     """Keep the mean and volatility of windows that slide by the minute in ``moving_stats``.
 
     A trade counts if its time is within ``max_delay`` of its arrival, either way. A trade that is
-    late can follow one that is early, so a window is forgotten after twice that delay.
+    late can follow one that is early, so a window is forgotten after twice that delay. The table
+    is partitioned by hour, so a live batch rewrites no more than two of them.
     """
     table = _table(messages.sparkSession, location)
     timely = F.abs(micros_between("event_time", "received_at")) <= micros(max_delay)
@@ -50,11 +51,11 @@ def start_moving_stats(
             F.stddev_samp("price").alias("price_volatility"),
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .withColumn("start_date", utc_date("window_start"))
+        .withColumn("epoch_hour", period_number("window_start", HOUR))
         .drop("window")
     )
     return run.start_loads(windows, lambda rows, _: upsert(table, rows, ASSET_MINUTE))
 
 
 def _table(spark: SparkSession, location: str) -> ParquetTable:
-    return ParquetTable(spark, location, "moving_stats", _SCHEMA, ["start_date"])
+    return ParquetTable(spark, location, "moving_stats", _SCHEMA, ["epoch_hour"])
