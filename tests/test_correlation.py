@@ -3,7 +3,7 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.odd_market import odd_market
-from tests.rows import bar, bars_frame, write_tables
+from tests.rows import DAY_MINUTES, bar, bars_frame, write_tables
 from tickloom.operators.correlation import correlated_groups, correlated_peers
 from tickloom.queries.market_sql import CORRELATED_ASSET_GROUPS, CORRELATED_PEERS
 from tickloom.sources.inputs import read_bars
@@ -26,6 +26,23 @@ def test_small_tiles_give_what_comparing_all_pairs_gives(spark, tmp_path, operat
     assert_same_rows(operator(read_bars(spark, data_dir), block_symbols=2), expected)
 
 
+@pytest.mark.parametrize("block_symbols", [4, 100])
+def test_sums_carry_over_months_in_which_symbols_come_and_go(spark, tmp_path, block_symbols):
+    random = np.random.default_rng(1)
+    rows = [
+        bar(f"S{number}", day * DAY_MINUTES + 15 * period, random.lognormal())
+        for day in range(0, 240, 20)
+        for number in random.choice(14, 6, replace=False)
+        for period in range(7)
+    ]
+    session, data_dir = spark.newSession(), write_tables(tmp_path, price_aggregates=rows)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    expected = run_sql(CORRELATED_PEERS, data_dir)
+    assert expected.num_rows >= 30
+    peers = correlated_peers(read_bars(session, data_dir), block_symbols=block_symbols)
+    assert_same_rows(peers, expected)
+
+
 def test_constant_and_short_series_have_no_peers(spark):
     moves = np.random.default_rng(1).normal(0, 0.01, 10)
     rows = quarter_hours("UP", moves) + quarter_hours("DOWN", -moves)

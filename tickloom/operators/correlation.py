@@ -1,18 +1,20 @@
 """Which assets move together, judged by the exact correlation of their quarter-hour returns.
 
 Pairs of symbols never become rows. The symbols are hashed into blocks of bounded size, a task
-multiplies the return matrices of two blocks, and it emits only a few rows per symbol.
+multiplies the return matrices of two blocks a few weeks at a time, and it emits only a few rows per
+symbol. Its memory therefore depends neither on the number of symbols nor on their history.
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_time
 from tickloom.operators.graph import connected_components
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.kernels import best_peers, spanning_links
+from tickloom.operators.kernels import TILE, best_peers, spanning_links
 from tickloom.operators.prices import minute_prices
 from tickloom.operators.sequences import in_own_day, minute_frame, with_margins
 from tickloom.session import checkpointed
@@ -20,9 +22,10 @@ from tickloom.session import checkpointed
 PERIOD_MINUTES = 15
 MIN_COMMON_PERIODS = 10
 
-# A block aims at this many symbols, or at fewer if their returns would exceed this many cells.
+# A task holds the returns of two blocks of about this many symbols, for this many days at a time.
 BLOCK_SYMBOLS = 1024
-_BLOCK_CELLS = 4_000_000
+_SPAN_DAYS = 32
+_SMALLEST_BLOCK = 128
 
 
 def correlated_peers(
@@ -32,8 +35,8 @@ def correlated_peers(
     block_symbols: int = BLOCK_SYMBOLS,
 ) -> DataFrame:
     """Each symbol's ``places`` most correlated peers, among all that share enough periods."""
-    candidates = _tiles(_daily_returns(bars), block_symbols).applyInPandas(
-        lambda tile: best_peers(tile, min_periods, places),
+    candidates = _tiles(_daily_returns(bars), block_symbols).mapInPandas(
+        partial(best_peers, min_periods=min_periods, places=places),
         "symbol string, peer string, correlation double, common_periods bigint",
     )
     ranking = Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer")
@@ -51,8 +54,8 @@ def correlated_groups(
 ) -> DataFrame:
     """Each priced symbol's group: all that chains of strong correlations join it to."""
     returns = _daily_returns(bars)
-    links = _tiles(returns, block_symbols).applyInPandas(
-        lambda tile: spanning_links(tile, min_periods, min_correlation),
+    links = _tiles(returns, block_symbols).mapInPandas(
+        partial(spanning_links, min_periods=min_periods, min_correlation=min_correlation),
         "symbol string, peer string",
     )
     linked = connected_components(links, "symbol", "peer").toDF("symbol", "group_symbol")
@@ -87,22 +90,23 @@ def _daily_returns(bars: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(returns: DataFrame, block_symbols: int) -> GroupedData:
-    """The returns grouped into tiles, such that any two symbols meet in exactly one."""
+def _tiles(returns: DataFrame, block_symbols: int) -> DataFrame:
+    """The returns sorted into tiles and spans, such that any two symbols meet in just one tile."""
     returns = returns.where(F.size("returns") > 0)
-    symbols, days = returns.select(F.count_distinct("symbol"), F.count_distinct("day")).first()
-    periods = max(1, days) * 24 * 60 // PERIOD_MINUTES
-    per_block = max(1, min(block_symbols, _BLOCK_CELLS // periods))
-    blocks = max(1, math.ceil(symbols / per_block))
+    symbols = returns.select(F.count_distinct("symbol")).first()[0]
+    cores = returns.sparkSession.sparkContext.defaultParallelism
+    # Each further block copies all returns once more, so there are only enough to fill the cores.
+    worthwhile = min(math.isqrt(2 * cores), symbols // _SMALLEST_BLOCK)
+    blocks = max(1, worthwhile, math.ceil(symbols / block_symbols))
 
     placed = (
         returns.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
+        .withColumn("span", F.floor(F.col("day") / _SPAN_DAYS))
         .drop("day", "partner")
     )
     # Tiles are heavy for their size in bytes, so keep adaptive execution from merging their tasks.
-    tiles = blocks * (blocks + 1) // 2
-    tasks = min(tiles, 8 * returns.sparkSession.sparkContext.defaultParallelism)
-    return placed.repartition(tasks, "low_block", "high_block").groupBy("low_block", "high_block")
+    tasks = min(blocks * (blocks + 1) // 2, 8 * cores)
+    return placed.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "span")

@@ -1,7 +1,9 @@
-"""Array steps that run inside tasks, each on one tile or chunk of bounded size."""
+"""Array steps that run inside tasks, each on one batch, chunk or tile of bounded size."""
 
 import sys
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -11,6 +13,11 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Frames = Iterator[pd.DataFrame]
+
+# The columns that name a tile of the correlation matrix: the two blocks of symbols that meet in it.
+TILE = ("low_block", "high_block")
+
 # A variance below this share of the mean square is rounding noise around a constant.
 _CONSTANT_SHARE = 1e-13
 
@@ -64,7 +71,7 @@ def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return roots
 
 
-def collapse_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def collapse_edges(batches: Frames) -> Frames:
     """Turn a chunk of ``low`` and ``high`` edges into each ``node`` and its least ``root``."""
     ends = [batch[["low", "high"]].to_numpy().ravel() for batch in batches]
     if ends:
@@ -73,67 +80,83 @@ def collapse_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes, "root": nodes[roots]})
 
 
-def best_peers(tile: pd.DataFrame, min_periods: int, places: int) -> pd.DataFrame:
-    """For each symbol of a tile, its ``places`` best-correlated peers on the other side."""
-    left, right, correlation, common = _correlate(tile, min_periods)
-    sides = [(left, right, correlation, common)]
-    if left is not right:
-        sides.append((right, left, correlation.T, common.T))
-    found = []
-    for symbols, peers, scores, periods in sides:
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-        row, column = np.repeat(np.arange(len(symbols)), best.shape[1]), best.ravel()
-        candidates = {
-            "symbol": symbols[row],
-            "peer": peers[column],
-            "correlation": scores[row, column],
-            "common_periods": periods[row, column].astype(np.int64),
-        }
-        found.append(pd.DataFrame(candidates))
-    return pd.concat(found).dropna(subset="correlation")
+def best_peers(batches: Frames, min_periods: int, places: int) -> Frames:
+    """For each symbol of each tile, its ``places`` best-correlated peers on the other side."""
+    for correlation, common in _correlated_tiles(batches, min_periods):
+        sides = [(correlation, common)]
+        if not correlation.index.equals(correlation.columns):
+            sides.append((correlation.T, common.T))
+        for scores, periods in sides:
+            best = np.argsort(-scores.to_numpy(), axis=1, kind="stable")[:, :places]
+            row, column = np.repeat(np.arange(len(scores)), best.shape[1]), best.ravel()
+            candidates = {
+                "symbol": scores.index[row],
+                "peer": scores.columns[column],
+                "correlation": scores.to_numpy()[row, column],
+                "common_periods": periods.to_numpy(np.int64)[row, column],
+            }
+            yield pd.DataFrame(candidates).dropna(subset="correlation")
+
+
+def spanning_links(batches: Frames, min_periods: int, min_correlation: float) -> Frames:
+    """At most one edge per symbol and tile, which together connect what its links connect."""
+    for correlation, _ in _correlated_tiles(batches, min_periods):
+        numbers, symbols = pd.factorize(correlation.index.append(correlation.columns), sort=True)
+        row, column = np.nonzero(correlation.to_numpy() >= min_correlation)
+        roots = least_connected(len(symbols), numbers[row], numbers[len(correlation) + column])
+        linked = roots != np.arange(len(symbols))
+        yield pd.DataFrame({"symbol": symbols[linked], "peer": symbols[roots[linked]]})
+
+
+def _correlated_tiles(batches: Frames, min_periods: int) -> Iterator[tuple[pd.DataFrame, ...]]:
+    """Per tile, the correlations between the symbols of its two blocks, and their common periods.
 
+    A correlation covers the periods that both symbols have, and is NaN where there are too few,
+    where either is constant over them, and between a symbol and itself.
+    """
+    for blocks, spans in groupby(_spans(batches), itemgetter(0)):
+        common, x, y, xx, yy, xy = _pairwise_sums((span for _, span in spans), blocks)
+        spread_x, spread_y = xx - x**2 / common, yy - y**2 / common
+        comparable = (spread_x > _CONSTANT_SHARE * xx) & (spread_y > _CONSTANT_SHARE * yy)
+        comparable &= common >= min_periods
+        if blocks[0] == blocks[1]:
+            comparable &= ~np.eye(len(common), dtype=bool)
+        correlation = (xy - x * y / common) / np.sqrt((spread_x * spread_y).where(comparable))
+        yield correlation.clip(-1, 1), common
 
-def spanning_links(tile: pd.DataFrame, min_periods: int, min_correlation: float) -> pd.DataFrame:
-    """At most one edge per symbol, which together connect what the tile's links connect."""
-    left, right, correlation, _ = _correlate(tile, min_periods)
-    numbers, symbols = pd.factorize(np.concatenate([left, right]), sort=True)
-    row, column = np.nonzero(correlation >= min_correlation)
-    roots = least_connected(len(symbols), numbers[row], numbers[len(left) + column])
-    linked = roots != np.arange(len(symbols))
-    return pd.DataFrame({"symbol": symbols[linked], "peer": symbols[roots[linked]]})
 
+def _spans(batches: Frames) -> Iterator[tuple[tuple[int, int], pd.DataFrame]]:
+    """Regroup sorted batches into the whole spans of each tile, with the tile's two blocks."""
+    pieces = (piece for batch in batches for piece in batch.groupby([*TILE, "span"], sort=False))
+    for (*blocks, _), parts in groupby(pieces, itemgetter(0)):
+        yield tuple(blocks), pd.concat(part for _, part in parts)
 
-def _correlate(tile: pd.DataFrame, min_periods: int) -> tuple[np.ndarray, ...]:
-    """The symbols of a tile's two sides, their correlations, and their common periods.
 
-    A correlation covers the periods that both symbols have, and is NaN where there are too few,
-    where either is constant over them, and between a symbol and itself.
+def _pairwise_sums(spans: Frames, blocks: tuple[int, int]) -> list[pd.DataFrame]:
+    """Sums of 1, x, y, xx, yy and xy over the periods in which a pair has both returns x and y.
+
+    Only one span is in memory at a time. Each symbol's returns are taken around the median of its
+    first span, so that a steady drift does not cancel their variance away.
     """
-    periods = np.unique(np.concatenate(tile["periods"].to_list()))
-    low, high = tile["low_block"].iat[0], tile["high_block"].iat[0]
-    left, x, has_x = side = _dense(tile[tile["block"] == low], periods)
-    right, y, has_y = side if low == high else _dense(tile[tile["block"] == high], periods)
-
-    common = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
-        correlation = (x @ y.T - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
-    varies = (spread_x > _CONSTANT_SHARE * squares_x) & (spread_y > _CONSTANT_SHARE * squares_y)
-    correlation = np.where(varies & (common >= min_periods), correlation.clip(-1, 1), np.nan)
-    if low == high:
-        np.fill_diagonal(correlation, np.nan)
-    return left, right, correlation, common
-
-
-def _dense(days: pd.DataFrame, periods: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A block's sorted symbols, their returns by period around their medians, and a 0/1 mask."""
-    numbers, symbols = pd.factorize(days["symbol"].to_numpy(), sort=True)
+    totals, centres = [], {}
+    for span in spans:
+        returns = _by_period(span)
+        centres = dict(zip(returns.index, np.nanmedian(returns, axis=1))) | centres
+        returns = returns.sub([centres[symbol] for symbol in returns.index], axis=0)
+        block_of = span.groupby("symbol")["block"].first()
+        (x, has_x), (y, has_y) = (
+            (side.fillna(0.0), side.notna().astype(float))
+            for side in (returns[block_of == blocks[0]], returns[block_of == blocks[1]].T)
+        )
+        sums = [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y]
+        totals = [total.add(new, fill_value=0) for total, new in zip(totals, sums)] or sums
+    return [total.fillna(0.0) for total in totals]
+
+
+def _by_period(days: pd.DataFrame) -> pd.DataFrame:
+    """Daily lists of returns as a table of sorted symbols by periods, with NaN in the gaps."""
+    rows, symbols = pd.factorize(days["symbol"], sort=True)
+    columns, periods = pd.factorize(np.concatenate(days["periods"].to_list()))
     returns = np.full((len(symbols), len(periods)), np.nan)
-    for row, own_periods, own_returns in zip(numbers, days["periods"], days["returns"]):
-        returns[row, np.searchsorted(periods, own_periods)] = own_returns
-    known = ~np.isnan(returns)
-    if len(symbols):
-        returns -= np.nanmedian(returns, axis=1, keepdims=True)
-    return symbols, np.where(known, returns, 0.0), known.astype(float)
+    returns[rows.repeat(days["periods"].map(len)), columns] = np.concatenate(days["returns"].array)
+    return pd.DataFrame(returns, symbols)
