@@ -2,20 +2,12 @@ import json
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
-from tests.rows import (
-    at,
-    bar,
-    bars_frame,
-    deliver,
-    message,
-    quote_body,
-    response,
-    trade_frame,
-)
+from tests.rows import at, bar, bars_frame, deliver, message, quote_body, response, trade_frame
 from tests.stops import stopped_at
-from tickloom.operators.star import STAGING
+from tickloom.operators.star import STAGING, Star
 from tickloom.plans import refresh
 from tickloom.plans.gold import build_gold, check_star, merge_into_star, report_anomalies
 from tickloom.plans.steps import IMMEDIATE, Steps
@@ -43,6 +35,17 @@ def test_a_build_replaces_the_whole_star_and_publishes_staging(spark, lake):
     assert tuples(star.fact, "price_tick_id") == tuples(spark.table(STAGING), "price_tick_id")
 
 
+def test_a_rebuild_that_fails_leaves_the_old_fact_readable(spark, lake):
+    gold = rebuilt(spark, lake, bar("A", 0, 1), bar("GONE", 1))
+    newer = bars_frame(spark, bar("A", 0, 2), bar("A", 60, 3)).repartition(2)
+    failing = newer.withColumn("avg_price", F.raise_error("unreadable").cast("double"))
+    with pytest.raises(Exception, match="unreadable"):
+        gold.replace_star(Star.of(failing))
+    assert tuples(gold.fact.read(), "avg_price") == [(1,), (100,)]
+    gold.replace_star(Star.of(newer))
+    assert tuples(gold.fact.read(), "avg_price") == [(2,), (3,)]
+
+
 def test_loads_give_the_same_star_in_any_order_and_when_repeated(spark, lake):
     loads = {
         "one": [bar("A", 0, 1, tick_count=5), bar("B", 0, 1, tick_count=None), bar(None, 0)],

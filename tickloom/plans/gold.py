@@ -16,7 +16,7 @@ from tickloom.operators.joins import without_keys_of
 from tickloom.operators.star import ASSET_MINUTE, STAGING, Star, fullest_facts, staged_ticks
 from tickloom.session import checkpointed, run_together
 from tickloom.sources.gold import Gold
-from tickloom.sources.inputs import read_as, table_path
+from tickloom.sources.inputs import read_bars
 from tickloom.sources.merge import merge
 from tickloom.sources.silver import Silver
 
@@ -25,9 +25,9 @@ SILVER_TABLE = "silver_price_aggregates"
 
 def register_silver(spark: SparkSession, location: str, name: str = SILVER_TABLE) -> str:
     """Name the bars at ``location``: Silver itself, or a folder with an export of it."""
-    table = Silver(spark, location).table
-    path = table.path if table.exists() else table_path(location, table.name)
-    read_as(spark, path, table.name).select(*BAR_COLUMNS).createOrReplaceTempView(name)
+    silver = Silver(spark, location)
+    bars = silver.read() if silver.table.exists() else read_bars(spark, location)
+    bars.createOrReplaceTempView(name)
     return name
 
 

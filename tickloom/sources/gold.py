@@ -8,6 +8,7 @@ from tickloom.functions.market import JUMP_THRESHOLD_PCT
 from tickloom.operators.star import Star
 from tickloom.session import run_together
 from tickloom.sources.inputs import AUDIT_SCHEMA, BAR_SCHEMA
+from tickloom.sources.merge import finish_interrupted_merge
 from tickloom.sources.table import ParquetTable
 
 DEFAULT_DATASET = "gold"
@@ -70,22 +71,34 @@ class Gold:
         self.ledger = table("runs", LEDGER_SCHEMA, ["run_no"])
 
     def replace_star(self, star: Star) -> None:
-        """Replace the fact and both dimensions in full.
-
-        The fact is partitioned by date, as Silver is, so it is written without a shuffle.
-        """
+        """Replace the fact and both dimensions in full."""
         run_together(
             self.spark,
             [
-                partial(self.fact.replace, star.fact, clustered=True),
+                partial(self._replace_fact, star.fact),
                 partial(self.assets.replace, star.assets),
                 partial(self.minutes.replace, star.minutes),
             ],
         )
 
     def star(self) -> Star:
+        """The stored star."""
         return Star(self.fact.read(), self.assets.read(), self.minutes.read())
 
     def check_results(self, run_id: str) -> DataFrame:
+        """The audit rows of one run."""
         audit = self.audit.read()
         return audit.where(audit.run_id == run_id)
+
+    def _replace_fact(self, facts: DataFrame) -> None:
+        """Write the fact without a shuffle: it is partitioned by date, as Silver is.
+
+        Unless a whole date has vanished, the old partitions stay readable until the new ones are
+        complete, and a rebuild that fails leaves them as they were.
+        """
+        finish_interrupted_merge(self.fact)
+        stored = set(self.fact.entries())
+        if stored and stored <= set(self.fact.partitions_of(facts)):
+            self.fact.replace_partitions(facts, clustered=True)
+        else:
+            self.fact.replace(facts, clustered=True)
