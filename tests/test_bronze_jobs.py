@@ -84,7 +84,7 @@ def test_plain_hourly_files_are_read_beside_loads(spark, lake):
 def test_a_load_id_cannot_point_outside_its_folder(spark, lake):
     records = with_ingest_hour(frame(spark, "bronze_trades", []))
     with pytest.raises(ValueError, match="load id"):
-        Bronze(spark, lake).write_load(TRADES, records, "../elsewhere")
+        Bronze(spark, lake).append_batch(TRADES, records, "../elsewhere")
 
 
 def lines_of(spark, file_path: str, texts: list[str]):

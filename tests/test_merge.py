@@ -74,6 +74,13 @@ def test_a_partition_that_was_lost_in_the_middle_of_the_copy_comes_back(table):
     assert tuples(table.read()) == [(1, "a", 11), (2, "b", 5)]
 
 
+def test_an_append_does_not_revive_the_files_of_one_that_died_before_its_commit(table):
+    new = rows(table, (1, "a", 1))
+    new.write.partitionBy("part").parquet(f"{table.path}/_temporary/0/task_of_a_dead_job")
+    table.append_missing(new, ["key"])
+    assert tuples(table.read()) == [(1, "a", 1)]
+
+
 def test_replacing_a_table_spares_whatever_else_its_location_holds(table):
     neighbour = Path(table.location, "notes.txt")
     neighbour.parent.mkdir()

@@ -17,6 +17,7 @@ from tickloom.feeds import QUOTES, TRADES
 from tickloom.functions.clock import MINUTE, SECOND
 from tickloom.operators.bars import BAR_COLUMNS
 from tickloom.operators.parsing import MESSAGE_ORDER, RESPONSE_ORDER
+from tickloom.operators.watchlists import configured_watchlists
 from tickloom.queries import streams_sql
 from tickloom.queries.shared_sql import PARSED_TRADES
 from tickloom.sources.bronze import Bronze
@@ -121,6 +122,26 @@ def test_silver_follows_hourly_files_in_any_order_and_counts_none_twice(spark, t
     assert_same_rows(Silver(spark, f"{lake}/silver").read().select(*BAR_COLUMNS), expected)
 
 
+def test_a_replayed_load_adds_only_what_is_missing_so_silver_counts_nothing_twice(spark, tmp_path):
+    def trade(number: int) -> dict:
+        return message(number, 3600 * number, trade_frame("BTCUSDT", number))
+
+    def ticks_in_silver() -> list[tuple]:
+        location, run = str(tmp_path / "silver"), StreamRun(str(tmp_path / "follower"))
+        start_silver_updates(spark, job.output, location, run).awaitTermination()
+        return tuples(Silver(spark, location).read(), "tick_count")
+
+    watchlists = [configured_watchlists(spark)]
+    job = Job(spark, tmp_path, ingest.start_trade_ingest, "trade_messages", watchlists)
+    job.take([trade(0), trade(1)])
+    forget_last_commit(tmp_path)
+    for never_committed in Path(job.output).glob("*/*/ingest_hour=0/*/*.json"):
+        never_committed.unlink()
+    assert ticks_in_silver() == [(1,)]
+    job.take([trade(2)])
+    assert ticks_in_silver() == [(3,)]
+
+
 def test_a_record_passes_once_and_unchanged_but_those_without_a_key_always_pass(spark, tmp_path):
     original, other = trade_record("A", 1, arrival="unreadable"), trade_record("a", 1)
     keyless = [trade_record("A", None), {}]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.feeds import FEEDS, Feed
+from tickloom.operators.joins import without_keys_of
 from tickloom.operators.records import (
     INGEST_HOUR,
     RECORD_FIELDS,
@@ -25,7 +26,7 @@ from tickloom.operators.records import (
 )
 from tickloom.session import run_together
 from tickloom.sources import files
-from tickloom.sources.table import no_rows
+from tickloom.sources.table import appending, no_rows
 
 _LOAD_ID = r"[A-Za-z0-9_.-]+"
 _TEXT_SCHEMA = "value string, ingest_date date, ingest_hour int, load_id string"
@@ -42,21 +43,30 @@ class Bronze:
     def append(self, feed: Feed, records: DataFrame) -> str:
         """Add ``records`` as a new load and return its id. No existing file is touched."""
         load_id = uuid.uuid4().hex
-        _record_writer(records, load_id).mode("append").save(self._folder(feed))
+        appending(_record_writer(records, load_id)).save(self._folder(feed))
         return load_id
 
-    def write_load(self, feed: Feed, records: DataFrame, load_id: str) -> None:
-        """Write ``records`` as the load ``load_id``; a retry takes the place of the first try."""
-        writer = _record_writer(records, load_id).mode("overwrite")
+    def append_batch(self, feed: Feed, records: DataFrame, batch_name: str) -> None:
+        """Add a stream's batch as a new load, whose id begins with ``batch_name``.
+
+        The load's folders are new, so the overwrite replaces nothing. Unlike an append, it is
+        staged apart from other writers, which lets a backfill run beside the stream.
+        """
+        writer = _record_writer(records, f"{batch_name}.{uuid.uuid4().hex[:8]}").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(self._folder(feed))
 
+    def unwritten(self, feed: Feed, records: DataFrame, batch_name: str) -> DataFrame:
+        """The ``records`` that no earlier try of the same batch has stored."""
+        written = self.read(feed).where(F.col("load_id").startswith(f"{batch_name}."))
+        return without_keys_of(records, written, ["payload"])
+
     def import_lines(self, lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
         """Restore archived ``file_path`` and ``line`` rows as files, broken lines included."""
 
         def restore(feed: Feed) -> None:
             own = with_path_hour(lines.where(F.col("file_path").startswith(f"{feed.source}/")))
             writer = _load_writer(own.select(*INGEST_HOUR, "line"), uuid.uuid4().hex)
-            writer.mode("append").text(self._folder(feed))
+            appending(writer).text(self._folder(feed))
 
         run_together(self.spark, [partial(restore, feed) for feed in feeds])
 

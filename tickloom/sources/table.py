@@ -1,5 +1,6 @@
 """A Parquet table: a folder, a declared schema, and Spark's ways of writing to it."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,6 +15,8 @@ from tickloom.sources import files
 
 # The folder name that Spark gives to a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The Hadoop setting whose number names the folder of a job's uncommitted files.
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -22,6 +25,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).limit(0).select(row).select("row.*")
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make ``writer`` append, and commit only its own files.
+
+    By default all jobs share one pending folder, so the files that a dead job left there would be
+    committed along with the next job's, and their rows would appear twice.
+    """
+    return writer.mode("append").option(_JOB_ATTEMPT, secrets.randbelow(2**31))
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """The table in the folder ``location/name``. It allows one writer at a time.
@@ -105,7 +117,7 @@ class ParquetTable:
             files.publish_text(self.spark, path, added.toNullable().toDDL())
 
     def append(self, rows: DataFrame) -> None:
-        _writer(rows, self.partition_by).mode("append").parquet(self.path)
+        appending(_writer(rows, self.partition_by)).parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key the table lacks, so that a rerun adds nothing."""

@@ -1,7 +1,7 @@
 """Continuous ingestion of both raw feeds into Bronze."""
 
+import itertools
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,13 @@ def start_quote_ingest(
 def _land(
     payloads: DataFrame, feed: Feed, order: Sequence[str], bronze_root: str, run: StreamRun
 ) -> StreamingQuery:
+    bronze, batches = Bronze(payloads.sparkSession, bronze_root), itertools.count()
+
+    def append(records: DataFrame, batch_name: str) -> None:
+        # The first batch after a start may be a replay, and its files may have been read already.
+        if next(batches) == 0:
+            records = bronze.unwritten(feed, records, batch_name)
+        bronze.append_batch(feed, records, batch_name)
+
     firsts = first_arrivals(payloads.select(*order, *feed.payload), feed.key, order)
-    write = partial(Bronze(payloads.sparkSession, bronze_root).write_load, feed)
-    return run.start_loads(envelope(firsts, feed, arrived_at=order[0]), write)
+    return run.start_loads(envelope(firsts, feed, arrived_at=order[0]), append)
