@@ -73,6 +73,11 @@ def test_an_unknown_source_is_refused(run):
         run("silver kraken --bronze LAKE/bronze --silver LAKE/silver")
 
 
+def test_a_stream_refuses_an_input_that_does_not_exist(run):
+    with pytest.raises(FileNotFoundError):
+        run("follow uptime --input DATA/mistyped.parquet --output LAKE --checkpoint LAKE/c")
+
+
 def test_the_readme_describes_every_report():
     readme = Path(cli.__file__).parents[1].joinpath("README.md").read_text("utf-8")
     assert [name for name in QUERIES if f"- `{name}`:" not in readme] == []

@@ -35,6 +35,12 @@ def test_a_rebuild_replaces_one_source_and_can_be_repeated(spark, lake, silver):
         assert symbols(silver) == ["NEW", "Q", "X", "X"]
 
 
+def test_a_mistyped_bronze_does_not_wipe_the_source(spark, lake, silver):
+    with pytest.raises(FileNotFoundError):
+        bronze_to_silver(spark, "binance", f"{lake}/mistyped", silver.location)
+    assert len(symbols(silver)) == 5
+
+
 def test_a_source_is_replaced_even_by_no_bars(spark, silver):
     silver.replace_source(TRADES, bars_frame(spark))
     assert symbols(silver) == ["Q", "X", "X"]

@@ -77,8 +77,6 @@ def compact_bronze(lines: DataFrame, location: str) -> CompactedBronze:
             DataFrame.union,
             [rows.select("file_path", "line", outcome, "copies") for rows in classified.values()],
         )
-        compacted.ledger.replace_partitions(line_ledger(outcomes))
-
         bad = outcomes.where(outcome.isin(*QUARANTINED)).withColumnRenamed("outcome", "reason")
         writes = [partial(compacted.quarantine.replace_partitions, with_folder(bad))]
         for source, rows in classified.items():
@@ -86,5 +84,7 @@ def compact_bronze(lines: DataFrame, location: str) -> CompactedBronze:
             records = sound.select(*RECORD_FIELDS, "ingest_date")
             writes.append(partial(compacted.records[source].replace_partitions, records))
         run_together(lines.sparkSession, writes)
+        # The ledger comes last, so it never lists a day whose lines are not stored.
+        compacted.ledger.replace_partitions(line_ledger(outcomes))
     compacted.verify()
     return compacted

@@ -10,6 +10,7 @@ from tickloom.functions.clock import MINUTE
 from tickloom.operators.bars import make_bars, mergeable_bars
 from tickloom.operators.ticks import to_ticks
 from tickloom.session import scratch_folder
+from tickloom.sources import files
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.merge import applied_loads
 from tickloom.sources.silver import Silver, with_partitions
@@ -22,8 +23,13 @@ _UNDATED = "undated"
 def bronze_to_silver(
     spark: SparkSession, source: str, bronze_root: str, location: str, length: timedelta = MINUTE
 ) -> Silver:
-    """Rebuild one source's bars from all its Bronze files, and replace them in Silver."""
+    """Rebuild one source's bars from all its Bronze files, and replace them in Silver.
+
+    A source without files loses its bars, so a Bronze that does not exist at all is refused.
+    """
     feed = feed_named(source)
+    if not files.exists(spark, bronze_root):
+        raise FileNotFoundError(f"there is no Bronze at {bronze_root}")
     ticks = to_ticks(Bronze(spark, bronze_root).read(feed), feed)
     silver = Silver(spark, location)
     silver.replace_source(feed, make_bars(ticks, length))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import FEEDS, QUOTES, TRADES, Feed
 from tickloom.operators.ticks import to_ticks
+from tickloom.sources import files
 
 BAR_SCHEMA = (
     "window_start timestamp, window_end timestamp, symbol string, avg_price double, "
@@ -74,6 +75,8 @@ def stream_as(
 
     Without ``max_batch_bytes``, a micro-batch takes every file that is waiting.
     """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

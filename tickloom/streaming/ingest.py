@@ -11,6 +11,7 @@ from tickloom.feeds import QUOTES, TRADES, Feed, feed_named
 from tickloom.operators.parsing import MESSAGE_ORDER, RESPONSE_ORDER, parse_quotes, parse_trades
 from tickloom.operators.records import envelope
 from tickloom.operators.watchlists import configured_watchlists, only_watched
+from tickloom.sources import files
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.inputs import read_as, stream_as
 from tickloom.streaming.dedupe import first_arrivals
@@ -57,6 +58,7 @@ def start_quote_ingest(
 def _land(
     payloads: DataFrame, feed: Feed, order: Sequence[str], bronze_root: str, run: StreamRun
 ) -> StreamingQuery:
+    files.make_folder(payloads.sparkSession, bronze_root)
     bronze, batches = Bronze(payloads.sparkSession, bronze_root), itertools.count()
 
     def append(records: DataFrame, batch_name: str) -> None:
