@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Lets adaptive execution size the partitions of cached rows, as it does for any other result.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _CONCURRENT_ACTIONS = 8
 _SETTINGS_LOCK = threading.RLock()
 
@@ -63,7 +66,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:
