@@ -25,9 +25,8 @@ def connected_components(
     while True:
         edges = checkpointed(_distinct_edges(edges, left, right))
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        stars = edges.repartitionByRange(tasks, "low", "high").mapInPandas(
-            collapse_edges, f"node {node_type}, root {node_type}"
-        )
+        chunks = edges.repartitionByRange(tasks, "low", "high") if tasks > 1 else edges.coalesce(1)
+        stars = chunks.mapInPandas(collapse_edges, f"node {node_type}, root {node_type}")
         if tasks == 1:
             break
         stars = checkpointed(stars)
