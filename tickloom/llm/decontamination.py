@@ -2,7 +2,7 @@
 
 An item that may differ in ``k`` words is split into ``k + 1`` pieces, of which any copy keeps one
 intact. Documents are scanned for those pieces, and the words around each hit are verified with
-Myers' bit-parallel edit distance. The corpus is never shuffled.
+Myers' bit-parallel edit distance. The corpus is shuffled only if the leaks outgrow a broadcast.
 """
 
 import math
@@ -50,6 +50,30 @@ def mark_leaks(
     them by chance. Repeated items count once, and a null ``item_id`` is reported as null. Null and
     empty texts are clean, and each row is judged by its own text, whatever its id.
     """
+    leaking = _leaking(docs, items, error_rate, min_item_words, block_bytes)
+    return unpacked(
+        lookup_join(packed(docs, **document_key()), leaking, list(document_key()), "left"),
+        contaminated=F.col("leaks").isNotNull(),
+        leaks=F.coalesce("leaks", F.array()),
+    )
+
+
+def drop_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_item_words: int = MIN_ITEM_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows, unchanged, that ``mark_leaks`` finds clean."""
+    key, leaking = document_key(), _leaking(docs, items, error_rate, min_item_words, block_bytes)
+    return unpacked(lookup_join(packed(docs, **key), leaking.select(*key), list(key), "anti"))
+
+
+def _leaking(
+    docs: DataFrame, items: DataFrame, error_rate: float, min_item_words: int, block_bytes: int
+) -> DataFrame:
+    """The key and the ``leaks`` of each document that has any."""
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     items = items.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
@@ -62,12 +86,7 @@ def mark_leaks(
         passes.append(docs.select(*named(key), F.explode(found).alias("leak")))
 
     leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
-    leaking = checkpointed(reduce(DataFrame.union, passes).groupBy(*key).agg(leaks))
-    return unpacked(
-        lookup_join(packed(docs, **key), leaking, list(key), "left"),
-        contaminated=F.col("leaks").isNotNull(),
-        leaks=F.coalesce("leaks", F.array()),
-    )
+    return checkpointed(reduce(DataFrame.union, passes).groupBy(*key).agg(leaks))
 
 
 def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -99,8 +118,8 @@ class _Pieces:
 
     def __init__(self, items: pa.Table, error_rate: float, min_words: int):
         words = Splitter(LETTERS_AND_DIGITS).split(items["text"].combine_chunks())
-        self.ids, self.hashes, self.firsts = items["item_id"].to_pylist(), words.hashes(), words.firsts
-        self.sizes = np.diff(words.firsts)
+        self.ids, self.hashes = items["item_id"].to_pylist(), words.hashes()
+        self.firsts, self.sizes = words.firsts, np.diff(words.firsts)
         self.budgets = (self.sizes * error_rate + 1e-9).astype(np.int64)
 
         counts = np.where(self.sizes >= max(min_words, 1), self.budgets + 1, 0)
@@ -126,7 +145,7 @@ class _Pieces:
             pattern = self.hashes[self.firsts[item] : self.firsts[item + 1]].tolist()
             run = hashes[begin:end].tolist()
             edits, stop = closest_end(pattern, run)
-            if edits < (best[text][item]["edits"] if item in best[text] else self.budgets[item] + 1):
+            if edits < best[text].get(item, {}).get("edits", self.budgets[item] + 1):
                 _, length = closest_end(pattern[::-1], run[:stop][::-1])
                 best[text][item] = {
                     "item_id": self.ids[item],
@@ -137,7 +156,7 @@ class _Pieces:
         return [list(found.values()) for found in best]
 
     def _surroundings(self, hashes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Per text and item, the disjoint ranges of words in which a hit could be part of a copy."""
+        """Per text and item, the disjoint ranges of words that could hold a copy with a hit."""
         hits, pieces = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for length in self.lengths:
             runs = run_hashes(hashes, length)

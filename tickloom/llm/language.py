@@ -100,8 +100,8 @@ def keep_known_languages(
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    prediction = _predictions(model)
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    found = _predictions(model)
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
 def _predictions(model: LanguageModel) -> Column:

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from tickloom.functions.columns import computed_once
 from tickloom.llm.arrays import merged, offsets_of, owners_of
-from tickloom.llm.columns import NO_ID, document_key, packed, slices_of, unpacked
+from tickloom.llm.columns import document_key, packed, slices_of, unpacked
 from tickloom.llm.compact_windows import (
     PassageRule,
     candidate_stretches,
@@ -40,7 +41,9 @@ Batches = Iterator[pa.RecordBatch]
 _BLOCK = 64
 _SALTS = 4096
 
-_WINDOWS = "doc long, signature long, start int, end int, anchor int, ambiguous boolean, opens boolean"
+_WINDOWS = (
+    "doc long, signature long, start int, end int, anchor int, ambiguous boolean, opens boolean"
+)
 _STRETCHES = "doc long, start int, end int, source long, source_start int, source_end int"
 _BLOCKS = pa.schema(
     {"source": pa.int64(), "version": pa.int64(), "block": pa.int64(), "shingles": pa.binary()}
@@ -62,6 +65,22 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     so repeated rows get the same result, and rows with a null id come after all others. Null,
     empty and short texts are unchanged. A task's memory grows only with its longest text.
     """
+    return unpacked(
+        _with_cuts(docs, rule),
+        text=F.coalesce("cut.text", "row.text"),
+        removed_chars=F.col("cut.chars"),
+        removed_spans=F.col("cut.spans"),
+    )
+
+
+def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+    """As ``cut_repeated_passages``, but adds no column and drops rows that it leaves no word."""
+    left = _with_cuts(docs, rule).where(F.col("cut.text").isNull() | F.col("cut.text").rlike(r"\S"))
+    return unpacked(left, text=F.coalesce("cut.text", "row.text"))
+
+
+def _with_cuts(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each packed ``row`` with its ``cut``, whose text is null if nothing was removed."""
     keyed = packed(docs, **document_key())
     stretches = checkpointed(_stretches(keyed.select("doc", "row.text"), rule))
     marks = _beside(keyed, _evidence(keyed, stretches, rule)).mapInArrow(
@@ -72,12 +91,7 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
 
     own = F.filter("spans", lambda span: span["version"] == F.col("version"))
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(F.when(F.size(own) > 0, F.col("row.text")), own)
-    return unpacked(
-        marked.withColumn("cut", cut),
-        text=F.coalesce("cut.text", "row.text"),
-        removed_chars=F.col("cut.chars"),
-        removed_spans=F.col("cut.spans"),
-    )
+    return computed_once(marked.select("row", cut.alias("cut")), "cut")
 
 
 def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -107,7 +121,7 @@ def _evidence(keyed: DataFrame, stretches: DataFrame, rule: PassageRule) -> Data
     """Per ``doc``, the ``work`` of verifying it: its stretches with their sources' shingles."""
     blocks = F.sequence(*(F.expr(f"source_{bound} div {_BLOCK}") for bound in ("start", "end")))
     requests = stretches.select("doc", "start", "end", "source", F.explode(blocks).alias("block"))
-    wanted = requests.groupBy(F.col("source").alias("doc")).agg(F.collect_set("block").alias("work"))
+    wanted = requests.groupBy("source").agg(F.collect_set("block")).toDF("doc", "work")
     fetched = _beside(keyed, wanted).mapInArrow(
         partial(_fetch, rule=rule), from_arrow_schema(_BLOCKS)
     )

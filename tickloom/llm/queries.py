@@ -10,9 +10,26 @@ from tickloom.llm import bpe
 from tickloom.llm.columns import by_slab
 from tickloom.llm.decontamination import mark_leaks
 from tickloom.llm.language import fit_languages, identify_languages
+from tickloom.llm.neighbours import build_index, nearest_neighbours
 from tickloom.llm.passages import cut_repeated_passages
 from tickloom.llm.simhash import near_duplicate_groups
 from tickloom.llm.tables import default_vocabulary, read_table
+from tickloom.llm.toxicity import fit_toxicity, score_toxicity
+from tickloom.llm.url_filter import ALLOW, BLOCK, count_words, judge_urls, rule_table
+
+URL_RULES = (
+    (ALLOW, "com/"),
+    (BLOCK, "example.com/en/"),
+    (ALLOW, "www.example.com/en/"),
+    (BLOCK, "net/es/"),
+    (BLOCK, "net/fr/"),
+)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others of greatest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 20 = 0"), count=20)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +46,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A fifth is held out of training, to measure that."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = _fold(5) == 0
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third is held out of training, to measure accuracy."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(3) == 1)
@@ -36,6 +61,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed: by ``URL_RULES``, or else by what they have taught.
+
+    Host names are split into the words that the pages themselves use.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    words = count_words(pages.select(F.regexp_replace("html", "<[^<>]*+>", " ").alias("text")))
+    judged = judge_urls(pages.select("page_id", "url"), rule_table(spark, URL_RULES), words)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score", "host_words")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and what was cut from it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
