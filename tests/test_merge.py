@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import tuples
 from tests.stops import stopped_at
 from tickloom.sources import files
-from tickloom.sources.merge import applied_loads, merge, upsert
+from tickloom.sources.merge import committed_rows, is_applied, merge, upsert
 from tickloom.sources.table import ParquetTable
 
 SCHEMA = "part bigint, key string, amount bigint"
@@ -45,7 +45,7 @@ def test_a_load_is_applied_once_however_late_it_comes_again(table):
     for load_id in ("first/1", "second", "first/1"):
         merge(table, rows(table, (1, "a", 1)), summed, load_id)
     assert tuples(table.read()) == [(1, "a", 2)]
-    assert applied_loads(table) == ["first/1", "second"]
+    assert [is_applied(table, name) for name in ("first/1", "first")] == [True, False]
 
 
 def test_a_partition_that_loses_all_its_rows_is_emptied(table):
@@ -70,6 +70,7 @@ def test_a_partition_that_was_lost_in_the_middle_of_the_copy_comes_back(table):
         merge(table, rows(table, (1, "a", 10)), summed, "second")
     for file in Path(table.path, "part=1").iterdir():
         file.unlink()
+    assert tuples(committed_rows(table)) == [(1, "a", 11)]
     merge(table, rows(table, (2, "b", 5)), summed, "third")
     assert tuples(table.read()) == [(1, "a", 11), (2, "b", 5)]
 

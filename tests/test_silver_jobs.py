@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,51 @@ def test_unfit_bars_are_refused_before_anything_is_lost(spark, silver):
     assert symbols(silver) == before
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_replacement_that_fails_while_writing_leaves_the_old_bars(spark, lake, silver, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    ancient = bar("A", 1, window_end=datetime(1000, 1, 1))
+    bars_frame(session, bar("A", 0), ancient).write.parquet(f"{lake}/batch")
+    session.conf.set("spark.sql.parquet.int96RebaseModeInWrite", "EXCEPTION")
+    batch, writer = session.read.parquet(f"{lake}/batch"), Silver(session, silver.location)
+    with pytest.raises(Exception, match="ANCIENT_DATETIME"):
+        writer.replace_source(TRADES, batch)
+    assert symbols(silver) == ["OLD", "OLD", "Q", "X", "X"]
+    writer.replace_source(TRADES, batch.where("window_end > window_start"))
+    assert symbols(silver) == ["A", "Q", "X", "X"]
+
+
+def test_a_replacement_that_stops_half_way_reads_as_complete(spark, silver):
+    with stopped_at(table, "run_together"):
+        silver.replace_source(TRADES, bars_frame(spark, bar("NEW", 0)))
+    assert ("OLD",) in tuples(silver.table.read(), "symbol")
+    assert symbols(silver) == ["NEW", "Q", "X", "X"]
+
+
+def test_each_load_of_a_date_is_delivered_once_and_a_changed_one_is_refused(spark, lake):
+    def undated(trade_id: int):
+        record = trade_record("A", trade_id, arrival="unknown")
+        return with_ingest_hour(frame(spark, "bronze_trades", [record]))
+
+    bronze = Bronze(spark, f"{lake}/bronze")
+    for loads in (1, 2):
+        bronze.append(TRADES, undated(loads))
+        for _ in range(loads):
+            silver = add_daily_deliveries(bronze.read(TRADES, [None]), "binance", lake)
+            assert tuples(silver.read(), "tick_count") == [(loads,)]
+    add_daily_deliveries(undated(3), "binance", lake)
+    with pytest.raises(ValueError, match="have changed"):
+        add_daily_deliveries(undated(4), "binance", lake)
+
+
+def test_a_delivery_onto_a_rebuilt_bar_is_refused(spark, silver):
+    records = with_ingest_hour(frame(spark, "bronze_trades", [trade_record("OLD", 1, "200")]))
+    with pytest.raises(Exception, match="cannot be added to a rebuilt bar"):
+        add_daily_deliveries(records, "binance", silver.location)
+    assert set(tuples(silver.read(), "avg_price")) == {(100,)}
+
+
 def test_a_foreign_table_is_recreated_only_if_it_is_empty(spark, lake):
     empty, filled = Silver(spark, f"{lake}/empty"), Silver(spark, f"{lake}/filled")
     for silver, count in ((empty, 0), (filled, 1)):

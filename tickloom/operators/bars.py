@@ -61,31 +61,36 @@ def notional() -> Column:
 
 
 def mergeable_bars(
-    ticks: DataFrame, length: timedelta = MINUTE, by: Sequence[str] = ()
+    ticks: DataFrame, length: timedelta = MINUTE, by: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
     """The bars of one delivery of ticks, with the counts that :func:`combine_bars` needs."""
-    bars = make_bars(ticks, length, by, priced_ticks=F.count("price"))
+    bars = make_bars(ticks, length, by, priced_ticks=F.count("price"), **measures)
     return bars.withColumn("deliveries", F.lit(1).cast("bigint"))
 
 
 def combine_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
     """``stored`` bars updated by the mergeable bars of ``new`` ticks, as if made of all ticks.
 
-    Bars without new ticks pass unchanged. In the others, further measures become null.
+    Bars without new ticks pass unchanged. A bar from a full rebuild does not say how many of its
+    ticks had a price, so new ticks for one that has a mean fail the job rather than distort it.
     """
     touched = new.select(*BAR_KEY, F.lit(True).alias("_touched"))
     marked = stored.join(touched, list(BAR_KEY), "left")
     untouched = marked.where(F.col("_touched").isNull()).drop("_touched")
     parts = marked.where("_touched").unionByName(new, allowMissingColumns=True)
-    # A bar from a full rebuild does not say how many of its ticks had a price; assume all did.
-    priced = F.when(F.col("avg_price").isNotNull(), F.coalesce("priced_ticks", "tick_count"))
-    combined = parts.groupBy(*BAR_KEY).agg(
+    return untouched.unionByName(pooled_bars(parts), allowMissingColumns=True)
+
+
+def pooled_bars(parts: DataFrame) -> DataFrame:
+    """One mergeable bar per source, symbol and period, from any number of them."""
+    refusal = F.raise_error("ticks cannot be added to a rebuilt bar; rebuild its source instead")
+    priced = F.when(F.col("avg_price").isNotNull(), F.coalesce("priced_ticks", refusal))
+    return parts.groupBy(*BAR_KEY).agg(
         F.max("window_end").alias("window_end"),
         *_pooled_measures(priced),
         F.coalesce(F.sum(priced), F.lit(0)).alias("priced_ticks"),
         F.sum(F.coalesce("deliveries", F.lit(1))).alias("deliveries"),
     )
-    return untouched.unionByName(combined, allowMissingColumns=True)
 
 
 def _pooled_measures(priced_ticks: Column) -> list[Column]:

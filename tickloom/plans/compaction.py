@@ -78,13 +78,21 @@ def compact_bronze(lines: DataFrame, location: str) -> CompactedBronze:
             [rows.select("file_path", "line", outcome, "copies") for rows in classified.values()],
         )
         bad = outcomes.where(outcome.isin(*QUARANTINED)).withColumnRenamed("outcome", "reason")
-        writes = [partial(compacted.quarantine.replace_partitions, with_folder(bad))]
+        writes = [partial(_replace_days, compacted.quarantine, with_folder(bad), outcomes)]
         for source, rows in classified.items():
             sound = with_path_hour(rows.where(outcome == STORED))
             records = sound.select(*RECORD_FIELDS, "ingest_date")
-            writes.append(partial(compacted.records[source].replace_partitions, records))
+            writes.append(partial(_replace_days, compacted.records[source], records, rows))
         run_together(lines.sparkSession, writes)
         # The ledger comes last, so it never lists a day whose lines are not stored.
         compacted.ledger.replace_partitions(line_ledger(outcomes))
     compacted.verify()
     return compacted
+
+
+def _replace_days(table: ParquetTable, rows: DataFrame, lines: DataFrame) -> None:
+    """Make ``rows`` all that the table holds for the days of ``lines``, even where that is none."""
+    emptied = set(table.partitions())
+    if emptied:
+        emptied &= set(table.partitions_of(with_folder(lines))) - set(table.partitions_of(rows))
+    table.replace_partitions(rows, sorted(emptied))

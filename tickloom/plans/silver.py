@@ -1,19 +1,22 @@
 """Batch jobs that fill Silver: a source's full rebuild, and day-by-day deliveries."""
 
+import json
 from datetime import timedelta
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.feeds import feed_named
+from tickloom.feeds import Feed, feed_named
 from tickloom.functions.clock import MINUTE
-from tickloom.operators.bars import make_bars, mergeable_bars
+from tickloom.operators.bars import make_bars, mergeable_bars, pooled_bars
 from tickloom.operators.ticks import to_ticks
 from tickloom.session import scratch_folder
 from tickloom.sources import files
 from tickloom.sources.bronze import Bronze
-from tickloom.sources.merge import applied_loads
-from tickloom.sources.silver import Silver, with_partitions
+from tickloom.sources.merge import finish_interrupted_merge, is_applied
+from tickloom.sources.silver import Silver
 from tickloom.sources.table import ParquetTable
 
 # The delivery of records without a readable arrival time; it sorts after every date.
@@ -37,26 +40,58 @@ def bronze_to_silver(
 
 
 def add_daily_deliveries(records: DataFrame, source: str, location: str) -> Silver:
-    """Fold each ``ingest_date`` of ``records`` that is not applied yet into Silver, oldest first.
+    """Fold the ``records`` that Silver lacks into it, one ingest date at a time, oldest first.
 
-    A late trade corrects the earlier bar that it belongs to. A date is applied only once, so pass
-    only dates that are complete. The records are read once, however many dates they span.
+    Records are known by their unit: their ingest date and hour, and their ``load_id`` if they have
+    one. A unit is applied once, so a date may come again with more hours or loads. A unit that has
+    changed since is refused: files that still grow are for ``follow_hourly_files``. A late trade
+    corrects the earlier bar that it belongs to. The records are read once.
     """
-    spark, feed = records.sparkSession, feed_named(source)
-    silver = Silver(spark, location)
-    day = F.coalesce(F.col("ingest_date").cast("string"), F.lit(_UNDATED))
-    named = records.withColumn("delivery", F.concat(F.lit(f"{source}-"), day))
-    waiting = named.where(~F.col("delivery").isin(applied_loads(silver.table)))
-    bars = mergeable_bars(to_ticks(waiting, feed, "delivery"), by=["delivery"])
-    silver.table.add_columns(bars.drop("delivery"))
-
-    scratch, schema = scratch_folder(spark, "deliveries"), bars.schema.toNullable().toDDL()
-    deliveries = ParquetTable(spark, scratch, "bars", schema, ["delivery"])
-    deliveries.append(bars)
-    # One row per ingest date, naming the Silver partitions that its bars fall into.
-    touched = F.collect_set(silver.table.partition_name())
-    reaches = with_partitions(deliveries.read()).groupBy("delivery").agg(touched)
-    for name, partitions in sorted(reaches.collect()):
-        delivered = deliveries.read([f"delivery={name}"]).drop("delivery")
-        silver.add_delivery(name, delivered, partitions)
+    silver = Silver(records.sparkSession, location)
+    finish_interrupted_merge(silver.table)
+    days = _stored_by_day(records, feed_named(source))
+    silver.table.add_columns(days.read([]).drop("day", "unit", "checksum"))
+    # One row per unit, which is a folder or a file of Bronze.
+    units = silver.partitioned(days.read()).groupBy("day", "unit").agg(
+        F.sum("checksum").cast("string").alias("checksum"),
+        F.collect_set(silver.table.partition_name()).alias("partitions"),
+    )
+    for day, own in groupby(sorted(units.collect()), attrgetter("day")):
+        name, applied = _earlier_deliveries(silver, f"{source}-{day}")
+        new = [unit for unit in own if applied.get(unit.unit) != unit.checksum]
+        if changed := [unit.unit for unit in new if unit.unit in applied]:
+            raise ValueError(f"the records of {day} in {changed} have changed since their delivery")
+        if new:
+            checksums = {unit.unit: unit.checksum for unit in new}
+            parts = days.read([f"day={day}"]).where(F.col("unit").isin(*checksums))
+            bars = pooled_bars(parts).withColumn("deliveries", F.lit(1).cast("bigint"))
+            files.publish_text(silver.spark, _receipt(silver, name), json.dumps(checksums))
+            silver.add_delivery(name, bars, sorted({p for unit in new for p in unit.partitions}))
     return silver
+
+
+def _stored_by_day(records: DataFrame, feed: Feed) -> ParquetTable:
+    """The mergeable bars of each ``day`` and ``unit``, with a ``checksum`` of their ticks."""
+    unit = [name for name in ("ingest_hour", "load_id") if name in records.columns]
+    day = F.coalesce(F.col("ingest_date").cast("string"), F.lit(_UNDATED))
+    named = records.withColumns({"day": day, "unit": F.concat_ws("/", *unit)})
+    ticks = to_ticks(named.withColumn("hash", F.hash("payload")), feed, "day", "unit", "hash")
+    bars = mergeable_bars(ticks, by=["day", "unit"], checksum=F.sum("hash").cast("decimal(28, 0)"))
+    spark, schema = records.sparkSession, bars.schema.toNullable().toDDL()
+    table = ParquetTable(spark, scratch_folder(spark, "deliveries"), "bars", schema, ["day"])
+    table.append(bars)
+    return table
+
+
+def _earlier_deliveries(silver: Silver, day: str) -> tuple[str, dict[str, str]]:
+    """The name of a day's next delivery, and the checksums of the units applied so far."""
+    applied, number = {}, 0
+    while files.exists(silver.spark, receipt := _receipt(silver, name := f"{number}-{day}")):
+        if is_applied(silver.table, name):
+            applied |= json.loads(files.read_text(silver.spark, receipt))
+        number += 1
+    return name, applied
+
+
+def _receipt(silver: Silver, delivery: str) -> str:
+    return f"{silver.by_day.path}/_deliveries/{delivery}.json"

@@ -19,10 +19,11 @@ def sync_warehouse(spark: SparkSession, silver_location: str, warehouse_location
     and deletes are applied by rewriting just those, so a sync costs little more than what changed,
     and one that was interrupted is finished by the next.
     """
-    silver, copy = Silver(spark, silver_location).table, Silver(spark, warehouse_location).table
+    original = Silver(spark, silver_location)
+    silver, copy = original.by_day, Silver(spark, warehouse_location).by_day
     if not silver.exists():
         raise FileNotFoundError(f"there is no Silver table at {silver.path}")
-    finish_interrupted_merge(silver)
+    finish_interrupted_merge(original.table)
     copy.add_columns(silver.read())
 
     outdated = _differing_partitions(silver, copy)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,10 @@ RECOMMENDED_SETTINGS = {
 # Lets adaptive execution size the partitions of cached rows, as it does for any other result.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _CONCURRENT_ACTIONS = 8
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCKS = WeakKeyDictionary()
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -63,6 +66,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and have Spark free the shuffles that made them at once."""
+    with default_settings(rows.sparkSession, _SHUFFLE_CLEANUP):
+        return checkpointed(rows.select("*"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. The lineage stays, so lost blocks are recomputed."""
@@ -77,7 +86,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of the settings that the session leaves unset."""
-    with _SETTINGS_LOCK:
+    with _SETTINGS_LOCKS.setdefault(spark, threading.RLock()):
         unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:

@@ -1,5 +1,6 @@
 """Folder listings and small marker files, on any file system that Spark can read."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a glob pattern."""
+    return sorted(sizes(spark, folder, pattern))
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The size in bytes of each path below a folder that matches a glob pattern."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    file_system, location = _resolve(spark, f"{literal}/{pattern}")
+    depth = pattern.count("/") + 1
+    return {
+        "/".join(status.getPath().toString().split("/")[-depth:]): status.getLen()
+        for status in file_system.globStatus(location) or ()
+    }
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

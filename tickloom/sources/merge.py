@@ -1,14 +1,15 @@
 """Upserts into a partitioned Parquet table, at the cost of only the partitions they touch.
 
 The new content of those partitions derives from the old, so it is staged in full before the table
-is overwritten. A run that stops at any point loses nothing: the next one finishes the copy first.
+is overwritten. A run that stops at any point loses nothing: the next one finishes the copy first,
+and until then a reader takes the staged rows in place of the half-copied ones.
 """
 
 import json
-import uuid
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -41,26 +42,48 @@ def merge(
         partitions: All partitions that the changes read or write, by default those of their rows.
     """
     finish_interrupted_merge(table)
-    if load_id is not None and _is_applied(table, load_id):
+    if load_id is not None and is_applied(table, load_id):
         return
+
+    def rewrite(names: Sequence[str]) -> None:
+        replace_atomically(table, names, combine(table.read(names), changes), load_id)
+
     if not table.entries():
         if load_id is None:
             table.append(combine(table.read([]), changes))
         else:
-            _rewrite(table, [], changes, combine, load_id)
+            rewrite([])
     elif partitions is None:
         with cached(changes):
-            _rewrite(table, table.partitions_of(changes), changes, combine, load_id)
+            if (touched := table.partitions_of(changes)) or load_id is not None:
+                rewrite(touched)
     else:
-        _rewrite(table, partitions, changes, combine, load_id)
+        rewrite(partitions)
+
+
+def replace_atomically(
+    table: ParquetTable, partitions: Sequence[str], rows: DataFrame, load_id: str | None = None
+) -> None:
+    """Put ``rows`` in place of ``partitions`` and of those that they fall into, all or nothing."""
+    finish_interrupted_merge(table)
+    _staging(table).replace(rows)
+    load = {"id": load_id, "partitions": list(partitions)}
+    files.publish_text(table.spark, _manifest(table), json.dumps(load))
+    finish_interrupted_merge(table)
+
+
+def committed_rows(table: ParquetTable) -> DataFrame:
+    """The table's rows with every staged change in full, even if its copy is not finished."""
+    if (load := _unfinished_load(table)) is None:
+        return table.read()
+    staging = _staging(table)
+    kept = set(table.partitions()) - {*load["partitions"], *staging.partitions()}
+    return table.read(sorted(kept)).unionByName(staging.read())
 
 
 def finish_interrupted_merge(table: ParquetTable) -> None:
     """Copy completely staged rows into the table, unless that has been done."""
-    if not files.exists(table.spark, _manifest(table)):
-        return
-    load = json.loads(files.read_text(table.spark, _manifest(table)))
-    if _is_applied(table, load["id"]):
+    if (load := _unfinished_load(table)) is None:
         return
     staging = _staging(table)
     emptied = [partition for partition in load["partitions"] if not staging.exists(partition)]
@@ -68,22 +91,16 @@ def finish_interrupted_merge(table: ParquetTable) -> None:
     files.touch(table.spark, _marker(table, load["id"]))
 
 
-def applied_loads(table: ParquetTable) -> list[str]:
-    """The ids of the loads that have been merged into the table."""
-    return [unquote(name) for name in files.names_in(table.spark, f"{table.path}/_applied")]
+def is_applied(table: ParquetTable, load_id: str | None) -> bool:
+    """Whether the load with this id has been merged into the table."""
+    return files.exists(table.spark, _marker(table, load_id))
 
 
-def _rewrite(
-    table: ParquetTable,
-    partitions: Sequence[str],
-    changes: DataFrame,
-    combine: Combine,
-    load_id: str | None,
-) -> None:
-    _staging(table).replace(combine(table.read(partitions), changes))
-    load = {"id": load_id or uuid.uuid4().hex, "partitions": list(partitions)}
-    files.publish_text(table.spark, _manifest(table), json.dumps(load))
-    finish_interrupted_merge(table)
+def _unfinished_load(table: ParquetTable) -> dict | None:
+    if not files.exists(table.spark, _manifest(table)):
+        return None
+    load = json.loads(files.read_text(table.spark, _manifest(table)))
+    return None if is_applied(table, load["id"]) else load
 
 
 def _staging(table: ParquetTable) -> ParquetTable:
@@ -96,9 +113,8 @@ def _manifest(table: ParquetTable) -> str:
     return f"{table.path}/_staging/rows/_load.json"
 
 
-def _marker(table: ParquetTable, load_id: str) -> str:
-    return f"{table.path}/_applied/{quote(load_id, safe='')}"
-
-
-def _is_applied(table: ParquetTable, load_id: str) -> bool:
-    return files.exists(table.spark, _marker(table, load_id))
+def _marker(table: ParquetTable, load_id: str | None) -> str:
+    """Only named loads are remembered. Their markers are never listed, and fill no one folder."""
+    if load_id is None:
+        return f"{table.path}/_staging/rows/_copied"
+    return f"{table.path}/_applied/{zlib.crc32(load_id.encode()) % 256}/{quote(load_id, safe='')}"

@@ -1,52 +1,82 @@
 """Silver: the bars of every source in one Parquet table, partitioned by feed and UTC date."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.feeds import SOURCES, Feed
-from tickloom.functions.clock import utc_date
+from tickloom.functions.clock import utc_date, utc_hour
 from tickloom.operators.bars import combine_bars
+from tickloom.sources import files
 from tickloom.sources.inputs import BAR_SCHEMA
-from tickloom.sources.merge import finish_interrupted_merge, merge
+from tickloom.sources.merge import (
+    committed_rows,
+    finish_interrupted_merge,
+    merge,
+    replace_atomically,
+)
 from tickloom.sources.table import ParquetTable
 
-PARTITION_COLUMNS = ("feed", "bar_date")
+_PARTITION_COLUMNS = ("feed", "bar_date", "bar_hour")
 
 
 class Silver:
     """The table ``price_aggregates`` under ``location``. Its schema can only gain columns."""
 
     def __init__(self, spark: SparkSession, location: str):
-        schema = f"{BAR_SCHEMA}, feed string, bar_date date"
-        self.location = location
-        self.table = ParquetTable(spark, location, "price_aggregates", schema, PARTITION_COLUMNS)
+        schema, columns = f"{BAR_SCHEMA}, feed string, bar_date date", _PARTITION_COLUMNS[:2]
+        self.spark, self.location = spark, location
+        self.by_day = ParquetTable(spark, location, "price_aggregates", schema, columns)
+        self._hourly_marker = f"{self.by_day.path}/_hourly"
+
+    @property
+    def table(self) -> ParquetTable:
+        """The table with all its partition columns; ``by_day`` reads any Silver by whole days."""
+        if not files.exists(self.spark, self._hourly_marker):
+            return self.by_day
+        schema = f"{self.by_day.schema}, bar_hour bigint"
+        return replace(self.by_day, schema=schema, partition_by=_PARTITION_COLUMNS)
+
+    def keep_by_hour(self) -> None:
+        """Partition a new table by hour as well, so that a live batch rewrites only its hours."""
+        finish_interrupted_merge(self.table)
+        if not self.table.entries():
+            files.touch(self.spark, self._hourly_marker)
 
     def read(self) -> DataFrame:
         """The bars of all sources; rows older than a column read null in it."""
-        return self.table.read().drop(*PARTITION_COLUMNS)
+        return committed_rows(self.table).drop(*_PARTITION_COLUMNS)
 
     def load(self, bars: DataFrame) -> None:
         """Make ``bars`` the whole content of the table, as when restoring an export."""
-        self.table.replace(with_partitions(bars))
+        self.by_day.replace(self.partitioned(bars).drop("bar_hour"))
+        self.by_day.add_columns(bars)
+
+    def append(self, bars: DataFrame) -> None:
+        """Add ``bars`` as they are, whatever the table holds already."""
+        finish_interrupted_merge(self.table)
         self.table.add_columns(bars)
+        self.table.append(self.partitioned(bars))
 
     def replace_source(self, feed: Feed, bars: DataFrame) -> None:
         """Put ``bars`` in place of all rows of one source, and keep the rows of the others.
 
+        Wherever it fails, a read gives all of the source's old bars or all of its new ones.
+
         The table gains the columns that only the bars have, and the bars read null in those that
         only the table has. A table without rows is created anew, so that a schema left over from
         earlier days cannot block the write. A bar of another source fails the job.
         """
-        bars = _only_from(feed, bars)
         finish_interrupted_merge(self.table)
-        if not self.table.holds_rows():
-            self.load(bars)
-            return
+        if self.table.exists() and not self.table.holds_rows():
+            self.load(bars.limit(0))
         self._refuse_other_layouts()
-        self.table.add_columns(bars)
-        self.table.replace_where(feed.source, with_partitions(bars))
+        table = self.table
+        table.add_columns(bars)
+        own = [name for name in table.partitions() if name.startswith(f"feed={feed.source}/")]
+        replace_atomically(table, own, self.partitioned(_only_from(feed, bars)))
 
     def add_delivery(
         self, delivery_id: str, bars: DataFrame, partitions: Sequence[str] | None = None
@@ -57,11 +87,17 @@ class Silver:
         """
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = (rows.drop(*PARTITION_COLUMNS) for rows in (stored, new))
-            return with_partitions(combine_bars(*both))
+            both = (rows.drop(*_PARTITION_COLUMNS) for rows in (stored, new))
+            return self.partitioned(combine_bars(*both))
 
         self.table.add_columns(bars)
-        merge(self.table, with_partitions(bars), combine, delivery_id, partitions)
+        merge(self.table, self.partitioned(bars), combine, delivery_id, partitions)
+
+    def partitioned(self, bars: DataFrame) -> DataFrame:
+        """Add the table's partition columns. Null and unknown sources share the feed ``other``."""
+        feed = F.when(F.col("source").isin(*SOURCES), F.col("source")).otherwise("other")
+        values = feed, utc_date("window_start"), utc_hour("window_start")
+        return bars.withColumns(dict(zip(self.table.partition_by, values)))
 
     def _refuse_other_layouts(self) -> None:
         for name in self.table.entries():
@@ -69,12 +105,6 @@ class Silver:
                 raise ValueError(f"{self.table.path} holds {name}, so it is not a Silver table")
 
 
-def with_partitions(bars: DataFrame) -> DataFrame:
-    """Add Silver's partition columns. Null and unknown sources share the feed ``other``."""
-    feed = F.when(F.col("source").isin(*SOURCES), F.col("source")).otherwise("other")
-    return bars.withColumns({"feed": feed, "bar_date": utc_date("window_start")})
-
-
 def _only_from(feed: Feed, bars: DataFrame) -> DataFrame:
     refusal = F.raise_error(f"only bars of source {feed.source} can replace that source")
     own = F.when(F.col("source") == feed.source, F.col("source")).otherwise(refusal)

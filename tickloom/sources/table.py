@@ -14,7 +14,7 @@ from tickloom.session import run_together
 from tickloom.sources import files
 
 # The folder name that Spark gives to a null partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # The Hadoop setting whose number names the folder of a job's uncommitted files.
 _JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 
@@ -65,6 +65,11 @@ class ParquetTable:
         """The names of the data files and outermost partitions in the table's folder."""
         return [name for name in files.names_in(self.spark, self.path) if not name.startswith("_")]
 
+    def partitions(self) -> list[str]:
+        """The stored partitions, known from their folders alone."""
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        return files.matching(self.spark, self.path, pattern)
+
     def holds_rows(self) -> bool:
         """Whether any file has a row, whatever the schema and layout of the files."""
         reader = self.spark.read.option("recursiveFileLookup", True).schema("_any_row int")
@@ -89,7 +94,7 @@ class ParquetTable:
         if not self.partition_by:
             raise ValueError(f"table {self.name} has no partitions")
         parts = [
-            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(NULL_FOLDER)))
             for name in self.partition_by
         ]
         return F.concat_ws("/", *parts)
@@ -127,11 +132,6 @@ class ParquetTable:
         """Make ``rows`` the whole table, which starts again from its declared columns."""
         _overwrite(_writer(rows, self.partition_by, clustered), self.path, "static")
 
-    def replace_where(self, value: str, rows: DataFrame) -> None:
-        """Replace the rows whose first partition column is ``value``, even by no rows."""
-        column, *inner = self.partition_by
-        _overwrite(_writer(rows.drop(column), inner), f"{self.path}/{column}={value}", "static")
-
     def replace_partitions(
         self, rows: DataFrame, emptied: Sequence[str] = (), clustered: bool = False
     ) -> None:
