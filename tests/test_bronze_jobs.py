@@ -65,6 +65,25 @@ def test_catching_up_appends_each_missing_trade_once(spark, lake):
     assert bronze.read(TRADES).count() == 4
 
 
+def test_catching_up_parses_only_new_files_and_those_that_overlap(spark, lake, monkeypatch):
+    def catch_up(*ids: int) -> None:
+        rows = [message(trade_id, 0, trade_frame("A", trade_id)) for trade_id in ids]
+        append_missing_trades(frame(spark, "trade_messages", rows), lake)
+
+    def noted(bronze, feed, paths):
+        opened.extend(json.loads(Path(lake, path).read_text())["payload"] for path in paths)
+        return read_files(bronze, feed, paths)
+
+    for trade_id in (1, 50):
+        bronze = store_trades(spark, lake, [trade_record("A", trade_id)])
+    catch_up(70)
+    opened, read_files = [], Bronze.read_files
+    monkeypatch.setattr(Bronze, "read_files", noted)
+    catch_up(50, 51)
+    assert [payload["trade_id"] for payload in opened] == [70, 50]
+    assert tuples(bronze.read_unwrapped(TRADES), "trade_id") == [(1,), (50,), (51,), (70,)]
+
+
 def test_plain_hourly_files_are_read_beside_loads(spark, lake):
     bronze = store_trades(spark, lake, [trade_record("LOAD", 1)])
     mistyped = trade_record("PLAIN", "1", venue="unknown field")
@@ -113,3 +132,11 @@ def test_compaction_accounts_for_every_line_and_can_be_repeated_day_by_day(spark
     compacted.records["binance"].append(compacted.records["binance"].read())
     with pytest.raises(RuntimeError, match="differs from its ledger"):
         compacted.verify()
+
+
+def test_a_repaired_day_leaves_the_quarantine(spark, lake):
+    line = json.dumps(trade_record("A", 1))
+    for text in (line[:30], line):
+        compacted = compact_bronze(lines_of(spark, "binance/2026-03-02/23.jsonl", [text]), lake)
+    assert compacted.quarantine.read().isEmpty()
+    assert compacted.records["binance"].read().count() == 1

@@ -1,4 +1,4 @@
-"""Batch jobs on Bronze: backfill, catching up after a restart, and hourly sketches."""
+"""Batch jobs on Bronze: backfill, catching up after a restart, sketches and lineage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.feeds import TRADES
 from tickloom.operators.dedupe import first_per_key
 from tickloom.operators.joins import lookup_join
+from tickloom.operators.lineage import LINEAGE_SCHEMA, failed_check_lineage
 from tickloom.operators.parsing import MESSAGE_ORDER, parse_trades
 from tickloom.operators.records import envelope, unwrap
 from tickloom.operators.sketches import HOURLY_SKETCH_SCHEMA, hourly_trade_sketches
@@ -13,6 +14,8 @@ from tickloom.session import checkpointed
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.table import ParquetTable
 
+_RANGE_SCHEMA = "file_path string, file_bytes bigint, symbol string, low bigint, high bigint"
+
 
 def backfill_trades(messages: DataFrame, bronze_root: str) -> str:
     """Append captured frames to Bronze as their listeners would have, and return the load id.
@@ -28,19 +31,40 @@ def append_missing_trades(messages: DataFrame, bronze_root: str) -> str:
     """Append the first arrival of each trade that Bronze lacks, and return the load id.
 
     Only stored ids within a symbol's incoming range can block anything. As ids count upwards, that
-    leaves a short overlap, and the long history is read but never shuffled.
+    leaves a short overlap, and an index of each file's ranges tells which few files hold it.
     """
     bronze = Bronze(messages.sparkSession, bronze_root)
     incoming = checkpointed(_first_trades(messages))
-    ranges = incoming.groupBy("symbol").agg(
-        F.min("trade_id").alias("low"), F.max("trade_id").alias("high")
-    )
-    stored = lookup_join(unwrap(bronze.read(TRADES)), checkpointed(ranges), ["symbol"])
-    overlap = stored.where("trade_id BETWEEN low AND high").select(*TRADES.key).distinct()
+    ranges = checkpointed(_id_ranges(incoming).toDF("symbol", "first_new", "last_new"))
+    meeting = lookup_join(_file_ranges(bronze), ranges, ["symbol"])
+    overlapping = _file_paths(meeting.where("low <= last_new AND high >= first_new"))
+    stored = lookup_join(unwrap(bronze.read_files(TRADES, overlapping)), ranges, ["symbol"])
+    overlap = stored.where("trade_id BETWEEN first_new AND last_new").select(*TRADES.key).distinct()
     missing = lookup_join(incoming, checkpointed(overlap), TRADES.key, "anti")
     return bronze.append(TRADES, envelope(missing, TRADES, "received_at"))
 
 
+def _file_ranges(bronze: Bronze) -> DataFrame:
+    """The range of ids of each symbol in each file. Only new and grown files are parsed for it."""
+    index = ParquetTable(bronze.spark, bronze.root, "_trade_id_ranges", _RANGE_SCHEMA)
+    listing, file = bronze.listing(TRADES), ["file_path", "file_bytes"]
+    unindexed = checkpointed(listing.join(index.read(), file, "anti"))
+    if paths := _file_paths(unindexed):
+        found = _id_ranges(unwrap(bronze.read_files(TRADES, paths)), "file_path")
+        # One task writes all ranges of a file, so a file is never indexed in part.
+        index.append(unindexed.join(found, "file_path", "left").repartition("file_path"))
+    return index.read().join(listing, file, "semi")
+
+
+def _id_ranges(trades: DataFrame, *scope: str) -> DataFrame:
+    bounds = F.min("trade_id").alias("low"), F.max("trade_id").alias("high")
+    return trades.groupBy(*scope, "symbol").agg(*bounds)
+
+
+def _file_paths(rows: DataFrame) -> list[str]:
+    return [path for (path,) in rows.select("file_path").distinct().collect()]
+
+
 def _first_trades(messages: DataFrame, *scope: str) -> DataFrame:
     trades = parse_trades(messages).select(*scope, *MESSAGE_ORDER, *TRADES.payload)
     return first_per_key(trades, [*TRADES.key, *scope], MESSAGE_ORDER)
@@ -52,3 +76,10 @@ def summarise_trades(records: DataFrame, location: str) -> DataFrame:
     table = ParquetTable(spark, location, "trade_sketches", HOURLY_SKETCH_SCHEMA, ["ingest_date"])
     table.replace_partitions(hourly_trade_sketches(records))
     return table.read()
+
+
+def trace_failures(lines: DataFrame, location: str) -> DataFrame:
+    """Store the lines behind every failed check in place of the last such report, and return it."""
+    report = ParquetTable(lines.sparkSession, location, "failed_check_lines", LINEAGE_SCHEMA)
+    report.replace(failed_check_lineage(lines))
+    return report.read()

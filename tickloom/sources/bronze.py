@@ -24,14 +24,18 @@ from tickloom.operators.records import (
     unwrap,
     with_path_hour,
 )
-from tickloom.session import run_together
+from tickloom.operators.sequences import with_earlier
+from tickloom.session import checkpointed, run_together
 from tickloom.sources import files
-from tickloom.sources.table import appending, no_rows
+from tickloom.sources.table import NULL_FOLDER, ParquetTable, appending, no_rows
 
 _LOAD_ID = r"[A-Za-z0-9_.-]+"
 _TEXT_SCHEMA = "value string, ingest_date date, ingest_hour int, load_id string"
 _DATE_PREFIX = "ingest_date="
 
+# A listener's hourly files below a source's folder. No file of a load begins with a digit.
+_HOURLY_FILES = "[0-9]*/[0-9]*"
+
 
 @dataclass(frozen=True)
 class Bronze:
@@ -56,9 +60,64 @@ class Bronze:
         writer.option("partitionOverwriteMode", "dynamic").save(self._folder(feed))
 
     def unwritten(self, feed: Feed, records: DataFrame, batch_name: str) -> DataFrame:
-        """The ``records`` that no earlier try of the same batch has stored."""
-        written = self.read(feed).where(F.col("load_id").startswith(f"{batch_name}."))
-        return without_keys_of(records, written, ["payload"])
+        """The ``records`` that no earlier try of the same batch has stored.
+
+        Only the folders of their own hours are listed. Finding those runs a job, so cache the rows.
+        """
+        log = ParquetTable(self.spark, self.root, feed.source, _TEXT_SCHEMA, INGEST_HOUR)
+        tried = [
+            path
+            for hour in log.partitions_of(records)
+            for path in self._sizes(feed, f"{hour}/load_id={batch_name}.*/part-*")
+        ]
+        return without_keys_of(records, self.read_files(feed, tried), ["payload"])
+
+    def holds(self, feed: Feed) -> bool:
+        """Whether anything has been written for a feed."""
+        return bool(files.names_in(self.spark, self._folder(feed)))
+
+    def hourly_files(self, feed: Feed) -> dict[str, int]:
+        """The ``file_path`` and size of each file to which a listener may still be appending."""
+        return self._sizes(feed, _HOURLY_FILES)
+
+    def listing(self, feed: Feed) -> DataFrame:
+        """The ``file_path`` and ``file_bytes`` of all of a feed's files, without opening any."""
+        if not self.holds(feed):
+            return no_rows(self.spark, "file_bytes bigint, file_path string")
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = _with_file_path(reader.load(self._folder(feed)), feed)
+        return listed.select(F.col("length").alias("file_bytes"), "file_path")
+
+    def read_files(self, feed: Feed, file_paths: Collection[str]) -> DataFrame:
+        """The records of just these files, each with its ``file_path``."""
+        lines = no_rows(self.spark, "line string, file_path string")
+        if file_paths:
+            text = self.spark.read.text([f"{self.root}/{path}" for path in file_paths])
+            lines = _with_file_path(text, feed).select(F.col("value").alias("line"), "file_path")
+        return parse_records(lines, feed).select(*RECORD_FIELDS, "file_path")
+
+    def numbered_lines(self, file_paths: Collection[str]) -> DataFrame:
+        """Each ``line`` of these hourly files with its ``file_path`` and ``line_no``, from 1.
+
+        ``end_byte`` is the size that its file must have for the line and its line feed to be whole.
+        A large file is read and numbered in blocks, by many tasks.
+        """
+        text = self.spark.read.text([f"{self.root}/{path}" for path in file_paths], lineSep="\n")
+        lines = text.select(
+            F.substring_index("_metadata.file_path", "/", -3).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+        size, one = F.octet_length("line").cast("bigint") + 1, F.lit(1).cast("bigint")
+        totals = {"bytes": (F.sum, size), "lines": (F.sum, one)}
+        order, blocks = ["block", "place"], [F.col("block")]
+        return with_earlier(checkpointed(lines), ["file_path"], order, blocks, **totals).select(
+            "file_path",
+            (F.zeroifnull("lines") + 1).alias("line_no"),
+            "line",
+            (F.zeroifnull("bytes") + size).alias("end_byte"),
+        )
 
     def import_lines(self, lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
         """Restore archived ``file_path`` and ``line`` rows as files, broken lines included."""
@@ -70,15 +129,16 @@ class Bronze:
 
         run_together(self.spark, [partial(restore, feed) for feed in feeds])
 
-    def lines(self, feed: Feed, dates: Collection[date] | None = None) -> DataFrame:
+    def lines(self, feed: Feed, dates: Collection[date | None] | None = None) -> DataFrame:
         """Each ``line`` of a feed with its ``file_path``, ingest date and hour, and ``load_id``.
 
-        With ``dates``, the folders of other ingest dates are not even listed.
+        With ``dates``, the folders of other ingest dates are not even listed. Among them, None
+        stands for the records without a readable arrival.
         """
         folder = self._folder(feed)
         names = [name for name in files.names_in(self.spark, folder) if not name.startswith("_")]
         if dates is not None:
-            wanted = {day.isoformat() for day in dates}
+            wanted = {day.isoformat() if day else NULL_FOLDER for day in dates}
             names = [name for name in names if name.removeprefix(_DATE_PREFIX) in wanted]
         loads = [f"{folder}/{name}" for name in names if name.startswith(_DATE_PREFIX)]
         hourly = [f"{folder}/{name}" for name in names if not name.startswith(_DATE_PREFIX)]
@@ -92,7 +152,7 @@ class Bronze:
             lines = lines.unionByName(text, allowMissingColumns=True)
         return lines.withColumnRenamed("value", "line")
 
-    def read(self, feed: Feed, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, feed: Feed, dates: Collection[date | None] | None = None) -> DataFrame:
         """A feed's records, with the ingest date and hour and the ``load_id`` of their folders."""
         records = parse_records(self.lines(feed, dates), feed)
         return records.select(*RECORD_FIELDS, *INGEST_HOUR, "load_id")
@@ -105,15 +165,18 @@ class Bronze:
         return unwrap(records).select("source", *INGEST_HOUR, "ingested_at", *feed.payload)
 
     def stream(self, feed: Feed, max_batch_bytes: int | None = None) -> DataFrame:
-        """A feed's records as a stream of new files, which must not change once they appear."""
+        """A feed's records as a stream of the files of new loads. Hourly files are left out."""
         files.make_folder(self.spark, self._folder(feed))
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="[!0-9]*")
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # Restored files keep their old modification times and would otherwise be passed over.
         text = reader.option("maxFileAge", "36500d").text(self._folder(feed))
         return parse_records(text.withColumnRenamed("value", "line"), feed).select(*RECORD_FIELDS)
 
+    def _sizes(self, feed: Feed, pattern: str) -> dict[str, int]:
+        return files.sizes(self.spark, self.root, f"{feed.source}/{pattern}")
+
     def _folder(self, feed: Feed) -> str:
         return f"{self.root}/{feed.source}"
 

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.feeds import FEEDS
 from tickloom.operators.bars import mergeable_bars
 from tickloom.operators.ticks import to_ticks
+from tickloom.plans.follower import follow_hourly_files
+from tickloom.session import cached
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.silver import Silver
 from tickloom.streaming.runtime import StreamRun
@@ -16,15 +18,22 @@ from tickloom.streaming.runtime import StreamRun
 def start_silver_updates(
     spark: SparkSession, bronze_root: str, location: str, run: StreamRun
 ) -> StreamingQuery:
-    """Fold the ticks of each new Bronze file, of either source, into the Silver at ``location``.
+    """Fold what is new in Bronze, of either source, into the Silver at ``location``.
 
-    The stored bars are the only state. There is no watermark, so no tick is ever too late, and
-    yet nothing piles up in a state store.
+    New loads come as a file stream. A listener's hourly files grow in place, which no file stream
+    notices, so a pulse starts a batch at every trigger and each batch also takes their new lines.
+    The stored bars are the only state. There is no watermark, so no tick is ever too late.
     """
     bronze, silver = Bronze(spark, bronze_root), Silver(spark, location)
+    silver.keep_by_hour()
     streams = [to_ticks(bronze.stream(feed, run.max_batch_bytes), feed) for feed in FEEDS]
+    pulse = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().select()
 
-    def upsert(ticks: DataFrame, load_id: str) -> None:
-        silver.add_delivery(load_id, mergeable_bars(ticks))
+    def upsert(batch: DataFrame, load_id: str) -> None:
+        with cached(mergeable_bars(batch)) as bars:
+            if bars.count():
+                silver.add_delivery(load_id, bars)
+        follow_hourly_files(spark, bronze_root, location, keep_lines=False)
 
-    return run.start_loads(reduce(DataFrame.unionByName, streams), upsert)
+    ticks = reduce(DataFrame.unionByName, streams)
+    return run.start_loads(ticks.unionByName(pulse, allowMissingColumns=True), upsert)
