@@ -76,10 +76,7 @@ STREAMS = {
         ingest.start_quote_ingest,
         lambda spark, output: Bronze(spark, output).read_unwrapped(QUOTES),
     ),
-    "STREAM_PRICE_JUMP_ALERTS": (
-        alerts.start_price_jump_alerts,
-        lambda spark, output: alerts.alerts_table(spark, output).read(),
-    ),
+    "STREAM_PRICE_JUMP_ALERTS": (alerts.start_price_jump_alerts, alerts.read_alerts),
     "STREAM_LATEST_QUOTES": (latest_quotes.start_latest_quotes, latest_quotes.read_latest_quotes),
     "STREAM_MOVING_STATS": (moving_stats.start_moving_stats, moving_stats.read_moving_stats),
     "STREAM_FEED_UPTIME": (uptime.start_feed_uptime, uptime.read_stretches),
@@ -179,11 +176,31 @@ def test_only_repeats_beyond_the_memory_may_pass_again(spark, tmp_path):
         assert passed[key] <= 1 + sum(time - min(times) >= 10 * MINUTE for time in times)
 
 
-def test_windows_that_can_no_longer_change_leave_the_state_but_not_the_table(spark, tmp_path):
+# The last trade comes in a file that was delayed by most of an hour.
+DELAYED = [[message(n, n, trade_frame("A", n, second=n))] for n in (0, 3000, 3001, 1)]
+
+
+def test_a_delayed_file_still_counts_in_its_windows_and_no_state_is_kept(spark, tmp_path):
     job = Job(spark, tmp_path, moving_stats.start_moving_stats, "trade_messages")
-    query = job.take(*[[message(n, n, trade_frame("A", n, second=n))] for n in (0, 3000, 3001)])
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 5
-    assert moving_stats.read_moving_stats(spark, job.output).count() == 10
+    assert job.take(*DELAYED).lastProgress.stateOperators == []
+    assert tuples(moving_stats.read_moving_stats(spark, job.output), "tick_count") == [(2,)] * 10
+
+
+def test_an_unseen_trade_in_a_delayed_file_is_passed(spark, tmp_path):
+    job = Job(spark, tmp_path, dedupe.start_bounded_dedupe, "trade_messages")
+    job.take(*DELAYED)
+    forget_last_commit(tmp_path)
+    job.take(DELAYED[0])
+    passed = dedupe.recent_trades_table(spark, job.output).read()
+    assert tuples(passed, "trade_id") == [(0,), (1,), (3000,), (3001,)]
+
+
+def test_the_state_of_an_ingest_holds_no_payload(spark, tmp_path):
+    watchlists = [configured_watchlists(spark)]
+    job = Job(spark, tmp_path, ingest.start_trade_ingest, "trade_messages", watchlists)
+    job.take([message(1, 0, trade_frame("BTCUSDT", 1, "98765.4321"))])
+    [entry] = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).toJSON().collect()
+    assert "BTCUSDT" in entry and "98765.4321" not in entry
 
 
 def test_a_running_stream_alerts_at_once_and_only_once(spark, tmp_path, lake):
@@ -197,7 +214,7 @@ def test_a_running_stream_alerts_at_once_and_only_once(spark, tmp_path, lake):
         for number, price in ((2, "125"), (3, "50")):
             trade(number, price)
             query.processAllAvailable()
-            raised = tuples(alerts.alerts_table(spark, lake).read())
+            raised = tuples(alerts.read_alerts(spark, lake))
             assert raised == [("A", at(0), 2, at(0, 2), 100, 125, 25)]
     finally:
         query.stop()

@@ -85,7 +85,7 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     An alert comes with the very trade that causes it, long before the next refresh.
     """
     location = _catch_up(spark, alerts.start_price_jump_alerts, data_dir, "trade_messages")
-    return alerts.alerts_table(spark, location).read()
+    return alerts.read_alerts(spark, location)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tickloom.feeds import TRADES
 from tickloom.functions.clock import HOUR, SECOND, period_number
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, change_pct, range_pct
 from tickloom.operators.dedupe import first_per_key
-from tickloom.operators.joins import lookup_join
+from tickloom.operators.joins import lookup_join, without_keys_of
 from tickloom.operators.parsing import MESSAGE_ORDER, parse_trades
 from tickloom.operators.sequences import with_earlier
 from tickloom.operators.star import ASSET_MINUTE
@@ -20,13 +20,17 @@ from tickloom.streaming.runtime import StreamRun
 
 _ALERT_SCHEMA = (
     "symbol string, window_start timestamp, message_id bigint, alerted_at timestamp, "
-    "min_price double, max_price double, price_range_pct double"
+    "min_price double, max_price double, price_range_pct double, epoch_hour bigint"
 )
 _RANGE_SCHEMA = "symbol string, window_start timestamp, low double, high double, epoch_hour bigint"
 
 
 def alerts_table(spark: SparkSession, location: str) -> ParquetTable:
-    return ParquetTable(spark, location, "price_jump_alerts", _ALERT_SCHEMA)
+    return ParquetTable(spark, location, "price_jump_alerts", _ALERT_SCHEMA, ["epoch_hour"])
+
+
+def read_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return alerts_table(spark, location).read().drop("epoch_hour")
 
 
 def start_price_jump_alerts(
@@ -50,7 +54,7 @@ def start_price_jump_alerts(
             hours = extremes.partitions_of(new)
             with cached(_crossing_minutes(extremes.read(hours), new, threshold_pct)) as minutes:
                 crossings = _first_crossings(trades, minutes, threshold_pct)
-                alerts.append_missing(crossings, ASSET_MINUTE)
+                alerts.append(without_keys_of(crossings, alerts.read(hours), ASSET_MINUTE))
             merge(extremes, new, _widened, partitions=hours)
 
     return run.start_loads(priced, raise_alerts)
@@ -103,4 +107,5 @@ def _first_crossings(trades: DataFrame, minutes: DataFrame, threshold_pct: float
         "min_price",
         "max_price",
         range_pct().alias("price_range_pct"),
+        period_number("window_start", HOUR).alias("epoch_hour"),
     )

@@ -2,32 +2,40 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feeds import TRADES
-from tickloom.functions.clock import MINUTE
+from tickloom.functions.clock import MINUTE, micros, micros_between, period_number, shifted
 from tickloom.functions.columns import all_present
 from tickloom.operators.dedupe import first_per_key
-from tickloom.operators.kernels import first_copies
-from tickloom.operators.parsing import parse_trades
+from tickloom.operators.parsing import MESSAGE_ORDER, parse_trades
+from tickloom.session import cached
 from tickloom.sources.table import ParquetTable
-from tickloom.streaming.runtime import StreamRun, duration
+from tickloom.streaming.runtime import StreamRun
 
+_SLOT = 20 * MINUTE
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """In update mode: for each key that no earlier micro-batch had, its first row by ``order``.
 
-    ``dropDuplicates`` would pass an arbitrary copy, and send all copies of a hot key to one task.
-    An aggregation does neither. It reports a key whenever the key comes, and the key is new if it
-    has only ever come with one batch's timestamp.
+def with_new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In update mode: every row, and a marker row for each key that no earlier micro-batch had.
+
+    The state holds the keys alone. ``dropDuplicates`` would send all copies of a hot key to one
+    task, which an aggregation does not. It reports a key whenever the key comes, and the key is new
+    if it has only ever come with one batch's timestamp.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    firsts = first_per_key(stamped, keys, order, _is_new=F.min("_batch") == F.max("_batch"))
-    return firsts.where("_is_new").select(stream.columns)
+    stamped = stream.select(*keys, F.current_timestamp().alias("_batch"))
+    seen = stamped.groupBy(*keys).agg((F.min("_batch") == F.max("_batch")).alias("_marker"))
+    rows = stream.withColumn("_marker", F.lit(False))
+    return rows.unionByName(seen.where("_marker"), allowMissingColumns=True)
+
+
+def first_arrivals(batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of a micro-batch of :func:`with_new_keys`, each new key's first row by ``order``."""
+    firsts = first_per_key(batch, keys, ["_marker", *order], _is_new=F.max("_marker"))
+    return firsts.where("_is_new").drop("_marker", "_is_new")
 
 
 def unique_records_table(spark: SparkSession, location: str) -> ParquetTable:
@@ -40,17 +48,23 @@ def start_record_dedupe(records: DataFrame, location: str, run: StreamRun) -> St
     table = unique_records_table(records.sparkSession, location)
     keyed = all_present(*[f"payload.{name}" for name in TRADES.key])
     trades = records.where(keyed).withColumns({key: F.col("payload")[key] for key in TRADES.key})
-    passed = first_arrivals(trades, TRADES.key, ["ingested_at"]).drop(*TRADES.key)
+    marked = with_new_keys(trades, TRADES.key)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        table.replace_partitions(batch.withColumn("load_id", F.lit(load_id)), clustered=True)
+        with cached(batch):
+            keyless = F.col("trade_id").isNull()
+            firsts = first_arrivals(batch.where(~keyless), TRADES.key, ["ingested_at"])
+            passed = firsts.unionByName(batch.where(keyless).drop("_marker"))
+            rows = passed.select(*records.columns, F.lit(load_id).alias("load_id"))
+            table.replace_partitions(rows, clustered=True)
 
-    return run.start_loads(passed.unionByName(records.where(~keyed)), append)
+    both = marked.unionByName(records.where(~keyed), allowMissingColumns=True)
+    return run.start_loads(both, append)
 
 
 def recent_trades_table(spark: SparkSession, location: str) -> ParquetTable:
-    schema = f"message_id bigint, received_at timestamp, {TRADES.payload_schema}"
-    return ParquetTable(spark, location, "deduplicated_trades", schema)
+    schema = f"message_id bigint, received_at timestamp, {TRADES.payload_schema}, slot bigint"
+    return ParquetTable(spark, location, "deduplicated_trades", schema, ["slot"])
 
 
 def start_bounded_dedupe(
@@ -58,15 +72,20 @@ def start_bounded_dedupe(
 ) -> StreamingQuery:
     """Pass trades into ``deduplicated_trades``, dropping those resent within ``memory``.
 
-    Keys expire by arrival time, so the state stays bounded and a trade's own age never drops it.
-    Each task thins out its copies first, so that a flood of one trade cannot swamp its partition.
+    The table itself is the memory. It is partitioned by arrival, and a batch reads only the slots
+    within ``memory`` of its own, so older keys expire. Unlike a watermark, this never drops an
+    unseen trade that comes out of order, and a replayed batch finds its own trades passed.
     """
-    trades = parse_trades(messages).select("message_id", "received_at", *TRADES.payload)
-    passed = (
-        trades.mapInArrow(partial(first_copies, keys=list(TRADES.key)), trades.schema)
-        .withWatermark("received_at", duration(memory))
-        .dropDuplicatesWithinWatermark(list(TRADES.key))
-    )
-    spark = messages.sparkSession
-    path = recent_trades_table(spark, location).path
-    return run.start(spark, passed.writeStream.format("parquet").option("path", path))
+    table = recent_trades_table(messages.sparkSession, location)
+    reach = (period_number(shifted("received_at", span), _SLOT) for span in (-memory, memory))
+    nearby_slots = F.explode(F.sequence(*reach)).alias("slot")
+    resent = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in TRADES.key]
+    resent.append(F.abs(micros_between("old.received_at", "new.received_at")) < micros(memory))
+
+    def append(batch: DataFrame, _: str) -> None:
+        with cached(first_per_key(batch, TRADES.key, MESSAGE_ORDER)) as firsts:
+            recent = table.read(table.partitions_of(firsts.select(nearby_slots)))
+            passed = firsts.alias("new").join(recent.alias("old"), resent, "anti")
+            table.append(passed.withColumn("slot", period_number("received_at", _SLOT)))
+
+    return run.start_loads(parse_trades(messages).select(*MESSAGE_ORDER, *TRADES.payload), append)

@@ -1,7 +1,7 @@
 """Continuous ingestion of both raw feeds into Bronze."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +11,30 @@ from tickloom.feeds import QUOTES, TRADES, Feed, feed_named
 from tickloom.operators.parsing import MESSAGE_ORDER, RESPONSE_ORDER, parse_quotes, parse_trades
 from tickloom.operators.records import envelope
 from tickloom.operators.watchlists import configured_watchlists, only_watched
+from tickloom.session import cached
 from tickloom.sources import files
 from tickloom.sources.bronze import Bronze
 from tickloom.sources.inputs import read_as, stream_as
-from tickloom.streaming.dedupe import first_arrivals
+from tickloom.streaming.dedupe import first_arrivals, with_new_keys
 from tickloom.streaming.runtime import StreamRun
 
+# The path of a table of watchlists, or comma-separated symbols by source.
+Symbols = str | Mapping[str, str] | None
+
 
 def start_ingest(
     spark: SparkSession,
     source: str,
     input_path: str,
-    watchlists_path: str | None,
+    symbols: Symbols,
     bronze_root: str,
     run: StreamRun,
 ) -> StreamingQuery:
-    """Land the raw files of one source in Bronze. Without watchlists the default symbols apply."""
-    if watchlists_path is None:
-        watchlists = configured_watchlists(spark)
+    """Land the raw files of one source in Bronze. Without ``symbols`` its default ones apply."""
+    if isinstance(symbols, str):
+        watchlists = read_as(spark, symbols, "watchlists")
     else:
-        watchlists = read_as(spark, watchlists_path, "watchlists")
+        watchlists = configured_watchlists(spark, symbols)
     if feed_named(source) is TRADES:
         start, table = start_trade_ingest, "trade_messages"
     else:
@@ -61,11 +65,13 @@ def _land(
     files.make_folder(payloads.sparkSession, bronze_root)
     bronze, batches = Bronze(payloads.sparkSession, bronze_root), itertools.count()
 
-    def append(records: DataFrame, batch_name: str) -> None:
+    def append(batch: DataFrame, batch_name: str) -> None:
+        records = envelope(first_arrivals(batch, feed.key, order), feed, arrived_at=order[0])
         # The first batch after a start may be a replay, and its files may have been read already.
-        if next(batches) == 0:
-            records = bronze.unwritten(feed, records, batch_name)
-        bronze.append_batch(feed, records, batch_name)
+        if next(batches) == 0 and bronze.holds(feed):
+            with cached(records):
+                bronze.append_batch(feed, bronze.unwritten(feed, records, batch_name), batch_name)
+        else:
+            bronze.append_batch(feed, records, batch_name)
 
-    firsts = first_arrivals(payloads.select(*order, *feed.payload), feed.key, order)
-    return run.start_loads(envelope(firsts, feed, arrived_at=order[0]), append)
+    return run.start_loads(with_new_keys(payloads.select(*order, *feed.payload), feed.key), append)

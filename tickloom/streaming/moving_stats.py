@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feeds import TRADES
 from tickloom.functions.clock import HOUR, MINUTE, micros, micros_between, period_number
+from tickloom.functions.moments import pooled_mean, pooled_stddev
 from tickloom.operators.parsing import parse_trades
 from tickloom.operators.star import ASSET_MINUTE
 from tickloom.operators.ticks import payload_ticks
-from tickloom.sources.merge import upsert
+from tickloom.sources.merge import committed_rows, merge
 from tickloom.sources.table import ParquetTable
 from tickloom.streaming.runtime import StreamRun, duration
 
@@ -22,7 +23,7 @@ _SCHEMA = (
 
 
 def read_moving_stats(spark: SparkSession, location: str) -> DataFrame:
-    return _table(spark, location).read().drop("epoch_hour")
+    return committed_rows(_table(spark, location)).drop("epoch_hour")
 
 
 def start_moving_stats(
@@ -34,17 +35,23 @@ def start_moving_stats(
 ) -> StreamingQuery:
     """Keep the mean and volatility of windows that slide by the minute in ``moving_stats``.
 
-    A trade counts if its time is within ``max_delay`` of its arrival, either way. A trade that is
-    late can follow one that is early, so a window is forgotten after twice that delay. The table
-    is partitioned by hour, so a live batch rewrites no more than two of them.
+    A trade counts if its time is within ``max_delay`` of its arrival, either way. The stream itself
+    remembers no window: each batch is pooled into the stored ones, once, so batches may come in any
+    order. The table is partitioned by hour, and a live batch touches no more than two of them.
     """
     table = _table(messages.sparkSession, location)
     timely = F.abs(micros_between("event_time", "received_at")) <= micros(max_delay)
-    windows = (
-        payload_ticks(parse_trades(messages), TRADES, "received_at")
-        .where(F.col("price").isNotNull() & timely)
-        .withWatermark("event_time", duration(2 * max_delay))
-        .groupBy("symbol", F.window("event_time", duration(length), duration(MINUTE)))
+    ticks = payload_ticks(parse_trades(messages), TRADES, "received_at")
+
+    def pool(batch: DataFrame, load_id: str) -> None:
+        merge(table, _windows(batch, length), _pooled, load_id)
+
+    return run.start_loads(ticks.where(F.col("price").isNotNull() & timely), pool)
+
+
+def _windows(ticks: DataFrame, length: timedelta) -> DataFrame:
+    return (
+        ticks.groupBy("symbol", F.window("event_time", duration(length), duration(MINUTE)))
         .agg(
             F.count("*").alias("tick_count"),
             F.avg("price").alias("avg_price"),
@@ -54,7 +61,16 @@ def start_moving_stats(
         .withColumn("epoch_hour", period_number("window_start", HOUR))
         .drop("window")
     )
-    return run.start_loads(windows, lambda rows, _: upsert(table, rows, ASSET_MINUTE))
+
+
+def _pooled(stored: DataFrame, new: DataFrame) -> DataFrame:
+    size, mean = F.col("tick_count"), F.col("avg_price")
+    windows = stored.unionByName(new).groupBy(*ASSET_MINUTE, "window_end", "epoch_hour")
+    return windows.agg(
+        F.sum(size).alias("tick_count"),
+        pooled_mean(size, mean).alias("avg_price"),
+        pooled_stddev(size, mean, F.col("price_volatility")).alias("price_volatility"),
+    )
 
 
 def _table(spark: SparkSession, location: str) -> ParquetTable:
