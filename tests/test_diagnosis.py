@@ -1,6 +1,6 @@
 from tests.compare import tuples
 from tests.rows import at, bar, bars_frame, frame, outcome
-from tickloom.operators.diagnosis import anomaly_context, failed_minutes
+from tickloom.operators.diagnosis import anomaly_context, failed_minutes, with_active_assets
 from tickloom.operators.explanations import explain_anomalies, explain_errors
 from tickloom.operators.star import Star
 
@@ -10,6 +10,11 @@ def findings_of(spark, rows):
     return anomaly_context(star, failed_minutes(star))
 
 
+def explained(spark, rows, *columns: str) -> list[tuple]:
+    findings = with_active_assets(findings_of(spark, rows), Star.of(bars_frame(spark, *rows)))
+    return tuples(explain_anomalies(findings), *columns)
+
+
 def test_the_context_reaches_thirty_minutes_either_way_but_skips_the_minute_itself(spark):
     own = [bar("A", 60, range_pct=25, price_volatility=3), bar("A", 60, price_volatility=8)]
     near = [bar("A", 30, 100, price_volatility=2), *[bar("A", 90, 250, range_pct=2)] * 2]
@@ -26,22 +31,33 @@ def test_each_anomaly_gets_a_verdict_with_its_evidence(spark):
     rows += [bar("LASTING", 9), bar("LASTING", 10, range_pct=25), bar("LASTING", 11, 120)]
     rows += [bar("NERVOUS", 19, range_pct=5), bar("NERVOUS", 20, range_pct=25)]
     rows += [bar("STRAY", 29), bar("STRAY", 30, range_pct=25), bar("STRAY", 31)]
-    explained = tuples(explain_anomalies(findings_of(spark, rows)), "symbol", "verdict", "report")
+    found = explained(spark, rows, "symbol", "verdict", "report")
     expected = [
-        *[("market_event", "4 assets jumped")] * 3,
+        *[("market_event", "3 assets jumped in the same minute, of 4 active")] * 3,
         ("data_fault", "10.0 times the low"),
         ("market_event", "+20.0% from before"),
         ("market_event", "range of 5.0%"),
         ("data_fault", "None of the 2 nearby bars"),
     ]
-    for (symbol, verdict, report), (wanted, evidence) in zip(explained, expected, strict=True):
+    for (symbol, verdict, report), (wanted, evidence) in zip(found, expected, strict=True):
         assert verdict == wanted
         assert f"{symbol} moved" in report and evidence in report and "null" not in report
 
 
+def test_three_strays_in_a_large_market_stay_faults(spark):
+    rows = [bar(f"S{n}", 0, range_pct=25 * (n < 3)) for n in range(5003)]
+    assert explained(spark, rows, "verdict") == [("data_fault",)] * 3
+
+
+def test_misprints_are_no_evidence_of_a_market_event(spark):
+    rows = [bar("A", 0, range_pct=900), bar("B", 0, range_pct=900), bar("C", 0, range_pct=25)]
+    assert explained(spark, rows, "verdict") == [("data_fault",)] * 3
+
+
 def test_an_error_is_explained_with_its_track_record(spark):
     outcomes = [outcome("now", 60, 3), outcome("now", 60, 0, "not_null")]
     history = [outcome("a", 0, 1), outcome("b", 15, 0), outcome("c", 30, None)]
+    history += [outcome("later", 75, 1), outcome("elsewhere", 45, 1, dataset="other")]
     tables = [frame(spark, "check_results", rows) for rows in (outcomes, history)]
     [(summary, report)] = tuples(explain_errors(*tables), "summary", "report")
     assert summary == "Likely data fault: fct_price_ticks.price_tick_id has repeated values: 3."

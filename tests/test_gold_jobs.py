@@ -9,7 +9,15 @@ from tests.rows import at, bar, bars_frame, deliver, message, quote_body, respon
 from tests.stops import stopped_at
 from tickloom.operators.star import STAGING, Star
 from tickloom.plans import refresh
-from tickloom.plans.gold import build_gold, check_star, merge_into_star, report_anomalies
+from tickloom.plans.gold import (
+    SILVER_TABLE,
+    build_gold,
+    check_star,
+    explain_run,
+    merge_into_star,
+    queue_notifications,
+    report_anomalies,
+)
 from tickloom.plans.steps import IMMEDIATE, Steps
 from tickloom.sources import files
 from tickloom.sources.gold import Gold
@@ -79,6 +87,53 @@ def test_an_anomaly_is_reported_once(spark, lake):
     assert reports == [(at(0), "early"), (at(1), "late")]
 
 
+def test_later_bars_complete_a_finding_and_its_pending_message(spark, lake):
+    def diagnosed(location: str, run_id: str, rows: list[dict]) -> Gold:
+        gold = rebuilt(spark, f"{lake}/{location}", *rows)
+        report_anomalies(gold, run_id)
+        queue_notifications(gold)
+        return gold
+
+    early = [*(bar("A", minute) for minute in range(5)), bar("A", 5, range_pct=25)]
+    everything = [*early, *(bar("A", minute, 125) for minute in range(6, 30))]
+    first = diagnosed("live", "first", early).notifications.read()
+    assert tuples(first, "verdict") == [("data_fault",)]
+    live, at_once = diagnosed("live", "second", everything), diagnosed("once", "first", everything)
+    assert tuples(live.reports.read(), "first_context_bars", "context_bars") == [(5, 29)]
+    assert_same_rows(*(gold.reports.read().drop("first_context_bars") for gold in (live, at_once)))
+    assert_same_rows(live.notifications.read(), at_once.notifications.read())
+
+    sent = live.notifications.read().withColumn("status", F.lit("sent")).toArrow()
+    live.notifications.replace(spark.createDataFrame(sent))
+    assert_same_rows(diagnosed("live", "third", early).notifications.read(), sent)
+
+
+def test_only_a_run_that_checked_the_current_star_is_explained(spark, lake):
+    gold = rebuilt(spark, lake, bar("A", 0, range_pct=25))
+    assert explain_run(gold, check_star(SILVER_TABLE, gold, "old")).count() == 1
+    rebuilt(spark, lake, bar("B", 0, range_pct=25))
+    for run_id in ("old", "no-such-run"):
+        with pytest.raises(ValueError, match="has checked the current star"):
+            explain_run(gold, run_id)
+
+
+def test_a_live_cycle_resumes_after_a_stop_and_can_be_repeated(spark, tmp_path, lake):
+    trades = [message(n, n, trade_frame("XyzUSDT", n, str(100 + 25 * n))) for n in range(2)]
+    messages = deliver(tmp_path, "trade_messages", [*trades, message(5, 5, trade_frame("NO", 1))])
+    inputs = messages, deliver(tmp_path, "quote_responses", []), {"binance": " a , xYZusdt "}
+
+    def cycle(minute: int) -> list[tuple]:
+        gold = refresh.live_cycle(spark, *inputs, lake, at(minute), IMMEDIATE)
+        return tuples(refresh.watched_anomalies(gold))
+
+    with stopped_at(files, "touch", lambda _, path: path.endswith("diagnose")):
+        cycle(15)
+    assert cycle(15) == [("XyzUSDT", at(0), at(15), at(15), 0, 25, 0, None, None, 1)]
+    deliver(tmp_path, "trade_messages", [message(9, 999, trade_frame("XyzUSDT", 9, "7", 999))])
+    assert cycle(30) == cycle(30) == [("XyzUSDT", at(0), at(15), at(30), 0, 25, 1, 7, 0, 1)]
+    assert Gold(spark, f"{lake}/gold").audit.read().count() == 38
+
+
 def test_a_stopped_refresh_resumes_without_repeating_anything(spark, lake):
     gold, old = Gold(spark, lake), [bar("A", 0, range_pct=25)] * 2
     assert refresh.refresh_gold(named(spark, *old), gold, IMMEDIATE) == 1

@@ -51,7 +51,7 @@ def failure_streaks(audit: DataFrame) -> DataFrame:
 
 
 def track_records(audit: DataFrame) -> DataFrame:
-    """Per check, over all datasets: how often it ran and failed, and when it last failed."""
+    """Per check: how often it ran and failed, and when it last failed."""
     failed = F.col("failures") > 0
     return (
         audit.distinct()

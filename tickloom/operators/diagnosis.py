@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, micros, micros_between, period_number, shifted
-from tickloom.functions.market import JUMP_THRESHOLD_PCT, change_pct
+from tickloom.functions.keys import minute_key
+from tickloom.functions.market import JUMP_THRESHOLD_PCT, asset_class, change_pct
 from tickloom.operators.checks import price_jumps
-from tickloom.operators.joins import fits_broadcast
+from tickloom.operators.joins import fits_broadcast, lookup_join
 from tickloom.operators.star import ASSET_MINUTE, Star
 from tickloom.session import checkpointed
 
@@ -39,12 +40,14 @@ def anomaly_context(star: Star, anomalies: DataFrame, reach: timedelta = 30 * MI
     ``price_shift_pct``, the move from the mean price before the anomaly to that after it.
 
     Bars are summed up per minute and joined by blocks of time, so that an anomaly meets a bounded
-    number of rows however long or repetitive its asset's history is.
+    number of rows however long or repetitive its asset's history is. Only the dates within reach of
+    an anomaly are read.
     """
     length = max(reach, MINUTE)
     first, last = (period_number(shifted("anomaly", span), length) for span in (-reach, reach))
     anomalies = anomalies.withColumnRenamed("window_start", "anomaly")
     blocks = checkpointed(anomalies.withColumn("block", F.explode(F.sequence(first, last))))
+    star = star.within(blocks, shifted("anomaly", -reach), shifted("anomaly", reach))
     bars = star.timed_facts().withColumn("block", period_number("window_start", length))
     if fits_broadcast(blocks):
         # Anomalies are usually rare, and then most bars need not be shuffled at all.
@@ -74,6 +77,17 @@ def anomaly_context(star: Star, anomalies: DataFrame, reach: timedelta = 30 * MI
     return findings.select(*FINDING_COLUMNS, "price_shift_pct")
 
 
+def with_active_assets(findings: DataFrame, star: Star) -> DataFrame:
+    """Add ``active_assets``: how many assets of a finding's class have a bar in its minute."""
+    start, market = F.col("window_start"), ["classe_ativo", "window_start"]
+    findings = checkpointed(findings.withColumn("classe_ativo", asset_class(F.col("symbol"))))
+    minutes = findings.select(minute_key(start).alias("tempo_id"), start).distinct()
+    facts = star.within(findings, start, start).fact.select("tempo_id", "ativo_id")
+    present = lookup_join(facts, minutes, ["tempo_id"]).distinct().join(star.assets, "ativo_id")
+    active = present.groupBy(market).agg(F.count("*").alias("active_assets"))
+    return lookup_join(findings, checkpointed(active), market).drop("classe_ativo")
+
+
 def _minute_totals(bars: DataFrame) -> DataFrame:
     return bars.groupBy(*_ASSET_BLOCK, "window_start").agg(
         F.count("*").alias("bars"),

@@ -4,17 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_wall_clock
+from tickloom.functions.market import asset_class
 from tickloom.operators.audit import track_records
 from tickloom.operators.checks import CHECK_KEY, NOT_NULL, PRICE_JUMP, UNIQUE
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.star import ASSET_MINUTE, FACT
+from tickloom.session import checkpointed
 
 MARKET_EVENT = "market_event"
 DATA_FAULT = "data_fault"
 
 # A high above three times the low within one minute points to a misplaced decimal point.
 _MISPRINT_RANGE_PCT = 200.0
-# This many assets jumping in one minute are no coincidence of single faults.
+# Jumps in one minute are no coincidence of single faults if they are this many, and also this
+# share of their class's active assets.
 _MARKET_WIDE_ASSETS = 3
+_MARKET_WIDE_SHARE = 0.1
 # The mean prices before and after a real move differ by at least this much.
 _LASTING_SHIFT_PCT = 2.0
 # A neighbouring bar with this range shows that the asset was unsettled anyway.
@@ -27,8 +32,14 @@ def webhook_body(summary: Column) -> Column:
 
 
 def explain_anomalies(findings: DataFrame) -> DataFrame:
-    """A ``verdict``, a ``summary`` and a ``report`` for each finding of ``anomaly_context``."""
-    together = findings.groupBy("window_start").agg(F.count("*").alias("assets"))
+    """A ``verdict``, a ``summary`` and a ``report`` for each finding with ``active_assets``.
+
+    A misprint is no evidence that the market moved, so it does not count for other findings.
+    """
+    market = ["classe_ativo", "window_start"]
+    findings = findings.withColumn("classe_ativo", asset_class(F.col("symbol")))
+    plausible = F.count_if(F.col("price_range_pct") <= _MISPRINT_RANGE_PCT)
+    together = checkpointed(findings.groupBy(market).agg(plausible.alias("assets")))
     ratio, ruling = F.col("volatility_ratio"), F.col("ruling")
     headline = F.format_string(
         "%s moved %.1f%% within the minute of %s UTC.",
@@ -39,7 +50,7 @@ def explain_anomalies(findings: DataFrame) -> DataFrame:
     volatility = F.format_string("Volatility was %.1f times that of the nearby bars.", ratio)
     details = [ruling["evidence"], F.when(ratio.isNotNull(), volatility)]
     return (
-        findings.join(together, "window_start")
+        lookup_join(findings, together, market)
         .withColumn("ruling", _ruling())
         .select(
             F.lit(PRICE_JUMP).alias("check_name"),
@@ -52,7 +63,12 @@ def explain_anomalies(findings: DataFrame) -> DataFrame:
 
 
 def explain_errors(outcomes: DataFrame, audit: DataFrame) -> DataFrame:
-    """The same for each failed check of keys and values, with its record in the ``audit``."""
+    """The same for each failed check of keys and values in one run.
+
+    A report quotes the check's record in the ``audit``'s earlier runs of the same dataset.
+    """
+    own = {name: outcomes.select(F.max(name)).scalar() for name in ("dataset", "run_at")}
+    audit = audit.where((F.col("dataset") == own["dataset"]) & (F.col("run_at") < own["run_at"]))
     name = F.col("check_name")
     fault = (
         F.when(name == UNIQUE, "repeated values")
@@ -83,20 +99,21 @@ def explain_errors(outcomes: DataFrame, audit: DataFrame) -> DataFrame:
 def _ruling() -> Column:
     """The ``verdict`` of the first rule that fits a finding, and the ``evidence`` for it."""
 
-    def rule(verdict: str, evidence: str, figure: Column | str) -> Column:
-        text = F.format_string(evidence, figure)
+    def rule(verdict: str, evidence: str, *figures: Column | str) -> Column:
+        text = F.format_string(evidence, *figures)
         return F.struct(F.lit(verdict).alias("verdict"), text.alias("evidence"))
 
     misprint = "The high is %.1f times the low, which suggests a misprinted price."
-    market_wide = "%d assets jumped in the same minute."
+    market_wide = "%d assets jumped in the same minute, of %d active in their class."
     lasting = "The move lasted: the mean price afterwards differs by %+.1f%% from before."
     unsettled = "The asset was unsettled: a nearby bar has a range of %.1f%%."
     stray = "None of the %d nearby bars confirms the move, which suggests a stray print."
     own_range, nearby_range = F.col("price_range_pct"), F.col("context_max_range_pct")
-    shift = F.col("price_shift_pct")
+    shift, assets, active = F.col("price_shift_pct"), F.col("assets"), F.col("active_assets")
+    is_broad = (assets >= _MARKET_WIDE_ASSETS) & (assets >= _MARKET_WIDE_SHARE * active)
     return (
         F.when(own_range > _MISPRINT_RANGE_PCT, rule(DATA_FAULT, misprint, own_range / 100 + 1))
-        .when(F.col("assets") >= _MARKET_WIDE_ASSETS, rule(MARKET_EVENT, market_wide, "assets"))
+        .when(is_broad, rule(MARKET_EVENT, market_wide, assets, active))
         .when(F.abs(shift) >= _LASTING_SHIFT_PCT, rule(MARKET_EVENT, lasting, shift))
         .when(nearby_range >= _UNSETTLED_RANGE_PCT, rule(MARKET_EVENT, unsettled, nearby_range))
         .otherwise(rule(DATA_FAULT, stray, "context_bars"))

@@ -6,10 +6,10 @@ minuto minute and dia_semana weekday.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import utc_date, utc_hour, utc_minute, utc_weekday
+from tickloom.functions.clock import DAY, period_number, utc_date, utc_hour, utc_minute, utc_weekday
 from tickloom.functions.columns import all_present
 from tickloom.functions.keys import asset_key, bar_key, minute_key
 from tickloom.functions.market import CRYPTO_SUFFIX, JUMP_THRESHOLD_PCT, asset_class, range_pct
@@ -105,6 +105,21 @@ class Star:
         minutes = broadcast_if_small(checkpointed(self.minutes))
         return Star(self.fact, checkpointed(self.assets), minutes)
 
+    def within(self, spans: DataFrame, start: Column, end: Column) -> "Star":
+        """The star with only those dates of its fact that the ``spans`` reach.
+
+        The dates become a filter on the fact's partitions. Finding them collects a row per date.
+        """
+        first, last = (period_number(bound, DAY) for bound in (start, end))
+        days = []
+        for low, high in sorted(spans.groupBy(first).agg(F.max(last)).dropna().collect()):
+            if days and low <= days[-1][1] + 1:
+                days[-1][1] = max(high, days[-1][1])
+            else:
+                days.append([low, high])
+        tests = [f"unix_date(bar_date) BETWEEN {low} AND {high}" for low, high in days]
+        return Star(self.fact.where(" OR ".join(tests) or "false"), self.assets, self.minutes)
+
     def timed_facts(self) -> DataFrame:
         """The fact rows that have a minute, with its ``window_start``."""
         return self.fact.join(self.minutes.select("tempo_id", "window_start"), "tempo_id")

@@ -4,23 +4,26 @@ import uuid
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import utc_date
 from tickloom.functions.columns import all_present
 from tickloom.operators.bars import BAR_COLUMNS
 from tickloom.operators.checks import count_failures
-from tickloom.operators.diagnosis import anomaly_context, failed_minutes
+from tickloom.operators.diagnosis import anomaly_context, failed_minutes, with_active_assets
 from tickloom.operators.explanations import explain_anomalies, explain_errors, webhook_body
 from tickloom.operators.joins import without_keys_of
 from tickloom.operators.star import ASSET_MINUTE, STAGING, Star, fullest_facts, staged_ticks
-from tickloom.session import checkpointed, run_together
+from tickloom.session import run_together
 from tickloom.sources.gold import Gold
 from tickloom.sources.inputs import read_bars
-from tickloom.sources.merge import merge
+from tickloom.sources.merge import committed_rows, finish_interrupted_merge, merge
 from tickloom.sources.silver import Silver
+from tickloom.sources.table import ParquetTable
 
 SILVER_TABLE = "silver_price_aggregates"
+PENDING = "pending"
 
 
 def register_silver(spark: SparkSession, location: str, name: str = SILVER_TABLE) -> str:
@@ -86,38 +89,67 @@ def check_star(silver_table: str, gold: Gold, run_id: str | None = None) -> str:
     run = {"run_id": run_id, "run_at": datetime.now(UTC), "dataset": gold.dataset}
     labels = {name: F.lit(value) for name, value in run.items()}
     gold.audit.replace_partitions(outcomes.withColumns(labels), clustered=True)
+    gold.note_checked(run_id)
     return run_id
 
 
-def report_anomalies(gold: Gold, run_id: str | None = None) -> None:
-    """Append a finding to ``reports`` for each price anomaly that has none yet."""
-    star = gold.star()
-    anomalies = failed_minutes(star, gold.threshold_pct)
-    findings = anomaly_context(star, without_keys_of(anomalies, gold.reports.read(), ASSET_MINUTE))
-    gold.reports.append(findings.withColumn("run_id", F.lit(run_id).cast("string")))
+def report_anomalies(gold: Gold, run_id: str = "") -> None:
+    """Keep one finding per price anomaly in ``reports``, revised whenever later bars change it.
+
+    A finding keeps the ``run_id`` and ``first_context_bars`` of the run that first made it. If late
+    bars clear its anomaly, it stays as it last was and names that run in ``cleared_by``. Only the
+    dates with a change are written.
+    """
+    finish_interrupted_merge(gold.reports)
+    found = _findings(gold)
+    standing = gold.reports.read().where("cleared_by IS NULL").select(found.columns)
+    cleared = without_keys_of(standing, found, ASSET_MINUTE).withColumn("cleared_by", F.lit(run_id))
+    revised = without_keys_of(found, standing, found.columns)
+    first = {"run_id": F.lit(run_id), "first_context_bars": F.col("context_bars")}
+    changes = revised.unionByName(cleared, allowMissingColumns=True)
+    _revise(gold.reports, changes, first)
 
 
 def queue_notifications(gold: Gold) -> None:
-    """Append a pending message to ``notifications`` for each finding that has none yet."""
-    messages = explain_anomalies(gold.reports.read()).select(
-        *ASSET_MINUTE,
-        F.lit("pending").alias("status"),
-        "verdict",
-        webhook_body(F.col("report")).alias("body"),
+    """Keep one message per finding in ``notifications``, and revise it for as long as it pends."""
+    finish_interrupted_merge(gold.notifications)
+    messages = explain_anomalies(committed_rows(gold.reports).where("cleared_by IS NULL")).select(
+        *ASSET_MINUTE, "verdict", webhook_body(F.col("report")).alias("body")
     )
-    gold.notifications.append_missing(messages, ASSET_MINUTE)
+    stored = gold.notifications.read()
+    unsent = without_keys_of(messages, stored.where(F.col("status") != PENDING), ASSET_MINUTE)
+    changes = without_keys_of(unsent, stored, messages.columns)
+    _revise(gold.notifications, changes, {"status": F.lit(PENDING)})
+
+
+def _revise(table: ParquetTable, changes: DataFrame, first: dict[str, Column]) -> None:
+    """Upsert by asset and minute. The ``first`` columns are set only when a row is inserted."""
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        earlier = stored.select(*ASSET_MINUTE, F.struct(*first).alias("earlier"))
+        kept = {name: F.coalesce(F.col("earlier")[name], value) for name, value in first.items()}
+        new = new.join(earlier, list(ASSET_MINUTE), "left").withColumns(kept).drop("earlier")
+        return without_keys_of(stored, new, ASSET_MINUTE).unionByName(new)
+
+    merge(table, changes.withColumn("bar_date", utc_date("window_start")), combine)
 
 
 def explain_run(gold: Gold, run_id: str, history: DataFrame | None = None) -> DataFrame:
     """Store and return a plain-language report and a chat message per failure of a check run.
 
+    The evidence comes from the star, so a run is refused unless it checked the star as it is now.
     ``history`` is the audit trail that the reports quote, by default the deployment's own.
     """
-    history = (gold.audit.read() if history is None else history).where(F.col("run_id") != run_id)
+    if not gold.was_checked_by(run_id):
+        raise ValueError(f"no run {run_id!r} has checked the current star at {gold.location}")
+    history = gold.audit.read() if history is None else history
     errors = explain_errors(gold.check_results(run_id), history)
-    star = gold.star()
-    findings = checkpointed(anomaly_context(star, failed_minutes(star, gold.threshold_pct)))
-    explanations = explain_anomalies(findings).unionByName(errors, allowMissingColumns=True)
+    explanations = explain_anomalies(_findings(gold)).unionByName(errors, allowMissingColumns=True)
     labels = {"notification": webhook_body(F.col("summary")), "run_id": F.lit(run_id)}
     gold.explanations.replace_partitions(explanations.withColumns(labels), clustered=True)
     return gold.explanations.read().where(F.col("run_id") == run_id)
+
+
+def _findings(gold: Gold) -> DataFrame:
+    star = gold.star()
+    return with_active_assets(anomaly_context(star, failed_minutes(star, gold.threshold_pct)), star)

@@ -1,14 +1,17 @@
-"""The recurring jobs, for any scheduler to call: the Gold refresh and the whole chain."""
+"""The recurring jobs, for any scheduler to call: the Gold refresh, the chain and the live loop."""
 
 import uuid
+from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.feeds import QUOTES, SOURCES, TRADES
 from tickloom.functions.columns import all_present
 from tickloom.operators.checks import price_jumps
+from tickloom.operators.joins import lookup_join
+from tickloom.operators.star import ASSET_MINUTE
 from tickloom.plans.gold import (
     build_star,
     check_star,
@@ -18,10 +21,12 @@ from tickloom.plans.gold import (
 )
 from tickloom.plans.silver import bronze_to_silver
 from tickloom.plans.steps import PATIENT, Retries, Steps
-from tickloom.session import run_together
+from tickloom.session import checkpointed, run_together
 from tickloom.sources.gold import Gold
-from tickloom.streaming.ingest import start_ingest
+from tickloom.sources.merge import committed_rows
+from tickloom.streaming.ingest import Symbols, start_ingest
 from tickloom.streaming.runtime import StreamRun
+from tickloom.streaming.silver import start_silver_updates
 
 
 def refresh_gold(silver_table: str, gold: Gold, retries: Retries = PATIENT) -> int:
@@ -33,10 +38,7 @@ def refresh_gold(silver_table: str, gold: Gold, retries: Retries = PATIENT) -> i
     run_no = (gold.ledger.read().select(F.max("run_no")).first()[0] or 0) + 1
     run_id = f"refresh-{run_no:08d}"
     steps = Steps(gold.spark, f"{gold.location}/_steps/{run_id}", retries)
-    steps.run("build", lambda: build_star(silver_table, gold))
-    steps.run("check", lambda: check_star(silver_table, gold, run_id))
-    steps.run("diagnose", lambda: report_anomalies(gold, run_id))
-    steps.run("notify", lambda: queue_notifications(gold))
+    _build_and_diagnose(steps, silver_table, gold, run_id)
     steps.run("record", lambda: _record_run(gold, run_no, run_id))
     return run_no
 
@@ -64,7 +66,7 @@ def feeds_to_gold(
     spark: SparkSession,
     messages_path: str,
     responses_path: str,
-    watchlists_path: str | None,
+    symbols: Symbols,
     lake: str,
     run_id: str | None = None,
     retries: Retries = PATIENT,
@@ -78,14 +80,7 @@ def feeds_to_gold(
     bronze_root, silver_location = f"{lake}/bronze", f"{lake}/silver"
     gold = Gold(spark, f"{lake}/gold")
     steps = Steps(spark, f"{lake}/_steps/{run_id}", retries)
-
-    def land(source: str, path: str) -> None:
-        run = StreamRun(f"{lake}/checkpoints/{source}")
-        start = partial(start_ingest, spark, source, path, watchlists_path, bronze_root, run)
-        steps.run(f"bronze-{source}", lambda: start().awaitTermination())
-
-    inputs = {TRADES.source: messages_path, QUOTES.source: responses_path}
-    run_together(spark, [partial(land, source, path) for source, path in inputs.items()])
+    _land_both(steps, messages_path, responses_path, symbols, lake)
     for source in SOURCES:
         rebuild = partial(bronze_to_silver, spark, source, bronze_root, silver_location)
         steps.run(f"silver-{source}", rebuild)
@@ -93,3 +88,72 @@ def feeds_to_gold(
     steps.run("gold", lambda: build_star(silver_table, gold))
     steps.run("check", lambda: check_star(silver_table, gold, run_id))
     return gold
+
+
+def live_cycle(
+    spark: SparkSession,
+    messages_path: str,
+    responses_path: str,
+    symbols: Symbols,
+    lake: str,
+    cycle_at: datetime,
+    retries: Retries = PATIENT,
+) -> Gold:
+    """One cycle of the live loop: take in what has arrived, and bring all layers up to date.
+
+    Only new arrivals are added to Bronze and folded into Silver. The star is rebuilt and checked,
+    and each anomaly's report and pending notification are written or revised. Calling a cycle again
+    finishes it if it stopped, and otherwise changes nothing. A time without a zone is UTC.
+    """
+    cycle_at = cycle_at.astimezone(UTC) if cycle_at.tzinfo else cycle_at.replace(tzinfo=UTC)
+    run_id, gold = f"cycle-{cycle_at:%Y%m%dT%H%M%S}", Gold(spark, f"{lake}/gold")
+    steps = Steps(spark, f"{lake}/_steps/{run_id}", retries)
+    _land_both(steps, messages_path, responses_path, symbols, lake)
+    layers, run = (f"{lake}/bronze", f"{lake}/silver"), StreamRun(f"{lake}/checkpoints/silver")
+    steps.run("silver", lambda: start_silver_updates(spark, *layers, run).awaitTermination())
+    _build_and_diagnose(steps, register_silver(spark, f"{lake}/silver"), gold, run_id)
+    entry = spark.range(1).select(F.lit(cycle_at).alias("cycle_at"), F.lit(run_id).alias("run_id"))
+    steps.run("record", lambda: gold.cycles.replace_partitions(entry, clustered=True))
+    return gold
+
+
+def watched_anomalies(gold: Gold) -> DataFrame:
+    """Each report of the live loop, when it was first and last found, and its notifications."""
+    cycle_at, cycles = F.col("cycle_at"), gold.cycles.read()
+    # There is one row per cycle, however large the market is.
+    previous = F.lag(cycle_at).over(Window.orderBy(cycle_at))
+    times = checkpointed(cycles.select("run_id", cycle_at, previous.alias("previous_at")))
+    clearing = times.select(F.col("run_id").alias("cleared_by"), "previous_at")
+    reports = lookup_join(committed_rows(gold.reports), times.drop("previous_at"), ["run_id"])
+    queued = committed_rows(gold.notifications).groupBy(*ASSET_MINUTE).count()
+    reports = lookup_join(reports, clearing, ["cleared_by"], "left")
+    return reports.join(queued, list(ASSET_MINUTE), "left").select(
+        *ASSET_MINUTE,
+        cycle_at.alias("first_found_at"),
+        F.coalesce("previous_at", cycles.select(F.max(cycle_at)).scalar()).alias("last_found_at"),
+        "first_context_bars",
+        "price_range_pct",
+        "context_bars",
+        "context_avg_price",
+        "context_max_range_pct",
+        F.zeroifnull("count").alias("notifications"),
+    )
+
+
+def _land_both(
+    steps: Steps, messages_path: str, responses_path: str, symbols: Symbols, lake: str
+) -> None:
+    def land(source: str, path: str) -> None:
+        run = StreamRun(f"{lake}/checkpoints/{source}")
+        start = partial(start_ingest, steps.spark, source, path, symbols, f"{lake}/bronze", run)
+        steps.run(f"bronze-{source}", lambda: start().awaitTermination())
+
+    inputs = {TRADES.source: messages_path, QUOTES.source: responses_path}
+    run_together(steps.spark, [partial(land, source, path) for source, path in inputs.items()])
+
+
+def _build_and_diagnose(steps: Steps, silver_table: str, gold: Gold, run_id: str) -> None:
+    steps.run("build", lambda: build_star(silver_table, gold))
+    steps.run("check", lambda: check_star(silver_table, gold, run_id))
+    steps.run("diagnose", lambda: report_anomalies(gold, run_id))
+    steps.run("notify", lambda: queue_notifications(gold))

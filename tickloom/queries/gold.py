@@ -19,7 +19,7 @@ from tickloom.plans.gold import (
     report_anomalies,
 )
 from tickloom.session import scratch_folder
-from tickloom.sources.gold import Gold
+from tickloom.sources.gold import DEFAULT_DATASET, Gold
 from tickloom.sources.inputs import read_bars, read_table
 
 
@@ -171,15 +171,18 @@ def anomaly_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = _built_gold(spark, data_dir)
     report_anomalies(gold)
     queue_notifications(gold)
-    return gold.notifications.read()
+    return gold.notifications.read().drop("bar_date")
 
 
 def diagnosis_prose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the star, and explain each failure as a market event or a data fault.
 
-    Fixed rules give the verdict, and each report quotes the evidence for it.
+    Fixed rules give the verdict, and each report quotes the evidence for it. The run continues the
+    audit trail of the dataset that was checked last.
     """
-    gold, history = _built_gold(spark, data_dir), read_table(spark, data_dir, "check_results")
+    history = read_table(spark, data_dir, "check_results")
+    [latest] = history.select(F.max(F.struct("run_at", "dataset"))["dataset"]).first()
+    gold = Gold(spark, _built_gold(spark, data_dir).location, latest or DEFAULT_DATASET)
     return explain_run(gold, check_star(SILVER_TABLE, gold), history).drop("run_id")
 
 

@@ -1,14 +1,17 @@
 """Gold: the star schema, and the tables in which its checks and diagnoses are recorded."""
 
+import hashlib
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.market import JUMP_THRESHOLD_PCT
 from tickloom.operators.star import Star
 from tickloom.session import run_together
+from tickloom.sources import files
 from tickloom.sources.inputs import AUDIT_SCHEMA, BAR_SCHEMA
-from tickloom.sources.merge import finish_interrupted_merge
+from tickloom.sources.merge import committed_rows, finish_interrupted_merge
 from tickloom.sources.table import ParquetTable
 
 DEFAULT_DATASET = "gold"
@@ -26,10 +29,13 @@ FACT_SCHEMA = (
 FINDING_SCHEMA = (
     "symbol string, window_start timestamp, price_range_pct double, price_volatility double, "
     "context_bars bigint, context_avg_price double, context_volatility double, "
-    "context_max_range_pct double, volatility_ratio double, price_shift_pct double, run_id string"
+    "context_max_range_pct double, volatility_ratio double, price_shift_pct double, "
+    "active_assets bigint, run_id string, first_context_bars bigint, cleared_by string, "
+    "bar_date date"
 )
 NOTIFICATION_SCHEMA = (
-    "symbol string, window_start timestamp, status string, verdict string, body string"
+    "symbol string, window_start timestamp, status string, verdict string, body string, "
+    "bar_date date"
 )
 EXPLANATION_SCHEMA = (
     "check_name string, table_name string, column_name string, symbol string, "
@@ -60,45 +66,54 @@ class Gold:
         self.dataset = dataset
         self.threshold_pct = threshold_pct
         table = partial(ParquetTable, spark, location)
-        self.assets = table("dim_ativo", ASSET_SCHEMA)
-        self.minutes = table("dim_tempo", MINUTE_SCHEMA)
+        self.assets = table("dim_ativo", ASSET_SCHEMA, ["classe_ativo"])
+        self.minutes = table("dim_tempo", MINUTE_SCHEMA, ["dia_semana"])
         self.fact = table("fct_price_ticks", FACT_SCHEMA, ["bar_date"])
         self.rejected = table("rejected_bars", f"{BAR_SCHEMA}, load_id string", ["load_id"])
         self.audit = table("check_results", AUDIT_SCHEMA, ["run_id"])
-        self.reports = table("reports", FINDING_SCHEMA)
-        self.notifications = table("notifications", NOTIFICATION_SCHEMA)
+        self.reports = table("reports", FINDING_SCHEMA, ["bar_date"])
+        self.notifications = table("notifications", NOTIFICATION_SCHEMA, ["bar_date"])
         self.explanations = table("explanations", EXPLANATION_SCHEMA, ["run_id"])
         self.ledger = table("runs", LEDGER_SCHEMA, ["run_no"])
+        self.cycles = table("cycles", "cycle_at timestamp, run_id string", ["run_id"])
 
     def replace_star(self, star: Star) -> None:
-        """Replace the fact and both dimensions in full."""
-        run_together(
-            self.spark,
-            [
-                partial(self._replace_fact, star.fact),
-                partial(self.assets.replace, star.assets),
-                partial(self.minutes.replace, star.minutes),
-            ],
-        )
+        """Replace the fact and both dimensions in full. A table whose write fails stays as it was.
+
+        The fact needs no shuffle, since it is partitioned by date as Silver is.
+        """
+        contents = (self.fact, star.fact), (self.assets, star.assets), (self.minutes, star.minutes)
+        run_together(self.spark, [partial(_rebuild, *content) for content in contents])
 
     def star(self) -> Star:
         """The stored star."""
-        return Star(self.fact.read(), self.assets.read(), self.minutes.read())
+        return Star(committed_rows(self.fact), self.assets.read(), self.minutes.read())
+
+    def note_checked(self, run_id: str) -> None:
+        """Remember that a run has checked the star as it is now."""
+        files.touch(self.spark, self._check_marker(run_id))
+
+    def was_checked_by(self, run_id: str) -> bool:
+        """Whether a run has checked the star, and the fact has not been written since."""
+        return files.exists(self.spark, self._check_marker(run_id))
 
     def check_results(self, run_id: str) -> DataFrame:
         """The audit rows of one run."""
         audit = self.audit.read()
         return audit.where(audit.run_id == run_id)
 
-    def _replace_fact(self, facts: DataFrame) -> None:
-        """Write the fact without a shuffle: it is partitioned by date, as Silver is.
+    def _check_marker(self, run_id: str) -> str:
+        names = sorted(path.rpartition("/")[2] for path in self.fact.read().inputFiles())
+        version = hashlib.sha256("/".join(names).encode()).hexdigest()
+        return f"{self.audit.path}/_stars/{quote(run_id, safe='')}.{version}"
 
-        Unless a whole date has vanished, the old partitions stay readable until the new ones are
-        complete, and a rebuild that fails leaves them as they were.
-        """
-        finish_interrupted_merge(self.fact)
-        stored = set(self.fact.entries())
-        if stored and stored <= set(self.fact.partitions_of(facts)):
-            self.fact.replace_partitions(facts, clustered=True)
-        else:
-            self.fact.replace(facts, clustered=True)
+
+def _rebuild(table: ParquetTable, rows: DataFrame) -> None:
+    """Replace all partitions. The old ones stay readable until the new ones are complete."""
+    finish_interrupted_merge(table)
+    stored = table.partitions()
+    if stored:
+        vanished = sorted(set(stored) - set(table.partitions_of(rows)))
+        table.replace_partitions(rows, vanished, clustered=True)
+    else:
+        table.replace(rows, clustered=True)
