@@ -143,3 +143,28 @@ def test_scores_are_mahalanobis_distances_over_the_traits_that_a_bar_has(spark):
     distances = np.sqrt((offsets * np.linalg.solve(covariance, offsets)).sum(axis=0))
     scores = tuples(unusual_bars(bars_frame(spark, *rows, *ODD_BARS[:2])), "window_start", "score")
     assert [score for _, score in scores] == pytest.approx(distances)
+
+
+def test_impossible_gross_and_lone_bars_are_flagged(spark):
+    def usual(symbol: str, minute: int, **values) -> dict:
+        sizes = {"tick_count": 50 + minute % 7, "total_volume": 50.0 + minute % 11}
+        return bar(symbol, minute, range_pct=0.5 + minute % 3 / 10, **sizes) | values
+
+    odd = [usual("A", 300 + n, total_volume=volume) for n, volume in enumerate([0.001, 0.0, -5.0])]
+    odd += [usual("A", 303, max_price=50.0), usual("B", 304, total_volume=1e12)]
+    odd += [bar("LONE", 305, range_pct=800), usual("THIN", 306, total_volume=1e6)]
+    rows = [usual("A", minute) for minute in range(200)] + [usual("B", n) for n in range(24)]
+    flagged = unusual_bars(bars_frame(spark, *rows, usual("NEW", 0), *odd)).where("unusual")
+    assert tuples(flagged, "window_start") == [(row["window_start"],) for row in odd]
+
+
+def test_the_forecast_tells_a_wild_spell_from_a_wilder_one(spark):
+    noise = np.random.default_rng(1)
+    rows = [
+        bar(str(level), day * DAY_MINUTES + minute, range_pct=level * noise.lognormal(0, 0.1))
+        for level in (1, 4, 9)
+        for day in range(3)
+        for minute in range(60, 200)
+    ]
+    forecasts = table(forecast_ranges(bars_frame(spark, *rows))).groupby("symbol").forecast_pct
+    assert list(forecasts.median()) == pytest.approx([1, 4, 9], rel=0.1)

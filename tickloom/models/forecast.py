@@ -1,5 +1,7 @@
 """A forecast of each asset's price range in the next minute."""
 
+import sys
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,6 @@ from tickloom.models.features import (
     FEATURES,
     LOOKBACK_MINUTES,
     TEST_DAYS,
-    clamped,
     linear_score,
     start_of_test,
     trailing_means,
@@ -19,8 +20,6 @@ from tickloom.operators.anomalies import minute_ranges
 from tickloom.operators.sequences import minute_frame, with_margins, without_margins
 from tickloom.session import cached, checkpointed
 
-# The model sees no range above this percentage: jumps and misprints would swamp the usual level.
-_RANGE_CEILING_PCT = 3.0
 _REWEIGHTINGS = 3
 _SMALLEST_RESIDUAL = 0.01
 
@@ -29,11 +28,12 @@ def forecast_ranges(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Forecast the latest ``test_days`` with a model that is trained on the days before them.
 
     There is one row per test minute that has a range and a ``next_range_pct``. The forecast is a
-    median regression on trailing means of the range, so it minimises the absolute error.
+    median regression on trailing means of the range, so it minimises the absolute error. It works
+    on logarithms, where a misprint cannot swamp the usual level and yet wild spells stay apart.
     """
     minutes = with_margins(minute_ranges(bars), before=LOOKBACK_MINUTES, after=1).withColumns(
         {
-            **trailing_means(clamped("range_pct", _RANGE_CEILING_PCT)),
+            **trailing_means(_logarithm("range_pct")),
             "next_range_pct": F.max("range_pct").over(minute_frame(1, 1)),
         }
     )
@@ -46,15 +46,23 @@ def forecast_ranges(bars: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
         "window_start",
         "range_pct",
         "next_range_pct",
-        F.greatest(forecast, F.lit(0.0)).alias("forecast_pct"),
+        _finite(F.expm1(forecast)).alias("forecast_pct"),
     )
 
 
+def _finite(value: Column) -> Column:
+    return F.least(F.greatest(value, F.lit(0.0)), F.lit(sys.float_info.max))
+
+
+def _logarithm(range_column: str) -> Column:
+    return F.log1p(_finite(F.col(range_column)))
+
+
 def _fit_median(training: DataFrame) -> Column:
     """Least absolute deviations by reweighted least squares, starting from the features' mean."""
     forecast = linear_score(0.0, [1 / len(FEATURES)] * len(FEATURES))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
-    label = clamped("next_range_pct", _RANGE_CEILING_PCT).alias("label")
+    label = _logarithm("next_range_pct").alias("label")
     with cached(vectors.select(*FEATURES, "features", label)) as examples:
         count, spread = examples.select(F.count("*"), F.max("label") - F.min("label")).first()
         if count <= len(FEATURES) or not spread:

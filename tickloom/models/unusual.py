@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import all_present
+from tickloom.functions.columns import all_present, any_of
 from tickloom.functions.market import JUMP_THRESHOLD_PCT, has_running_volume, range_pct
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.star import ASSET_MINUTE
@@ -22,6 +22,13 @@ _FLOOR_PCT = 0.05
 # Added to each variance, so that a constant or redundant trait cannot blow up the distance.
 _VARIANCE_FLOOR = 0.01
 
+# Stands for the logarithm of a value at or below zero, which no trait of a sound bar can have.
+_IMPOSSIBLE = -100.0
+# A bar does not shape a profile if a trait is this many interquartile ranges from its median.
+_GROSS_SPREADS = 6
+# A symbol with fewer usual bars is judged by the profile of its whole feed.
+_MIN_PROFILE_BARS = 10
+
 _PROFILE_KEY = ["feed", "symbol"]
 
 
@@ -30,13 +37,15 @@ def unusual_bars(
 ) -> DataFrame:
     """Score every bar that has a symbol and a minute against its source and symbol's profile.
 
-    The profile is the mean and covariance of the log traits of the bars that are no price jump,
-    and ``score`` is the Mahalanobis distance from it. An odd mix therefore stands out even if each
-    trait alone is common, such as a large volume on few ticks. ``main_trait`` adds most to the
-    score, and ``missed_by_rule`` marks the ``unusual`` bars that are no price jump.
+    The profile is the mean and covariance of the log traits of the usual bars, which are neither a
+    price jump nor far out in any trait, and ``score`` is the Mahalanobis distance from it. An odd
+    mix therefore stands out even if each trait alone is common, such as a large volume on few
+    ticks. ``main_trait`` adds most to the score, and ``missed_by_rule`` marks the ``unusual`` bars
+    that are no price jump. A symbol with few bars is judged by its feed's profile.
 
-    A trait that a bar lacks adds nothing. A single tick has no range, and the volume of quotes is
-    a running total that says nothing about their minute.
+    Impossible values, such as no volume or a high below the low, score very high. A trait that a
+    bar lacks adds nothing: a single tick has no range, and the volume of quotes is a running total
+    that says nothing about their minute.
     """
     traits = bars.where(all_present(*ASSET_MINUTE)).select(
         "source",
@@ -46,8 +55,8 @@ def unusual_bars(
         *[value.alias(name) for name, value in zip(TRAITS, _log_traits())],
     )
     is_jump = (F.col("price_range_pct") > threshold_pct).eqNullSafe(True)
-    profiles = checkpointed(_with_cholesky(_moments(traits.where(~is_jump))))
-    scored = _with_surprises(lookup_join(traits, profiles, _PROFILE_KEY, "left"))
+    profiles = checkpointed(_with_cholesky(_profiles(traits, ~is_jump)))
+    scored = _with_surprises(lookup_join(traits, profiles, _PROFILE_KEY))
 
     squares = [F.pow(_surprise(row), 2) for row in range(len(TRAITS))]
     greatest = F.array_position(F.array(*squares), F.greatest(*squares)).cast("int")
@@ -64,17 +73,41 @@ def unusual_bars(
 
 
 def _log_traits() -> list[Column]:
+    def log(value: Column, floor: float = 0.0) -> Column:
+        possible = (value >= 0) & (value + floor > 0)
+        return F.when(possible, F.log(value + floor)).when(~possible, _IMPOSSIBLE)
+
     volatility_pct = F.try_divide("price_volatility", "avg_price") * 100
+    has_range = ~F.col("tick_count").eqNullSafe(1) | (range_pct() != 0)
     return [
-        F.log("tick_count"),
-        F.when(~has_running_volume(), F.log("total_volume")),
-        F.when(~F.col("tick_count").eqNullSafe(1), F.log(range_pct() + _FLOOR_PCT)),
-        F.log(volatility_pct + _FLOOR_PCT),
+        log(F.col("tick_count")),
+        F.when(~has_running_volume(), log(F.col("total_volume"))),
+        F.when(F.col("min_price") <= 0, _IMPOSSIBLE).when(has_range, log(range_pct(), _FLOOR_PCT)),
+        log(volatility_pct, _FLOOR_PCT),
     ]
 
 
-def _moments(traits: DataFrame) -> DataFrame:
-    """Per feed and symbol, the traits' means, variances and covariances."""
+def _profiles(traits: DataFrame, eligible: Column) -> DataFrame:
+    """For every feed and symbol, the moments of its usual bars or else of those of its feed."""
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"q_{name}") for name in TRAITS]
+    symbols = checkpointed(traits.groupBy(*_PROFILE_KEY).agg(*quartiles))
+
+    def is_gross(name: str) -> Column:
+        low, median, high = (F.col(f"q_{name}")[number] for number in range(3))
+        far = F.abs(F.col(name) - median) > _GROSS_SPREADS * F.greatest(high - low, F.lit(0.5))
+        return (far | (F.col(name) == _IMPOSSIBLE)).eqNullSafe(True)
+
+    usual = lookup_join(traits, symbols, _PROFILE_KEY)
+    usual = usual.where(eligible & ~any_of(map(is_gross, TRAITS)))
+    own = _moments(usual, _PROFILE_KEY).where(F.col("moments.bars") >= _MIN_PROFILE_BARS)
+    shared = _moments(usual, ["feed"]).withColumnRenamed("moments", "shared")
+    both = symbols.join(own, _PROFILE_KEY, "left").join(shared, "feed", "left")
+    chosen = both.select(*_PROFILE_KEY, F.coalesce("moments", "shared").alias("moments"))
+    return chosen.select(*_PROFILE_KEY, "moments.*").fillna(0.0)
+
+
+def _moments(traits: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the number of bars and the traits' means, variances and covariances."""
 
     def covariance(first: str, second: str) -> Column:
         # Bars with both traits give the correlation, and all bars with a trait give its scale.
@@ -83,11 +116,13 @@ def _moments(traits: DataFrame) -> DataFrame:
         scale = F.sqrt(F.try_divide(F.var_pop(first) * F.var_pop(second), shared))
         return F.zeroifnull(F.covar_pop(first, second) * scale)
 
-    return traits.groupBy(*_PROFILE_KEY).agg(
+    moments = F.struct(
+        F.count("*").alias("bars"),
         *[F.avg(name).alias(f"mean_{name}") for name in TRAITS],
         *[F.zeroifnull(F.var_pop(name)).alias(f"var_{name}") for name in TRAITS],
         *[covariance(*pair).alias("cov_" + "_".join(pair)) for pair in combinations(TRAITS, 2)],
     )
+    return traits.groupBy(keys).agg(moments.alias("moments"))
 
 
 def _with_cholesky(profiles: DataFrame) -> DataFrame:
