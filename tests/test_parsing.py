@@ -101,3 +101,9 @@ def test_quote_fields_stay_text_and_may_be_absent(spark):
         ("IBM", "243.29", "4919572", "2026-03-02", "240.00", "1.37%"),
         (None, "n/a", None, None, None, None),
     ]
+
+
+def test_a_throttling_key_counts_whatever_its_value(spark):
+    body = quote_body("IBM")[:-1] + ', "Note": {"a": 1, "a": 2}}'
+    responses = frame(spark, "quote_responses", [response(1, 0, body)])
+    assert tuples(parsing.classify_responses(responses), "status") == [("throttled",)]

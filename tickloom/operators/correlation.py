@@ -1,8 +1,9 @@
 """Which assets move together, judged by the exact correlation of their quarter-hour returns.
 
-Pairs of symbols never become rows. The symbols are hashed into blocks of bounded size, a task
-multiplies the return matrices of two blocks a few weeks at a time, and it emits only a few rows per
-symbol. Its memory therefore depends neither on the number of symbols nor on their history.
+Pairs of symbols never become rows. The symbols are hashed into blocks of bounded size, and a task
+multiplies the return matrices of two blocks over one span of days. Those sums are added up per pair
+of blocks, which then emits only a few rows per symbol. Many symbols and a long history both spread
+over more tasks, and neither makes a task need more memory.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE, floor_time
 from tickloom.operators.graph import connected_components
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.kernels import TILE, best_peers, spanning_links
+from tickloom.operators.kernels import TILE, best_peers, pairwise_sums, spanning_links
 from tickloom.operators.prices import minute_prices
 from tickloom.operators.sequences import in_own_day, minute_frame, with_margins
 from tickloom.session import checkpointed
@@ -22,10 +23,16 @@ from tickloom.session import checkpointed
 PERIOD_MINUTES = 15
 MIN_COMMON_PERIODS = 10
 
-# A task holds the returns of two blocks of about this many symbols, for this many days at a time.
+# A task holds the returns of two blocks of about this many symbols.
 BLOCK_SYMBOLS = 1024
-_SPAN_DAYS = 32
-_SMALLEST_BLOCK = 128
+
+# A span has a day for each so many symbols of a block, so its sums are smaller than its returns.
+_SYMBOLS_PER_DAY = 32
+
+_SUMS = (
+    "low_block bigint, high_block bigint, symbols array<string>, peers array<string>, "
+    "sums array<double>"
+)
 
 
 def correlated_peers(
@@ -91,22 +98,24 @@ def _daily_returns(bars: DataFrame) -> DataFrame:
 
 
 def _tiles(returns: DataFrame, block_symbols: int) -> DataFrame:
-    """The returns sorted into tiles and spans, such that any two symbols meet in just one tile."""
+    """The pairwise sums of each span, sorted into tiles; any two symbols meet in just one tile."""
     returns = returns.where(F.size("returns") > 0)
-    symbols = returns.select(F.count_distinct("symbol")).first()[0]
-    cores = returns.sparkSession.sparkContext.defaultParallelism
-    # Each further block copies all returns once more, so there are only enough to fill the cores.
-    worthwhile = min(math.isqrt(2 * cores), symbols // _SMALLEST_BLOCK)
-    blocks = max(1, worthwhile, math.ceil(symbols / block_symbols))
-
-    placed = (
-        returns.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
+    # Returns are taken around a typical one, so that a steady drift does not cancel their variance.
+    middle = F.get(F.sort_array("returns"), F.expr("size(returns) div 2").cast("int"))
+    centres = checkpointed(returns.groupBy("symbol").agg(F.min_by(middle, "day").alias("centre")))
+    symbols = centres.count()
+    blocks = max(1, math.ceil(symbols / block_symbols))
+    span_days = max(1, symbols // blocks // _SYMBOLS_PER_DAY)
+
+    sums = (
+        lookup_join(returns, centres, ["symbol"])
+        .withColumn("returns", F.transform("returns", lambda value: value - F.col("centre")))
+        .withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
-        .withColumn("span", F.floor(F.col("day") / _SPAN_DAYS))
-        .drop("day", "partner")
+        .withColumn("span", F.floor(F.col("day") / span_days))
+        .groupBy(*TILE, "span")
+        .applyInPandas(pairwise_sums, _SUMS)
     )
-    # Tiles are heavy for their size in bytes, so keep adaptive execution from merging their tasks.
-    tasks = min(blocks * (blocks + 1) // 2, 8 * cores)
-    return placed.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "span")
+    return sums.repartition(*TILE).sortWithinPartitions(*TILE)

@@ -23,6 +23,7 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.columns import all_present
 from tickloom.operators.bars import BAR_KEY
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.parsing import MESSAGE_ORDER, classify_frames, throttled_responses
 from tickloom.operators.records import unwrap
 from tickloom.operators.sequences import with_earlier, with_previous
@@ -111,19 +112,18 @@ def feed_outages(bars: DataFrame, min_minutes: int = 5) -> DataFrame:
     # With a source's live minutes numbered, those inside a gap are a difference of two numbers.
     live = present.select("source", "window_start").distinct()
     live = with_earlier(live, ["source"], ["window_start"], days, earlier=(F.sum, F.lit(1)))
-    live = live.select("source", "window_start", F.coalesce("earlier", F.lit(0)))
+    live = checkpointed(live.select("source", "window_start", F.coalesce("earlier", F.lit(0))))
+    # An outage of the whole source gives every symbol a gap between the same two minutes.
+    for minute, number in (("previous", "start_no"), ("window_start", "end_no")):
+        gaps = lookup_join(gaps, live.toDF("source", minute, number), ["source", minute])
     live_minutes = F.col("end_no") - F.col("start_no") - 1
-    return (
-        gaps.join(live.toDF("source", "previous", "start_no"), ["source", "previous"])
-        .join(live.toDF("source", "window_start", "end_no"), ["source", "window_start"])
-        .select(
-            "source",
-            "symbol",
-            shifted("previous", MINUTE).alias("gap_start"),
-            F.col("window_start").alias("gap_end"),
-            "missing_minutes",
-            (F.col("missing_minutes") - live_minutes).alias("feed_down_minutes"),
-        )
+    return gaps.select(
+        "source",
+        "symbol",
+        shifted("previous", MINUTE).alias("gap_start"),
+        F.col("window_start").alias("gap_end"),
+        "missing_minutes",
+        (F.col("missing_minutes") - live_minutes).alias("feed_down_minutes"),
     )
 
 
@@ -144,10 +144,11 @@ def symbol_freshness(ticks: DataFrame, max_age: timedelta = REFRESH_INTERVAL) ->
 
 def poll_rate_audit(responses: DataFrame) -> DataFrame:
     """Per poller and UTC date, the requests that broke each of the provider's limits."""
+    requests = checkpointed(responses.select("poller_id", "polled_at"))
     kinds = {
-        "any": responses,
-        "paced": _within_limit(responses, 1, REQUEST_PAUSE),
-        "allowed": _within_limit(responses, REQUESTS_PER_MINUTE, MINUTE),
+        "any": requests,
+        "paced": _within_limit(requests, 1, REQUEST_PAUSE),
+        "allowed": _within_limit(requests, REQUESTS_PER_MINUTE, MINUTE),
         "throttled": throttled_responses(responses),
     }
     day = ["poller_id", utc_date("polled_at").alias("poll_date")]

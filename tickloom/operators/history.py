@@ -14,6 +14,10 @@ from tickloom.session import checkpointed
 HISTORY_COLUMNS = ("window_start", "avg_price", "price_volatility", "price_range_pct")
 
 _ASSET_HOUR = ["hour", "ativo_id"]
+_SPAN = ["ativo_id", "first_minute", "last_minute"]
+
+# Equal lookups travel as one row if their ids differ only in so many low bits.
+_BUNDLE_BITS = 10
 
 
 def price_history(star: Star, symbol: str, start: datetime, end: datetime) -> DataFrame:
@@ -35,30 +39,45 @@ def answer_lookups(star: Star, lookups: DataFrame) -> DataFrame:
 
     ``minute_no`` numbers a lookup's distinct minutes from 1.
 
-    The lookups are first resolved against an index of the hours in which each asset has bars. The
-    range join then becomes an equi-join on those hours: a span of years costs no more than the
-    bars in it, a popular symbol is spread over its hours, and the answers need no sorting.
+    Equal lookups are answered once, and only the assets and dates that they ask for are read. They
+    are resolved against an index of the hours in which each asset has bars. The range join then
+    becomes an equi-join on those hours: a span of years costs no more than the bars in it, a
+    popular symbol is spread over its hours, and the answers need no sorting.
     """
     start, end = F.col("start_at"), F.col("end_at")
     is_mid_minute = floor_time(start, MINUTE) < start
-    spans = (
-        lookups.where(start <= end)
-        .join(star.assets, "symbol")
-        .select(
-            "lookup_id",
-            "ativo_id",
-            (period_number(start, MINUTE) + is_mid_minute.cast("int")).alias("first_minute"),
-            period_number(end, MINUTE).alias("last_minute"),
-        )
+    asked = lookups.where(F.col("symbol").isNotNull() & (start <= end)).select(
+        "lookup_id",
+        asset_key(F.col("symbol")).alias("ativo_id"),
+        (period_number(start, MINUTE) + is_mid_minute.cast("int")).alias("first_minute"),
+        period_number(end, MINUTE).alias("last_minute"),
     )
-    bars = _with_hour(star.timed_facts(), period_number("window_start", MINUTE))
-    matches = lookup_join(bars, checkpointed(_hours_within(spans, bars)), _ASSET_HOUR)
+    spans = _spans(asked)
+    bars = _requested_bars(star, spans)
+    hours = _hours_within(spans.select(_SPAN).distinct(), bars)
+    matches = lookup_join(bars, checkpointed(spans.join(hours, _SPAN)), _ASSET_HOUR)
     minute_no = (_position() - F.col("first_position") + 1).cast("int").alias("minute_no")
     return matches.where("minute BETWEEN first_minute AND last_minute").select(
-        "lookup_id", minute_no, *HISTORY_COLUMNS
+        F.explode("lookup_ids").alias("lookup_id"), minute_no, *HISTORY_COLUMNS
     )
 
 
+def _spans(asked: DataFrame) -> DataFrame:
+    """The spans with their ``lookup_ids``. A flood of equal lookups becomes many short lists."""
+    bundles = asked.groupBy(*_SPAN, F.shiftright("lookup_id", _BUNDLE_BITS))
+    ids = F.collect_list("lookup_id").alias("lookup_ids")
+    return checkpointed(bundles.agg(ids).select(*_SPAN, "lookup_ids"))
+
+
+def _requested_bars(star: Star, spans: DataFrame) -> DataFrame:
+    """The bars from each asset's first requested minute to its last, in one pass over the fact."""
+    start, end = (F.timestamp_seconds(F.col(f"{which}_minute") * 60) for which in ("first", "last"))
+    reaches = spans.groupBy("ativo_id").agg(F.min(start).alias("start"), F.max(end).alias("end"))
+    facts = lookup_join(star.within(spans, start, end).timed_facts(), reaches, ["ativo_id"])
+    bars = facts.where("window_start BETWEEN start AND end").select("ativo_id", *HISTORY_COLUMNS)
+    return _with_hour(checkpointed(bars), period_number("window_start", MINUTE))
+
+
 def _hours_within(spans: DataFrame, bars: DataFrame) -> DataFrame:
     """Each span with the index entry of every hour with bars in it, and its ``first_position``."""
     bounds = _with_hour(spans, F.explode(F.array("first_minute", "last_minute")))

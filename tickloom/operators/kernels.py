@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -22,14 +22,6 @@ TILE = ("low_block", "high_block")
 _CONSTANT_SHARE = 1e-13
 
 
-def first_copies(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Cut each batch down to the first of its rows per key."""
-    for batch in batches:
-        numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-        firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].to_numpy())
-
-
 def clip_groups(
     batches: Iterator[pa.RecordBatch], deviations: float, max_rounds: int
 ) -> Iterator[pa.RecordBatch]:
@@ -114,8 +106,9 @@ def _correlated_tiles(batches: Frames, min_periods: int) -> Iterator[tuple[pd.Da
     A correlation covers the periods that both symbols have, and is NaN where there are too few,
     where either is constant over them, and between a symbol and itself.
     """
-    for blocks, spans in groupby(_spans(batches), itemgetter(0)):
-        common, x, y, xx, yy, xy = _pairwise_sums((span for _, span in spans), blocks)
+    spans = (span for batch in batches for span in batch.itertuples())
+    for blocks, own in groupby(spans, attrgetter(*TILE)):
+        common, x, y, xx, yy, xy = _added_up(own)
         spread_x, spread_y = xx - x**2 / common, yy - y**2 / common
         comparable = (spread_x > _CONSTANT_SHARE * xx) & (spread_y > _CONSTANT_SHARE * yy)
         comparable &= common >= min_periods
@@ -125,30 +118,28 @@ def _correlated_tiles(batches: Frames, min_periods: int) -> Iterator[tuple[pd.Da
         yield correlation.clip(-1, 1), common
 
 
-def _spans(batches: Frames) -> Iterator[tuple[tuple[int, int], pd.DataFrame]]:
-    """Regroup sorted batches into the whole spans of each tile, with the tile's two blocks."""
-    pieces = (piece for batch in batches for piece in batch.groupby([*TILE, "span"], sort=False))
-    for (*blocks, _), parts in groupby(pieces, itemgetter(0)):
-        yield tuple(blocks), pd.concat(part for _, part in parts)
-
-
-def _pairwise_sums(spans: Frames, blocks: tuple[int, int]) -> list[pd.DataFrame]:
+def pairwise_sums(span: pd.DataFrame) -> pd.DataFrame:
     """Sums of 1, x, y, xx, yy and xy over the periods in which a pair has both returns x and y.
 
-    Only one span is in memory at a time. Each symbol's returns are taken around the median of its
-    first span, so that a steady drift does not cancel their variance away.
+    The pairs are those of one tile, and the periods those of one span of days.
     """
-    totals, centres = [], {}
+    blocks, returns = span.loc[0, list(TILE)].to_list(), _by_period(span)
+    block_of = span.groupby("symbol")["block"].first()
+    (x, has_x), (y, has_y) = (
+        (side.fillna(0.0), side.notna().astype(float))
+        for side in (returns[block_of == blocks[0]], returns[block_of == blocks[1]].T)
+    )
+    sums = np.ravel([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
+    row = (*blocks, x.index.to_list(), y.columns.to_list(), sums)
+    return pd.DataFrame([row], columns=[*TILE, "symbols", "peers", "sums"])
+
+
+def _added_up(spans: Iterator) -> list[pd.DataFrame]:
+    """The six matrices of :func:`pairwise_sums` over all spans, in which symbols come and go."""
+    totals = []
     for span in spans:
-        returns = _by_period(span)
-        centres = dict(zip(returns.index, np.nanmedian(returns, axis=1))) | centres
-        returns = returns.sub([centres[symbol] for symbol in returns.index], axis=0)
-        block_of = span.groupby("symbol")["block"].first()
-        (x, has_x), (y, has_y) = (
-            (side.fillna(0.0), side.notna().astype(float))
-            for side in (returns[block_of == blocks[0]], returns[block_of == blocks[1]].T)
-        )
-        sums = [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y]
+        matrices = span.sums.reshape(6, len(span.symbols), len(span.peers))
+        sums = [pd.DataFrame(matrix, span.symbols, span.peers) for matrix in matrices]
         totals = [total.add(new, fill_value=0) for total, new in zip(totals, sums)] or sums
     return [total.fillna(0.0) for total in totals]
 

@@ -96,8 +96,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     The status is the first that applies of ``failed``, ``malformed``, ``throttled``, ``ok`` and
     ``missing``. A throttling key counts even when it is null or stands beside a quote.
     """
-    notices = ", ".join(f"{key} variant" for key in THROTTLE_KEYS)
-    fields = f"`{QUOTE_OBJECT}` map<string, string>, {notices}"
+    fields = f"`{QUOTE_OBJECT}` map<string, string>"
     replies = with_json(responses, F.col("body"), fields, _USUAL_REPLY, QUOTES.payload)
 
     usual, reply, http_status = F.col("usual"), F.col("parsed"), F.col("http_status")
@@ -106,7 +105,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         F.when(http_status.isNull() | (http_status >= FIRST_HTTP_ERROR), "failed")
         .when(usual.isNotNull(), "ok")
         .when(reply.isNull(), "malformed")
-        .when(F.coalesce(*[reply[key] for key in THROTTLE_KEYS]).isNotNull(), "throttled")
+        .when(F.arrays_overlap(F.json_object_keys("body"), F.lit(list(THROTTLE_KEYS))), "throttled")
         .when(F.size(quote) > 0, "ok")
         .otherwise("missing")
     )
