@@ -3,6 +3,9 @@
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
+import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
@@ -15,18 +18,19 @@ STATEMENTS = {
     for name, query in QUERIES.items()
 }
 
-# These estimate, learn or write prose. Other test modules check what they promise.
+# These estimate, learn or write prose. Each is given with what must hold in every row, and other
+# test modules check their accuracy.
 WITHOUT_SQL = {
-    "anomaly_notifications",
-    "anomaly_risk_model",
-    "approx_distinct_trades",
-    "approx_ingest_lag",
-    "approx_range_thresholds",
-    "diagnosis_prose_reports",
-    "market_regime_clusters",
-    "stream_dedupe_bounded",
-    "unusual_bar_scores",
-    "volatility_forecast",
+    "anomaly_notifications": "status = 'pending' AND contains(body ->> 'text', symbol)",
+    "anomaly_risk_model": "risk BETWEEN 0 AND 1",
+    "approx_distinct_trades": "distinct_trades BETWEEN least(records, 1) AND records * 1.1",
+    "approx_ingest_lag": "p50_ms <= p95_ms AND p95_ms <= p99_ms AND p99_ms <= max_lag_ms",
+    "approx_range_thresholds": "p50_range_pct <= p95_range_pct AND p95_range_pct <= p99_range_pct",
+    "diagnosis_prose_reports": "starts_with(report, 'Likely ' || replace(verdict, '_', ' '))",
+    "market_regime_clusters": "regime BETWEEN 0 AND 3",
+    "stream_dedupe_bounded": "passed BETWEEN 1 AND arrivals",
+    "unusual_bar_scores": "score >= 0 AND unusual = (score > 5)",
+    "volatility_forecast": "forecast_pct >= 0",
 }
 
 
@@ -58,6 +62,10 @@ def test_query_matches_its_sql(name, data_dir, results):
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
-def test_query_without_sql_gives_only_finite_numbers(name, results):
-    numbers = results[name].result().to_pandas().select_dtypes("float")
-    assert not numbers.isin([float("inf"), float("-inf")]).any(axis=None)
+def test_query_without_sql_keeps_its_promise(name, data_dir, data_root, results):
+    result = results[name].result()
+    for column in result.columns:
+        if pa.types.is_floating(column.type):
+            assert np.isfinite(column.drop_null()).all()
+    assert len(result) or not data_dir.startswith(str(data_root))
+    assert duckdb.from_arrow(result).filter(f"({WITHOUT_SQL[name]}) IS NOT true").fetchall() == []

@@ -13,7 +13,7 @@ import pytest
 from tests import rows
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_market import odd_market
-from tickloom.operators import joins
+from tickloom.operators import diagnosis, history, joins
 from tickloom.operators.history import price_history
 from tickloom.plans.gold import build_gold
 from tickloom.queries import bronze, gold, gold_sql, market, market_sql, monitoring, silver, streams
@@ -31,6 +31,7 @@ HOT_ROWS = {
     "bronze_trades": rows.trade_record("HOT", 1),
     "bronze_quotes": rows.quote_record("HOT"),
     "price_aggregates": rows.bar("HOT", 0, range_pct=50, price_volatility=1),
+    "price_lookups": {"symbol": "ASKED", "start_at": rows.at(0), "end_at": rows.at(1)},
     "check_results": rows.outcome("hot", 0, 1),
 }
 UNDER_A_HOT_KEY = [
@@ -54,6 +55,8 @@ UNDER_A_HOT_KEY = [
     market.unusual_bar_scores,
     monitoring.cross_feed_divergence,
     monitoring.feed_outages,
+    monitoring.silver_drift_monitor,
+    monitoring.watermark_delay_costs,
     monitoring.poll_rate_audit,
     monitoring.quote_consistency,
     monitoring.trade_id_gaps,
@@ -78,6 +81,7 @@ def flooded_dir(spark, data_root, tmp_path) -> str:
             added = pa.Table.from_pylist([{"source": "binance", "symbols": "hot"}], table.schema)
         else:
             copies = [HOT_ROWS[name]] * COPIES if name in HOT_ROWS else []
+            copies += [rows.bar("ASKED", 0)] if name == "price_aggregates" else []
             added = pa.Table.from_pylist(copies, table.schema)
         if table.schema[0].type == pa.int64():
             ids = pa.array(range(-len(added), 0), pa.int64())
@@ -151,3 +155,21 @@ def test_a_history_reads_only_the_partitions_of_its_dates(spark, data_root, lake
     star = build_gold(spark, str(data_root / "sf0.001"), lake).star()
     plan = plan_of(price_history(star, "A", rows.at(0), rows.at(1)))
     assert re.search(r"PartitionFilters: \[[^\]]*bar_date#\d+ >= 2026-03-02", plan)
+
+
+def test_lookups_and_contexts_read_only_the_dates_that_they_need(spark, tmp_path, lake):
+    bars = [rows.bar("A", 0, range_pct=25), rows.bar("A", 3 * rows.DAY_MINUTES)]
+    stored = build_gold(spark, rows.write_tables(tmp_path, price_aggregates=bars), lake)
+    anomalies = spark.createDataFrame(diagnosis.failed_minutes(stored.star()).toArrow())
+    for unneeded in Path(stored.fact.path).glob("bar_date=2026-03-05/*.parquet"):
+        unneeded.write_text("corrupted on purpose")
+
+    lookup = {"lookup_id": 1, "symbol": "A", "start_at": rows.at(-1e7), "end_at": rows.at(9)}
+    lookups = rows.frame(spark, "price_lookups", [lookup])
+    assert history.answer_lookups(stored.star(), lookups).count() == 1
+    assert diagnosis.anomaly_context(stored.star(), anomalies).count() == 1
+
+
+def test_a_poll_audit_reads_the_bodies_once_beside_the_times(spark, data_root):
+    plan = plan_of(monitoring.poll_rate_audit(spark, str(data_root / "sf0.001")))
+    assert plan.count("FileScan") == 1

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feeds import FEEDS
-from tickloom.operators import blind_spots, consistency, feed_health, sketches
-from tickloom.plans.bronze import summarise_trades
+from tickloom.feeds import FEEDS, TRADES
+from tickloom.operators import blind_spots, consistency, drift, feed_health, lateness, sketches
+from tickloom.plans.bronze import summarise_trades, trace_failures
 from tickloom.session import scratch_folder
 from tickloom.sources.inputs import read_bars, read_table, read_ticks
 
@@ -111,3 +111,25 @@ def symbol_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     They explain failed uniqueness checks, and assets whose history is split in two.
     """
     return blind_spots.symbol_conflicts(read_bars(spark, data_dir))
+
+
+def failed_check_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bronze files and lines behind every bar that fails a check, as a stored report.
+
+    It tells where a fault has to be mended, and which of a bar's lines set its low and high.
+    """
+    lines = read_table(spark, data_dir, "bronze_lines")
+    return trace_failures(lines, scratch_folder(spark, "reports"))
+
+
+def silver_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's bars against the week before, in number, missing values and distribution.
+
+    A feed that changes its units or loses a field breaks no check, but it shows here.
+    """
+    return drift.daily_drift(read_bars(spark, data_dir))
+
+
+def watermark_delay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades, bars and price jumps that a stream would lose for each time that it waits."""
+    return lateness.watermark_costs(read_ticks(spark, data_dir, [TRADES], "ingested_at"))

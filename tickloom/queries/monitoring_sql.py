@@ -2,11 +2,14 @@
 
 from tickloom.queries.shared_sql import (
     ASSET_CLASS,
+    BARS,
     COMPLETE_TRADE,
     FRAMES,
     KEYED_BARS,
+    LINE_TICKS,
     QUOTE_RECORDS,
     QUOTE_TICKS,
+    RANGE_PCT,
     RESPONSES,
     TICKS,
     TRADE_RECORDS,
@@ -209,3 +212,77 @@ WHERE (traded AND NOT quoted AND class = 'acao') OR (quoted AND NOT traded AND c
 UNION ALL
 SELECT symbol, 'respelled', usual_symbol, bars FROM symbols WHERE symbol <> usual_symbol
 """
+
+FAILED_CHECK_LINEAGE = f"""
+WITH ticks AS (
+    SELECT *, date_trunc('minute', event_time) AS window_start
+    FROM {LINE_TICKS} WHERE event_time IS NOT NULL
+), judged AS (
+    SELECT *, min(price) OVER bar AS min_price, max(price) OVER bar AS max_price,
+        count(DISTINCT source) OVER (PARTITION BY symbol, window_start) AS sources
+    FROM ticks WINDOW bar AS (PARTITION BY source, symbol, window_start)
+), failed AS (
+    SELECT 'price_jump' AS check_name, * FROM judged WHERE {RANGE_PCT} > 10
+    UNION ALL SELECT 'not_null', * FROM judged WHERE min_price IS NULL
+    UNION ALL SELECT 'unique', * FROM judged WHERE sources > 1
+)
+SELECT check_name, source, symbol, window_start, file_path, line_no, price,
+    coalesce(price IN (min_price, max_price), false) AS is_extreme
+FROM failed
+"""
+
+SILVER_DRIFT_MONITOR = f"""
+WITH cells AS (
+    SELECT source, window_start::DATE AS day,
+        unnest(['avg_price', 'price_volatility', 'total_volume', 'tick_count', 'price_range_pct'])
+            AS measure,
+        unnest([avg_price, price_volatility, total_volume, tick_count, {RANGE_PCT}]) AS value
+    FROM {BARS} WHERE source IS NOT NULL AND window_start IS NOT NULL
+), pooled AS (
+    SELECT source, bar_date, measure, value, day = bar_date AS own
+    FROM cells JOIN (SELECT DISTINCT source, day AS bar_date FROM cells) USING (source)
+    WHERE bar_date - day BETWEEN 0 AND 7
+), gaps AS (
+    SELECT *, abs(
+        count(value) FILTER (own) OVER so_far / nullif(count(value) FILTER (own) OVER whole, 0)
+        - count(value) FILTER (NOT own) OVER so_far
+            / nullif(count(value) FILTER (NOT own) OVER whole, 0)
+    ) AS gap
+    FROM pooled
+    WINDOW whole AS (PARTITION BY source, bar_date, measure), so_far AS (whole ORDER BY value)
+)
+SELECT source, bar_date, measure, count(*) FILTER (own) AS bars,
+    avg((value IS NULL)::INT) FILTER (own) AS null_share,
+    count(*) FILTER (NOT own) AS baseline_bars,
+    avg((value IS NULL)::INT) FILTER (NOT own) AS baseline_null_share, max(gap) AS drift
+FROM gaps GROUP BY ALL
+"""
+
+WATERMARK_DELAY_COSTS = f"""
+WITH ticks AS (
+    SELECT symbol, date_trunc('minute', epoch_ms(trade_time_ms)) AS window_start,
+        {number("price")} AS price,
+        max(trade_time_ms) OVER (
+            ORDER BY epoch_us(ingested_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS clock_ms
+    FROM {TRADE_RECORDS}
+    WHERE symbol IS NOT NULL AND trade_time_ms IS NOT NULL AND ingested_at IS NOT NULL
+), delays AS (SELECT unnest([0, 1, 5, 15, 60, 360, 1440, 2880]) AS delay_minutes),
+judged AS (
+    SELECT *,
+        coalesce(clock_ms - epoch_ms(window_start) < (delay_minutes + 1) * 60000, true) AS kept
+    FROM ticks, delays
+), bars AS (
+    SELECT delay_minutes, count(*) AS total, count(*) FILTER (kept) AS remaining,
+        (max(price) - min(price)) / nullif(min(price), 0) * 100 > 10 AS jump,
+        (max(price) FILTER (kept) - min(price) FILTER (kept))
+            / nullif(min(price) FILTER (kept), 0) * 100 > 10 AS still_jump
+    FROM judged GROUP BY delay_minutes, symbol, window_start
+)
+SELECT delay_minutes, coalesce(sum(total), 0)::BIGINT AS ticks,
+    coalesce(sum(total - remaining), 0)::BIGINT AS dropped_ticks, count(total) AS bars,
+    count(*) FILTER (remaining > 0 AND remaining < total) AS changed_bars,
+    count(*) FILTER (remaining = 0) AS lost_bars, count(*) FILTER (jump) AS jumps,
+    count(*) FILTER (jump AND still_jump IS NOT true) AS missed_jumps
+FROM delays LEFT JOIN bars USING (delay_minutes) GROUP BY ALL
+"""

@@ -84,12 +84,14 @@ WATCHED = """(
 
 LINES = rf"""(
     SELECT *, split_part(file_path, '/', 1) AS folder,
+        row_number() OVER (PARTITION BY file_path ORDER BY line_id) AS line_no,
         split_part(file_path, '/', 2)::DATE AS ingest_date,
         regexp_full_match(line, '\s*') AS is_blank, {json_object("line")} AS doc
     FROM bronze_lines
 )"""
-LINE_RECORDS = f"""(
-    SELECT folder, doc ->> '$.ingested_at' AS ingested_at, doc ->> '$.source' AS source,
+_NUMBERED_RECORDS = f"""(
+    SELECT file_path, line_no,
+        folder, doc ->> '$.ingested_at' AS ingested_at, doc ->> '$.source' AS source,
         doc ->> '$.payload.symbol' AS symbol, doc ->> '$.payload.price' AS price,
         doc ->> '$.payload.quantity' AS quantity,
         {json_field("$.payload.trade_id", "BIGINT")} AS trade_id,
@@ -97,7 +99,8 @@ LINE_RECORDS = f"""(
         {json_field("$.payload.is_buyer_maker", "BOOLEAN")} AS is_buyer_maker
     FROM {LINES} WHERE folder = 'binance' AND NOT is_blank
     UNION ALL BY NAME
-    SELECT folder, doc ->> '$.ingested_at' AS ingested_at, doc ->> '$.source' AS source,
+    SELECT file_path, line_no,
+        folder, doc ->> '$.ingested_at' AS ingested_at, doc ->> '$.source' AS source,
         doc ->> '$.payload.symbol' AS symbol, doc ->> '$.payload.price' AS price,
         doc ->> '$.payload.volume' AS volume,
         doc ->> '$.payload.latest_trading_day' AS latest_trading_day,
@@ -105,12 +108,13 @@ LINE_RECORDS = f"""(
         doc ->> '$.payload.change_percent' AS change_percent
     FROM {LINES} WHERE folder = 'alphavantage' AND NOT is_blank
 )"""
+LINE_RECORDS = f"(SELECT * EXCLUDE (file_path, line_no) FROM {_NUMBERED_RECORDS})"
 LINE_TICKS = f"""(
-    SELECT folder AS source,
+    SELECT file_path, line_no, folder AS source,
         CASE folder WHEN 'binance' THEN epoch_ms(trade_time_ms) ELSE {instant("ingested_at")} END
             AS event_time,
         symbol, {number("price")} AS price, {number("coalesce(quantity, volume)")} AS quantity
-    FROM {LINE_RECORDS} WHERE symbol IS NOT NULL
+    FROM {_NUMBERED_RECORDS} WHERE symbol IS NOT NULL
 )"""
 
 TRADE_RECORDS = f"(SELECT {instant('ingested_at')} AS ingested_at, payload.* FROM bronze_trades)"
