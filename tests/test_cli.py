@@ -6,7 +6,9 @@ import pytest
 from tests.compare import tuples
 from tests.rows import bar, message, quote_body, response, trade_frame, write_tables
 from tickloom import cli
+from tickloom.feeds import TRADES
 from tickloom.queries.catalog import QUERIES
+from tickloom.sources.bronze import Bronze
 from tickloom.sources.gold import Gold
 
 
@@ -68,6 +70,13 @@ def test_the_incremental_commands_keep_silver_and_gold(spark, lake, run):
     assert tuples(facts, "symbol", "avg_price") == [("BTCUSDT", 112.5), ("ETHUSDT", 100)]
 
 
+def test_a_padded_list_in_mixed_case_filters_ingestion(spark, lake, run):
+    for name, symbols, count in (("kept", " ethusdt , BtcUsdt,", 2), ("other", "ethusdt", 0)):
+        paths = f"--bronze LAKE/{name} --checkpoint LAKE/{name}-checkpoint"
+        run(f"ingest binance --input DATA/trade_messages.parquet {paths} --symbols '{symbols}'")
+        assert Bronze(spark, f"{lake}/{name}").read(TRADES).count() == count
+
+
 def test_an_unknown_source_is_refused(run):
     with pytest.raises(SystemExit):
         run("silver kraken --bronze LAKE/bronze --silver LAKE/silver")

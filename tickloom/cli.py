@@ -4,18 +4,20 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feeds import FEEDS, SOURCES, feed_named
+from tickloom.feeds import FEEDS, QUOTES, SOURCES, TRADES, feed_named
 from tickloom.functions.clock import MINUTE
 from tickloom.functions.market import JUMP_THRESHOLD_PCT
 from tickloom.operators.audit import failed_checks
 from tickloom.operators.history import price_history
 from tickloom.plans.bronze import append_missing_trades, backfill_trades
+from tickloom.plans.catalog import DEVELOPMENT, PRODUCTION, Schemas, deploy
 from tickloom.plans.compaction import compact_bronze
+from tickloom.plans.follower import follow_hourly_files
 from tickloom.plans.gold import (
     build_gold,
     check_star,
@@ -24,7 +26,7 @@ from tickloom.plans.gold import (
     register_gold,
     register_silver,
 )
-from tickloom.plans.refresh import feeds_to_gold, refresh_gold
+from tickloom.plans.refresh import feeds_to_gold, live_cycle, refresh_gold, watched_anomalies
 from tickloom.plans.silver import add_daily_deliveries, bronze_to_silver
 from tickloom.plans.warehouse import sync_warehouse
 from tickloom.queries.catalog import QUERIES
@@ -34,7 +36,7 @@ from tickloom.sources.gold import DEFAULT_DATASET, Gold
 from tickloom.sources.inputs import read_as, stream_as
 from tickloom.streaming.alerts import start_price_jump_alerts
 from tickloom.streaming.dedupe import start_bounded_dedupe, start_record_dedupe
-from tickloom.streaming.ingest import start_ingest
+from tickloom.streaming.ingest import Symbols, start_ingest
 from tickloom.streaming.latest_quotes import start_latest_quotes
 from tickloom.streaming.moving_stats import start_moving_stats
 from tickloom.streaming.runtime import StreamRun
@@ -67,7 +69,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, given: Namespace) -> None:
     """Land one raw feed in Bronze."""
-    paths = given.input, given.watchlists, given.bronze
+    symbols = given.watchlists if given.symbols is None else {given.source: given.symbols}
+    paths = given.input, symbols, given.bronze
     start_ingest(spark, given.source, *paths, _stream_run(given)).awaitTermination()
 
 
@@ -90,7 +93,7 @@ def _silver(spark: SparkSession, given: Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, given: Namespace) -> None:
-    """Fold complete days of one source's Bronze into Silver."""
+    """Fold the loads and closed files of one source's Bronze that Silver lacks into it."""
     records = Bronze(spark, given.bronze).read(feed_named(given.source), given.dates)
     add_daily_deliveries(records, given.source, given.silver)
 
@@ -141,8 +144,24 @@ def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _chain(spark: SparkSession, given: Namespace) -> None:
     """Carry both raw feeds through Bronze and Silver to a checked Gold star."""
-    paths = given.messages, given.responses, given.watchlists, given.lake
-    feeds_to_gold(spark, *paths, given.run_id)
+    feeds_to_gold(spark, given.messages, given.responses, _symbols(given), given.lake, given.run_id)
+
+
+def _cycle(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Take in new arrivals, update every layer, and list the anomalies reported so far."""
+    inputs = given.messages, given.responses, _symbols(given)
+    return watched_anomalies(live_cycle(spark, *inputs, given.lake, given.at or datetime.now(UTC)))
+
+
+def _deploy(spark: SparkSession, given: Namespace) -> None:
+    """Build one target's star, and publish it and Silver in the catalog."""
+    targets = {DEVELOPMENT: given.dev_schema, PRODUCTION: given.prod_schema}
+    deploy(spark, given.silver, given.gold, Schemas(given.silver_schema, targets), given.target)
+
+
+def _follow_files(spark: SparkSession, given: Namespace) -> None:
+    """Store the newly finished lines of a listener's hourly files, and fold them into Silver."""
+    follow_hourly_files(spark, given.bronze, given.silver)
 
 
 def _follow(spark: SparkSession, given: Namespace) -> None:
@@ -153,7 +172,7 @@ def _follow(spark: SparkSession, given: Namespace) -> None:
 
 
 def _follow_bronze(spark: SparkSession, given: Namespace) -> None:
-    """Fold each new Bronze file of either source into Silver."""
+    """Fold what is new in the Bronze of either source into Silver, growing files included."""
     start_silver_updates(spark, given.bronze, given.silver, _stream_run(given)).awaitTermination()
 
 
@@ -172,6 +191,18 @@ def _checked_gold(spark: SparkSession, given: Namespace) -> Gold:
     return Gold(spark, given.gold, given.dataset, given.threshold_pct)
 
 
+def _symbols(given: Namespace) -> Symbols:
+    lists = {TRADES.source: given.trade_symbols, QUOTES.source: given.quote_symbols}
+    lists = {source: symbols for source, symbols in lists.items() if symbols is not None}
+    if lists and given.watchlists:
+        raise ValueError("give the symbols either as lists or as --watchlists")
+    return given.watchlists or lists
+
+
+def _day(text: str) -> date | None:
+    return None if text == "undated" else date.fromisoformat(text)
+
+
 def _stream_run(given: Namespace) -> StreamRun:
     return StreamRun(given.checkpoint, given.every, given.max_batch_bytes)
 
@@ -208,6 +239,9 @@ def _parser() -> ArgumentParser:
     history = command("history", _history, "gold")
     refresh = command("refresh", _refresh, "silver", "gold")
     chain = command("chain", _chain, "messages", "responses", "lake")
+    cycle = command("cycle", _cycle, "messages", "responses", "lake")
+    deployment = command("deploy", _deploy, "silver", "gold")
+    command("follow-files", _follow_files, "bronze", "silver")
     follow = command("follow", _follow, "input", "output", "checkpoint")
     follow_bronze = command("follow-bronze", _follow_bronze, "bronze", "silver", "checkpoint")
     sql = command("sql", _sql, "silver", "gold")
@@ -215,8 +249,13 @@ def _parser() -> ArgumentParser:
 
     for options in (ingest, rebuild, deliver):
         options.add_argument("source", choices=SOURCES)
-    for options in (ingest, chain):
+    either = ingest.add_mutually_exclusive_group()
+    either.add_argument("--symbols", metavar="A,B", help="in any case, and padded or not")
+    for options in (either, chain, cycle):
         options.add_argument("--watchlists", metavar="PATH", help="by default the built-in lists")
+    for options in (chain, cycle):
+        options.add_argument("--trade-symbols", metavar="A,B")
+        options.add_argument("--quote-symbols", metavar="A,B")
     for options in (ingest, follow, follow_bronze):
         options.add_argument("--every", type=_seconds, metavar="SECONDS", help="never stop")
         options.add_argument("--max-batch-bytes", type=int)
@@ -226,8 +265,11 @@ def _parser() -> ArgumentParser:
         options.add_argument("--dataset", default=DEFAULT_DATASET, help="its name in the audit")
         options.add_argument("--threshold-pct", type=float, default=JUMP_THRESHOLD_PCT)
     for options in (compact, deliver):
-        required = options is deliver
-        options.add_argument("--dates", type=date.fromisoformat, nargs="+", required=required)
+        options.add_argument("--dates", type=_day, nargs="+", help="or 'undated'; by default all")
+    cycle.add_argument("--at", type=datetime.fromisoformat, help="the cycle's time; by default now")
+    deployment.add_argument("--target", choices=(DEVELOPMENT, PRODUCTION), default=DEVELOPMENT)
+    for layer, schema in {"silver": Schemas().silver, **Schemas().gold}.items():
+        deployment.add_argument(f"--{layer}-schema", default=schema)
     backfill.add_argument("--missing-only", action="store_true", help="skip trades that it holds")
     rebuild.add_argument("--bar-seconds", type=_seconds, default=MINUTE)
     merge.add_argument("--load-id", required=True, help="the name under which rejects are kept")

@@ -10,6 +10,11 @@ SEPARATOR = "-"
 NULL_PART = "_null_"
 UTC_SUFFIX = "+00"
 
+# The bar key as SQL text, which a catalog view needs.
+BAR_KEY_SQL = f"""md5(concat_ws('{SEPARATOR}', coalesce(symbol, '{NULL_PART}'), coalesce(
+    string(timestampadd(MICROSECOND, unix_micros(window_start), timestamp_ntz '1970-01-01'))
+    || '{UTC_SUFFIX}', '{NULL_PART}')))"""
+
 
 def surrogate_key(*parts: Column) -> Column:
     """The hexadecimal MD5 of the text parts; never null."""
