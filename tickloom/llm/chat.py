@@ -221,8 +221,8 @@ def _lay_out(segments: DataFrame, budget: Budget) -> DataFrame:
 
 
 def _render(windows: DataFrame, budget: Budget) -> DataFrame:
-    heads = F.transform("turns", lambda turn: F.concat(F.lit(TURN), escape(turn["role"]), F.lit(TEXT)))
-    bodies = F.transform("turns", lambda turn: F.concat(escape(turn["text"]), F.lit(END)))
+    heads = F.transform("turns.role", lambda role: F.concat(F.lit(TURN), escape(role), F.lit(TEXT)))
+    bodies = F.transform("turns.text", lambda text: F.concat(escape(text), F.lit(END)))
     written = F.zip_with("heads", bodies, lambda head, body: F.concat(head, body))
     windows = windows.withColumn("heads", heads).withColumn("written", written)
     windows = windows.withColumn("at", _prefix_sums(F.transform("written", lambda w: F.length(w))))

@@ -112,11 +112,10 @@ def candidate_stretches(links: Columns, rule: PassageRule) -> Columns:
     A link is a window with the earlier ``source`` of its signature and the ``shift`` between their
     anchors. Links with like shifts that lie close together make one stretch.
     """
-    order = np.lexsort((links["shift"], links["source"], links["text"]))
-    text, source, shift, start, end = (
-        links[name][order] for name in ("text", "source", "shift", "start", "end")
-    )
-    track = np.cumsum(changes(text, source) | (np.diff(shift, prepend=0) > rule.width))
+    names = ("text", "source", "source_version", "shift", "start", "end")
+    order = np.lexsort([links[name] for name in reversed(names[:4])])
+    text, source, version, shift, start, end = (links[name][order] for name in names)
+    track = np.cumsum(changes(text, source, version) | (np.diff(shift, prepend=0) > rule.width))
     begins, ends = merged(track << 32 | start, track << 32 | (end + 2 * rule.width))
     stretch = np.searchsorted(begins, track << 32 | start, "right") - 1
     agreed = np.unique(covered(stretch, start, end, rule.min_votes)[0])
@@ -132,6 +131,7 @@ def candidate_stretches(links: Columns, rule: PassageRule) -> Columns:
         "start": start,
         "end": end,
         "source": source[first],
+        "source_version": version[first],
         "source_start": np.maximum(start + shift[first], 0),
         "source_end": end + shift[last],
     }

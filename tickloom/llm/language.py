@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import as_struct, owners_of
 from tickloom.llm.columns import Step, by_slab, with_fields
 from tickloom.llm.sampling import labelled_sample
-from tickloom.llm.words import HASH_BASE, LETTERS, Splitter
+from tickloom.llm.words import HASH_BASE, LETTERS, Splitter, strings_of
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.2
@@ -151,5 +151,5 @@ def _has_letter(texts: pa.Array) -> pa.Array:
 def _excerpts(texts: pa.Array) -> pa.Array:
     """A few words from the middle of each text."""
     lengths = np.random.default_rng(0).choice(_EXCERPT_WORDS, len(texts))
-    split = (text.as_py().split() for text in texts)
+    split = map(str.split, strings_of(texts))
     return pa.array([" ".join(w[len(w) // 2 :][:n]) for w, n in zip(split, lengths)], texts.type)

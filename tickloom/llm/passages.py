@@ -31,8 +31,7 @@ from tickloom.llm.compact_windows import (
     covered,
     matching_passages,
 )
-from tickloom.llm.words import NON_SPACE, Splitter, Words, run_hashes
-from tickloom.operators.kernels import first_copies
+from tickloom.llm.words import NON_SPACE, Splitter, Words, run_hashes, strings_of
 from tickloom.session import checkpointed
 
 Batches = Iterator[pa.RecordBatch]
@@ -41,13 +40,19 @@ Batches = Iterator[pa.RecordBatch]
 _BLOCK = 64
 _SALTS = 4096
 
+# Rows that share an id but not their text are different documents, however many they are.
+_KEY = ["doc", "version"]
+_SOURCE = ["source", "source_version"]
+
 _WINDOWS = (
-    "doc long, signature long, start int, end int, anchor int, ambiguous boolean, opens boolean"
+    "doc long, version long, signature long, start int, end int, anchor int, ambiguous boolean, "
+    "opens boolean"
 )
-_STRETCHES = "doc long, start int, end int, source long, source_start int, source_end int"
-_BLOCKS = pa.schema(
-    {"source": pa.int64(), "version": pa.int64(), "block": pa.int64(), "shingles": pa.binary()}
+_STRETCHES = (
+    "doc long, version long, start int, end int, source long, source_version long, "
+    "source_start int, source_end int"
 )
+_BLOCKS = pa.schema({**dict.fromkeys([*_SOURCE, "block"], pa.int64()), "shingles": pa.binary()})
 _MARKS = "doc long, version long, start long, end long, passage long"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "chars": pa.int64(), "spans": pa.list_(_SPAN)})
@@ -82,15 +87,13 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 def _with_cuts(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Each packed ``row`` with its ``cut``, whose text is null if nothing was removed."""
     keyed = packed(docs, **document_key())
-    stretches = checkpointed(_stretches(keyed.select("doc", "row.text"), rule))
-    marks = _beside(keyed, _evidence(keyed, stretches, rule)).mapInArrow(
-        partial(_verify, rule=rule), _MARKS
-    )
-    spans = F.collect_set(F.struct("version", "start", "end")).alias("spans")
-    marked = keyed.join(_repeats(marks).groupBy("doc").agg(spans), "doc", "left")
-
-    own = F.filter("spans", lambda span: span["version"] == F.col("version"))
-    cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(F.when(F.size(own) > 0, F.col("row.text")), own)
+    stretches = checkpointed(_stretches(keyed.select(*_KEY, "row.text"), rule))
+    verify = partial(_verify, rule=rule)
+    marks = _beside(keyed, _evidence(keyed, stretches, rule)).mapInArrow(verify, _MARKS)
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    marked = keyed.join(_repeats(marks).groupBy(_KEY).agg(spans), _KEY, "left")
+    affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
+    cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(affected, "spans")
     return computed_once(marked.select("row", cut.alias("cut")), "cut")
 
 
@@ -102,35 +105,35 @@ def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
         .groupBy("signature")
         .agg(
             F.min("doc").alias("source"),
+            F.min_by("version", "doc").alias("source_version"),
             F.min_by("anchor", "doc").alias("source_anchor"),
             F.count("*").alias("holders"),
         )
         .where("holders > 1")
     )
-    link = F.struct("start", "end", "source", F.expr("source_anchor - anchor").alias("shift"))
+    link = F.struct("start", "end", *_SOURCE, F.expr("source_anchor - anchor").alias("shift"))
     return (
         windows.join(checkpointed(earliest.drop("holders")), "signature")
-        .where("source < doc OR ambiguous")
-        .groupBy("doc")
+        .where("source < doc OR source_version != version OR ambiguous")
+        .groupBy(_KEY)
         .agg(F.collect_set(link).alias("links"))
         .mapInArrow(partial(_join_intervals, rule=rule), _STRETCHES)
     )
 
 
 def _evidence(keyed: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per ``doc``, the ``work`` of verifying it: its stretches with their sources' shingles."""
+    """Per document, the ``work`` of verifying it: its stretches with their sources' shingles."""
     blocks = F.sequence(*(F.expr(f"source_{bound} div {_BLOCK}") for bound in ("start", "end")))
-    requests = stretches.select("doc", "start", "end", "source", F.explode(blocks).alias("block"))
-    wanted = requests.groupBy("source").agg(F.collect_set("block")).toDF("doc", "work")
-    fetched = _beside(keyed, wanted).mapInArrow(
-        partial(_fetch, rule=rule), from_arrow_schema(_BLOCKS)
-    )
-    verbatim = stretches.where("source IS NULL").select("doc", "start", "end")
-    item = F.struct("start", "end", "source", "version", "block", "shingles")
+    requests = stretches.select(*_KEY, "start", "end", *_SOURCE, F.explode(blocks).alias("block"))
+    wanted = requests.groupBy(_SOURCE).agg(F.collect_set("block")).toDF(*_KEY, "work")
+    fetch = partial(_fetch, rule=rule)
+    fetched = _beside(keyed, wanted).mapInArrow(fetch, from_arrow_schema(_BLOCKS))
+    verbatim = stretches.where("source IS NULL").select(*_KEY, "start", "end")
+    item = F.struct("start", "end", *_SOURCE, "block", "shingles")
     return (
-        requests.join(fetched, ["source", "block"])
+        requests.join(fetched, [*_SOURCE, "block"])
         .unionByName(verbatim, allowMissingColumns=True)
-        .groupBy("doc")
+        .groupBy(_KEY)
         .agg(F.sort_array(F.collect_list(item)).alias("work"))
     )
 
@@ -141,8 +144,8 @@ def _beside(keyed: DataFrame, work: DataFrame) -> DataFrame:
     The generator keeps the whole row in the join. All joins with the documents then have the same
     input, and Spark shuffles it once for them all.
     """
-    joined = keyed.join(work, "doc").withColumn("row", F.expr("stack(1, row)"))
-    return joined.select("doc", "version", "row.text", "work")
+    joined = keyed.join(work, _KEY).withColumn("row", F.expr("stack(1, row)"))
+    return joined.select(*_KEY, "row.text", "work")
 
 
 def _repeats(marks: DataFrame) -> DataFrame:
@@ -150,24 +153,27 @@ def _repeats(marks: DataFrame) -> DataFrame:
 
     A salted round settles most copies, so that the last one sees few of even the hottest passage.
     """
+    own = F.xxhash64(*_KEY)
     for salts in (_SALTS, 1):
-        rivals = Window.partitionBy(F.coalesce("passage", "doc"), F.pmod(F.hash("doc"), salts))
+        rivals = Window.partitionBy(F.coalesce("passage", own), F.pmod(own, salts))
         unbeaten = F.col("doc") == F.min("doc").over(rivals)
         marks = marks.withColumn("passage", F.when(unbeaten, F.col("passage")))
     return marks.where("passage IS NULL")
 
 
-def _once_each(batches: Batches) -> Batches:
-    return first_copies(batches, ["doc", "version"])
-
-
 def _split(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Slabs of rows with their words, without the rows that only repeat the one before."""
     splitter = Splitter(NON_SPACE)
     for batch in batches:
+        batch = batch.filter(changes(*(batch[name].to_numpy() for name in _KEY)))
         for slab in slices_of(batch["text"]):
             yield batch[slab], splitter.split(batch["text"][slab])
 
 
+def _keys(rows: pa.RecordBatch, numbers: np.ndarray) -> dict[str, pa.Array]:
+    return {name: rows[name].take(numbers) for name in _KEY}
+
+
 def _short_shingles(hashes: np.ndarray, rule: PassageRule) -> np.ndarray:
     """Shingle hashes of 32 bits, which are enough to compare two given passages."""
     return (run_hashes(hashes, rule.shingle_words) >> 32).astype(np.uint32)
@@ -177,7 +183,7 @@ def _windows(batches: Batches, rule: PassageRule) -> Batches:
     for rows, words in _split(batches):
         shingles = run_hashes(words.hashes(), rule.shingle_words)
         windows = compact_windows(shingles, words.firsts, rule)
-        yield pa.record_batch({"doc": rows["doc"].take(windows.pop("text"))} | windows)
+        yield pa.record_batch(_keys(rows, windows.pop("text")) | windows)
 
 
 def _join_intervals(batches: Batches, rule: PassageRule) -> Batches:
@@ -187,21 +193,21 @@ def _join_intervals(batches: Batches, rule: PassageRule) -> Batches:
         links["text"] = owners_of(batch["links"].value_lengths().to_numpy())
         foreign = links["source"] < docs[links["text"]]
         found = candidate_stretches({name: links[name][foreign] for name in links}, rule)
-        candidates = pa.record_batch({"doc": docs[found.pop("text")]} | found)
+        candidates = pa.record_batch(_keys(batch, found.pop("text")) | found)
         yield candidates
         # With so many links, too few windows are left that could lead a later copy here.
         diverted = rule.hashes - rule.min_votes + 1
         text, start, end = covered(links["text"], links["start"], links["end"], diverted)
-        no_source = [pa.nulls(len(text), column.type) for column in candidates.columns[3:]]
-        yield pa.record_batch([docs[text], start, end, *no_source], schema=candidates.schema)
+        blank = {field.name: pa.nulls(len(text), field.type) for field in candidates.schema}
+        yield pa.record_batch(blank | _keys(batch, text) | {"start": start, "end": end})
 
 
 def _fetch(batches: Batches, rule: PassageRule) -> Batches:
-    for rows, words in _split(_once_each(batches)):
+    for rows, words in _split(batches):
         hashes, blocks = words.hashes(), []
         for number, row in enumerate(rows.drop_columns("text").to_pylist()):
             shingles = _short_shingles(hashes[slice(*words.firsts[number : number + 2])], rule)
-            source = {"source": row["doc"], "version": row["version"]}
+            source = {"source": row["doc"], "source_version": row["version"]}
             blocks += [
                 source | {"block": block, "shingles": shingles[block * _BLOCK :][:_BLOCK].tobytes()}
                 for block in row["work"]
@@ -211,7 +217,7 @@ def _fetch(batches: Batches, rule: PassageRule) -> Batches:
 
 
 def _verify(batches: Batches, rule: PassageRule) -> Batches:
-    for rows, words in _split(_once_each(batches)):
+    for rows, words in _split(batches):
         hashes = words.hashes()
         marks = [
             _marks(hashes[slice(*words.firsts[number : number + 2])], work, rule)
@@ -221,8 +227,7 @@ def _verify(batches: Batches, rule: PassageRule) -> Batches:
         first, after, passage, verified = map(np.concatenate, zip(*marks))
         yield pa.record_batch(
             {
-                "doc": rows["doc"].take(text),
-                "version": rows["version"].take(text),
+                **_keys(rows, text),
                 "start": words.starts[words.firsts[text] + first] - words.origins[text],
                 "end": words.ends[words.firsts[text] + after - 1] - words.origins[text],
                 "passage": pa.array(passage.view(np.int64), mask=verified),
@@ -234,9 +239,7 @@ def _marks(hashes: np.ndarray, work: list[dict], rule: PassageRule) -> tuple[np.
     """One text's ranges of words: verified repeats, then the passages in doubt with their hash."""
     shingles = _short_shingles(hashes, rule)
     repeated, in_doubt = np.zeros((2, len(hashes)), bool)
-    for (start, end, source, _), blocks in groupby(
-        work, itemgetter("start", "end", "source", "version")
-    ):
+    for (start, end, source, _), blocks in groupby(work, itemgetter("start", "end", *_SOURCE)):
         if source is None:
             in_doubt[start:end] = True
             continue
@@ -261,9 +264,9 @@ def _marks(hashes: np.ndarray, work: list[dict], rule: PassageRule) -> tuple[np.
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     flat, offsets = spans.flatten(), offsets_of(spans.value_lengths().fill_null(0).to_numpy())
     starts, ends = flat.field("start").to_numpy(), flat.field("end").to_numpy()
-    results = [{"chars": 0, "spans": []}] * len(texts)
+    strings, results = strings_of(texts), [{"chars": 0, "spans": []}] * len(texts)
     for number in np.flatnonzero(np.diff(offsets)):
-        text, own = texts[number].as_py(), slice(*offsets[number : number + 2])
+        text, own = strings[number], slice(*offsets[number : number + 2])
         start, end = (bounds.tolist() for bounds in merged(starts[own], ends[own]))
         rest = (text[a:b].lstrip() for a, b in zip(end, [*start[1:], len(text)]))
         results[number] = {

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tickloom.llm.arrays import as_lists, offsets_of, ranges
-from tickloom.llm.words import all_characters, code_points, members
+from tickloom.llm.words import all_characters, code_points, members, strings_of
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -31,7 +31,7 @@ def split_pieces(texts: pa.Array, kinds: np.ndarray, special: Sequence[str]) ->
     """The pieces of each text, of which every occurrence of a ``special`` string is one."""
     longest_first = map(re.escape, sorted(special, key=len, reverse=True))
     marker = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-    split = [marker.split(text) for text in texts.fill_null("").to_pylist()]
+    split = [marker.split(text) for text in strings_of(texts)]
     parts = [part for text in split for part in text]
     edges, joined = offsets_of([len(part) for part in parts]), "".join(parts)
 

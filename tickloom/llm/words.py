@@ -51,7 +51,7 @@ class Splitter:
 
     def fold(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ``points`` and ``origins`` of the texts."""
-        strings = texts.fill_null("").to_pylist()
+        strings = strings_of(texts)
         points = self._folded.take(code_points("\0".join(["", *strings, ""])))
         return points, offsets_of([len(text) + 1 for text in strings]) + 1
 
@@ -67,6 +67,12 @@ class Splitter:
         return Words(points, origins, starts, ends, np.searchsorted(starts, origins))
 
 
+def strings_of(texts: pa.Array) -> list[str]:
+    """The texts, with null as empty and U+FFFD for bytes that are no UTF-8."""
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [text.decode(errors="replace") for text in raw]
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
