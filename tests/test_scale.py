@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -55,7 +56,6 @@ UNDER_A_HOT_KEY = [
     market.unusual_bar_scores,
     monitoring.cross_feed_divergence,
     monitoring.feed_outages,
-    monitoring.silver_drift_monitor,
     monitoring.watermark_delay_costs,
     monitoring.poll_rate_audit,
     monitoring.quote_consistency,
@@ -90,24 +90,42 @@ def flooded_dir(spark, data_root, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_no_task_is_sent_the_copies_of_a_hot_key(spark, flooded_dir):
+def largest_reads(spark, data_dir: str, queries) -> Counter:
+    """Per query, the most shuffled rows that any one of its tasks received."""
+    tag = uuid.uuid4().hex
+
     def run(query) -> None:
-        spark.sparkContext.setLocalProperty("query", query.__name__)
-        query(spark.newSession(), flooded_dir).write.format("noop").mode("append").save()
+        spark.sparkContext.setLocalProperty(tag, query.__name__)
+        query(spark.newSession(), data_dir).write.format("noop").mode("append").save()
 
     with ThreadPoolExecutor(6) as pool:
-        list(pool.map(run, UNDER_A_HOT_KEY))
+        list(pool.map(run, queries))
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
 
     owners, largest = {}, Counter()
     [log_file] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     with log_file.open() as log:
         for event in map(json.loads, log):
-            if event["Event"] == "SparkListenerJobStart" and "query" in event["Properties"]:
-                owners |= dict.fromkeys(event["Stage IDs"], event["Properties"]["query"])
+            if event["Event"] == "SparkListenerJobStart" and tag in event["Properties"]:
+                owners |= dict.fromkeys(event["Stage IDs"], event["Properties"][tag])
             elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in owners:
                 received = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
                 largest |= {owners[event["Stage ID"]]: received}
+    return largest
+
+
+def test_a_flood_adds_nothing_to_the_values_that_the_drift_monitor_ranks(
+    spark, data_root, flooded_dir
+):
+    usual, flooded = (
+        largest_reads(spark, data_dir, [monitoring.silver_drift_monitor]).total()
+        for data_dir in (str(data_root / "sf0.001"), flooded_dir)
+    )
+    assert 0 < flooded < usual + COPIES / 100
+
+
+def test_no_task_is_sent_the_copies_of_a_hot_key(spark, flooded_dir):
+    largest = largest_reads(spark, flooded_dir, UNDER_A_HOT_KEY)
     assert len(largest) == len(UNDER_A_HOT_KEY)
     assert {name: count for name, count in largest.items() if count > COPIES / 20} == {}
 

@@ -116,10 +116,12 @@ def with_exponential_average(minutes: DataFrame, value: Column, decay: float) ->
         F.sum("_scaled").alias("scaled"),
         F.min(kept).alias("kept"),
     )
-    # After this many steps, and so days, a weight is exactly zero in double precision.
-    memory = math.ceil(math.log(math.ulp(0.0)) / math.log(decay))
-    before = Window.partitionBy("symbol").orderBy("day").rowsBetween(-memory, -1)
-    days = local.groupBy("symbol", "day").agg(summary.alias("today"))
+    # A day that ended this many steps before another's end has no weight left in it at all.
+    memory = math.ceil(math.log(math.ulp(0.0)) / math.log(decay)) + DAY // MINUTE
+    before = Window.partitionBy("symbol").orderBy("steps").rangeBetween(-memory, -1)
+    days = local.groupBy("symbol", "day").agg(summary.alias("today"), F.count("*").alias("steps"))
+    so_far = Window.partitionBy("symbol").orderBy("day")
+    days = days.withColumn("steps", F.sum("steps").over(so_far))
     days = days.withColumn("past", F.collect_list("today").over(before))
     start = F.aggregate(
         "past",
