@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of t
 but the last return the columns that they were given. Empty tables pass through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tickloom.llm.language import fit_languages, keep_known_languages
 from tickloom.llm.passages import drop_repeated_passages
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.llm.tables import default_vocabulary, read_table
-from tickloom.session import scratch_folder
+from tickloom.session import build_session, scratch_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.data).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
