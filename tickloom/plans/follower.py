@@ -71,8 +71,6 @@ def follow_hourly_files(
 def _grown(known: dict[str, int], sizes: dict[str, int]) -> list[dict]:
     if shrunk := [path for path, size in sizes.items() if size < known.get(path, 0)]:
         raise RuntimeError(f"Bronze is append-only, but these files have shrunk: {shrunk}")
-    if packed := [path for path in sizes if not path.endswith(".jsonl")]:
-        raise ValueError(f"only plain .jsonl files can be followed, unlike {packed}")
     return [
         {"file_path": path, "known_bytes": known.get(path, 0), "file_bytes": size}
         for path, size in sizes.items()

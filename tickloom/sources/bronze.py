@@ -33,8 +33,9 @@ _LOAD_ID = r"[A-Za-z0-9_.-]+"
 _TEXT_SCHEMA = "value string, ingest_date date, ingest_hour int, load_id string"
 _DATE_PREFIX = "ingest_date="
 
-# A listener's hourly files below a source's folder. No file of a load begins with a digit.
-_HOURLY_FILES = "[0-9]*/[0-9]*"
+# A listener's hourly files below a source's folder, as a glob and as a regular expression.
+_HOURLY_FILES = "[0-9]*/[0-9]*.jsonl"
+_HOURLY_PATHS = r"[0-9][^/]*/[0-9][^/]*\.jsonl"
 
 
 @dataclass(frozen=True)
@@ -167,11 +168,12 @@ class Bronze:
     def stream(self, feed: Feed, max_batch_bytes: int | None = None) -> DataFrame:
         """A feed's records as a stream of the files of new loads. Hourly files are left out."""
         files.make_folder(self.spark, self._folder(feed))
-        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="[!0-9]*")
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # Restored files keep their old modification times and would otherwise be passed over.
         text = reader.option("maxFileAge", "36500d").text(self._folder(feed))
+        text = text.where(~F.col("_metadata.file_path").rlike(f"/{feed.source}/{_HOURLY_PATHS}$"))
         return parse_records(text.withColumnRenamed("value", "line"), feed).select(*RECORD_FIELDS)
 
     def _sizes(self, feed: Feed, pattern: str) -> dict[str, int]:

@@ -47,16 +47,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that readers see either whole or not at all."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
+    stream = file_system.create(location)
     try:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see either whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(_resolve(spark, draft)[1], location):
         raise OSError(f"could not create {path}")
 
 

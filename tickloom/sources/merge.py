@@ -6,6 +6,7 @@ and until then a reader takes the staged rows in place of the half-copied ones.
 """
 
 import json
+import uuid
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -67,7 +68,7 @@ def replace_atomically(
     """Put ``rows`` in place of ``partitions`` and of those that they fall into, all or nothing."""
     finish_interrupted_merge(table)
     _staging(table).replace(rows)
-    load = {"id": load_id, "partitions": list(partitions)}
+    load = {"id": load_id, "stamp": uuid.uuid4().hex, "partitions": list(partitions)}
     files.publish_text(table.spark, _manifest(table), json.dumps(load))
     finish_interrupted_merge(table)
 
@@ -88,10 +89,12 @@ def finish_interrupted_merge(table: ParquetTable) -> None:
     staging = _staging(table)
     emptied = [partition for partition in load["partitions"] if not staging.exists(partition)]
     table.replace_partitions(staging.read(), emptied, clustered=True)
-    files.touch(table.spark, _marker(table, load["id"]))
+    if load["id"] is not None:
+        files.touch(table.spark, _marker(table, load["id"]))
+    files.write_text(table.spark, _last_copied(table), load["stamp"])
 
 
-def is_applied(table: ParquetTable, load_id: str | None) -> bool:
+def is_applied(table: ParquetTable, load_id: str) -> bool:
     """Whether the load with this id has been merged into the table."""
     return files.exists(table.spark, _marker(table, load_id))
 
@@ -100,7 +103,9 @@ def _unfinished_load(table: ParquetTable) -> dict | None:
     if not files.exists(table.spark, _manifest(table)):
         return None
     load = json.loads(files.read_text(table.spark, _manifest(table)))
-    return None if is_applied(table, load["id"]) else load
+    copied = _last_copied(table)
+    stamp = files.read_text(table.spark, copied) if files.exists(table.spark, copied) else None
+    return None if stamp == load["stamp"] else load
 
 
 def _staging(table: ParquetTable) -> ParquetTable:
@@ -113,8 +118,10 @@ def _manifest(table: ParquetTable) -> str:
     return f"{table.path}/_staging/rows/_load.json"
 
 
-def _marker(table: ParquetTable, load_id: str | None) -> str:
+def _last_copied(table: ParquetTable) -> str:
+    return f"{table.path}/_staging/copied"
+
+
+def _marker(table: ParquetTable, load_id: str) -> str:
     """Only named loads are remembered. Their markers are never listed, and fill no one folder."""
-    if load_id is None:
-        return f"{table.path}/_staging/rows/_copied"
     return f"{table.path}/_applied/{zlib.crc32(load_id.encode()) % 256}/{quote(load_id, safe='')}"
