@@ -59,8 +59,9 @@ def test_a_score_does_not_depend_on_the_neighbouring_rows(spark, languages):
 
 
 def test_only_texts_in_a_learned_language_are_kept(spark, languages):
-    # The last text is made-up Greek.
+    # The last two texts are made-up Greek and encoded noise.
     texts = [prose(30, "new"), None, "42", "λορεμ ιψυμ δολορ σιτ αμετ φερρι γραεκο ωισι ζριλ"]
+    texts.append(random.Random(0).randbytes(300).hex())
     kept = keep_known_languages(documents(spark, enumerate(texts)), languages)
     assert tuples(kept) == [(0, texts[0])]
 

@@ -21,7 +21,9 @@ from tickloom.llm.sampling import labelled_sample
 from tickloom.llm.words import HASH_BASE, LETTERS, Splitter, strings_of
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.2
+
+# A little below the regressions' own boundary of one half, so that mixed texts stay.
+MIN_SCORE = 0.4
 
 MAX_TRAINING_ROWS = 2000
 MAX_TRAINING_CHARS = 8_000_000
