@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tickloom.functions.columns import computed_once
-from tickloom.llm.arrays import merged, offsets_of, owners_of
+from tickloom.llm.arrays import changes, merged, offsets_of, owners_of
 from tickloom.llm.columns import document_key, packed, slices_of, unpacked
 from tickloom.llm.compact_windows import (
     PassageRule,
