@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tickloom.functions.columns import computed_once
-from tickloom.llm.arrays import changes, merged, offsets_of, owners_of
+from tickloom.llm.arrays import as_lists, as_struct, changes, merged, offsets_of, owners_of
 from tickloom.llm.columns import document_key, packed, slices_of, unpacked
 from tickloom.llm.compact_windows import (
     PassageRule,
@@ -38,7 +38,9 @@ Batches = Iterator[pa.RecordBatch]
 
 # Sources are fetched in blocks of this many shingles, each once however many documents want it.
 _BLOCK = 64
-_SALTS = 4096
+
+# The copies of a passage compete in rounds, each with fewer salts than the one before.
+_SALTS = (4096, 64, 1)
 
 # Rows that share an id but not their text are different documents, however many they are.
 _KEY = ["doc", "version"]
@@ -53,7 +55,7 @@ _STRETCHES = (
     "source_start int, source_end int"
 )
 _BLOCKS = pa.schema({**dict.fromkeys([*_SOURCE, "block"], pa.int64()), "shingles": pa.binary()})
-_MARKS = "doc long, version long, start long, end long, passage long"
+_MARKS = "doc long, version long, passage long, spans array<struct<start long, end long>>"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "chars": pa.int64(), "spans": pa.list_(_SPAN)})
 
@@ -90,7 +92,7 @@ def _with_cuts(docs: DataFrame, rule: PassageRule) -> DataFrame:
     stretches = checkpointed(_stretches(keyed.select(*_KEY, "row.text"), rule))
     verify = partial(_verify, rule=rule)
     marks = _beside(keyed, _evidence(keyed, stretches, rule)).mapInArrow(verify, _MARKS)
-    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    spans = F.flatten(F.collect_set("spans")).alias("spans")
     marked = keyed.join(_repeats(marks).groupBy(_KEY).agg(spans), _KEY, "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(affected, "spans")
@@ -151,10 +153,11 @@ def _beside(keyed: DataFrame, work: DataFrame) -> DataFrame:
 def _repeats(marks: DataFrame) -> DataFrame:
     """The verified marks, and those whose ``passage`` an earlier document has too.
 
-    A salted round settles most copies, so that the last one sees few of even the hottest passage.
+    A document has one mark per passage, and only each salt's earliest goes on to the next round.
+    No task therefore sees more than a small share of even the hottest passage.
     """
     own = F.xxhash64(*_KEY)
-    for salts in (_SALTS, 1):
+    for salts in _SALTS:
         rivals = Window.partitionBy(F.coalesce("passage", own), F.pmod(own, salts))
         unbeaten = F.col("doc") == F.min("doc").over(rivals)
         marks = marks.withColumn("passage", F.when(unbeaten, F.col("passage")))
@@ -224,13 +227,19 @@ def _verify(batches: Batches, rule: PassageRule) -> Batches:
             for number, work in enumerate(rows["work"].to_pylist())
         ]
         text = owners_of([len(first) for first, *_ in marks])
-        first, after, passage, verified = map(np.concatenate, zip(*marks))
+        columns = list(map(np.concatenate, zip(*marks)))
+        order = np.lexsort((columns[2], text))
+        first, after, passage, verified = (column[order] for column in columns)
+        spans = as_struct(
+            start=words.starts[words.firsts[text] + first] - words.origins[text],
+            end=words.ends[words.firsts[text] + after - 1] - words.origins[text],
+        )
+        heads = np.flatnonzero(changes(text, passage))
         yield pa.record_batch(
             {
-                **_keys(rows, text),
-                "start": words.starts[words.firsts[text] + first] - words.origins[text],
-                "end": words.ends[words.firsts[text] + after - 1] - words.origins[text],
-                "passage": pa.array(passage.view(np.int64), mask=verified),
+                **_keys(rows, text[heads]),
+                "passage": pa.array(passage[heads].view(np.int64), mask=verified[heads]),
+                "spans": as_lists(spans, np.append(heads, len(text))),
             }
         )
 
