@@ -32,7 +32,7 @@ from tickloom.llm.compact_windows import (
     matching_passages,
 )
 from tickloom.llm.words import NON_SPACE, Splitter, Words, run_hashes, strings_of
-from tickloom.session import checkpointed
+from tickloom.session import settled
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -89,7 +89,7 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 def _with_cuts(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Each packed ``row`` with its ``cut``, whose text is null if nothing was removed."""
     keyed = packed(docs, **document_key())
-    stretches = checkpointed(_stretches(keyed.select(*_KEY, "row.text"), rule))
+    stretches = settled(_stretches(keyed.select(*_KEY, "row.text"), rule))
     verify = partial(_verify, rule=rule)
     marks = _beside(keyed, _evidence(keyed, stretches, rule)).mapInArrow(verify, _MARKS)
     spans = F.flatten(F.collect_set("spans")).alias("spans")
@@ -115,7 +115,7 @@ def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
     link = F.struct("start", "end", *_SOURCE, F.expr("source_anchor - anchor").alias("shift"))
     return (
-        windows.join(checkpointed(earliest.drop("holders")), "signature")
+        windows.join(settled(earliest.drop("holders")), "signature")
         .where("source < doc OR source_version != version OR ambiguous")
         .groupBy(_KEY)
         .agg(F.collect_set(link).alias("links"))
