@@ -4,38 +4,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.session import checkpointed
+
+_ORDER = ["turn", "label", "version"]
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> pa.Table:
     """Whole texts of ``docs`` with their ``label`` from ``labels`` (doc_id, label).
 
-    The classes take turns, each in the order of a hash of its ids, until ``max_rows`` texts or
+    The classes take turns, each in the order of a hash of its ids, until ``max_rows`` ids or
     ``max_chars`` characters are reached. The sample is thus as balanced as the labels allow, and
     does not depend on partitioning. Null ids and labels and empty texts take no part, nor does a
     text that would fill half of the sample. Copies of a text count once per label.
+
+    The texts are scanned once, and nothing of more than ``max_rows`` rows is broadcast.
     """
-    docs = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars // 2))
-    labels = labels.select("doc_id", "label").dropna().distinct()
+    labels = labels.select("doc_id", "label").dropna().join(docs, "doc_id", "left_semi")
     turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (
-        _thinned(labels.join(docs, "doc_id", "left_semi"), max_rows)
-        .withColumn("turn", turn)
-        .orderBy("turn", "label")
-        .limit(max_rows)
-    )
-    texts = (
-        docs.join(F.broadcast(chosen), "doc_id")
+    ranked = _thinned(checkpointed(labels.distinct()), max_rows).withColumn("turn", turn)
+    chosen = ranked.orderBy("turn", "label").limit(max_rows)
+    texts = checkpointed(
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
         .groupBy("label", "text")
         .agg(F.min("turn").alias("turn"))
-        .orderBy("turn", "label", "text")
-        .limit(max_rows)
+        .withColumns({"version": F.xxhash64("text"), "chars": F.length("text")})
     )
-    so_far = Window.orderBy("turn", "label", "text").rowsBetween(Window.unboundedPreceding, 0)
-    sized = texts.withColumn("chars", F.sum(F.length("text")).over(so_far))
-    return sized.where(F.col("chars") <= max_chars).select("text", "label").toArrow()
+    sizes = texts.select(*_ORDER, "chars").where(F.col("chars").between(1, max_chars // 2))
+    fits = F.sum("chars").over(Window.orderBy(_ORDER)) <= max_chars
+    fitting = sizes.orderBy(_ORDER).limit(max_rows).withColumn("fits", fits).where("fits")
+    sample = texts.join(F.broadcast(fitting), _ORDER, "left_semi").toArrow()
+    return sample.sort_by([(name, "ascending") for name in _ORDER]).select(["text", "label"])
 
 
 def _thinned(labels: DataFrame, rows: int) -> DataFrame:
-    """Thin each class to its least hashes, about twice ``rows``, before one task ranks them."""
+    """The labels that can be among the first ``rows``, found without ranking a whole class.
+
+    Hashes are uniform, so a hash and the size of its class tell its rank closely enough.
+    """
     sizes = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(rows)
-    quantile = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    return labels.join(F.broadcast(sizes), "label").where(quantile * F.col("count") < 2 * rows + 64)
+    expected_turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
+    sized = labels.join(F.broadcast(sizes), "label")
+    return sized.orderBy(expected_turn, "label", "doc_id").limit(2 * rows + 64)
