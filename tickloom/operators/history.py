@@ -16,8 +16,8 @@ HISTORY_COLUMNS = ("window_start", "avg_price", "price_volatility", "price_range
 _ASSET_HOUR = ["hour", "ativo_id"]
 _SPAN = ["ativo_id", "first_minute", "last_minute"]
 
-# Equal lookups travel as one row if their ids differ only in so many low bits.
-_BUNDLE_BITS = 10
+# Equal lookups are dealt to so many bundles, each of which gets its own copy of their answer.
+_BUNDLES = 1024
 
 
 def price_history(star: Star, symbol: str, start: datetime, end: datetime) -> DataFrame:
@@ -52,21 +52,22 @@ def answer_lookups(star: Star, lookups: DataFrame) -> DataFrame:
         (period_number(start, MINUTE) + is_mid_minute.cast("int")).alias("first_minute"),
         period_number(end, MINUTE).alias("last_minute"),
     )
-    spans = _spans(asked)
-    bars = _requested_bars(star, spans)
-    hours = _hours_within(spans.select(_SPAN).distinct(), bars)
-    matches = lookup_join(bars, checkpointed(spans.join(hours, _SPAN)), _ASSET_HOUR)
+    bundle = F.pmod(F.xxhash64("lookup_id"), _BUNDLES).alias("bundle")
+    ids = F.collect_list("lookup_id").alias("lookup_ids")
+    bundles = checkpointed(asked.groupBy(*_SPAN, bundle).agg(ids))
+
+    bars = _requested_bars(star, bundles)
+    hours = _hours_within(bundles.select(_SPAN).distinct(), bars)
+    wanted = checkpointed(hours.join(bundles.drop("lookup_ids"), _SPAN))
     minute_no = (_position() - F.col("first_position") + 1).cast("int").alias("minute_no")
-    return matches.where("minute BETWEEN first_minute AND last_minute").select(
-        F.explode("lookup_ids").alias("lookup_id"), minute_no, *HISTORY_COLUMNS
+    answers = (
+        lookup_join(bars, wanted, _ASSET_HOUR)
+        .where("minute BETWEEN first_minute AND last_minute")
+        .select(*_SPAN, "bundle", minute_no, *HISTORY_COLUMNS)
+    )
+    return lookup_join(answers, bundles, [*_SPAN, "bundle"]).select(
+        F.explode("lookup_ids").alias("lookup_id"), "minute_no", *HISTORY_COLUMNS
     )
-
-
-def _spans(asked: DataFrame) -> DataFrame:
-    """The spans with their ``lookup_ids``. A flood of equal lookups becomes many short lists."""
-    bundles = asked.groupBy(*_SPAN, F.shiftright("lookup_id", _BUNDLE_BITS))
-    ids = F.collect_list("lookup_id").alias("lookup_ids")
-    return checkpointed(bundles.agg(ids).select(*_SPAN, "lookup_ids"))
 
 
 def _requested_bars(star: Star, spans: DataFrame) -> DataFrame:
