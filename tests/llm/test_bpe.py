@@ -40,12 +40,12 @@ def test_tokens_are_those_of_the_library_and_decode_to_the_text(spark, library,
     odd = [None, "", " ", "a" * 5001, "=" * 999, f"it's {SPECIAL} x{SPECIAL}{SPECIAL}'s  "]
     texts = [*odd, "".join(FRAGMENTS) * 3, prose(600_000, 1, "br"), "twice", "twice"]
     docs = with_clashes(documents(spark, [(1, text) for text in texts]), "token_ids", "decoded")
-    rows = records(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
+    rows = records(bpe.decode(bpe.encode(docs, vocabulary, verify=True), vocabulary))
     assert len(rows) == len(texts)
     for row in rows:
         expected = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["token_ids"] == expected and row["n_tokens"] == len(expected)
-        assert row["decoded"] == (row["text"] or "")
+        assert row["decoded"] == (row["text"] or "") and row["round_trip"]
 
 
 def test_special_strings_can_be_ordinary_text(spark, vocabulary):

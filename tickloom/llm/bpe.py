@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import as_lists, as_struct, changes, offsets_of, ranges
@@ -68,19 +69,26 @@ class Vocabulary:
         return np.where(self._pairs[found] == pairs, self._ranks[found], _NONE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, special_tokens: bool = True) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, special_tokens: bool = True, verify: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and their number ``n_tokens``.
 
     No token is added. The string of a special token becomes that token, unless ``special_tokens``
-    is false. A null text is empty and has no tokens; every row is encoded on its own.
+    is false. A null text is empty and has no tokens; every row is encoded on its own. ``verify``
+    also decodes the ids, in the same worker, and adds whether that gives the text: ``round_trip``.
     """
-    fields = by_slab(
-        "text",
-        lambda: partial(_encode, vocabulary=vocabulary, special_tokens=special_tokens),
-        "token_ids array<int>, n_tokens long",
-        INDEX_BYTES,
-    )
-    return with_fields(docs, fields)
+
+    def step(texts: pa.Array) -> pa.Array:
+        fields = _encode(texts, vocabulary, special_tokens)
+        if verify:
+            ids = fields["token_ids"]
+            decoded = pa.concat_arrays([_decode(ids[slab], vocabulary) for slab in slices_of(ids)])
+            fields["round_trip"] = pc.equal(decoded, texts.fill_null(""))
+        return as_struct(**fields)
+
+    schema = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
+    return with_fields(docs, by_slab("text", lambda: step, schema, INDEX_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -139,7 +147,7 @@ class _PairIndex:
             self.positions[rank].append(at[start:end])
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary, special_tokens: bool) -> pa.Array:
+def _encode(texts: pa.Array, vocabulary: Vocabulary, special_tokens: bool) -> dict:
     special = list(vocabulary.special) if special_tokens else []
     parts = [split_pieces(texts[slab], vocabulary.kinds, special) for slab in slices_of(texts)]
     pieces = pa.concat_arrays(parts)
@@ -148,7 +156,7 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary, special_tokens: bool) -> pa
     chosen = coded.indices.to_numpy()
     ends = offsets_of(np.diff(offsets)[chosen])[pieces.offsets.to_numpy()]
     token_ids = as_lists(ids, offsets).take(chosen).flatten()
-    return as_struct(token_ids=as_lists(token_ids, ends), n_tokens=np.diff(ends))
+    return {"token_ids": as_lists(token_ids, ends), "n_tokens": np.diff(ends)}
 
 
 def _encode_pieces(

@@ -40,6 +40,8 @@ def by_slab(
         for batch in batches:
             for slab in slices_of(batch, size):
                 yield step(batch[slab])
+            # Workers outlive their tasks, and would otherwise sit on the most they ever needed.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(column)
 
