@@ -40,10 +40,7 @@ def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and whether they decode to the text: ``round_trip``."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    same = F.col("decoded") == F.ifnull("text", F.lit(""))
-    return decoded.withColumn("round_trip", same).drop("decoded")
+    return bpe.encode(docs, default_vocabulary(), verify=True)
 
 
 STAGES = [
