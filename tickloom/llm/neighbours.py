@@ -43,9 +43,8 @@ def build_index(
     Rows take no part if their id or vector is null, or the vector is empty, zero, or holds a null
     or non-finite component. Repeated rows count once, and equal vectors of a shard share a node.
     """
-    rows = _usable(vectors)
-    shards = max(1, math.ceil(rows.count() / shard_rows))
-    dealt = rows.withColumn("shard", _dealt(shards)).groupBy("shard", "dimensions")
+    rows, shards = _dealt(vectors, "shard", shard_rows)
+    dealt = rows.groupBy("shard", "dimensions")
     nodes = dealt.applyInArrow(lambda shard: _index_shard(shard, shape), _NODES)
     return GraphIndex(checkpointed(nodes), shards)
 
@@ -64,10 +63,8 @@ def nearest_neighbours(
     one that could not be indexed finds nothing. Of several vectors under one id the best counts.
     A wider ``beam`` buys recall with time.
     """
-    queries = _usable(queries)
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    cell = ("shard", "block", "dimensions")
-    asked = queries.withColumn("block", _dealt(blocks)).withColumn("shard", _each(index.shards))
+    queries, blocks = _dealt(queries, "block", block_rows)
+    asked, cell = queries.withColumn("shard", _each(index.shards)), ("shard", "block", "dimensions")
     found = (
         index.nodes.withColumn("block", _each(blocks))
         .groupBy(*cell)
@@ -86,19 +83,16 @@ def nearest_neighbours(
     )
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _dealt(vectors: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, int]:
+    """The distinct usable rows, dealt by a hash into parts of about that size, and their number."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    return (
-        vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
-        .select(F.col("vec_id").cast("long"), vector.alias("vector"))
-        .distinct()
-        .withColumn("dimensions", F.size("vector"))
-    )
-
-
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), parts).cast("int")
+    usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
+    rows = vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
+    identity = F.xxhash64("vec_id", "embedding")
+    parts = max(1, math.ceil(rows.select(F.count_distinct(identity)).first()[0] / part_rows))
+    placed = {"dimensions": F.size("embedding"), part: F.pmod(identity, parts).cast("int")}
+    return rows.distinct().withColumns(placed), parts
 
 
 def _each(parts: int) -> Column:
@@ -114,8 +108,8 @@ def _rows(matrix: np.ndarray) -> pa.Array:
 
 
 def _index_shard(shard: pa.Table, shape: GraphShape) -> pa.Table:
-    ids = shard["vec_id"].to_numpy()
-    vectors, node = np.unique(_matrix(shard["vector"]), axis=0, return_inverse=True)
+    ids, given = shard["vec_id"].to_numpy(), _matrix(shard["embedding"]).astype(float)
+    vectors, node = np.unique(given, axis=0, return_inverse=True)
     links, entries = build_graph(vectors, shape)
     numbers = np.arange(len(vectors), dtype=np.int32)
     return pa.table(
@@ -135,7 +129,7 @@ def _search_shard(nodes: pa.Table, block: pa.Table, count: int, beam: int) -> pa
     if not len(nodes) or not len(block):
         return _FOUND.empty_table()
     nodes = nodes.sort_by("node")
-    points, queries = _matrix(nodes["vector"]), _matrix(block["vector"])
+    points, queries = _matrix(nodes["vector"]), _matrix(block["embedding"]).astype(float)
     entries = np.flatnonzero(nodes["entry"].to_numpy())
     beams = beam_search(points, _matrix(nodes["links"]), entries, directions(queries)[0], beam)
     query, slot = np.nonzero(beams != NO_NODE)
