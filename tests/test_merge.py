@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import tuples
 from tests.stops import stopped_at
+from tickloom.operators.joins import without_keys_of
 from tickloom.sources import files
-from tickloom.sources.merge import committed_rows, is_applied, merge, upsert
+from tickloom.sources.merge import committed_rows, is_applied, merge
 from tickloom.sources.table import ParquetTable
 
 SCHEMA = "part bigint, key string, amount bigint"
@@ -34,9 +35,12 @@ def summed(stored, new):
 
 
 def test_an_upsert_treats_null_as_a_value_and_leaves_other_partitions_alone(table):
-    upsert(table, rows(table, (1, "a", 1), (None, "b", 2), (None, None, 3)), ["key"])
+    def replaced(stored, new):
+        return without_keys_of(stored, new, ["key"]).unionByName(new)
+
+    merge(table, rows(table, (1, "a", 1), (None, "b", 2), (None, None, 3)), replaced)
     untouched = table.read(["part=1"]).inputFiles()
-    upsert(table, rows(table, (None, None, 30), (2, "c", 4)), ["key"])
+    merge(table, rows(table, (None, None, 30), (2, "c", 4)), replaced)
     assert tuples(table.read()) == [(1, "a", 1), (2, "c", 4), (None, "b", 2), (None, None, 30)]
     assert table.read(["part=1"]).inputFiles() == untouched
 

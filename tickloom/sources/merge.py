@@ -14,7 +14,6 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from tickloom.operators.joins import without_keys_of
 from tickloom.session import cached
 from tickloom.sources import files
 from tickloom.sources.table import ParquetTable
@@ -23,11 +22,6 @@ from tickloom.sources.table import ParquetTable
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert ``rows``, each in place of the stored rows with its key."""
-    merge(table, rows, lambda stored, new: without_keys_of(stored, new, keys).unionByName(new))
-
-
 def merge(
     table: ParquetTable,
     changes: DataFrame,
