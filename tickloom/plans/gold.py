@@ -15,7 +15,7 @@ from tickloom.operators.diagnosis import anomaly_context, failed_minutes, with_a
 from tickloom.operators.explanations import explain_anomalies, explain_errors, webhook_body
 from tickloom.operators.joins import without_keys_of
 from tickloom.operators.star import ASSET_MINUTE, STAGING, Star, fullest_facts, staged_ticks
-from tickloom.session import run_together
+from tickloom.session import checkpointed, run_together
 from tickloom.sources.gold import Gold
 from tickloom.sources.inputs import read_bars
 from tickloom.sources.merge import committed_rows, finish_interrupted_merge, merge
@@ -113,7 +113,7 @@ def report_anomalies(gold: Gold, run_id: str = "") -> None:
 def queue_notifications(gold: Gold) -> None:
     """Keep one message per finding in ``notifications``, and revise it for as long as it pends."""
     finish_interrupted_merge(gold.notifications)
-    messages = explain_anomalies(committed_rows(gold.reports).where("cleared_by IS NULL")).select(
+    messages = _explained(gold, committed_rows(gold.reports).where("cleared_by IS NULL")).select(
         *ASSET_MINUTE, "verdict", webhook_body(F.col("report")).alias("body")
     )
     stored = gold.notifications.read()
@@ -144,7 +144,7 @@ def explain_run(gold: Gold, run_id: str, history: DataFrame | None = None) -> Da
         raise ValueError(f"no run {run_id!r} has checked the current star at {gold.location}")
     history = gold.audit.read() if history is None else history
     errors = explain_errors(gold.check_results(run_id), history)
-    explanations = explain_anomalies(_findings(gold)).unionByName(errors, allowMissingColumns=True)
+    explanations = _explained(gold, _findings(gold)).unionByName(errors, allowMissingColumns=True)
     labels = {"notification": webhook_body(F.col("summary")), "run_id": F.lit(run_id)}
     gold.explanations.replace_partitions(explanations.withColumns(labels), clustered=True)
     return gold.explanations.read().where(F.col("run_id") == run_id)
@@ -152,4 +152,8 @@ def explain_run(gold: Gold, run_id: str, history: DataFrame | None = None) -> Da
 
 def _findings(gold: Gold) -> DataFrame:
     star = gold.star()
-    return with_active_assets(anomaly_context(star, failed_minutes(star, gold.threshold_pct)), star)
+    return checkpointed(anomaly_context(star, failed_minutes(star, gold.threshold_pct)))
+
+
+def _explained(gold: Gold, findings: DataFrame) -> DataFrame:
+    return explain_anomalies(with_active_assets(findings, gold.star()))

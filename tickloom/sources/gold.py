@@ -30,8 +30,7 @@ FINDING_SCHEMA = (
     "symbol string, window_start timestamp, price_range_pct double, price_volatility double, "
     "context_bars bigint, context_avg_price double, context_volatility double, "
     "context_max_range_pct double, volatility_ratio double, price_shift_pct double, "
-    "active_assets bigint, run_id string, first_context_bars bigint, cleared_by string, "
-    "bar_date date"
+    "run_id string, first_context_bars bigint, cleared_by string, bar_date date"
 )
 NOTIFICATION_SCHEMA = (
     "symbol string, window_start timestamp, status string, verdict string, body string, "
