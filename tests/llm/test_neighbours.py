@@ -48,6 +48,22 @@ def test_of_many_equal_vectors_the_least_ids_are_found(spark):
     assert tuples(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
+def test_several_vectors_under_one_id_take_one_place(spark):
+    rows = [(0, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.5, 0.0])]
+    vectors = table(spark, [*rows, *((1, [5.0 + n, 1.0]) for n in range(5))], VECTORS)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0"), 3)
+    assert tuples(found) == [(0, 1, 1, 9.0), (0, 2, 2, 2.0), (0, 3, 3, 1.5)]
+
+
+def test_the_size_of_tiles_changes_no_result(spark):
+    vectors = table(spark, list(enumerate(cloud("uneven lengths")[:900].tolist())), VECTORS)
+    index, queries = build_index(vectors, shard_rows=200), vectors.where("vec_id % 20 = 0")
+    single, tiled = (
+        tuples(nearest_neighbours(index, queries, 20, block_rows=10, tile=tile)) for tile in (1, 3)
+    )
+    assert tiled == single and len(single) == 45 * 20
+
+
 def test_no_vectors_give_no_neighbours(spark):
     vectors = table(spark, [], VECTORS)
     assert tuples(nearest_neighbours(build_index(vectors), vectors, 5)) == []

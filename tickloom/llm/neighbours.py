@@ -2,6 +2,7 @@
 
 Vectors are dealt to shards of bounded size by a hash, so copies and clusters spread evenly. Each
 shard builds its own graph. Blocks of queries then search every shard, and the best results win.
+A task takes a tile of several shards and blocks, and passes on only each query's best of them all.
 """
 
 import math
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import as_lists, offsets_of, owners_of, ranges
+from tickloom.llm.arrays import as_lists, changes, offsets_of, owners_of, ranges
 from tickloom.llm.proximity_graph import NO_NODE, GraphShape, beam_search, build_graph, directions
 from tickloom.session import checkpointed
 
@@ -20,6 +21,10 @@ SHARD_ROWS = 4096
 QUERY_BLOCK_ROWS = 4096
 SEARCH_BEAM = 80
 
+# The most shards, and the most blocks of queries, that one task holds by default.
+MAX_TILE = 8
+
+_TILES_PER_CORE = 4
 _NODES = (
     "shard int, dimensions int, node int, ids array<long>, vector array<double>, "
     "links array<int>, entry boolean"
@@ -55,6 +60,7 @@ def nearest_neighbours(
     count: int,
     beam: int = SEARCH_BEAM,
     block_rows: int = QUERY_BLOCK_ROWS,
+    tile: int | None = None,
 ) -> DataFrame:
     """The ``count`` rows of greatest inner product found for each query (vec_id, embedding).
 
@@ -62,15 +68,22 @@ def nearest_neighbours(
     Ties go to the lesser id. A query never finds its own id or a vector of another dimension, and
     one that could not be indexed finds nothing. Of several vectors under one id the best counts.
     A wider ``beam`` buys recall with time.
+
+    A task searches ``tile`` shards for ``tile`` blocks, which divides the shuffle by that number
+    and changes no result. By default tiles are as large as still keeps every core busy.
     """
     queries, blocks = _dealt(queries, "block", block_rows)
-    asked, cell = queries.withColumn("shard", _each(index.shards)), ("shard", "block", "dimensions")
+    tasks = _TILES_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+    tile = tile or max(1, min(MAX_TILE, math.isqrt(index.shards * blocks // tasks)))
+    down, across = math.ceil(index.shards / tile), math.ceil(blocks / tile)
+    held = index.nodes.withColumns({"down": F.col("shard") % down, "across": _each(across)})
+    asked = queries.withColumns({"down": _each(down), "across": F.col("block") % across})
+    cell = ("down", "across", "dimensions")
     found = (
-        index.nodes.withColumn("block", _each(blocks))
-        .groupBy(*cell)
+        held.groupBy(*cell)
         .cogroup(asked.groupBy(*cell))
         .applyInArrow(
-            lambda nodes, block: _search_shard(nodes, block, count, max(beam, count + 1)),
+            lambda nodes, rows: _search_tile(nodes, rows, count, max(beam, count + 1)),
             "query_id long, vec_id long, score double",
         )
     )
@@ -125,9 +138,22 @@ def _index_shard(shard: pa.Table, shape: GraphShape) -> pa.Table:
     )
 
 
-def _search_shard(nodes: pa.Table, block: pa.Table, count: int, beam: int) -> pa.Table:
-    if not len(nodes) or not len(block):
+def _search_tile(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
+    if not len(nodes) or not len(queries):
         return _FOUND.empty_table()
+    shards = _parts(nodes, "shard")
+    return pa.concat_tables(
+        _best(pa.concat_tables(_search_shard(shard, block, count, beam) for shard in shards), count)
+        for block in _parts(queries, "block")
+    )
+
+
+def _parts(rows: pa.Table, column: str) -> list[pa.Table]:
+    numbers = rows[column].to_numpy()
+    return [rows.filter(numbers == number) for number in np.unique(numbers)]
+
+
+def _search_shard(nodes: pa.Table, block: pa.Table, count: int, beam: int) -> pa.Table:
     nodes = nodes.sort_by("node")
     points, queries = _matrix(nodes["vector"]), _matrix(block["embedding"]).astype(float)
     entries = np.flatnonzero(nodes["entry"].to_numpy())
@@ -143,7 +169,14 @@ def _search_shard(nodes: pa.Table, block: pa.Table, count: int, beam: int) -> pa
     vec_id = ids.flatten().to_numpy()[ranges(offsets_of(sizes)[node], needed)]
     query, score = query[owners_of(needed)], score[owners_of(needed)]
     query_id = block["vec_id"].to_numpy()[query]
-    order = np.lexsort((vec_id, -score, query))
-    order = order[(query_id != vec_id)[order]]
-    place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-    return pa.table([query_id, vec_id, score], schema=_FOUND).take(order[place < count])
+    return _best(pa.table([query_id, vec_id, score], schema=_FOUND), count)
+
+
+def _best(found: pa.Table, count: int) -> pa.Table:
+    """For each query, the ``count`` best ids but its own, each once and with its best score."""
+    query_id, vec_id, score = (column.to_numpy() for column in found.columns)
+    order = np.lexsort((-score, vec_id, query_id))
+    order = order[changes(query_id[order], vec_id[order]) & (query_id != vec_id)[order]]
+    order = order[np.lexsort((-score[order], query_id[order]))]
+    place = np.arange(len(order)) - np.searchsorted(query_id[order], query_id[order])
+    return found.take(order[place < count])
