@@ -1,5 +1,6 @@
 """All conversations here are made up."""
 
+import hashlib
 import random
 import re
 from itertools import groupby
@@ -105,5 +106,22 @@ def test_a_crowd_of_turns_with_one_number_keeps_its_order(spark):
     assert not re.search("Python|Arrow|Pandas", formatted._jdf.queryExecution().toString())
 
 
+def test_digests_cover_whole_and_segmented_conversations_once(spark, conversations):
+    rows = [(c, n, *turn) for c, own in conversations.items() for n, turn in enumerate(own)]
+    found = records(chat.conversation_digests(chat.format_chats(table(spark, rows, TURNS), BUDGET)))
+    assert len(found) == len(conversations)
+    for row in found:
+        lines = "".join(f"{role}\n{text}\n" for role, text in conversations[row["conv_id"]])
+        assert row["turns_sha256"] == hashlib.sha256(lines.encode()).hexdigest()
+
+
+def test_a_short_conversation_is_shuffled_once_on_the_way_to_its_digest(spark):
+    turns = table(spark, [(n, 0, "user", "a") for n in range(9)], TURNS)
+    digests = chat.conversation_digests(chat.format_chats(turns))
+    both_paths = digests._jdf.queryExecution().executedPlan().executedPlan()
+    short_path = both_paths.children().head().toString()
+    assert "sha2" in short_path and short_path.count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns_give_no_windows(spark):
     assert records(chat.conversation_digests(chat.format_chats(table(spark, [], TURNS)))) == []

@@ -76,8 +76,9 @@ def format_chats(
 
     A window has its ``conv_id``, its ``text`` and ``n_tokens``, the position ``first_turn`` of its
     first new turn, the number of ``repeated_turns`` before that, and ``loss_spans``: the code
-    points from ``start`` to before ``end`` of each new assistant text. ``tokens`` counts a turn's
-    text, by default as ``estimated_tokens`` does.
+    points from ``start`` to before ``end`` of each new assistant text. It is ``segmented`` if its
+    conversation has more turns than one segment. ``tokens`` counts a turn's text, by default as
+    ``estimated_tokens`` does.
 
     No turn is ever cut or dropped: one that cannot fit gets a window that is ``over_budget``. Null
     roles and texts are empty, and rows with a null ``conv_id`` are one conversation. Null turn
@@ -95,11 +96,7 @@ def format_chats(
         text.alias("text"),
         (counted.cast("long") + _TEMPLATE_TOKENS).alias("tokens"),
     )
-    segments = _segmented(rows, budget).groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text", "tokens"))).alias("turns"),
-        F.count_if("borrowed").cast("int").alias("borrowed"),
-    )
-    return _render(_lay_out(segments, budget), budget)
+    return _render(_lay_out(_segments(rows, budget), budget), budget)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -122,7 +119,13 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of its turns and targets as they are read back.
 
     This is an audit: a digest cannot be made in parts, so each conversation must fit into a row.
+    Only segmented conversations are shuffled for it. The others are digested by the task that has
+    just formatted them.
     """
+    return _digests(windows.where("NOT segmented")).union(_digests(windows.where("segmented")))
+
+
+def _digests(windows: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     parts = F.struct("first_turn", _joined(lines).alias("lines"), _joined("targets").alias("loss"))
     whole = read_back(windows).groupBy("conv_id").agg(
@@ -140,15 +143,17 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
-def _segmented(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Give each turn its ``segment``, and each later segment the turns that it has ``borrowed``.
+def _segments(rows: DataFrame, budget: Budget) -> DataFrame:
+    """The ``turns`` of each ``segment``, the first few of them ``borrowed`` from earlier ones.
 
     Only conversations of several segments are numbered, so the others are shuffled just once.
     """
     size = budget.segment_turns
     long = checkpointed(rows.groupBy(_CONVERSATION).count().where(F.col("count") > size))
     rows = lookup_join(rows, long, _CONVERSATION, "left")
-    short = rows.where("count IS NULL").withColumns({"segment": F.lit(0), "borrowed": F.lit(False)})
+    turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "tokens"))).alias("turns")
+    alone = {"segment": F.lit(0), "borrowed": F.lit(0), "segmented": F.lit(False)}
+    short = rows.where("count IS NULL").groupBy("conv_id").agg(turns).withColumns(alone)
 
     place, last = F.col("turn"), F.floor((F.col("count") - 1) / size)
     is_system = (place == 0) & (F.col("role") == SYSTEM)
@@ -156,7 +161,9 @@ def _segmented(rows: DataFrame, budget: Budget) -> DataFrame:
     lent = (
         _renumbered(rows.where("count IS NOT NULL"))
         .withColumn("segment", F.explode(F.sequence(F.floor(place / size), F.least(reach, last))))
-        .withColumn("borrowed", place < F.col("segment") * size)
+        .groupBy("conv_id", "segment")
+        .agg(turns, F.count_if(place < F.col("segment") * size).cast("int").alias("borrowed"))
+        .withColumn("segmented", F.lit(True))
     )
     return short.unionByName(lent)
 
@@ -213,6 +220,7 @@ def _lay_out(segments: DataFrame, budget: Budget) -> DataFrame:
     turns = F.concat(F.slice("turns", 1, system), F.slice("turns", context + 1, end - context))
     return laid.select(
         "conv_id",
+        "segmented",
         (F.col("segment") * budget.segment_turns + first - F.col("borrowed")).alias("first_turn"),
         (system + first - context).alias("repeated_turns"),
         (before[system] + before[end] - before[context]).alias("n_tokens"),
@@ -240,6 +248,7 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
         "repeated_turns",
         "n_tokens",
         (F.col("n_tokens") > budget.tokens).alias("over_budget"),
+        "segmented",
         _joined("written").alias("text"),
         F.transform(targets, span).alias("loss_spans"),
     )
