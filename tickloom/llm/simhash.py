@@ -54,9 +54,10 @@ def near_duplicate_groups(
     row. A null id links as usual but names no group, so a group of only such rows has a null id.
     """
     prints = checkpointed(docs.select("doc_id", _fingerprint_column(shingle_words)))
-    rooted = _with_roots(prints, max_distance)
-    names = checkpointed(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    return rooted.join(names, "root").select("doc_id", "fingerprint", "component_id")
+    rooted = checkpointed(_rooted(prints, F.col("doc_id"), max_distance))
+    names = checkpointed(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
+    groups = checkpointed(lookup_join(rooted, names, ["root"]).drop("root", "first"))
+    return lookup_join(prints, groups, ["fingerprint"]).select("doc_id", *groups.columns)
 
 
 def drop_near_duplicates(
@@ -69,9 +70,10 @@ def drop_near_duplicates(
     """
     key = document_key()
     prints = checkpointed(docs.select(*named(key), _fingerprint_column(shingle_words)))
-    firsts = _with_roots(prints, max_distance).groupBy("root").agg(F.min(F.struct(*key)).alias("k"))
+    rooted = _rooted(prints, F.struct(*key), max_distance)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     distinct = packed(docs, **key).dropDuplicates(list(key))
-    return unpacked(distinct.join(firsts.select("k.*"), list(key), "left_semi"))
+    return unpacked(distinct.join(firsts, list(key), "left_semi"))
 
 
 def close_links(
@@ -125,10 +127,14 @@ def _fingerprint_column(shingle_words: int) -> Column:
     return fingerprint("text", shingle_words).alias("fingerprint")
 
 
-def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add ``root``, the least fingerprint of each row's group."""
+def _rooted(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
+    """Each fingerprint once, with its ``first`` row by ``order`` and its group's least: ``root``.
+
+    Copies are combined before the shuffle, so no join sees more than one of them.
+    """
     groups = connected_components(close_links(prints, max_distance), "low", "high")
-    linked = prints.join(groups.toDF("fingerprint", "root"), "fingerprint", "left")
+    firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    linked = firsts.join(groups.toDF("fingerprint", "root"), "fingerprint", "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
