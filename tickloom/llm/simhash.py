@@ -54,10 +54,12 @@ def near_duplicate_groups(
     row. A null id links as usual but names no group, so a group of only such rows has a null id.
     """
     prints = checkpointed(docs.select("doc_id", _fingerprint_column(shingle_words)))
-    rooted = checkpointed(_rooted(prints, F.col("doc_id"), max_distance))
+    rooted = checkpointed(_rooted(prints, F.col("doc_id"), max_distance).where("NOT alone"))
     names = checkpointed(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
-    groups = checkpointed(lookup_join(rooted, names, ["root"]).drop("root", "first"))
-    return lookup_join(prints, groups, ["fingerprint"]).select("doc_id", *groups.columns)
+    groups = checkpointed(lookup_join(rooted, names, ["root"]).drop("root", "first", "alone"))
+    return lookup_join(prints, groups, ["fingerprint"], "left").select(
+        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(
@@ -128,14 +130,22 @@ def _fingerprint_column(shingle_words: int) -> Column:
 
 
 def _rooted(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
-    """Each fingerprint once, with its ``first`` row by ``order`` and its group's least: ``root``.
+    """Each fingerprint once, with its ``first`` row by ``order`` and the ``root`` of its group.
 
-    Copies are combined before the shuffle, so no join sees more than one of them.
+    The root is the group's least fingerprint. One without a copy or a link is ``alone``. Copies are
+    combined before the shuffle, so no join sees more than one of them.
     """
     groups = connected_components(close_links(prints, max_distance), "low", "high")
-    firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    firsts = prints.groupBy("fingerprint").agg(
+        F.min(order).alias("first"), F.count("*").alias("copies")
+    )
     linked = firsts.join(groups.toDF("fingerprint", "root"), "fingerprint", "left")
-    return linked.withColumn("root", F.coalesce("root", "fingerprint"))
+    return linked.select(
+        "fingerprint",
+        "first",
+        F.coalesce("root", "fingerprint").alias("root"),
+        F.expr("root IS NULL AND copies = 1").alias("alone"),
+    )
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
