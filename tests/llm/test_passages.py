@@ -107,6 +107,13 @@ def test_every_verbatim_repeat_goes_even_among_boilerplate(spark):
     assert checked > 1000
 
 
+def test_copies_go_even_if_the_whole_text_is_barely_a_passage(spark):
+    originals = [(size, prose(size, size)) for size in range(49, 90)]
+    copies = [(1000 + size, text) for size, text in originals]
+    kept = drop_repeated_passages(documents(spark, originals + copies))
+    assert sorted(tuples(kept)) == [*originals, copies[0]]
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     clean, copy = prose(120, "clean"), f"{PASSAGE} tail"
     rows = [(1, PASSAGE), (1, PASSAGE), (2, copy), (2, copy), (2, clean), (3, PASSAGE), (4, None)]

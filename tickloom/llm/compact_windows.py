@@ -70,15 +70,17 @@ def compact_windows(shingles: np.ndarray, firsts: np.ndarray, rule: PassageRule)
 
     The passages of ``text`` that begin from ``start`` to before ``end`` all have the min-hash
     ``signature``, from the shingle at ``anchor``. A window is ``ambiguous`` if its text has that
-    shingle more than once, and ``opens`` if it is the text's first with its signature.
+    shingle more than once, and ``opens`` if it is the text's first with its signature. A signature
+    modulo ``rule.hashes`` is the number of its hash function.
     """
     begins = np.minimum(firsts[:-1], len(shingles))
     ends = firsts[1:] - rule.shingle_words + 1
     nodes, signatures = [], []
-    for seed in scrambled(np.arange(1, rule.hashes + 1, dtype=np.uint64)):
+    for number, seed in enumerate(scrambled(np.arange(1, rule.hashes + 1, dtype=np.uint64))):
         values = scrambled(shingles ^ seed)
         nodes.append(cartesian_nodes(values, begins, ends, rule.width))
-        signatures.append(values[begins[nodes[-1][0]] + nodes[-1][2]])
+        least = values[begins[nodes[-1][0]] + nodes[-1][2]]
+        signatures.append(least // (2 * rule.hashes) * rule.hashes + number)
     nodes, signature = np.hstack(nodes), np.concatenate(signatures)
     order = np.lexsort((nodes[2], signature, nodes[0]))
     (text, left, anchor, right), signature = nodes[:, order], signature[order]

@@ -113,7 +113,10 @@ def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
         )
         .where("holders > 1")
     )
-    link = F.struct("start", "end", *_SOURCE, F.expr("source_anchor - anchor").alias("shift"))
+    # Hash functions whose windows coincide, as in any short text, must each keep their vote.
+    voter = (F.col("signature") % rule.hashes).alias("voter")
+    shift = F.expr("source_anchor - anchor").alias("shift")
+    link = F.struct("start", "end", *_SOURCE, shift, voter)
     return (
         windows.join(settled(earliest.drop("holders")), "signature")
         .where("source < doc OR source_version != version OR ambiguous")
