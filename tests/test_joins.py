@@ -30,6 +30,22 @@ def test_a_hot_key_is_spread_over_the_tasks(sides):
     assert max(per_task) <= 3200 / 3
 
 
+@pytest.mark.parametrize("counted", ["true", "key != 0", "false"])
+def test_counts_decide_no_result(sides, counted):
+    rows, table = sides
+    joined = joins.counted_join(*sides, rows.where(counted).groupBy("key").count(), F.hash("id"))
+    assert_same_rows(joined, rows.join(table, "key"))
+
+
+def test_a_counted_hot_key_is_spread_over_the_tasks(sides):
+    rows, _ = sides
+    joined = joins.counted_join(*sides, rows.groupBy("key").count(), F.hash("id"))
+    hot = joined.withColumn("task", F.spark_partition_id()).where("value = 0")
+    per_task = [count for (count,) in tuples(hot.groupBy("task").count(), "count")]
+    assert sum(per_task) == 3200
+    assert max(per_task) <= 3200 / 3
+
+
 def test_the_size_decides_on_a_broadcast(sides):
     _, table = sides
     assert joins.fits_broadcast(table.limit(10))

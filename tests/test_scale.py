@@ -2,9 +2,6 @@
 
 import json
 import re
-import uuid
-from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +10,7 @@ import pytest
 
 from tests import rows
 from tests.compare import assert_same_rows, run_sql
+from tests.load import largest_reads
 from tests.odd_market import odd_market
 from tickloom.operators import diagnosis, history, joins
 from tickloom.operators.history import price_history
@@ -90,30 +88,6 @@ def flooded_dir(spark, data_root, tmp_path) -> str:
     return str(tmp_path)
 
 
-def largest_reads(spark, data_dir: str, queries) -> Counter:
-    """Per query, the most shuffled rows that any one of its tasks received."""
-    tag = uuid.uuid4().hex
-
-    def run(query) -> None:
-        spark.sparkContext.setLocalProperty(tag, query.__name__)
-        query(spark.newSession(), data_dir).write.format("noop").mode("append").save()
-
-    with ThreadPoolExecutor(6) as pool:
-        list(pool.map(run, queries))
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-
-    owners, largest = {}, Counter()
-    [log_file] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    with log_file.open() as log:
-        for event in map(json.loads, log):
-            if event["Event"] == "SparkListenerJobStart" and tag in event["Properties"]:
-                owners |= dict.fromkeys(event["Stage IDs"], event["Properties"][tag])
-            elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in owners:
-                received = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                largest |= {owners[event["Stage ID"]]: received}
-    return largest
-
-
 def test_a_flood_adds_nothing_to_the_values_that_the_drift_monitor_ranks(
     spark, data_root, flooded_dir
 ):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.session import checkpointed
@@ -12,6 +12,10 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # In a shuffle join, a key gets one task for each this many of its rows.
 ROWS_PER_TASK = 2_000_000
 
+# A counted key is split into parts of a quarter of an even partition, but of no fewer rows than so.
+_PARTS_PER_PARTITION = 4
+_LEAST_PART = 256
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` measure at most ``MAX_BROADCAST_BYTES`` as JSON.
@@ -41,9 +45,32 @@ def lookup_join(
         return rows.join(F.broadcast(table), keys, how)
     tasks = F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_salts")
     hot = broadcast_if_small(checkpointed(rows.groupBy(keys).agg(tasks).where("_salts > 1")))
-    salts = F.coalesce("_salts", F.lit(1))
     # Unlike a random salt, the number of a task is the same when a lost task is run again.
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    return _salted_join(rows, table, keys, how, hot, F.spark_partition_id())
+
+
+def counted_join(rows: DataFrame, table: DataFrame, counts: DataFrame, spread: Column) -> DataFrame:
+    """An inner join that splits the hot keys of ``rows`` and computes each side only once.
+
+    ``counts`` has the keys and the ``count`` of their ``rows``. It is read twice, so it should be
+    cheap, and it decides only the balance, never the result. The rows of a hot key are dealt by the
+    integer ``spread``. Fewer than four keys per shuffle partition can be hot, which bounds their
+    broadcast whatever the size of the data.
+    """
+    keys = counts.drop("count").columns
+    parts = _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = max(_LEAST_PART, (counts.select(F.sum("count")).first()[0] or 0) / parts)
+    salts = F.ceil(F.col("count") / part).cast("int").alias("_salts")
+    hot = checkpointed(counts.select(*keys, salts).where("_salts > 1").repartition(1))
+    return _salted_join(rows, table, keys, "inner", F.broadcast(hot), spread)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame, spread: Column
+) -> DataFrame:
+    """Deal the rows of each ``hot`` key to its ``_salts``, and copy its ``table`` rows to each."""
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(spread, salts).cast("int"))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copies = table.join(hot, keys, "left").withColumn("_salt", every_salt)
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
