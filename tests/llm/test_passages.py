@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import records, tuples
 from tests.llm.corpus import by_id, documents, prose, with_clashes, words
+from tests.load import largest_reads
 from tickloom.llm.compact_windows import PassageRule, cartesian_nodes, covered, matching_passages
 from tickloom.llm.passages import cut_repeated_passages, drop_repeated_passages
 
@@ -124,3 +126,18 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
 def test_tables_without_a_passage_are_unchanged(spark):
     for rows in ([], [(1, None)], [(1, "a b"), (2, "a b")]):
         assert len(records(cut_repeated_passages(documents(spark, rows)))) == len(rows)
+
+
+def test_no_task_receives_all_copies_of_a_hot_passage(spark):
+    copies, passage, kept = 6000, prose(50, "hot"), []
+
+    def flood(session, _):
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.shuffle.partitions", "16")
+        docs = session.range(copies).toDF("doc_id").withColumn("text", F.lit(passage))
+        kept.extend(tuples(drop_repeated_passages(docs)))
+        return docs
+
+    assert 0 < largest_reads(spark, "", [flood])["flood"] < 0.8 * copies
+    assert kept == [(0, passage)]

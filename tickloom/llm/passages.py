@@ -3,7 +3,7 @@
 1. Under each hash function, the Cartesian tree of a document's shingle hashes groups all its
    passages into a few compact windows of equal min-hash.
 2. Each window is linked to the earliest document with its signature, so a passage with a million
-   copies makes a million links and no pairs.
+   copies makes a million links and no pairs. Its windows are dealt over many tasks.
 3. An interval join finds where enough hash functions point to the same place. There, the source's
    shingles are fetched and the similarity is verified.
 4. Boilerplate can draw a passage's links to other documents than the one that it repeats. Every
@@ -32,6 +32,7 @@ from tickloom.llm.compact_windows import (
     matching_passages,
 )
 from tickloom.llm.words import NON_SPACE, Splitter, Words, run_hashes, strings_of
+from tickloom.operators.joins import counted_join
 from tickloom.session import settled
 
 Batches = Iterator[pa.RecordBatch]
@@ -102,23 +103,26 @@ def _with_cuts(docs: DataFrame, rule: PassageRule) -> DataFrame:
 def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The stretches to compare with a ``source``, and without one, those to compare verbatim."""
     windows = texts.mapInArrow(partial(_windows, rule=rule), _WINDOWS)
-    earliest = (
-        windows.where("opens")
-        .groupBy("signature")
+    holder = F.when(F.col("opens"), F.col("doc"))
+    earliest = settled(
+        windows.groupBy("signature")
         .agg(
             F.min("doc").alias("source"),
-            F.min_by("version", "doc").alias("source_version"),
-            F.min_by("anchor", "doc").alias("source_anchor"),
-            F.count("*").alias("holders"),
+            F.min_by("version", holder).alias("source_version"),
+            F.min_by("anchor", holder).alias("source_anchor"),
+            F.count(holder).alias("holders"),
+            F.count("*").alias("count"),
         )
         .where("holders > 1")
+        .drop("holders")
     )
+    counts, spread = earliest.select("signature", "count"), F.hash(*_KEY, F.spark_partition_id())
     # Hash functions whose windows coincide, as in any short text, must each keep their vote.
     voter = (F.col("signature") % rule.hashes).alias("voter")
     shift = F.expr("source_anchor - anchor").alias("shift")
     link = F.struct("start", "end", *_SOURCE, shift, voter)
     return (
-        windows.join(settled(earliest.drop("holders")), "signature")
+        counted_join(windows, earliest.drop("count"), counts, spread)
         .where("source < doc OR source_version != version OR ambiguous")
         .groupBy(_KEY)
         .agg(F.collect_set(link).alias("links"))
@@ -136,7 +140,7 @@ def _evidence(keyed: DataFrame, stretches: DataFrame, rule: PassageRule) -> Data
     verbatim = stretches.where("source IS NULL").select(*_KEY, "start", "end")
     item = F.struct("start", "end", *_SOURCE, "block", "shingles")
     return (
-        requests.join(fetched, [*_SOURCE, "block"])
+        counted_join(requests, fetched, requests.groupBy(*_SOURCE, "block").count(), F.hash(*_KEY))
         .unionByName(verbatim, allowMissingColumns=True)
         .groupBy(_KEY)
         .agg(F.sort_array(F.collect_list(item)).alias("work"))
