@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.compare import records, tuples
 from tests.llm.corpus import by_id, documents, prose, with_clashes, words
 from tests.load import largest_reads
-from tickloom.llm.compact_windows import PassageRule, cartesian_nodes, covered, matching_passages
+from tickloom.llm.compact_windows import (
+    PassageRule,
+    alignment,
+    cartesian_nodes,
+    covered,
+    matching_passages,
+)
 from tickloom.llm.passages import cut_repeated_passages, drop_repeated_passages
 
 PASSAGE = prose(120, "passage")
@@ -48,7 +54,7 @@ def test_the_interval_join_finds_what_enough_intervals_cover(intervals, data):
 def test_similarity_is_the_jaccard_share_of_shingles(changed, matches):
     source, target = np.arange(46), np.arange(46)
     target[20 : 20 + changed] += 1000
-    assert list(matching_passages(target, source, PassageRule())) == [(0, 45)] * matches
+    assert list(matching_passages(*alignment(target, source), PassageRule())) == [(0, 45)] * matches
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +111,7 @@ def test_every_verbatim_repeat_goes_even_among_boilerplate(spark):
             if tuple(split[at : at + 50]) in earlier:
                 assert set("".join(marks[at : at + 50])) == {"#"}
                 checked += 1
-        earlier |= passages_of("".join(marked))
+        earlier |= passages_of(text)
     assert checked > 1000
 
 
@@ -116,6 +122,15 @@ def test_copies_go_even_if_the_whole_text_is_barely_a_passage(spark):
     assert sorted(tuples(kept)) == [*originals, copies[0]]
 
 
+def test_a_quote_from_a_near_copy_goes_though_it_is_far_from_the_original(spark):
+    originals, later = [(number, prose(200, number)) for number in range(10)], []
+    for number, text in originals:
+        split = text.split()
+        split[90] = split[110] = "edit"
+        later += [(100 + number, " ".join(split)), (200 + number, " ".join(split[74:126]))]
+    assert tuples(drop_repeated_passages(documents(spark, originals + later))) == originals
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     clean, copy = prose(120, "clean"), f"{PASSAGE} tail"
     rows = [(1, PASSAGE), (1, PASSAGE), (2, copy), (2, copy), (2, clean), (3, PASSAGE), (4, None)]

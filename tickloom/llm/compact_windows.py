@@ -140,10 +140,9 @@ def candidate_stretches(links: Columns, rule: PassageRule) -> Columns:
 
 
 def matching_passages(
-    target: np.ndarray, source: np.ndarray, rule: PassageRule
+    here: np.ndarray, there: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple[int, int]]:
-    """The first and last shingle of each longest passage of ``target`` that matches ``source``."""
-    here, there = _alignment(target, source)
+    """From an ``alignment``, the first and last shingle of each longest passage that matches."""
     steps = np.stack([np.diff(here), np.diff(there)])
     broken = (steps[1] <= 0) | (steps.max(axis=0) > rule.max_gap_words + rule.shingle_words)
     bounds = [0, *(np.flatnonzero(broken) + 1), len(here)]
@@ -160,7 +159,15 @@ def matching_passages(
         yield from zip(*merged(own[long_enough], own[last[long_enough]]))
 
 
-def _alignment(target: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def verbatim_passages(here: np.ndarray, there: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """From an ``alignment``, the shortest passages that the source has word for word."""
+    number = np.arange(len(here))
+    run = np.cumsum(changes(here - number, there - number))
+    closing = run[rule.width - 1 :]
+    return here[np.flatnonzero(run[: len(closing)] == closing)]
+
+
+def alignment(target: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of equal shingles. One that the source repeats follows its unique neighbours."""
     values, places, counts = np.unique(source, return_index=True, return_counts=True)
     found = np.minimum(np.searchsorted(values, target), len(values) - 1)

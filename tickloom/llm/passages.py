@@ -26,10 +26,12 @@ from tickloom.llm.arrays import as_lists, as_struct, changes, merged, offsets_of
 from tickloom.llm.columns import document_key, packed, slices_of, unpacked
 from tickloom.llm.compact_windows import (
     PassageRule,
+    alignment,
     candidate_stretches,
     compact_windows,
     covered,
     matching_passages,
+    verbatim_passages,
 )
 from tickloom.llm.words import NON_SPACE, Splitter, Words, run_hashes, strings_of
 from tickloom.operators.joins import counted_join
@@ -252,22 +254,26 @@ def _verify(batches: Batches, rule: PassageRule) -> Batches:
 
 
 def _marks(hashes: np.ndarray, work: list[dict], rule: PassageRule) -> tuple[np.ndarray, ...]:
-    """One text's ranges of words: verified repeats, then the passages in doubt with their hash."""
+    """One text's ranges of words: verified repeats, then the passages in doubt with their hash.
+
+    Only a source that has a passage word for word lifts the doubt. A passage that is cut as a near
+    copy may still be the first of its own wording, which later documents can repeat.
+    """
     shingles = _short_shingles(hashes, rule)
-    repeated, in_doubt = np.zeros((2, len(hashes)), bool)
+    repeated, in_doubt, copied = np.zeros((3, len(hashes)), bool)
     for (start, end, source, _), blocks in groupby(work, itemgetter("start", "end", *_SOURCE)):
         if source is None:
             in_doubt[start:end] = True
             continue
         distinct = {block["block"]: block["shingles"] for block in blocks}
         theirs = np.frombuffer(b"".join(distinct.values()), np.uint32)
-        for first, last in matching_passages(shingles[start:end], theirs, rule):
+        aligned = alignment(shingles[start:end], theirs)
+        copied[start + verbatim_passages(*aligned, rule)] = True
+        for first, last in matching_passages(*aligned, rule):
             repeated[start + first : start + last + rule.shingle_words] = True
 
     first, after = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
-    kept = offsets_of(~repeated)
-    doubts = np.flatnonzero(in_doubt[: max(0, len(hashes) - rule.min_words + 1)])
-    doubts = doubts[kept[doubts + rule.min_words] > kept[doubts]]
+    doubts = np.flatnonzero((in_doubt & ~copied)[: max(0, len(hashes) - rule.min_words + 1)])
     passages = run_hashes(hashes, rule.min_words)[doubts] if len(doubts) else hashes[:0]
     return (
         np.append(first, doubts),
