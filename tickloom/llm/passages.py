@@ -42,9 +42,6 @@ Batches = Iterator[pa.RecordBatch]
 # Sources are fetched in blocks of this many shingles, each once however many documents want it.
 _BLOCK = 64
 
-# The copies of a passage compete in rounds, each with fewer salts than the one before.
-_SALTS = (4096, 64, 1)
-
 # Rows that share an id but not their text are different documents, however many they are.
 _KEY = ["doc", "version"]
 _SOURCE = ["source", "source_version"]
@@ -162,11 +159,11 @@ def _beside(keyed: DataFrame, work: DataFrame) -> DataFrame:
 def _repeats(marks: DataFrame) -> DataFrame:
     """The verified marks, and those whose ``passage`` an earlier document has too.
 
-    A document has one mark per passage, and only each salt's earliest goes on to the next round.
-    No task therefore sees more than a small share of even the hottest passage.
+    A document has one mark per passage. The copies are dealt to as many salts as there are tasks,
+    and only the earliest of each salt then meet, so no task sees much of even the hottest passage.
     """
     own = F.xxhash64(*_KEY)
-    for salts in _SALTS:
+    for salts in (int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1):
         rivals = Window.partitionBy(F.coalesce("passage", own), F.pmod(own, salts))
         unbeaten = F.col("doc") == F.min("doc").over(rivals)
         marks = marks.withColumn("passage", F.when(unbeaten, F.col("passage")))
