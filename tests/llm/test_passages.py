@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import records, tuples
 from tests.llm.corpus import by_id, documents, prose, with_clashes, words
 from tests.load import largest_reads
+from tickloom.llm import passages
 from tickloom.llm.compact_windows import (
     PassageRule,
     alignment,
@@ -131,6 +132,35 @@ def test_a_quote_from_a_near_copy_goes_though_it_is_far_from_the_original(spark)
     assert tuples(drop_repeated_passages(documents(spark, originals + later))) == originals
 
 
+def replaced(split: list[str], places, word: str) -> list[str]:
+    return [word if at in places else own for at, own in enumerate(split)]
+
+
+@pytest.mark.parametrize("tile", [2, 1024])
+def test_near_copies_go_though_earlier_documents_hold_parts_or_variants(spark, monkeypatch, tile):
+    monkeypatch.setattr(passages, "_TILE", tile, raising=False)
+    # The passages and their edits are made up for the test.
+    families = []
+    for number in range(10):
+        halved, varied, long = words(60, number), words(70, 100 + number), words(220, 200 + number)
+        looser = [replaced(varied, range(first, 70, 15), f"loose{first}") for first in (2, 7, 12)]
+        lines = [long[at : at + 40] for at in range(0, 200, 20)]
+        # These two gaps leave enough in common only if most of the long passage is compared.
+        gaps = [*range(100, 106), *range(114, 120)]
+        families += [
+            [halved[:30], halved[30:], halved, replaced(halved, [30], "edit")],
+            [*looser, varied, replaced(varied, [35], "edit")],
+            [*lines, long, replaced(long, gaps, "edit")],
+        ]
+    rows = [
+        (100 * number + place, " ".join(split))
+        for number, family in enumerate(families)
+        for place, split in enumerate(family, 100 - len(family))
+    ]
+    kept = [(doc_id, text) for doc_id, text in rows if doc_id % 100 != 99]
+    assert sorted(tuples(drop_repeated_passages(documents(spark, rows)))) == kept
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     clean, copy = prose(120, "clean"), f"{PASSAGE} tail"
     rows = [(1, PASSAGE), (1, PASSAGE), (2, copy), (2, copy), (2, clean), (3, PASSAGE), (4, None)]

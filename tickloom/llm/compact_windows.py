@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tickloom.llm.arrays import changes, merged, owners_of, scrambled
+from tickloom.llm.words import HASH_BASE
 
 Columns = dict[str, np.ndarray]
 
@@ -41,6 +42,16 @@ class PassageRule:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def max_step(self) -> int:
+        """How far apart two consecutive shared shingles of a match can be."""
+        return self.max_gap_words + self.shingle_words
+
+    @property
+    def reach(self) -> int:
+        """A window's context has so many shingles on either side of its anchor."""
+        return self.width + self.max_step
+
 
 def cartesian_nodes(values: np.ndarray, begins: np.ndarray, ends: np.ndarray, width: int):
     """The nodes that span at least ``width`` values, in the Cartesian tree of each range.
@@ -71,7 +82,7 @@ def compact_windows(shingles: np.ndarray, firsts: np.ndarray, rule: PassageRule)
     The passages of ``text`` that begin from ``start`` to before ``end`` all have the min-hash
     ``signature``, from the shingle at ``anchor``. A window is ``ambiguous`` if its text has that
     shingle more than once, and ``opens`` if it is the text's first with its signature. A signature
-    modulo ``rule.hashes`` is the number of its hash function.
+    modulo ``rule.hashes`` is the number of its hash function. ``wording`` hashes its context.
     """
     begins = np.minimum(firsts[:-1], len(shingles))
     ends = firsts[1:] - rule.shingle_words + 1
@@ -97,9 +108,21 @@ def compact_windows(shingles: np.ndarray, firsts: np.ndarray, rule: PassageRule)
         "anchor": anchor.astype(np.int32),
         "ambiguous": occurrences > 1,
         "opens": changes(text, signature),
+        "wording": _wordings(shingles, begins[text] + anchor, begins[text], ends[text], rule.reach),
     }
 
 
+def _wordings(shingles, anchors, begins, ends, reach: int) -> np.ndarray:
+    """A hash of the shingles within ``reach`` of each anchor, and of their distances from it."""
+    powers, inverses = (
+        np.cumprod(np.full(len(shingles), pow(HASH_BASE, sign, 2**64), np.uint64))
+        for sign in (1, -1)
+    )
+    sums = np.append(np.uint64(0), np.cumsum(scrambled(shingles) * powers))
+    inside = sums[np.minimum(anchors + reach + 1, ends)] - sums[np.maximum(anchors - reach, begins)]
+    return (inside * inverses[anchors]).view(np.int64)
+
+
 def covered(group: np.ndarray, start: np.ndarray, end: np.ndarray, times: int):
     """The interval join: per group, the stretches that lie in at least ``times`` intervals."""
     starts, ends = np.sort(group << 32 | start), np.sort(group << 32 | end)
@@ -144,7 +167,7 @@ def matching_passages(
 ) -> Iterator[tuple[int, int]]:
     """From an ``alignment``, the first and last shingle of each longest passage that matches."""
     steps = np.stack([np.diff(here), np.diff(there)])
-    broken = (steps[1] <= 0) | (steps.max(axis=0) > rule.max_gap_words + rule.shingle_words)
+    broken = (steps[1] <= 0) | (steps.max(axis=0) > rule.max_step)
     bounds = [0, *(np.flatnonzero(broken) + 1), len(here)]
     for begin, end in zip(bounds, bounds[1:]):
         if end - begin < rule.similarity * rule.width:

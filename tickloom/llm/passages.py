@@ -8,6 +8,8 @@
    shingles are fetched and the similarity is verified.
 4. Boilerplate can draw a passage's links to other documents than the one that it repeats. Every
    passage for which that may have happened is compared word for word, by its own hash.
+5. Near copies are misled in the same way. So the windows that still have uncut words meet all
+   earlier holders of their signature, one for each distinct wording, in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -33,6 +35,7 @@ from tickloom.llm.compact_windows import (
     matching_passages,
     verbatim_passages,
 )
+from tickloom.llm.crowded_windows import compare_holders, contexts, crowded_windows
 from tickloom.llm.words import NON_SPACE, Splitter, Words, run_hashes, strings_of
 from tickloom.operators.joins import counted_join
 from tickloom.session import settled
@@ -42,17 +45,33 @@ Batches = Iterator[pa.RecordBatch]
 # Sources are fetched in blocks of this many shingles, each once however many documents want it.
 _BLOCK = 64
 
+# The holders of a signature are dealt into tiles of about this many, and every two tiles meet.
+_TILE = 1024
+
 # Rows that share an id but not their text are different documents, however many they are.
 _KEY = ["doc", "version"]
 _SOURCE = ["source", "source_version"]
 
 _WINDOWS = (
     "doc long, version long, signature long, start int, end int, anchor int, ambiguous boolean, "
-    "opens boolean"
+    "opens boolean, wording long"
+)
+_LEADS = pa.schema(
+    dict.fromkeys([*_KEY, *_SOURCE, "signature", "wording"], pa.int64())
+    | dict.fromkeys(["start", "end", "source_start", "source_end"], pa.int32())
+    | dict.fromkeys(["anchor", "run_start", "run_end"], pa.int32())
+)
+_CROWDED = pa.schema(
+    dict.fromkeys(["signature", "wording"], pa.int64())
+    | dict.fromkeys(["anchor", "run_start", "run_end", "tiles"], pa.int32())
 )
-_STRETCHES = (
-    "doc long, version long, start int, end int, source long, source_version long, "
-    "source_start int, source_end int"
+_CONTEXTS = pa.schema(
+    [*((name, pa.int64()) for name in _KEY), *_CROWDED]
+    + [("shingles", pa.binary()), ("doubts", pa.binary()), ("in_doubt", pa.bool_())]
+)
+_OUTCOMES = pa.schema(
+    dict.fromkeys([*_KEY, "wording"], pa.int64())
+    | dict.fromkeys(["start", "end", "anchor"], pa.int32())
 )
 _BLOCKS = pa.schema({**dict.fromkeys([*_SOURCE, "block"], pa.int64()), "shingles": pa.binary()})
 _MARKS = "doc long, version long, passage long, spans array<struct<start long, end long>>"
@@ -66,7 +85,8 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     Adds ``removed_chars`` and ``removed_spans``, the half-open ranges of code points that were cut
     from the original ``text``. Words are split at white space and compared in lower case. Verbatim
     repeats do not depend on the luck of the hashes; a shortest passage right at the default
-    similarity is compared with its earliest form 97 times in 100, and a longer one more often.
+    similarity is compared with its source 97 times in 100, and a longer one more often, whichever
+    other documents hold parts or variants of it.
 
     What a document repeats of itself stays. Rows that share an id are not compared with each other,
     so repeated rows get the same result, and rows with a null id come after all others. Null,
@@ -89,7 +109,13 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 def _with_cuts(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Each packed ``row`` with its ``cut``, whose text is null if nothing was removed."""
     keyed = packed(docs, **document_key())
-    stretches = settled(_stretches(keyed.select(*_KEY, "row.text"), rule))
+    leads = settled(_leads(keyed.select(*_KEY, "row.text"), rule))
+    stretches = leads.where("signature IS NULL").select(
+        *_KEY, "start", "end", *_SOURCE, "source_start", "source_end", F.lit(False).alias("matched")
+    )
+    crowded = leads.where("signature IS NOT NULL").drop(*_SOURCE, "source_start", "source_end")
+    outcomes = settled(_outcomes(keyed, stretches, crowded, rule))
+    stretches = stretches.unionByName(settled(_further_stretches(outcomes, crowded, rule)))
     verify = partial(_verify, rule=rule)
     marks = _beside(keyed, _evidence(keyed, stretches, rule)).mapInArrow(verify, _MARKS)
     spans = F.flatten(F.collect_set("spans")).alias("spans")
@@ -99,8 +125,11 @@ def _with_cuts(docs: DataFrame, rule: PassageRule) -> DataFrame:
     return computed_once(marked.select("row", cut.alias("cut")), "cut")
 
 
-def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches to compare with a ``source``, and without one, those to compare verbatim."""
+def _leads(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches to compare with a ``source``, and without one, those to compare verbatim.
+
+    Rows with a ``signature`` are crowded windows instead.
+    """
     windows = texts.mapInArrow(partial(_windows, rule=rule), _WINDOWS)
     holder = F.when(F.col("opens"), F.col("doc"))
     earliest = settled(
@@ -111,21 +140,88 @@ def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
             F.min_by("anchor", holder).alias("source_anchor"),
             F.count(holder).alias("holders"),
             F.count("*").alias("count"),
+            (F.count("*") > 2).alias("crowded"),
         )
         .where("holders > 1")
         .drop("holders")
     )
     counts, spread = earliest.select("signature", "count"), F.hash(*_KEY, F.spark_partition_id())
-    # Hash functions whose windows coincide, as in any short text, must each keep their vote.
-    voter = (F.col("signature") % rule.hashes).alias("voter")
     shift = F.expr("source_anchor - anchor").alias("shift")
-    link = F.struct("start", "end", *_SOURCE, shift, voter)
+    diverted = F.expr("source < doc OR source_version != version OR ambiguous").alias("diverted")
+    window = ["start", "end", "signature", "anchor", "wording", "crowded"]
+    link = F.struct(*window, *_SOURCE, shift, diverted)
     return (
         counted_join(windows, earliest.drop("count"), counts, spread)
-        .where("source < doc OR source_version != version OR ambiguous")
         .groupBy(_KEY)
         .agg(F.collect_set(link).alias("links"))
-        .mapInArrow(partial(_join_intervals, rule=rule), _STRETCHES)
+        .mapInArrow(partial(_join_intervals, rule=rule), from_arrow_schema(_LEADS))
+    )
+
+
+def _representatives(crowded: DataFrame) -> DataFrame:
+    """The earliest windows of each wording, with the number of ``tiles`` of their signature.
+
+    The later ones are verbatim repeats. As in ``_repeats``, they drop out salt by salt.
+    """
+    for salts in (int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1):
+        copies = Window.partitionBy("signature", "wording", F.pmod(F.xxhash64(*_KEY), salts))
+        crowded = crowded.withColumn("first", F.min("doc").over(copies)).where("doc = first")
+    distinct = settled(crowded.drop("first"))
+    counts = settled(distinct.groupBy("signature").count().where("count > 1"))
+    tiles = counts.select("signature", F.ceil(F.col("count") / _TILE).cast("int").alias("tiles"))
+    return counted_join(distinct, tiles, counts, F.hash(*_KEY))
+
+
+def _outcomes(
+    keyed: DataFrame, stretches: DataFrame, crowded: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """What comes of comparing the crowded windows with all earlier holders of their signatures.
+
+    Rows without a ``wording`` are ranges of words that match. The others are stretches that may
+    match the holders of that wording, over more than the length of a context.
+    """
+    window = F.struct("start", "end", *_CROWDED.names)
+    windows = _representatives(crowded).groupBy(_KEY).agg(F.collect_list(window).alias("windows"))
+    evidence = _evidence(keyed, stretches.where("source IS NOT NULL"), rule)
+    work = windows.join(evidence, _KEY, "left").withColumn("work", F.struct("windows", "work"))
+    holder = F.struct(
+        *_KEY, "anchor", "wording", "run_start", "run_end", "tile", "shingles", "doubts"
+    )
+    needed = F.max(F.when(F.col("in_doubt"), F.col("doc"))) > F.min("doc")
+    return (
+        _beside(keyed, work)
+        .mapInArrow(partial(_contexts, rule=rule), from_arrow_schema(_CONTEXTS))
+        .withColumn("tile", F.pmod(F.hash("wording", *_KEY, "anchor"), F.col("tiles")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .groupBy("signature", F.least("tile", "other"), F.greatest("tile", "other"))
+        .agg(F.collect_list(holder).alias("holders"), needed.alias("needed"))
+        .where("needed")
+        .select("holders")
+        .mapInArrow(partial(_compare_tiles, rule=rule), from_arrow_schema(_OUTCOMES))
+        .distinct()
+    )
+
+
+def _further_stretches(outcomes: DataFrame, crowded: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``matched`` ranges, and each unfinished stretch with every earlier text it may match."""
+    unfinished = outcomes.where("wording IS NOT NULL")
+    holders = crowded.groupBy("wording", "version", "anchor").agg(F.min("doc"))
+    holders = holders.toDF("wording", "source_version", "source_anchor", "source")
+    shift = F.expr("source_anchor - anchor")
+    drift = F.ceil(F.expr("end - start") * (1 - rule.similarity)).cast("int") + rule.width
+    return (
+        counted_join(unfinished, holders, unfinished.groupBy("wording").count(), F.hash(*_KEY))
+        .where("source < doc")
+        .groupBy(*_KEY, "start", "end", *_SOURCE)
+        .agg(
+            F.greatest(F.min(F.col("start") + shift - drift), F.lit(0)).alias("source_start"),
+            F.max(F.col("end") + shift + drift).alias("source_end"),
+        )
+        .unionByName(
+            outcomes.where("wording IS NULL").select(*_KEY, "start", "end"),
+            allowMissingColumns=True,
+        )
+        .withColumn("matched", F.col("source").isNull())
     )
 
 
@@ -136,11 +232,11 @@ def _evidence(keyed: DataFrame, stretches: DataFrame, rule: PassageRule) -> Data
     wanted = requests.groupBy(_SOURCE).agg(F.collect_set("block")).toDF(*_KEY, "work")
     fetch = partial(_fetch, rule=rule)
     fetched = _beside(keyed, wanted).mapInArrow(fetch, from_arrow_schema(_BLOCKS))
-    verbatim = stretches.where("source IS NULL").select(*_KEY, "start", "end")
-    item = F.struct("start", "end", *_SOURCE, "block", "shingles")
+    sourceless = stretches.where("source IS NULL").select(*_KEY, "start", "end", "matched")
+    item = F.struct("start", "end", *_SOURCE, "matched", "block", "shingles")
     return (
         counted_join(requests, fetched, requests.groupBy(*_SOURCE, "block").count(), F.hash(*_KEY))
-        .unionByName(verbatim, allowMissingColumns=True)
+        .unionByName(sourceless, allowMissingColumns=True)
         .groupBy(_KEY)
         .agg(F.sort_array(F.collect_list(item)).alias("work"))
     )
@@ -183,6 +279,10 @@ def _keys(rows: pa.RecordBatch, numbers: np.ndarray) -> dict[str, pa.Array]:
     return {name: rows[name].take(numbers) for name in _KEY}
 
 
+def _fields(structs: pa.StructArray) -> dict[str, np.ndarray]:
+    return {name: structs.field(name).to_numpy(zero_copy_only=False) for name in structs.type.names}
+
+
 def _short_shingles(hashes: np.ndarray, rule: PassageRule) -> np.ndarray:
     """Shingle hashes of 32 bits, which are enough to compare two given passages."""
     return (run_hashes(hashes, rule.shingle_words) >> 32).astype(np.uint32)
@@ -197,18 +297,58 @@ def _windows(batches: Batches, rule: PassageRule) -> Batches:
 
 def _join_intervals(batches: Batches, rule: PassageRule) -> Batches:
     for batch in batches:
-        docs, flat = batch["doc"].to_numpy(), batch["links"].flatten()
-        links = {field.name: flat.field(field.name).to_numpy() for field in flat.type}
+        docs, links = batch["doc"].to_numpy(), _fields(batch["links"].flatten())
         links["text"] = owners_of(batch["links"].value_lengths().to_numpy())
         foreign = links["source"] < docs[links["text"]]
         found = candidate_stretches({name: links[name][foreign] for name in links}, rule)
-        candidates = pa.record_batch(_keys(batch, found.pop("text")) | found)
-        yield candidates
         # With so many links, too few windows are left that could lead a later copy here.
-        diverted = rule.hashes - rule.min_votes + 1
-        text, start, end = covered(links["text"], links["start"], links["end"], diverted)
-        blank = {field.name: pa.nulls(len(text), field.type) for field in candidates.schema}
-        yield pa.record_batch(blank | _keys(batch, text) | {"start": start, "end": end})
+        diverted = {name: links[name][links["diverted"]] for name in ("text", "start", "end")}
+        doubts = covered(*diverted.values(), rule.hashes - rule.min_votes + 1)
+        for leads in (found, dict(zip(diverted, doubts)), crowded_windows(links, rule)):
+            text = leads.pop("text")
+            blank = {field.name: pa.nulls(len(text), field.type) for field in _LEADS}
+            yield pa.record_batch(blank | _keys(batch, text) | leads)
+
+
+def _contexts(batches: Batches, rule: PassageRule) -> Batches:
+    for rows, words in _split(batches):
+        hashes, (lists, evidence), parts = words.hashes(), rows["work"].flatten(), []
+        windows, sizes = _fields(lists.flatten()), lists.value_lengths().to_numpy()
+        offsets = offsets_of(sizes)
+        for number, work in enumerate(evidence.to_pylist()):
+            text = hashes[slice(*words.firsts[number : number + 2])]
+            own = {name: windows[name][slice(*offsets[number : number + 2])] for name in windows}
+            shingles = _short_shingles(text, rule)
+            parts.append(contexts(shingles, _compared(shingles, work or [], rule)[0], own, rule))
+        shingles, doubts = map(np.vstack, zip(*parts))
+        yield pa.record_batch(
+            {
+                **_keys(rows, owners_of(sizes)),
+                **{name: windows[name] for name in _CROWDED.names},
+                "shingles": [row.tobytes() for row in shingles],
+                "doubts": [row.tobytes() for row in np.packbits(doubts, axis=1)],
+                "in_doubt": doubts.any(axis=1),
+            }
+        )
+
+
+def _compare_tiles(batches: Batches, rule: PassageRule) -> Batches:
+    for meeting in (holders.values for batch in batches for holders in batch["holders"]):
+        docs, tiles = (meeting.field(name).to_numpy() for name in ("doc", "tile"))
+        shingles, bits = (
+            np.frombuffer(b"".join(meeting.field(name).to_pylist()), kind).reshape(len(docs), -1)
+            for name, kind in (("shingles", np.uint32), ("doubts", np.uint8))
+        )
+        doubts = np.unpackbits(bits, axis=1, count=2 * rule.reach + rule.shingle_words).view(bool)
+        wordings, outcomes = meeting.field("wording").to_numpy(), []
+        for number, ranges, unfinished in compare_holders(docs, tiles, shingles, doubts, rule):
+            own = meeting[number].as_py()
+            key, origin = {name: own[name] for name in _KEY}, own["anchor"] - rule.reach
+            outcomes += [key | {"start": origin + a, "end": origin + b} for a, b in ranges]
+            run = key | {"start": own["run_start"], "end": own["run_end"], "anchor": own["anchor"]}
+            outcomes += [run | {"wording": wording} for wording in wordings[unfinished].tolist()]
+        if outcomes:
+            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
 
 
 def _fetch(batches: Batches, rule: PassageRule) -> Batches:
@@ -250,17 +390,17 @@ def _verify(batches: Batches, rule: PassageRule) -> Batches:
         )
 
 
-def _marks(hashes: np.ndarray, work: list[dict], rule: PassageRule) -> tuple[np.ndarray, ...]:
-    """One text's ranges of words: verified repeats, then the passages in doubt with their hash.
+def _compared(shingles: np.ndarray, work: list[dict], rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """Which of one text's words are verified repeats, and at which a passage in doubt begins.
 
     Only a source that has a passage word for word lifts the doubt. A passage that is cut as a near
     copy may still be the first of its own wording, which later documents can repeat.
     """
-    shingles = _short_shingles(hashes, rule)
-    repeated, in_doubt, copied = np.zeros((3, len(hashes)), bool)
-    for (start, end, source, _), blocks in groupby(work, itemgetter("start", "end", *_SOURCE)):
+    repeated, in_doubt, copied = np.zeros((3, len(shingles) + rule.shingle_words - 1), bool)
+    stretch = itemgetter("start", "end", *_SOURCE, "matched")
+    for (start, end, source, _, matched), blocks in groupby(work, stretch):
         if source is None:
-            in_doubt[start:end] = True
+            (repeated if matched else in_doubt)[start:end] = True
             continue
         distinct = {block["block"]: block["shingles"] for block in blocks}
         theirs = np.frombuffer(b"".join(distinct.values()), np.uint32)
@@ -268,9 +408,14 @@ def _marks(hashes: np.ndarray, work: list[dict], rule: PassageRule) -> tuple[np.
         copied[start + verbatim_passages(*aligned, rule)] = True
         for first, last in matching_passages(*aligned, rule):
             repeated[start + first : start + last + rule.shingle_words] = True
+    return repeated, in_doubt & ~copied
 
+
+def _marks(hashes: np.ndarray, work: list[dict], rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """One text's ranges of words: verified repeats, then the passages in doubt with their hash."""
+    repeated, in_doubt = _compared(_short_shingles(hashes, rule), work, rule)
     first, after = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
-    doubts = np.flatnonzero((in_doubt & ~copied)[: max(0, len(hashes) - rule.min_words + 1)])
+    doubts = np.flatnonzero(in_doubt[: max(0, len(hashes) - rule.min_words + 1)])
     passages = run_hashes(hashes, rule.min_words)[doubts] if len(doubts) else hashes[:0]
     return (
         np.append(first, doubts),
