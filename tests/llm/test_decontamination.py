@@ -74,6 +74,27 @@ def test_only_leaking_rows_are_dropped(spark, monkeypatch, broadcast_bytes):
     assert tuples(drop_leaks(docs, items)) == clean
 
 
+def test_a_large_benchmark_is_never_collected_and_gives_the_same_leaks(spark, monkeypatch):
+    items = [(number, prose(30, number)) for number in range(40)]
+    odd = [(None, QUESTION), (None, QUESTION), (1, QUESTION), (41, None), (42, ""), (43, "yes")]
+    benchmark = table(spark, items + odd, ITEMS)
+    quotes = [(number, f"😀 {text.partition(' ')[2].upper()}.") for number, text in items]
+    quotes += [(None, " ".join(text for _, text in items)), (50, None), (51, prose(90, "clean"))]
+    docs = documents(spark, quotes * 2 + [(number, QUESTION) for number in range(100, 700)])
+    expected, collected, to_arrow = by_id(mark_leaks(docs, benchmark)), [], type(docs).toArrow
+
+    def watched(rows):
+        collected.extend(kind for _, kind in rows.dtypes)
+        return to_arrow(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", watched)
+        marked = mark_leaks(docs, benchmark, block_bytes=3000)
+    assert "string" not in collected
+    assert by_id(marked) == expected
+    assert len(expected[None]["leaks"]) == len(items)
+
+
 def test_either_table_may_be_empty(spark):
     one = [(1, QUESTION)]
     assert tuples(drop_leaks(documents(spark, one), table(spark, [], ITEMS))) == one

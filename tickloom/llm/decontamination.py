@@ -2,34 +2,49 @@
 
 An item that may differ in ``k`` words is split into ``k + 1`` pieces, of which any copy keeps one
 intact. Documents are scanned for those pieces, and the words around each hit are verified with
-Myers' bit-parallel edit distance. The corpus is shuffled only if the leaks outgrow a broadcast.
+Myers' bit-parallel edit distance. The corpus is shuffled only if the items or the leaks outgrow a
+broadcast.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tickloom.llm.arrays import merged, owners_of, ranges
-from tickloom.llm.columns import Step, by_slab, document_key, named, packed, unpacked
+from tickloom.llm.arrays import merged, owners_of, ranges, slabs
+from tickloom.llm.columns import (
+    SLAB_SIZE,
+    Step,
+    by_slab,
+    document_key,
+    named,
+    packed,
+    slices_of,
+    unpacked,
+)
 from tickloom.llm.words import LETTERS_AND_DIGITS, Splitter, Words, run_hashes
-from tickloom.operators.joins import lookup_join
-from tickloom.session import checkpointed
+from tickloom.operators.joins import counted_join, lookup_join
+from tickloom.session import checkpointed, settled
 
 ERROR_RATE = 0.2
 MIN_ITEM_WORDS = 5
 
-# Items are broadcast in blocks of about this many bytes. Each block takes one pass over the corpus.
+# Items of up to so many bytes in all are broadcast. More stay on the executors and are joined.
 BLOCK_BYTES = 8 * 1024 * 1024
 
+# Before that join, a sieve over so many top bits of the pieces' hashes (8 MB) turns most runs away.
+_SIEVE_BITS = 26
+
 _LEAKS = pa.list_(
     pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "start": pa.int64(), "end": pa.int64()})
 )
+_VERIFIED = pa.schema({"doc": pa.int64(), "version": pa.int64(), "leaks": _LEAKS})
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def mark_leaks(
@@ -78,15 +93,97 @@ def _leaking(
         raise ValueError("error_rate must be at least 0 and below 1")
     items = items.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     size = items.select(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks, key, passes = math.ceil(size / block_bytes), document_key(), []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        pieces = _Pieces(own, error_rate, min_item_words)
-        found = by_slab("text", partial(_scanner, pieces), from_arrow_type(_LEAKS))
-        passes.append(docs.select(*named(key), F.explode(found).alias("leak")))
+    index = partial(_Pieces, error_rate=error_rate, min_words=min_item_words)
+    key = document_key()
+    texts = docs.select(*named(key), "text")
+    if size <= block_bytes:
+        pieces = index(items.toArrow(), Splitter(LETTERS_AND_DIGITS))
+        scanned = by_slab("text", partial(_scanner, pieces), from_arrow_type(_LEAKS))
+        found = texts.select(*key, F.explode(scanned).alias("leak"))
+    else:
+        joined = _joined_leaks(texts, items, index, block_bytes)
+        found = joined.select(*key, F.explode("leaks").alias("leak"))
+    return checkpointed(found.groupBy(*key).agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+
+
+def _joined_leaks(
+    texts: DataFrame, items: DataFrame, index: Callable, block_bytes: int
+) -> DataFrame:
+    """Each text's ``leaks`` of the items that it has a piece of, a row for each block of them."""
+    key = list(document_key())
+    items = settled(items.withColumn("item", F.xxhash64("item_id", "text")))
+    hits = settled(_hits(texts, items, index))
+    size = F.octet_length("text") + 8
+    block = F.floor(F.sum(size).over(Window.partitionBy(*key).orderBy("item")) / block_bytes)
+    return (
+        counted_join(hits, items, hits.groupBy("item").count(), F.hash(*key))
+        .withColumn("block", block)
+        .groupBy(*key, "block")
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"), F.sum(size).alias("size"))
+        .join(texts.dropDuplicates(key), key)
+        .withColumn("size", F.col("size") + size)
+        .mapInArrow(partial(_verify, index=index), from_arrow_schema(_VERIFIED))
+    )
+
+
+def _hits(texts: DataFrame, items: DataFrame, index: Callable) -> DataFrame:
+    """Each document's key with every ``item`` that it has a piece of."""
+    key = list(document_key())
+    pieces = items.mapInArrow(partial(_pieces, index=index), "item long, piece long, length long")
+    pieces = settled(pieces)
+    lengths = [row.length for row in pieces.select("length").distinct().collect()]
+    scan = partial(_runs, lengths=lengths, sieve=_sieve(pieces))
+    runs = settled(texts.mapInArrow(scan, "doc long, version long, piece long").distinct())
+    hits = counted_join(runs, pieces, runs.groupBy("piece").count(), F.hash(*key))
+    return hits.select(*key, "item").distinct()
+
 
-    leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
-    return checkpointed(reduce(DataFrame.union, passes).groupBy(*key).agg(leaks))
+def _sieve(pieces: DataFrame) -> np.ndarray:
+    """A bit for each value of a hash's top bits, set if a piece has it, in cells of 64."""
+    top = f"shiftrightunsigned(piece, {64 - _SIEVE_BITS})"
+    bits = F.expr(f"bit_or(shiftleft(1L, int({top} % 64)))").alias("bits")
+    cells = pieces.groupBy(F.expr(f"{top} div 64").alias("cell")).agg(bits).toArrow()
+    sieve = np.zeros(2**_SIEVE_BITS // 64, np.int64)
+    sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return sieve.view(np.uint64)
+
+
+def _pieces(batches: Batches, index: Callable) -> Batches:
+    splitter = Splitter(LETTERS_AND_DIGITS)
+    for items in (batch[slab] for batch in batches for slab in slices_of(batch["text"])):
+        pieces = index(pa.table(items), splitter)
+        yield pa.record_batch(
+            {
+                "item": items["item"].take(pieces.item),
+                "piece": pieces.keys.view(np.int64),
+                "length": pieces.length,
+            }
+        )
+
+
+def _runs(batches: Batches, lengths: list[int], sieve: np.ndarray) -> Batches:
+    splitter = Splitter(LETTERS_AND_DIGITS)
+    for rows in (batch[slab] for batch in batches for slab in slices_of(batch["text"])):
+        words = splitter.split(rows["text"])
+        hashes, text = words.hashes(), owners_of(np.diff(words.firsts))
+        for length in lengths:
+            runs = run_hashes(hashes, length)
+            top = runs >> (64 - _SIEVE_BITS)
+            at = np.flatnonzero(sieve[top >> 6] >> (top & 63) & 1)
+            at = at[text[at] == text[at + length - 1]]
+            keys = rows.drop_columns("text").take(text[at])
+            yield keys.append_column("piece", pa.array(runs[at].view(np.int64)))
+
+
+def _verify(batches: Batches, index: Callable) -> Batches:
+    splitter = Splitter(LETTERS_AND_DIGITS)
+    for batch in batches:
+        for slab in slabs(batch["size"].to_numpy(), SLAB_SIZE):
+            rows = batch[slab]
+            items = pa.Table.from_struct_array(rows["items"].flatten())
+            distinct = items.group_by(items.column_names, use_threads=False).aggregate([])
+            leaks = index(distinct, splitter).leaks(splitter.split(rows["text"]))
+            yield rows.select(["doc", "version"]).append_column("leaks", pa.array(leaks, _LEAKS))
 
 
 def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -116,8 +213,8 @@ def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 class _Pieces:
     """One block of items, with their pieces sorted by hash."""
 
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int):
-        words = Splitter(LETTERS_AND_DIGITS).split(items["text"].combine_chunks())
+    def __init__(self, items: pa.Table, splitter: Splitter, error_rate: float, min_words: int):
+        words = splitter.split(items["text"].combine_chunks())
         self.ids, self.hashes = items["item_id"].to_pylist(), words.hashes()
         self.firsts, self.sizes = words.firsts, np.diff(words.firsts)
         self.budgets = (self.sizes * error_rate + 1e-9).astype(np.int64)
@@ -132,6 +229,7 @@ class _Pieces:
             keys[own] = run_hashes(self.hashes, length)[self.firsts[item[own]] + place[own]]
         order = np.argsort(keys)
         self.keys, self.item, self.place = keys[order], item[order], place[order]
+        self.length = (end - place)[order]
 
         # A table of the keys' top bits turns most runs of words away without a search.
         self.shift = 60 - len(keys).bit_length()
