@@ -10,6 +10,8 @@ from tests.compare import records, tuples
 from tests.llm.corpus import by_id, documents, prose, with_clashes, words
 from tests.load import largest_reads
 from tickloom.llm import passages
+from tickloom.llm.alignments import Aligner
+from tickloom.llm.arrays import offsets_of
 from tickloom.llm.compact_windows import (
     PassageRule,
     alignment,
@@ -58,6 +60,25 @@ def test_similarity_is_the_jaccard_share_of_shingles(changed, matches):
     assert list(matching_passages(*alignment(target, source), PassageRule())) == [(0, 45)] * matches
 
 
+@pytest.mark.parametrize("variety", [40, 300, 10**6])
+def test_many_sources_at_once_match_what_each_does_alone(variety):
+    chance, rule = np.random.default_rng(variety), PassageRule()
+    for _ in range(100):
+        base, texts = chance.integers(1, variety, 230), []
+        for _ in range(4):
+            text = base
+            for at, gone, new in chance.integers(0, (180, 8, 8), (4, 3)):
+                text = np.r_[text[:at], chance.integers(1, variety, new), text[at + gone :]]
+            texts.append(text[:195].astype(np.uint32))
+        expected, offsets = np.zeros(200, bool), offsets_of([200] * 4)
+        for source in texts[1:]:
+            for first, last in matching_passages(*alignment(texts[0], source), rule):
+                expected[first : last + rule.shingle_words] = True
+        aligner = Aligner(np.pad(texts, ((0, 0), (0, 5))).ravel(), offsets)
+        assert (aligner.with_excerpts(0, 200, np.arange(1, 4)).matched(rule) == expected).all()
+        assert (aligner.with_ranges(0, 200, offsets[1:4], rule).matched(rule) == expected).all()
+
+
 @pytest.fixture(scope="module")
 def cut(spark) -> dict:
     split = PASSAGE.split()
@@ -186,3 +207,34 @@ def test_no_task_receives_all_copies_of_a_hot_passage(spark):
 
     assert 0 < largest_reads(spark, "", [flood])["flood"] < 0.8 * copies
     assert kept == [(0, passage)]
+
+
+def test_rows_grow_with_a_family_of_near_copies_and_not_with_its_pairs(spark):
+    # The near copies are made up for the test. Each has a patch with too many edits to match.
+    base, patch, reads = words(240, "family"), range(90, 150, 8), []
+    for size in (60, 240):
+        rows = [(n, " ".join(replaced(base, patch, f"edit{n}"))) for n in range(size)]
+
+        def family(session, _, rows=rows):
+            session.conf.set("spark.sql.shuffle.partitions", "1")
+            return cut_repeated_passages(documents(session, rows))
+
+        reads.append(largest_reads(spark, "", [family])["family"])
+    assert 0 < reads[1] < 5 * reads[0]
+
+
+def test_holders_of_mere_boilerplate_are_never_paired(spark, monkeypatch):
+    compared, matches = [], passages._matches
+
+    def watched(profiles, runs, rule):
+        compared.extend(tuples(runs.select("doc").distinct()))
+        return matches(profiles, runs, rule)
+
+    monkeypatch.setattr(passages, "_TILE", 8)
+    monkeypatch.setattr(passages, "_matches", watched)
+    # The common line and the one near copy are made up for the test.
+    own = [[f"w{number}x{at}" for at in range(40)] for number in range(60)]
+    texts = [[*split[:20], *words(30, "line"), *split[20:]] for split in own]
+    rows = list(enumerate(map(" ".join, [*texts, replaced(texts[41], [35], "edit")])))
+    assert sorted(tuples(drop_repeated_passages(documents(spark, rows)))) == rows[:-1]
+    assert set(compared) <= {(41,), (60,)}

@@ -1,20 +1,42 @@
 """The array steps that compare a window with every earlier holder of its signature.
 
-A window is crowded if more than two have its signature, as the earliest then need not be its
-source. It travels with its context, the shingles around its anchor, padded with zeros.
+A window is crowded if more than two have its signature, as the earliest, its ``leader``, then need
+not be its source. Its context is the shingles around its anchor. Neighbouring windows with the same
+leader travel together in one excerpt, which holds all their contexts, padded with zeros.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from tickloom.llm.arrays import merged
-from tickloom.llm.compact_windows import Columns, PassageRule, covered, matching_passages
+from tickloom.llm.alignments import Aligner, Alignments
+from tickloom.llm.arrays import as_lists, as_struct, changes, merged, ranges
+from tickloom.llm.compact_windows import Columns, PassageRule, covered
+
+# A shingle, the first document that has it, and the last that has it near an uncut word.
+SIGHTING = np.dtype([("shingle", np.int64), ("first", np.int64), ("last", np.int64)])
+
+# A text is aligned with so many sources at once that their table has about this many cells.
+_CELLS = 1 << 20
+
+
+class Excerpts(NamedTuple):
+    """Parts of several texts, which lie end to end. All positions count from the first one."""
+
+    docs: np.ndarray
+    offsets: np.ndarray  # where each excerpt begins, and where a further one would
+    shingles: np.ndarray
+    uncut: np.ndarray  # whether the word at each position is still in its text
+    verified: np.ndarray  # whether it is known to match a source
+    windows: Columns  # each one's excerpt, signature, start, end and anchor
 
 
 def crowded_windows(links: Columns, rule: PassageRule) -> Columns:
     """The crowded links with a passage that shares enough of its min-hashes with other texts.
 
+    They come as the ``windows`` of excerpts, whose anchors lie from ``start`` to before ``end``.
     A match can extend over the whole run of shared windows, from ``run_start`` to ``run_end``.
     """
     text, start, end = covered(links["text"], links["start"], links["end"], rule.min_votes)
@@ -22,129 +44,159 @@ def crowded_windows(links: Columns, rule: PassageRule) -> Columns:
     begun = np.searchsorted(text << 32 | start, ends)
     kept = links["crowded"] & (begun > np.searchsorted(text << 32 | end, starts, "right"))
     run_starts, run_ends = merged(starts, ends + 2 * rule.width)
-    run = np.searchsorted(run_starts, starts[kept], "right") - 1
-    names = ("text", "start", "end", "signature", "anchor", "wording")
-    return {name: links[name][kept] for name in names} | {
-        "run_start": np.maximum(run_starts[run].astype(np.int32) - rule.width, 0),
-        "run_end": run_ends[run].astype(np.int32),
+    links = links | {"run": np.searchsorted(run_starts, starts, "right") - 1}
+    order = np.lexsort([links[name][kept] for name in ("signature", "anchor", "source", "run")])
+    links = {name: links[name][kept][order] for name in links}
+    run, leader, anchor = links["run"], links["source"], links["anchor"]
+    heads = np.flatnonzero(changes(run, leader) | (np.diff(anchor, prepend=0) > 2 * rule.reach))
+    offsets = np.append(heads, len(run))
+    windows = as_struct(**{name: links[name] for name in ("signature", "start", "end", "anchor")})
+    return {
+        "text": links["text"][heads],
+        "leader": leader[heads],
+        "start": anchor[heads],
+        "end": anchor[offsets[1:] - 1] + 1,
+        "run_start": np.maximum(run_starts[run[heads]].astype(np.int32) - rule.width, 0),
+        "run_end": run_ends[run[heads]].astype(np.int32),
+        "windows": as_lists(windows, offsets),
     }
 
 
-def contexts(
-    shingles: np.ndarray, repeated: np.ndarray, windows: Columns, rule: PassageRule
+def sightings(excerpts: Excerpts) -> np.ndarray:
+    """A ``SIGHTING`` for each position."""
+    sizes, found = np.diff(excerpts.offsets), np.empty(len(excerpts.shingles), SIGHTING)
+    in_doubt = np.logical_or.reduceat(excerpts.uncut, excerpts.offsets[:-1])
+    found["shingle"], found["first"] = excerpts.shingles, np.repeat(excerpts.docs, sizes)
+    found["last"] = np.repeat(np.where(in_doubt, excerpts.docs, np.iinfo(np.int64).min), sizes)
+    return found
+
+
+def combined(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One ``SIGHTING`` per shingle, and the number of the one that each given one went into."""
+    order = np.argsort(found["shingle"])
+    opens = changes(found["shingle"][order])
+    heads, number = np.flatnonzero(opens), np.empty_like(order)
+    result, number[order] = found.take(order[heads]), np.cumsum(opens) - 1
+    result["first"] = np.minimum.reduceat(found["first"][order], heads)
+    result["last"] = np.maximum.reduceat(found["last"][order], heads)
+    return result, number
+
+
+def screen(
+    excerpts: Excerpts, elsewhere: np.ndarray | None, rule: PassageRule
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per window of one text, its context and the words of its passages that are not cut yet."""
-    places = windows["anchor"][:, None] + np.arange(-rule.reach, rule.reach + rule.shingle_words)
-    start, end = windows["start"][:, None], windows["end"][:, None] + rule.min_words - 1
-    doubts = (start <= places) & (places < end) & ~repeated.take(places, mode="clip")
-    padded = np.pad(np.maximum(shingles, 1), rule.reach)
-    return padded[places[:, : 2 * rule.reach + 1] + rule.reach], doubts
+    """Which windows may have an uncut word in a match, and which may be the source of one.
+
+    What all earlier holders together cannot match, none can, so mere boilerplate ends here without
+    any pair being formed. If the leader has further excerpts, ``elsewhere`` has their sightings.
+    """
+    found, windows = sightings(excerpts), excerpts.windows
+    known, number = combined(found if elsewhere is None else np.concatenate([found, elsewhere]))
+    number, docs, real = number[: len(found)], found["first"], excerpts.shingles > 0
+    seen, sought = real & (known["first"][number] < docs), real & (known["last"][number] > docs)
+    doubts = np.flatnonzero(_spanned(seen, rule) & excerpts.uncut)
+    targets = _enough(seen, windows["anchor"], rule) & _holds(doubts, *_words_of(windows, rule))
+    sources = _enough(sought, windows["anchor"], rule)
+    if elsewhere is None:
+        sources &= np.isin(windows["signature"], windows["signature"][targets])
+    return targets, sources
 
 
 def compare_holders(
-    docs: np.ndarray, tiles: np.ndarray, shingles: np.ndarray, doubts: np.ndarray, rule: PassageRule
-) -> Iterator[tuple[int, list[tuple[int, int]], list[int]]]:
-    """Compare the ``contexts`` of one tile with each other, or those of two tiles across.
+    excerpts: Excerpts, is_target: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[int, int, int]]:
+    """Compare each target with those other excerpts that are earlier and share a signature.
 
-    Gives a context's number, the ranges of its words that repeat an earlier document, and the
-    contexts whose texts could match more of its ``doubts`` if they were followed further.
+    Gives a target's number and a range of its matching words, some uncut, counted from its begin.
     """
-    values, value = np.unique(shingles, return_inverse=True)
-    value, holder = value.reshape(shingles.shape), np.arange(len(docs))[:, None]
-    earliest = np.full(len(values), docs.max())
-    np.minimum.at(earliest, value.ravel(), np.repeat(docs, value.shape[1]))
-    seen = ((earliest[value] < docs[:, None]) & (shingles > 0)).T
-    # What all earlier holders together cannot match, none can. Mere boilerplate ends here.
-    targets = np.flatnonzero(_enough(seen, rule) & (_spanned(seen, rule) & doubts.T).any(axis=0))
-    if not len(targets):
-        return
-
-    _, pair, counts = np.unique(value * len(docs) + holder, return_inverse=True, return_counts=True)
-    single = (counts == 1)[pair].reshape(value.shape) & (shingles > 0)
-    holders, pinned = np.zeros((2, len(values), len(docs) // 8 + 1), np.uint8)
-    for bits, held in ((holders, shingles > 0), (pinned, single)):
-        np.bitwise_or.at(bits, (value, holder // 8), (128 >> holder % 8).astype(np.uint8) * held)
-    pins = np.where(single, value, len(values))
-    for target in targets:
-        own, across = value[target], tiles != tiles[target]
-        earlier = np.packbits(np.append((docs < docs[target]) & (across | ~across.any()), False))
-        near_doubts = np.bitwise_or.reduce(_spanned(holders[own], rule)[doubts[target]])
-        alignable = np.bitwise_or.reduce(pinned[own])
-        sources = np.flatnonzero(np.unpackbits(earlier & near_doubts & alignable))
-        if not len(sources):
-            continue
-        slots = np.full(len(values) + 1, -1, np.int32)
-        slots[own] = np.arange(len(own))
-        places = np.full((len(sources), len(own) + 1), -1, np.int32)
-        places[holder[: len(sources)], slots[pins[sources]]] = np.arange(len(own))
-        there = _alignments(shingles[target], shingles[sources], places[:, slots[own]])
-        ranges, unfinished = _settle(there, doubts[target], rule)
-        if ranges or unfinished.any():
-            yield target, ranges, sources[unfinished].tolist()
-
-
-def _alignments(own: np.ndarray, sources: np.ndarray, pins: np.ndarray) -> np.ndarray:
-    """The ``alignment`` with many sources at once: each own shingle's place in each, or -1.
-
-    ``pins`` has the places of the shingles that a source holds only once.
-    """
-    here = np.arange(len(own), dtype=np.int32)
-    rows = np.arange(len(sources))[:, None] * len(own)
-    before = np.maximum.accumulate(np.where(pins >= 0, here, 0), axis=1)
-    after = np.minimum.accumulate(np.where(pins >= 0, here, here[-1])[:, ::-1], axis=1)[:, ::-1]
-    there = np.full_like(pins, -1)
-    for pin in (after, before):
-        place = pins.take(rows + pin)
-        guess = here + place - pin
-        inside = (place >= 0) & (guess >= 0) & (guess < len(own)) & (own > 0)
-        there = np.where(inside & (sources.take(rows + guess, mode="clip") == own), guess, there)
-    return there
-
-
-def _settle(there: np.ndarray, doubts: np.ndarray, rule: PassageRule) -> tuple[list, np.ndarray]:
-    """The ranges in doubt that match, and which sources run on past a word that stays in doubt."""
-    shared, left = there >= 0, doubts.copy()
-    possible = _may_match(there, rule) & doubts
-    gains = possible.sum(axis=1)
-    for source in np.argsort(-gains)[: np.count_nonzero(gains)]:
-        if (possible[source] & left).any():
-            here = np.flatnonzero(shared[source])
-            for first, last in matching_passages(here, there[source, here], rule):
-                left[first : last + rule.shingle_words] = False
-            if not left.any():
+    docs, offsets, shingles, uncut, verified, windows = excerpts
+    aligner = Aligner(shingles, offsets)
+    firsts = np.searchsorted(windows["excerpt"], range(len(offsets)))
+    offered = np.flatnonzero(~is_target[windows["excerpt"]])
+    offered = offered[np.argsort(windows["signature"][offered])]
+    signatures = windows["signature"][offered]
+    for target in np.flatnonzero(is_target):
+        begin, end = offsets[target : target + 2]
+        own = {name: windows[name][slice(*firsts[target : target + 2])] for name in windows}
+        sought = np.unique(own["signature"])
+        low, high = signatures.searchsorted(sought), signatures.searchsorted(sought, "right")
+        met = offered[ranges(low, high - low)]
+        met = met[docs[windows["excerpt"][met]] < docs[target]]
+        holders = windows["excerpt"][met]
+        sources = np.flatnonzero(np.bincount(holders))
+        left, step = np.ones(end - begin, bool), max(1, _CELLS // (end - begin))
+        for some in (sources[first : first + step] for first in range(0, len(sources), step)):
+            runs = aligner.with_excerpts(begin, end, some)
+            left &= ~runs.matched(rule)
+            doubts = begin + np.flatnonzero(left & uncut[begin:end])
+            if not len(doubts):
                 break
-    ranges = np.flatnonzero(np.diff(doubts & ~left, prepend=False, append=False)).reshape(-1, 2)
-    if not left.any():
-        return ranges.tolist(), np.zeros(len(there), bool)
-    distance = np.maximum(abs(there - rule.reach), abs(np.arange(there.shape[1]) - rule.reach))
-    runs_on = (shared & (distance > rule.width)).any(axis=1) & _enough(shared.T, rule)
-    spans = np.bitwise_or.reduce(_spanned(np.packbits(shared.T, axis=1), rule)[left])
-    return ranges.tolist(), runs_on & np.unpackbits(spans, count=len(there)).view(bool)
-
-
-def _may_match(there: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Per source and word, the test of ``matching_passages`` without its limits on the gaps."""
-    shared, size = there >= 0, there.shape[1]
-    total = (1 + rule.similarity) * shared.cumsum(1) - rule.similarity * (np.arange(size) + there)
-    ahead = np.maximum.accumulate(np.where(shared, total, -np.inf)[:, ::-1], axis=1)[:, ::-1]
-    ahead += 1 - rule.similarity + 1e-5
-    begins = np.where(shared, total, np.inf)[:, : size - rule.width + 1]
-    begins[begins > ahead[:, rule.width - 1 :]] = np.inf
-    word = np.arange(size + rule.shingle_words - 1)
-    behind = np.minimum.accumulate(begins, axis=1).take(word, axis=1, mode="clip")
-    return behind <= ahead.take(word - rule.shingle_words + 1, axis=1, mode="clip")
-
-
-def _enough(shared: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Per column, whether the shared shingles are as many and as far apart as a match needs."""
-    extent = len(shared) - shared.argmax(axis=0) - shared[::-1].argmax(axis=0)
-    return (shared.sum(axis=0) >= rule.similarity * rule.width) & (extent >= rule.width)
+            if runs.has_repeats:
+                in_doubt = _holds(doubts, *_words_of(own, rule))
+                inside = met[(some[0] <= holders) & (holders <= some[-1])]
+                ours = {name: own[name][in_doubt] for name in ("signature", "anchor")}
+                theirs = {name: windows[name][inside] for name in (*ours, "excerpt")}
+                left &= ~_context_matches(aligner, runs, begin, ours, theirs, rule)
+        matched = np.diff(~left | verified[begin:end], prepend=False, append=False)
+        words = np.flatnonzero(matched).reshape(-1, 2)
+        for start, stop in words[_holds(np.flatnonzero(uncut[begin:end]), *words.T)]:
+            yield target, start, stop
+
+
+def _context_matches(
+    aligner: Aligner,
+    runs: Alignments,
+    begin: int,
+    ours: Columns,
+    theirs: Columns,
+    rule: PassageRule,
+) -> np.ndarray:
+    """Where repeats misled the alignment of whole runs, the words that match in contexts alone.
+
+    A context that the text repeats is compared with each of theirs only once.
+    """
+    words = np.zeros(runs.size, bool)
+    for signature in np.unique(ours["signature"]):
+        met, copies = theirs["signature"] == signature, defaultdict(list)
+        anchors, origins = theirs["anchor"][met], theirs["excerpt"][met] * runs.size - begin
+        for anchor in ours["anchor"][ours["signature"] == signature].tolist():
+            copies[aligner.wording(*_context(anchor, rule))].append(anchor)
+        for anchor, *others in copies.values():
+            misled, cells = anchors, origins + anchor
+            if not others:
+                tangled = _holds(runs.tangles, *_context(cells, rule))
+                misled = anchors[tangled | (runs.places(cells) != anchors)]
+            if contexts := aligner.with_ranges(*_context(anchor, rule), misled - rule.reach, rule):
+                starts = np.array([anchor, *others]) - rule.reach - begin
+                words[starts[:, None] + np.flatnonzero(contexts.matched(rule))] = True
+    return words
+
+
+def _context(anchors: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    return anchors - rule.reach, anchors + rule.reach + 1
+
+
+def _words_of(windows: Columns, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    return windows["start"], windows["end"] + rule.min_words - 1
+
+
+def _holds(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each half-open range has any of the sorted points."""
+    return points.searchsorted(ends) > points.searchsorted(starts)
+
+
+def _enough(shared: np.ndarray, anchors: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Per context, whether the shared shingles are as many and as far apart as a match needs."""
+    places = np.append(np.flatnonzero(shared), len(shared))
+    first, after = places.searchsorted(_context(anchors, rule))
+    extent = places[after - 1] - places[first] + 1
+    return (after - first >= rule.similarity * rule.width) & (extent >= rule.width)
 
 
 def _spanned(shared: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Per word, the columns or bits that share a shingle close enough on both of its sides."""
-    margin = np.zeros((rule.max_step - 1, shared.shape[1]), shared.dtype)
+    """Per word, whether a shared shingle is close enough on both of its sides."""
+    margin = np.zeros(rule.max_step - 1, bool)
     near, covers = np.concatenate([margin, shared, margin]), 1
     while step := min(covers, rule.max_step - covers):
         near, covers = near[:-step] | near[step:], covers + step
-    return near[: len(near) - rule.max_gap_words] & near[rule.max_gap_words :]
+    return near[: len(shared)] & near[rule.max_gap_words :][: len(shared)]

@@ -8,18 +8,21 @@
    shingles are fetched and the similarity is verified.
 4. Boilerplate can draw a passage's links to other documents than the one that it repeats. Every
    passage for which that may have happened is compared word for word, by its own hash.
-5. Near copies are misled in the same way. So the windows that still have uncut words meet all
-   earlier holders of their signature, one for each distinct wording, in tiles of bounded size.
+5. Near copies are misled in the same way. So the windows that still have uncut words are screened
+   against the shingles of all earlier holders together, which takes linear time.
+6. The few that pass meet each of those holders, in tiles of bounded size. A tile compares whole
+   runs of windows and gives only the words that match, so that pairs never become rows.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -35,7 +38,15 @@ from tickloom.llm.compact_windows import (
     matching_passages,
     verbatim_passages,
 )
-from tickloom.llm.crowded_windows import compare_holders, contexts, crowded_windows
+from tickloom.llm.crowded_windows import (
+    SIGHTING,
+    Excerpts,
+    combined,
+    compare_holders,
+    crowded_windows,
+    screen,
+    sightings,
+)
 from tickloom.llm.words import NON_SPACE, Splitter, Words, run_hashes, strings_of
 from tickloom.operators.joins import counted_join
 from tickloom.session import settled
@@ -45,8 +56,12 @@ Batches = Iterator[pa.RecordBatch]
 # Sources are fetched in blocks of this many shingles, each once however many documents want it.
 _BLOCK = 64
 
-# The holders of a signature are dealt into tiles of about this many, and every two tiles meet.
+# A leader's excerpts are dealt into tiles of about this many, or fewer if they are long.
 _TILE = 1024
+_TILE_SHINGLES = 1 << 19
+
+# The states of a word. One that is only cut as part of a verbatim passage has 0, as has padding.
+_UNCUT, _VERIFIED = 1, 2
 
 # Rows that share an id but not their text are different documents, however many they are.
 _KEY = ["doc", "version"]
@@ -54,25 +69,24 @@ _SOURCE = ["source", "source_version"]
 
 _WINDOWS = (
     "doc long, version long, signature long, start int, end int, anchor int, ambiguous boolean, "
-    "opens boolean, wording long"
-)
-_LEADS = pa.schema(
-    dict.fromkeys([*_KEY, *_SOURCE, "signature", "wording"], pa.int64())
-    | dict.fromkeys(["start", "end", "source_start", "source_end"], pa.int32())
-    | dict.fromkeys(["anchor", "run_start", "run_end"], pa.int32())
+    "opens boolean"
 )
-_CROWDED = pa.schema(
-    dict.fromkeys(["signature", "wording"], pa.int64())
-    | dict.fromkeys(["anchor", "run_start", "run_end", "tiles"], pa.int32())
+_WINDOW = pa.struct(
+    {"signature": pa.int64()} | dict.fromkeys(["start", "end", "anchor"], pa.int32())
 )
-_CONTEXTS = pa.schema(
-    [*((name, pa.int64()) for name in _KEY), *_CROWDED]
-    + [("shingles", pa.binary()), ("doubts", pa.binary()), ("in_doubt", pa.bool_())]
+_RANGE = dict.fromkeys(["start", "end"], pa.int32())
+_EXCERPT = {"leader": pa.int64(), **_RANGE, "windows": pa.list_(_WINDOW)}
+_CROWDED = _EXCERPT | dict.fromkeys(["run_start", "run_end"], pa.int32())
+_LEADS = pa.schema(
+    dict.fromkeys([*_KEY, *_SOURCE], pa.int64())
+    | dict.fromkeys(["source_start", "source_end"], pa.int32())
+    | _CROWDED
 )
-_OUTCOMES = pa.schema(
-    dict.fromkeys([*_KEY, "wording"], pa.int64())
-    | dict.fromkeys(["start", "end", "anchor"], pa.int32())
+_SIGHTINGS = pa.schema(
+    {"leader": pa.int64(), "tile": pa.int32(), "part": pa.int32(), "sightings": pa.binary()}
 )
+_RUNS = pa.schema(dict.fromkeys(_KEY, pa.int64()) | _EXCERPT | {"is_target": pa.bool_()})
+_MATCHES = pa.schema(dict.fromkeys(_KEY, pa.int64()) | _RANGE)
 _BLOCKS = pa.schema({**dict.fromkeys([*_SOURCE, "block"], pa.int64()), "shingles": pa.binary()})
 _MARKS = "doc long, version long, passage long, spans array<struct<start long, end long>>"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -110,16 +124,12 @@ def _with_cuts(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """Each packed ``row`` with its ``cut``, whose text is null if nothing was removed."""
     keyed = packed(docs, **document_key())
     leads = settled(_leads(keyed.select(*_KEY, "row.text"), rule))
-    stretches = leads.where("signature IS NULL").select(
-        *_KEY, "start", "end", *_SOURCE, "source_start", "source_end", F.lit(False).alias("matched")
-    )
-    crowded = leads.where("signature IS NOT NULL").drop(*_SOURCE, "source_start", "source_end")
-    outcomes = settled(_outcomes(keyed, stretches, crowded, rule))
-    stretches = stretches.unionByName(settled(_further_stretches(outcomes, crowded, rule)))
-    verify = partial(_verify, rule=rule)
-    marks = _beside(keyed, _evidence(keyed, stretches, rule)).mapInArrow(verify, _MARKS)
-    spans = F.flatten(F.collect_set("spans")).alias("spans")
-    marked = keyed.join(_repeats(marks).groupBy(_KEY).agg(spans), _KEY, "left")
+    profiles = settled(_profiles(keyed, leads, rule))
+    matches = settled(_matches(profiles, settled(_runs(profiles, rule)), rule))
+    work = matches.groupBy(_KEY).agg(F.collect_list(F.struct(*_RANGE)).alias("work"))
+    early = profiles.where("spans IS NOT NULL").select(*_KEY, "spans")
+    marks = early.unionByName(_beside(keyed, work).mapInArrow(_locate, _MARKS).drop("passage"))
+    marked = keyed.join(_spans(marks), _KEY, "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(affected, "spans")
     return computed_once(marked.select("row", cut.alias("cut")), "cut")
@@ -128,7 +138,7 @@ def _with_cuts(docs: DataFrame, rule: PassageRule) -> DataFrame:
 def _leads(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The stretches to compare with a ``source``, and without one, those to compare verbatim.
 
-    Rows with a ``signature`` are crowded windows instead.
+    Rows with a ``leader`` are excerpts with crowded windows instead.
     """
     windows = texts.mapInArrow(partial(_windows, rule=rule), _WINDOWS)
     holder = F.when(F.col("opens"), F.col("doc"))
@@ -148,7 +158,7 @@ def _leads(texts: DataFrame, rule: PassageRule) -> DataFrame:
     counts, spread = earliest.select("signature", "count"), F.hash(*_KEY, F.spark_partition_id())
     shift = F.expr("source_anchor - anchor").alias("shift")
     diverted = F.expr("source < doc OR source_version != version OR ambiguous").alias("diverted")
-    window = ["start", "end", "signature", "anchor", "wording", "crowded"]
+    window = ["start", "end", "signature", "anchor", "crowded"]
     link = F.struct(*window, *_SOURCE, shift, diverted)
     return (
         counted_join(windows, earliest.drop("count"), counts, spread)
@@ -158,73 +168,109 @@ def _leads(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _representatives(crowded: DataFrame) -> DataFrame:
-    """The earliest windows of each wording, with the number of ``tiles`` of their signature.
+def _profiles(keyed: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the ``spans`` that its leads cut, and its crowded ``excerpts``.
 
-    The later ones are verbatim repeats. As in ``_repeats``, they drop out salt by salt.
+    One with excerpts also gets its ``shingles`` and its words' ``states``, padded on both sides.
     """
-    for salts in (int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1):
-        copies = Window.partitionBy("signature", "wording", F.pmod(F.xxhash64(*_KEY), salts))
-        crowded = crowded.withColumn("first", F.min("doc").over(copies)).where("doc = first")
-    distinct = settled(crowded.drop("first"))
-    counts = settled(distinct.groupBy("signature").count().where("count > 1"))
-    tiles = counts.select("signature", F.ceil(F.col("count") / _TILE).cast("int").alias("tiles"))
-    return counted_join(distinct, tiles, counts, F.hash(*_KEY))
-
-
-def _outcomes(
-    keyed: DataFrame, stretches: DataFrame, crowded: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """What comes of comparing the crowded windows with all earlier holders of their signatures.
-
-    Rows without a ``wording`` are ranges of words that match. The others are stretches that may
-    match the holders of that wording, over more than the length of a context.
+    evidence = _evidence(keyed, leads.where("leader IS NULL"), rule)
+    marks = _beside(keyed, evidence).mapInArrow(partial(_verify, rule=rule), _MARKS)
+    # Of equal texts, the later ones are verbatim repeats and add nothing as sources.
+    crowded = leads.where("leader IS NOT NULL").groupBy("version", *_CROWDED)
+    crowded = settled(crowded.agg(F.min("doc").alias("doc")))
+    sizes = crowded.groupBy("leader").agg(F.count("*").alias("count"), _tiles().alias("tiles"))
+    excerpts = _with_tiles(crowded, sizes.where("count > 1")).groupBy(_KEY)
+    excerpts = excerpts.agg(F.collect_list(F.struct(*_CROWDED, "tiles")).alias("excerpts"))
+    repeats = _repeats(marks.withColumn("is_verified", F.col("passage").isNull()))
+    verified = F.first(F.when(F.col("is_verified"), F.col("spans")), True).alias("verified")
+    work = _spans(repeats, verified).join(excerpts, _KEY, "outer")
+    texts = _beside(keyed, work.withColumn("work", F.struct("spans", "verified", "excerpts")))
+    schema = f"{texts.select(*_KEY, 'work').schema.toDDL()}, shingles binary, states binary"
+    return (
+        texts.withColumn("text", F.when(F.col("work.excerpts").isNotNull(), F.col("text")))
+        .mapInArrow(partial(_profile, rule=rule), schema)
+        .select(*_KEY, "work.*", "shingles", "states")
+    )
+
+
+def _runs(profiles: DataFrame, rule: PassageRule) -> DataFrame:
+    """The runs whose ``windows`` pass the screen, as a target or as a source, for each leader.
+
+    A leader's tiles learn of each other's shingles by a shuffle of each tile's distinct ones.
     """
-    window = F.struct("start", "end", *_CROWDED.names)
-    windows = _representatives(crowded).groupBy(_KEY).agg(F.collect_list(window).alias("windows"))
-    evidence = _evidence(keyed, stretches.where("source IS NOT NULL"), rule)
-    work = windows.join(evidence, _KEY, "left").withColumn("work", F.struct("windows", "work"))
-    holder = F.struct(
-        *_KEY, "anchor", "wording", "run_start", "run_end", "tile", "shingles", "doubts"
+    crowded = profiles.select(*_KEY, "shingles", "states", F.inline("excerpts"))
+    crowded = crowded.withColumn("tile", F.pmod(F.xxhash64(*_KEY, "start"), "tiles").cast("int"))
+    holders = F.collect_list(_excerpt(rule, "run_start", "run_end")).alias("holders")
+    tiles = crowded.groupBy("leader", "tile", "tiles").agg(holders)
+    schema = from_arrow_schema(_SIGHTINGS)
+    elsewhere = (
+        tiles.where("tiles > 1")
+        .mapInArrow(partial(_deal_sightings, rule=rule), schema)
+        .groupBy("leader", "part")
+        .applyInArrow(_share_sightings, schema)
+        .groupBy("leader", "tile")
+        .agg(F.collect_list("sightings").alias("elsewhere"))
     )
-    needed = F.max(F.when(F.col("in_doubt"), F.col("doc"))) > F.min("doc")
+    tiles = crowded.groupBy("leader", "tile").agg(holders, F.max("tiles").alias("tiles"))
     return (
-        _beside(keyed, work)
-        .mapInArrow(partial(_contexts, rule=rule), from_arrow_schema(_CONTEXTS))
-        .withColumn("tile", F.pmod(F.hash("wording", *_KEY, "anchor"), F.col("tiles")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy("signature", F.least("tile", "other"), F.greatest("tile", "other"))
-        .agg(F.collect_list(holder).alias("holders"), needed.alias("needed"))
-        .where("needed")
-        .select("holders")
-        .mapInArrow(partial(_compare_tiles, rule=rule), from_arrow_schema(_OUTCOMES))
-        .distinct()
+        tiles.join(elsewhere, ["leader", "tile"], "left")
+        .mapInArrow(partial(_screen_tiles, rule=rule), from_arrow_schema(_RUNS))
+        .groupBy(*_KEY, "leader", *_RANGE, "is_target")
+        .agg(F.flatten(F.collect_list("windows")).alias("windows"))
     )
 
 
-def _further_stretches(outcomes: DataFrame, crowded: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``matched`` ranges, and each unfinished stretch with every earlier text it may match."""
-    unfinished = outcomes.where("wording IS NOT NULL")
-    holders = crowded.groupBy("wording", "version", "anchor").agg(F.min("doc"))
-    holders = holders.toDF("wording", "source_version", "source_anchor", "source")
-    shift = F.expr("source_anchor - anchor")
-    drift = F.ceil(F.expr("end - start") * (1 - rule.similarity)).cast("int") + rule.width
+def _matches(profiles: DataFrame, runs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ranges of words that match when each tile of targets meets each tile of sources."""
+    is_target = F.col("is_target")
+    sizes = runs.groupBy("leader").agg(
+        F.count("*").alias("count"),
+        _tiles(is_target).alias("targets"),
+        _tiles(~is_target).alias("sources"),
+    )
+    runs = _with_tiles(runs, sizes.where("targets > 0 AND sources > 0"))
+    runs = runs.join(profiles.select(*_KEY, "shingles", "states"), _KEY)
+    holder = _excerpt(rule, "is_target").alias("holder")
+    runs = runs.select("leader", "is_target", "targets", "sources", holder)
+    for side, on_side in (("targets", is_target), ("sources", ~is_target)):
+        own = F.array(F.pmod(F.xxhash64(*(f"holder.{name}" for name in [*_KEY, "start"])), side))
+        every = F.sequence(F.lit(0), F.col(side) - 1)
+        runs = runs.withColumn(side, F.explode(F.when(on_side, own).otherwise(every)))
+    # Tiles are small for the work that they take, so their tasks must not be merged by size.
+    meeting = ["leader", "targets", "sources"]
     return (
-        counted_join(unfinished, holders, unfinished.groupBy("wording").count(), F.hash(*_KEY))
-        .where("source < doc")
-        .groupBy(*_KEY, "start", "end", *_SOURCE)
-        .agg(
-            F.greatest(F.min(F.col("start") + shift - drift), F.lit(0)).alias("source_start"),
-            F.max(F.col("end") + shift + drift).alias("source_end"),
-        )
-        .unionByName(
-            outcomes.where("wording IS NULL").select(*_KEY, "start", "end"),
-            allowMissingColumns=True,
-        )
-        .withColumn("matched", F.col("source").isNull())
+        runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *meeting)
+        .groupBy(meeting)
+        .agg(F.collect_list("holder").alias("holders"))
+        .mapInArrow(partial(_compare_tiles, rule=rule), from_arrow_schema(_MATCHES))
+        .distinct()
     )
 
 
+def _tiles(counted: Column | bool = True) -> Column:
+    """How many tiles the ``counted`` excerpts of a group fill."""
+    size = F.when(F.lit(counted), F.expr("end - start"))
+    return F.ceil(F.greatest(F.count(size) / _TILE, F.sum(size) / _TILE_SHINGLES)).cast("int")
+
+
+def _with_tiles(excerpts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The excerpts of the leaders in ``sizes``, with the columns that it has beside ``count``."""
+    sizes = settled(sizes)
+    return counted_join(excerpts, sizes.drop("count"), sizes["leader", "count"], F.hash(*_KEY))
+
+
+def _excerpt(rule: PassageRule, *kept: str) -> Column:
+    """The part of a profile from ``start`` to ``end``, with a context's reach on either side."""
+    start, size = F.col("start"), F.expr("end - start") + 2 * rule.reach
+    shingles = F.substring("shingles", 4 * start + 1, 4 * size).alias("shingles")
+    states = F.substring("states", start + 1, size).alias("states")
+    return F.struct(*_KEY, "start", "windows", shingles, states, *kept)
+
+
+def _spans(marks: DataFrame, *others: Column) -> DataFrame:
+    return marks.groupBy(_KEY).agg(F.flatten(F.collect_set("spans")).alias("spans"), *others)
+
+
 def _evidence(keyed: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document, the ``work`` of verifying it: its stretches with their sources' shingles."""
     blocks = F.sequence(*(F.expr(f"source_{bound} div {_BLOCK}") for bound in ("start", "end")))
@@ -232,8 +278,8 @@ def _evidence(keyed: DataFrame, stretches: DataFrame, rule: PassageRule) -> Data
     wanted = requests.groupBy(_SOURCE).agg(F.collect_set("block")).toDF(*_KEY, "work")
     fetch = partial(_fetch, rule=rule)
     fetched = _beside(keyed, wanted).mapInArrow(fetch, from_arrow_schema(_BLOCKS))
-    sourceless = stretches.where("source IS NULL").select(*_KEY, "start", "end", "matched")
-    item = F.struct("start", "end", *_SOURCE, "matched", "block", "shingles")
+    sourceless = stretches.where("source IS NULL").select(*_KEY, "start", "end")
+    item = F.struct("start", "end", *_SOURCE, "block", "shingles")
     return (
         counted_join(requests, fetched, requests.groupBy(*_SOURCE, "block").count(), F.hash(*_KEY))
         .unionByName(sourceless, allowMissingColumns=True)
@@ -266,9 +312,15 @@ def _repeats(marks: DataFrame) -> DataFrame:
     return marks.where("passage IS NULL")
 
 
+@cache
+def _splitter() -> Splitter:
+    """Its tables take longer to build than a small task takes to run, so a worker keeps them."""
+    return Splitter(NON_SPACE)
+
+
 def _split(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Slabs of rows with their words, without the rows that only repeat the one before."""
-    splitter = Splitter(NON_SPACE)
+    splitter = _splitter()
     for batch in batches:
         batch = batch.filter(changes(*(batch[name].to_numpy() for name in _KEY)))
         for slab in slices_of(batch["text"]):
@@ -310,45 +362,138 @@ def _join_intervals(batches: Batches, rule: PassageRule) -> Batches:
             yield pa.record_batch(blank | _keys(batch, text) | leads)
 
 
-def _contexts(batches: Batches, rule: PassageRule) -> Batches:
+def _profile(batches: Batches, rule: PassageRule) -> Batches:
+    for rows, words in _split(batches):
+        states = _states(words, rows["work"].field("spans"), rows["work"].field("verified"))
+        shingles = np.maximum(_short_shingles(words.hashes(), rule), 1)
+        columns = {"shingles": [None] * len(rows), "states": [None] * len(rows)}
+        for number in np.flatnonzero(np.diff(words.firsts)):
+            first, after = words.firsts[number : number + 2]
+            own = shingles[first : after - rule.shingle_words + 1], states[first:after]
+            for column, values in zip(columns.values(), own):
+                padded = np.zeros(after - first + 2 * rule.reach, values.dtype)
+                padded[rule.reach :][: len(values)] = values
+                column[number] = padded.tobytes()
+        columns = {name: pa.array(column, pa.binary()) for name, column in columns.items()}
+        yield pa.record_batch({name: rows[name] for name in [*_KEY, "work"]} | columns)
+
+
+def _states(words: Words, spans: pa.ListArray, verified: pa.ListArray) -> np.ndarray:
+    """Each word's state. Where two spans only meet, a match may still cut the space between."""
+    span = _span_numbers(words, spans)
+    seams = np.zeros(len(span) + 1, bool)
+    seams[1:-1] = (span[:-1] > 0) & (span[1:] > span[:-1])
+    seams[words.firsts] = False
+    uncut = (span == 0) | seams[:-1] | seams[1:]
+    return np.where(_span_numbers(words, verified) > 0, _VERIFIED, uncut * _UNCUT).astype(np.uint8)
+
+
+def _span_numbers(words: Words, spans: pa.ListArray) -> np.ndarray:
+    """For each word, a rising number of the merged span that it lies in, or 0."""
+    text = owners_of(spans.value_lengths().fill_null(0).to_numpy())
+    begins, ends = words.origins[text], words.origins[text + 1]
+    cuts = merged(*(np.minimum(begins + at, ends) for at in _fields(spans.flatten()).values()))
+    passed = np.searchsorted(np.column_stack(cuts).ravel(), words.starts, "right")
+    return passed * (passed & 1)
+
+
+def _joined(strings: pa.Array, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(strings.to_pylist()), kind)
+
+
+def _excerpts(holders: pa.StructArray, rule: PassageRule) -> Excerpts:
+    offsets = offsets_of(pc.binary_length(holders.field("states")).to_numpy())
+    windows = _fields(holders.field("windows").flatten())
+    windows["excerpt"] = owners_of(holders.field("windows").value_lengths().to_numpy())
+    shifts = (offsets[:-1] + rule.reach - holders.field("start").to_numpy())[windows["excerpt"]]
+    states = _joined(holders.field("states"), np.uint8)
+    return Excerpts(
+        holders.field("doc").to_numpy(),
+        offsets,
+        _joined(holders.field("shingles"), np.uint32),
+        states == _UNCUT,
+        states == _VERIFIED,
+        windows | {name: windows[name] + shifts for name in ("start", "end", "anchor")},
+    )
+
+
+def _each_tile(batches: Batches) -> Iterator[tuple[dict, pa.StructArray]]:
+    for batch in batches:
+        holders = (holders.values for holders in batch["holders"])
+        yield from zip(batch.drop_columns("holders").to_pylist(), holders)
+
+
+def _deal_sightings(batches: Batches, rule: PassageRule) -> Batches:
+    for tile, holders in _each_tile(batches):
+        found = combined(sightings(_excerpts(holders, rule)))[0]
+        parts, heads = np.unique(found["shingle"] * tile["tiles"] >> 32, return_index=True)
+        dealt = zip(parts.tolist(), np.split(found, heads[1:]))
+        rows = [tile | {"part": part, "sightings": own.tobytes()} for part, own in dealt]
+        yield pa.RecordBatch.from_pylist(rows, _SIGHTINGS)
+
+
+def _share_sightings(part: pa.Table) -> pa.Table:
+    """For each tile, those of its sightings to which the other tiles add something."""
+    found = _joined(part["sightings"], SIGHTING)
+    known, number = combined(found)
+    heads = np.cumsum(pc.binary_length(part["sightings"]).to_numpy())[:-1] // SIGHTING.itemsize
+    tiles = zip(np.split(found, heads), np.split(known.take(number), heads))
+    news = pa.array([whole[whole != own].tobytes() for own, whole in tiles], pa.binary())
+    return part.drop_columns("sightings").append_column("sightings", news)
+
+
+def _screen_tiles(batches: Batches, rule: PassageRule) -> Batches:
+    for tile, holders in _each_tile(batches):
+        excerpts = _excerpts(holders, rule)
+        elsewhere = np.frombuffer(b"".join(tile["elsewhere"] or []), SIGHTING)
+        sides = screen(excerpts, elsewhere if tile["tiles"] > 1 else None, rule)
+        for is_target, passed in zip((True, False), sides):
+            if not passed.any():
+                continue
+            numbers, heads = np.unique(excerpts.windows["excerpt"][passed], return_index=True)
+            windows = holders.field("windows").flatten().filter(passed)
+            yield pa.record_batch(
+                {
+                    **{name: holders.field(name).take(numbers) for name in _KEY},
+                    "leader": np.full(len(numbers), tile["leader"]),
+                    **{name: holders.field(f"run_{name}").take(numbers) for name in _RANGE},
+                    "windows": as_lists(windows, np.append(heads, len(windows))),
+                    "is_target": np.full(len(numbers), is_target),
+                }
+            )
+
+
+def _compare_tiles(batches: Batches, rule: PassageRule) -> Batches:
+    for _, holders in _each_tile(batches):
+        is_target = holders.field("is_target").to_numpy(zero_copy_only=False)
+        if found := list(compare_holders(_excerpts(holders, rule), is_target, rule)):
+            numbers, *bounds = np.array(found).T
+            origins = holders.field("start").to_numpy()[numbers] - rule.reach
+            keys = [holders.field(name).take(numbers) for name in _KEY]
+            yield pa.record_batch([*keys, *(origins + bounds).astype(np.int32)], _MATCHES)
+
+
+def _locate(batches: Batches) -> Batches:
+    """Ranges of words as verified marks."""
     for rows, words in _split(batches):
-        hashes, (lists, evidence), parts = words.hashes(), rows["work"].flatten(), []
-        windows, sizes = _fields(lists.flatten()), lists.value_lengths().to_numpy()
-        offsets = offsets_of(sizes)
-        for number, work in enumerate(evidence.to_pylist()):
-            text = hashes[slice(*words.firsts[number : number + 2])]
-            own = {name: windows[name][slice(*offsets[number : number + 2])] for name in windows}
-            shingles = _short_shingles(text, rule)
-            parts.append(contexts(shingles, _compared(shingles, work or [], rule)[0], own, rule))
-        shingles, doubts = map(np.vstack, zip(*parts))
+        text = owners_of(rows["work"].value_lengths().to_numpy())
+        first, after = merged(*(text << 32 | at for at in _fields(rows["work"].flatten()).values()))
+        spans = _in_points(words, first >> 32, first.astype(np.int32), after.astype(np.int32))
         yield pa.record_batch(
             {
-                **_keys(rows, owners_of(sizes)),
-                **{name: windows[name] for name in _CROWDED.names},
-                "shingles": [row.tobytes() for row in shingles],
-                "doubts": [row.tobytes() for row in np.packbits(doubts, axis=1)],
-                "in_doubt": doubts.any(axis=1),
+                **{name: rows[name] for name in _KEY},
+                "passage": pa.nulls(len(rows), pa.int64()),
+                "spans": as_lists(spans, np.searchsorted(first >> 32, range(len(rows) + 1))),
             }
         )
 
 
-def _compare_tiles(batches: Batches, rule: PassageRule) -> Batches:
-    for meeting in (holders.values for batch in batches for holders in batch["holders"]):
-        docs, tiles = (meeting.field(name).to_numpy() for name in ("doc", "tile"))
-        shingles, bits = (
-            np.frombuffer(b"".join(meeting.field(name).to_pylist()), kind).reshape(len(docs), -1)
-            for name, kind in (("shingles", np.uint32), ("doubts", np.uint8))
-        )
-        doubts = np.unpackbits(bits, axis=1, count=2 * rule.reach + rule.shingle_words).view(bool)
-        wordings, outcomes = meeting.field("wording").to_numpy(), []
-        for number, ranges, unfinished in compare_holders(docs, tiles, shingles, doubts, rule):
-            own = meeting[number].as_py()
-            key, origin = {name: own[name] for name in _KEY}, own["anchor"] - rule.reach
-            outcomes += [key | {"start": origin + a, "end": origin + b} for a, b in ranges]
-            run = key | {"start": own["run_start"], "end": own["run_end"], "anchor": own["anchor"]}
-            outcomes += [run | {"wording": wording} for wording in wordings[unfinished].tolist()]
-        if outcomes:
-            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
+def _in_points(words: Words, text: np.ndarray, first: np.ndarray, after: np.ndarray) -> pa.Array:
+    """Ranges of the words of a ``text`` as spans of its code points."""
+    return as_struct(
+        start=words.starts[words.firsts[text] + first] - words.origins[text],
+        end=words.ends[words.firsts[text] + after - 1] - words.origins[text],
+    )
 
 
 def _fetch(batches: Batches, rule: PassageRule) -> Batches:
@@ -376,10 +521,7 @@ def _verify(batches: Batches, rule: PassageRule) -> Batches:
         columns = list(map(np.concatenate, zip(*marks)))
         order = np.lexsort((columns[2], text))
         first, after, passage, verified = (column[order] for column in columns)
-        spans = as_struct(
-            start=words.starts[words.firsts[text] + first] - words.origins[text],
-            end=words.ends[words.firsts[text] + after - 1] - words.origins[text],
-        )
+        spans = _in_points(words, text, first, after)
         heads = np.flatnonzero(changes(text, passage))
         yield pa.record_batch(
             {
@@ -397,10 +539,10 @@ def _compared(shingles: np.ndarray, work: list[dict], rule: PassageRule) -> tupl
     copy may still be the first of its own wording, which later documents can repeat.
     """
     repeated, in_doubt, copied = np.zeros((3, len(shingles) + rule.shingle_words - 1), bool)
-    stretch = itemgetter("start", "end", *_SOURCE, "matched")
-    for (start, end, source, _, matched), blocks in groupby(work, stretch):
+    stretch = itemgetter("start", "end", *_SOURCE)
+    for (start, end, source, _), blocks in groupby(work, stretch):
         if source is None:
-            (repeated if matched else in_doubt)[start:end] = True
+            in_doubt[start:end] = True
             continue
         distinct = {block["block"]: block["shingles"] for block in blocks}
         theirs = np.frombuffer(b"".join(distinct.values()), np.uint32)
