@@ -1,47 +1,57 @@
 """Changes in a feed that break no rule for any single bar, seen by comparing day with week."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
 from tickloom.functions.columns import all_present
 from tickloom.functions.market import range_pct
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.sequences import with_earlier
 from tickloom.session import checkpointed
 
 BASELINE_DAYS = 7
 
 _STORED_MEASURES = ("avg_price", "price_volatility", "total_volume", "tick_count")
 _COMPARISON = ["source", "bar_date", "measure"]
+_DAILY = ["source", "day", "measure"]
 _SIDES = ("own", "baseline")
 
+# So many blocks lie between a value and its double.
+_COARSE, _FINE = 64, 64 * 64
+
 
 def daily_drift(bars: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
     """Per source, UTC date and measure: its bars and nulls beside those of the days before it.
 
     ``drift`` is the exact Kolmogorov-Smirnov distance between the date's values and those days'. It
     is 0 for equal distributions, 1 for ones that do not overlap, and null if either has no value.
+
+    Values are counted in blocks, and the counts bound the distance inside each block. Only a block
+    that could beat the greatest distance so far is split: into finer ones, then into its values.
     """
-    counts, value = _counts(bars, baseline_days), F.col("value")
+    cells, value = _cells(bars), F.col("value")
+    daily = checkpointed(cells.groupBy(*_DAILY, _block(_COARSE).alias("part")).count())
+    counts = _with_lags(daily, baseline_days).withColumn("bar_date", F.date_add("day", "lag"))
+    counts = counts.groupBy(*_COMPARISON, "part").agg(*_per_side())
     totals = counts.groupBy(_COMPARISON).agg(
         *[F.sum(side).alias(f"{side}_bars") for side in _SIDES],
-        *[F.sum(F.nvl2(value, side, F.lit(0))).alias(f"{side}_values") for side in _SIDES],
+        *[F.sum(F.nvl2("part", side, F.lit(0))).alias(f"{side}_values") for side in _SIDES],
     )
     totals = checkpointed(totals.where("own_bars > 0"))
 
-    levels = counts.where(value.isNotNull()).groupBy(*_COMPARISON, value)
-    levels = levels.agg(*[F.sum(side).alias(side) for side in _SIDES])
-    # Blocks of values within about a percent of each other, which are summed up side by side.
-    block = F.zeroifnull(F.signum(value) * F.floor((F.log2(F.abs(value)) + 1100) * 64))
-    lesser = {f"{side}_below": (F.sum, F.col(side)) for side in _SIDES}
-    ranked = with_earlier(levels, _COMPARISON, ["value"], [block], **lesser)
-    own, baseline = (
-        F.try_divide(F.zeroifnull(f"{side}_below") + F.col(side), f"{side}_values")
-        for side in _SIDES
+    whole = totals.where("own_values > 0 AND baseline_values > 0").drop("own_bars", "baseline_bars")
+    whole = whole.withColumns(
+        dict.fromkeys(["block", "own_below", "baseline_below", "drift"], F.lit(0))
     )
-    compared = lookup_join(ranked, totals, _COMPARISON).groupBy(_COMPARISON)
-    drifts = compared.agg(F.max(F.abs(own - baseline)).alias("drift"))
+    parts, distances = lookup_join(counts.where("part IS NOT NULL"), whole, _COMPARISON), []
+    for block, part in ((_block(_COARSE), _block(_FINE)), (_block(_FINE), value)):
+        blocks = checkpointed(_as_blocks(parts))
+        distances.append(_greatest(blocks))
+        undecided = blocks.drop("drift").join(distances[-1], _COMPARISON).where("bound > drift")
+        values = cells.where(value.isNotNull()).withColumns({"block": block, "part": part})
+        parts = _split(checkpointed(undecided.drop("bound")), values, baseline_days)
+    coarse, fine = distances
+    drifts = _greatest(_greatest(_as_blocks(parts)).union(coarse).union(fine))
 
     null_share, baseline_null_share = (
         F.try_divide(F.col(f"{side}_bars") - F.col(f"{side}_values"), f"{side}_bars")
@@ -57,24 +67,59 @@ def daily_drift(bars: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFram
     )
 
 
-def _counts(bars: DataFrame, baseline_days: int) -> DataFrame:
-    """How often each value occurs, as its ``own`` date's and as the ``baseline`` of later ones."""
+def _cells(bars: DataFrame) -> DataFrame:
+    """The ``value`` of each ``measure`` of each bar, with its ``source`` and ``day``."""
     measures = {name: F.col(name).cast("double") for name in _STORED_MEASURES}
     measures["price_range_pct"] = range_pct()
-    daily = (
+    return (
         bars.where(all_present("source", "window_start"))
         .withColumns({"day": utc_date("window_start"), **measures})
         .unpivot(["source", "day"], list(measures), "measure", "value")
-        .groupBy("source", "day", "measure", "value")
-        .count()
-    )
-    lag, count = F.col("lag"), F.col("count")
-    lags = F.explode(F.sequence(F.lit(0), F.lit(baseline_days)))
-    return checkpointed(daily).withColumn("lag", lags).select(
-        "source",
-        F.date_add("day", lag).alias("bar_date"),
-        "measure",
-        "value",
-        F.when(lag == 0, count).otherwise(0).alias("own"),
-        F.when(lag > 0, count).otherwise(0).alias("baseline"),
     )
+
+
+def _block(per_doubling: int) -> Column:
+    """A number that rises with ``value`` in steps of equal ratio, and is null where that is."""
+    value = F.col("value")
+    step = F.floor((F.log2(F.abs(value)) + 1100) * per_doubling)
+    return F.when(value == 0, 0.0).otherwise(F.signum(value) * step)
+
+
+def _with_lags(rows: DataFrame, baseline_days: int) -> DataFrame:
+    return rows.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+
+
+def _per_side() -> list[Column]:
+    """The sums of ``count`` over a date's ``own`` rows and over those of its ``baseline``."""
+    sides = zip(_SIDES, (F.col("lag") == 0, F.col("lag") > 0))
+    return [F.sum(F.when(on, F.col("count")).otherwise(0)).alias(side) for side, on in sides]
+
+
+def _split(blocks: DataFrame, values: DataFrame, baseline_days: int) -> DataFrame:
+    """Each of the ``blocks`` once for each ``part`` of its ``values``, with both sides' counts."""
+    keys = [*_DAILY, "block"]
+    wanted = _with_lags(blocks, baseline_days).withColumn("day", F.date_sub("bar_date", "lag"))
+    inside = lookup_join(values, wanted.select(keys).distinct(), keys, "left_semi")
+    counts = lookup_join(checkpointed(inside.groupBy(*keys, "part").count()), wanted, keys)
+    return counts.groupBy(*blocks.columns, "part").agg(*_per_side())
+
+
+def _as_blocks(parts: DataFrame) -> DataFrame:
+    """Each part as a block: a ``drift`` that is reached, and the ``bound`` of any inside it."""
+    so_far = Window.partitionBy(*_COMPARISON, "block").orderBy("part")
+    below = {
+        f"{side}_below": F.col(f"{side}_below") + F.sum(side).over(so_far) - F.col(side)
+        for side in _SIDES
+    }
+    own_before, baseline_before = (F.expr(f"{side}_below / {side}_values") for side in _SIDES)
+    own, baseline = (F.expr(f"({side}_below + {side}) / {side}_values") for side in _SIDES)
+    block = {
+        "block": F.col("part"),
+        "drift": F.greatest("drift", F.abs(own - baseline)),
+        "bound": F.greatest(own - baseline_before, baseline - own_before),
+    }
+    return parts.withColumns(below).withColumns(block).drop("part", *_SIDES)
+
+
+def _greatest(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy(_COMPARISON).agg(F.max("drift").alias("drift"))
